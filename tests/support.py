@@ -92,6 +92,11 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def expected_rows(name: str, data_dir: str | Path) -> list[dict]:
+    """The rows that the named SQL specification gives."""
+    return run_sql(data_dir, specification(name)).to_pylist()
+
+
 def assert_meets_specification(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """The result has the column names, types and rows that the named SQL specification gives."""
     expected = run_sql(data_dir, specification(name))

@@ -10,9 +10,12 @@ from tiffin.incremental import fact_months, history
 from tiffin.incremental.customers import CustomerMaster
 from tiffin.incremental.dimensions import DimensionStore
 from tiffin.incremental.orders import OrderStore, describe_changes, early_records, order_changes
+from tiffin.incremental.star_schema import StarSchema
 from tiffin.incremental.tables import split_evenly
 from tiffin.operators.rows import stack
+from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.dimensions import CUSTOMER, RESTAURANT
+from tiffin.plans.refresh import BUILT_TABLES, inventory
 from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input
@@ -74,6 +77,17 @@ def incremental_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.table.read()
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed and the updates to the whole star schema in one load; one row per silver or gold table."""
+    warehouse = Warehouse(spark)
+    star = StarSchema(warehouse)
+    attach_raw_tables(warehouse, data_dir)
+    star.reset(HISTORY_RULES)
+    feed, updates = (read_input(spark, data_dir, name) for name in ("order_feed", "customer_updates"))
+    star.apply("feed", FEED_RULES, feed, updates)
+    return inventory(warehouse, BUILT_TABLES)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of each customer with the period in which it was valid."""
     with scratch_scope():

@@ -1,10 +1,11 @@
 """Equi-joins that no hot key can overload.
 
 Nothing here forces a broadcast. If Spark's size estimate of a side is within ``spark.sql.autoBroadcastJoinThreshold``
-the join is left to the planner. Beyond it, one shuffle-free pass over the key columns finds the frequent keys; their
+the join is left to the planner. Beyond it, one sketching pass over the key columns finds the frequent keys; their
 rows are spread over many tasks by a salt, and only their partners are copied to each of those tasks.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,10 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.frequent import frequent_values
 from tiffin.session import task_count
 
-# Every key above this share of the rows is salted, so at most 1 / HOT_SHARE keys are.
-HOT_SHARE = 0.002
+# A key is cut into pieces of at most this part of a task's fair load, so that hashing them onto tasks evens out.
+_PIECES_PER_TASK = 8
+
+# Keys below this share of the rows aren't looked for, however many tasks there are. Adaptive execution splits those.
+SMALLEST_HOT_SHARE = 0.001
+
 _SALT = "_salt"
 
 
@@ -68,9 +74,10 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         yield lambda table: rows.join(table, key)
         return
     salting = _find_hot_keys(rows, [[key]])[0]
-    placed = salting.spread(rows).repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
+    keys = [key, _SALT] if salting else [key]
+    placed = (salting.spread(rows) if salting else rows).repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda table: placed.join(salting.replicate(table), [key, _SALT]).drop(_SALT)
+        yield lambda table: placed.join(salting.replicate(table) if salting else table, keys).drop(_SALT)
     finally:
         placed.unpersist()
 
@@ -89,16 +96,16 @@ class _Salting:
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
 
 
-def _find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[_Salting]:
-    """Keys are known by their hash, which covers null and compound keys; a false hit only salts a cold key."""
+def _find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[_Salting | None]:
+    """Keys are known by their hash, which covers null and compound keys; a collision only salts a cold key."""
     hashes = [f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for keys in key_sets]
-    hashed = rows.selectExpr(*(f"{key_hash} AS key_{number}" for number, key_hash in enumerate(hashes)))
-    frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()
-    tasks = task_count(rows.sparkSession)
-    return [
-        _Salting(F.expr(f"IF({key_hash} IN ({', '.join(f'{item}L' for item in hot)}), {tasks}, 1)" if hot else "1"))
-        for key_hash, hot in zip(hashes, frequent)
-    ]
+    pieces = task_count(rows.sparkSession) * _PIECES_PER_TASK
+    saltings = []
+    for key_hash, shares in zip(hashes, frequent_values(rows, hashes, max(1 / pieces, SMALLEST_HOT_SHARE))):
+        hot = {f"{value}L": math.ceil(share * pieces) for value, share in shares.items() if share * pieces > 1}
+        lookup = f"map({', '.join(f'{value}, {ways}' for value, ways in hot.items())})[{key_hash}]"
+        saltings.append(_Salting(F.expr(f"IF({key_hash} IN ({', '.join(hot)}), {lookup}, 1)")) if hot else None)
+    return saltings
 
 
 def _join(

@@ -47,7 +47,18 @@ def refresh(warehouse: Warehouse, rules: CleaningRules, data_dir: str | None = N
 
 def resume(warehouse: Warehouse) -> list[str]:
     """Finish the last refresh with its own settings, and return the names of the tables that were still to build."""
-    return RefreshRun.last(warehouse).build()
+    built = RefreshRun.last(warehouse).build()
+    for name in BUILT_TABLES:
+        if name not in built:
+            model_table(warehouse, name).register()
+    return built
+
+
+def register(warehouse: Warehouse) -> None:
+    """Make a stored warehouse known to a new session's catalog, so that SQL can query it."""
+    publish_views(warehouse)
+    for name in BUILT_TABLES:
+        model_table(warehouse, name).register()
 
 
 def model_table(warehouse: Warehouse, name: str) -> Table:

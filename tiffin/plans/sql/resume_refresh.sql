@@ -1,4 +1,5 @@
-WITH earlier AS (
+WITH master_rows AS (FROM raw_customers),
+earlier AS (
     WITH order_records AS (FROM raw_orders),
     settings AS (SELECT TIMESTAMP '2024-12-01' AS as_of, $service_area AS cities),
     cleaned_orders AS $winning_orders

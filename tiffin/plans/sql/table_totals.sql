@@ -1,5 +1,4 @@
--- Row count and control total of the silver and gold tables for cleaned_orders, which the including statement defines.
-WITH master_rows AS (FROM raw_customers)
+-- Row count and control total of each built table. The including statement defines cleaned_orders and master_rows.
 SELECT name, layer, row_count, ifnull(amount, 0)::DECIMAL(28, 2) AS amount
 FROM (
     SELECT 'silver_orders', 'silver', count(*), sum(grand_total) FROM cleaned_orders

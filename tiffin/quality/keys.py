@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import money_sum
+from tiffin.operators.frequent import frequent_values
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import names_where, stack_labelled
 from tiffin.plans.summaries import by_role
@@ -60,9 +61,9 @@ def hot_ids(table: DataFrame, columns: Sequence[str], share: float = 0.005) -> D
     A frequent-items sketch of fixed size names the candidates and can't miss a hot value. A second scan counts only
     those, so the ids themselves are never shuffled.
     """
-    candidates = table.freqItems(list(columns), share / 2).first()
+    candidates = frequent_values(table, columns, share)
     masked = table.select(
-        *(F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates))
+        *(F.when(F.col(name).isin(*values), F.col(name)).alias(name) for name, values in zip(columns, candidates))
     )
     return (
         masked.unpivot([], list(columns), "column_name", "id")

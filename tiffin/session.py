@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,10 +28,15 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a handful of independent actions at once, so that one job's tail doesn't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [job.result() for job in running]
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` on a handful of items at once, so that one job's tail doesn't leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+    """Run one action on a handful of items :func:`together`."""
+    return together(spark, *(partial(action, item) for item in items))

@@ -9,6 +9,7 @@ from tiffin.functions.dates import hour_start
 from tiffin.functions.measures import money_sum, status_count
 from tiffin.incremental.dimensions import DimensionStore
 from tiffin.incremental.orders import OrderStore
+from tiffin.incremental.star_schema import StarSchema
 from tiffin.incremental.tables import IncrementalTable
 from tiffin.plans.dimensions import RIDER
 from tiffin.settings import CANCELLED, DELIVERED, FAILED
@@ -95,3 +96,15 @@ class RiderDimension(StreamJob):
 
     def _master(self) -> DataFrame:
         return self.warehouse.table("raw", RIDER.master_table).read()
+
+
+class WholeStarSchema(StreamJob):
+    """Keeps silver, the fact and all three dimensions current, once :meth:`StarSchema.reset` has laid them out."""
+
+    name = "star_schema"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        StarSchema(self.warehouse).apply(f"{self.name}-{batch_id}", self.rules(), batch)
+
+    def result(self) -> DataFrame:
+        return StarSchema(self.warehouse).fact.read()
