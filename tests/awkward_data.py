@@ -52,7 +52,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         )
 
     def customer() -> dict:
-        phones = [f"0917-000-{dice.randint(1, 40):04d}", f"+63 917 000 {dice.randint(1, 40):04d}", "0" * 11, "123", None]
+        line = dice.randint(1, 40)
+        phones = [f"0917-000-{line:04d}", f"+63 917 000 {line:04d}", "0" * 11, "123", None]
         return {
             "customer_id": some_id("C", 70),
             "customer_name": pick([*_NAMES, *(f"Customer {number}" for number in range(30))]),
@@ -69,15 +70,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_orders": [some_order(_HISTORY_DAYS) for _ in range(1500)] + [{}],
         "raw_customers": [customer() for _ in range(90)] + [{}],
         "raw_riders": [
-            {"rider_id": some_id("R", 14), "rider_name": pick(_NAMES), "city": city(), "vehicle": pick(_NAMES)}
+            dict(rider_id=some_id("R", 14), rider_name=pick(_NAMES), city=city(), vehicle=pick(_NAMES))
             for _ in range(20)
         ],
         "raw_restaurants": [
-            {"restaurant_id": some_id("T", 24), "restaurant_name": pick(_NAMES), "cuisine_type": cuisine(), "city": city()}
+            dict(restaurant_id=some_id("T", 24), restaurant_name=pick(_NAMES), cuisine_type=cuisine(), city=city())
             for _ in range(60)
         ],
         "order_feed": [
-            {"record_id": number, "arrived_at": moment(_FEED_DAYS[1:5]), **some_order(_FEED_DAYS)} for number in range(400)
+            dict(some_order(_FEED_DAYS), record_id=number, arrived_at=moment(_FEED_DAYS[1:5])) for number in range(400)
         ],
         "customer_updates": [
             {

@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import session_settings
-from tiffin.session import start_session
+from tiffin.session import session_settings, start_session
 from tiffin.sources.warehouse import Warehouse
 
 

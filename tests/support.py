@@ -1,8 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -73,7 +72,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted with nulls first. Floats don't take part, since two engines may differ in their last digits."""
-    return sorted(rows, key=lambda row: [(0,) if cell is None or isinstance(cell, float) else (1, cell) for cell in row])
+    return sorted(rows, key=lambda row: [() if cell is None or isinstance(cell, float) else (cell,) for cell in row])
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -105,19 +104,6 @@ def assert_meets_specification(result: DataFrame, name: str, data_dir: str | Pat
     assert_same_rows(rows_of(result), zip(*(column.to_pylist() for column in expected.columns)))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]):
-    """Change settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _converted(value, kind: pa.DataType):
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))

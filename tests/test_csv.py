@@ -8,9 +8,10 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.plain_csv import read_file
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql, session_settings, write_inputs
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql, write_inputs
 from tiffin.plans import loading, queries
 from tiffin.schemas import ANY_RAW_TABLE, LANDED_FILES, ORDERS, RAW_TABLES, RIDERS
+from tiffin.session import session_settings
 from tiffin.sources.csv_export import export_csv
 from tiffin.sources.csv_import import LINEAGE, CsvDelivery
 from tiffin.sources.landing import unpack_files
@@ -20,9 +21,19 @@ from tiffin.streaming.queries import stream_csv_ingest
 RIDER_HEADER = ",".join(RIDERS.names)
 BORDERLINE_VALUES = {
     "order_datetime": [
-        *("2024-03-10 02:30:00", "2024-02-29 23:59:59.999999", "2023-02-29 00:00:00", "2024-01-01 24:00:00"),
-        *("2024-01-01 00:00:60", "2024-01-01 00:00:00.1234567", "2024-01-01T00:00:00", "2024-1-1 00:00:00"),
-        *("2024-01-01", "0000-01-01 00:00:00", "0001-01-01 00:00:00", "2024-01-01 00:00:00.", '"2024-01-01 00:00:00\n"'),
+        "2024-03-10 02:30:00",
+        "2024-02-29 23:59:59.999999",
+        "0001-01-01 00:00:00",
+        "0000-01-01 00:00:00",
+        "2023-02-29 00:00:00",
+        "2024-01-01 24:00:00",
+        "2024-01-01 00:00:60",
+        "2024-01-01 00:00:00.1234567",
+        "2024-01-01 00:00:00.",
+        "2024-01-01T00:00:00",
+        "2024-1-1 00:00:00",
+        "2024-01-01",
+        '"2024-01-01 00:00:00\n"',
     ],
     "item_count": ["007", "-0", "2147483647", "2147483648", "-2147483648", "2.0", "+2", " 2", "٣", '"3"', '""'],
     "order_total": ["1.500", "1.505", "9" * 16, "9" * 17, "0" * 40 + "1", "1e3", "1.", ".5", "-", "NaN", '"1,5"'],
@@ -41,13 +52,14 @@ def made_up_files() -> list[dict]:
     ]
     contents = [
         ("raw_orders", "\n".join([",".join(ORDERS.names), *borderline, ",never,,,,,,many,,,,,"])),
-        ("raw_orders", ",".join(ORDERS.names) + "\nO1,2024-05-06 12:00:00,C1,R1,T1,Cebu,Thai,1,-5.5,29,Cash,Delivered,"),
+        ("raw_orders", ",".join(ORDERS.names) + "\nO1,2024-05-06 12:00:00,C1,R1,T1,Cebu,Thai,1,-5.5,29,Cash,,"),
         ("raw_customers", "customer_id,customer_name,city,phone,signup_date\nC1,A,B,007,2024-02-29\n,,,,0001-01-01\n"),
-        *(("raw_riders", text) for text in ("", "\n\r\n", RIDER_HEADER, f"\n{RIDER_HEADER}\r\n\r\n", RIDER_HEADER.upper())),
+        *(("raw_riders", text) for text in ("", "\n\r\n", RIDER_HEADER, f"\n{RIDER_HEADER}\r\n\r\n")),
+        ("raw_riders", RIDER_HEADER.upper()),
         ("raw_riders", f'{RIDER_HEADER}\nR1,"{'very ""long"" note, ' * 20_000}",,'),
         ("raw_riders", 'wrong header\n"and unclosed'),
         *((table, RIDER_HEADER) for table in ("", "RAW_RIDERS", "../raw_riders", "_a b+c%41=[*]")),
-        *(("raw_riders", f"{RIDER_HEADER}\n" + "".join(dice.choices(tokens, k=dice.randint(1, 9)))) for _ in range(120)),
+        *(("raw_riders", f"{RIDER_HEADER}\n" + "".join(dice.choices(tokens, k=1 + n % 9))) for n in range(120)),
         *(
             ("raw_riders", dice.choice(["\n", "\r\n"]).join([RIDER_HEADER, *[",".join(dice.choices(fields, k=4))] * 2]))
             for _ in range(30)
@@ -114,7 +126,7 @@ def test_building_from_files_equals_refreshing_from_their_records(spark, data_di
 
 def test_large_files_read_in_blocks_give_the_same_as_whole_ones(spark, tmp_path):
     unpack_files(frame(spark, LANDED_FILES, made_up_files()), str(tmp_path))
-    many_lines = "".join(f'R{number},"a\n\n""b""\n",,\r\n\r\n' + "short\n" * (number % 97 == 0) for number in range(3000))
+    many_lines = "".join(f'R{n},"a\n\n""b""\n",,\r\n\r\n' + "short\n" * (n % 97 == 0) for n in range(3000))
     (tmp_path / "many_riders.csv").write_bytes(f"\n{RIDER_HEADER}\n{many_lines}".encode())
     whole = CsvDelivery(spark, [str(tmp_path)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5001", "spark.sql.files.openCostInBytes": "1"}):
@@ -158,6 +170,10 @@ def test_exports_read_back_without_loss_and_pass_the_strict_loader(spark, tmp_pa
         assert_same_rows(rows_of(delivery.of_sound_files(name).drop(*LINEAGE)), expected)
 
 
-def test_a_new_export_replaces_the_old_files(spark, tmp_path):
-    export_csv(frame(spark, RIDERS, [("R1",), ("R2",)]), str(tmp_path))
-    assert rows_of(export_csv(frame(spark, RIDERS, [("R3",)]), str(tmp_path)), "rider_id") == [("R3",)]
+def test_a_new_export_replaces_the_old_files_but_nobody_elses(spark, tmp_path):
+    export_csv(frame(spark, RIDERS, [("R1",), ("R2",)]), str(tmp_path), "riders")
+    assert rows_of(export_csv(frame(spark, RIDERS, [("R3",)]), str(tmp_path), "riders"), "rider_id") == [("R3",)]
+    (tmp_path / "riders/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_csv(frame(spark, RIDERS, []), str(tmp_path), "riders")
+    assert (tmp_path / "riders/notes.txt").exists()

@@ -29,7 +29,8 @@ def modularity(zones, orders) -> float:
     zone_of = {(row.role, row.id): row.zone_id for row in zones}
     ends = [(zone_of["rider", row["rider_id"]], zone_of["restaurant", row["restaurant_id"]]) for row in orders]
     volumes = Counter(zone for pair in ends for zone in pair)
-    return fmean(one == other for one, other in ends) - sum((volume / 2 / len(ends)) ** 2 for volume in volumes.values())
+    by_chance = sum((volume / 2 / len(ends)) ** 2 for volume in volumes.values())
+    return fmean(one == other for one, other in ends) - by_chance
 
 
 def test_influence_ranks(spark, nothing_is_small, awkward_dir):
@@ -70,7 +71,8 @@ def test_adjusted_ratings(spark, nothing_is_small, awkward_dir):
 
 @pytest.mark.parametrize(("scale", "least"), [("sf0.001", 0.7), ("sf0.1", 0.8)])
 def test_zones_are_modular(spark, data_root, scale, least):
-    orders = [row for row in expected_rows("silver_orders", data_root / scale) if row["rider_id"] and row["restaurant_id"]]
+    cleaned = expected_rows("silver_orders", data_root / scale)
+    orders = [row for row in cleaned if row["rider_id"] and row["restaurant_id"]]
     zones = queries.delivery_zones(spark, str(data_root / scale)).collect()
     workloads = Counter((role, row[f"{role}_id"]) for row in orders for role in ("rider", "restaurant"))
     assert_same_rows([row[:3] for row in zones], [(*party, count) for party, count in workloads.items()])
@@ -85,5 +87,5 @@ def test_zones_do_not_depend_on_how_the_orders_are_split(spark, awkward_dir):
 
 
 def test_where_everyone_works_with_everyone_there_is_one_zone(spark):
-    orders = [order(rider + restaurant, rider_id=rider, restaurant_id=restaurant) for rider in "abc" for restaurant in "xy"]
+    orders = [order(who + where, rider_id=who, restaurant_id=where) for who in "abc" for where in "xy"]
     assert find_zones(frame(spark, ORDERS, orders), iterations=1).select("zone_id").distinct().count() == 1

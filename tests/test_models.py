@@ -19,7 +19,7 @@ from tiffin.settings import CleaningRules
 RULES = CleaningRules(datetime(2024, 6, 1))
 RECORDS = [
     ("O01", "2024-05-04 13:59:59", "C1", "R1", "T1", "Cebu", "Thai", 2, 500, 49, "Maya", "Delivered", "4.45"),
-    ("O02", "2024-05-06 17:00", " C1 ", "R1", "T1", " davao ", " Thai ", 0, "500.01", 49, " Card ", " Cancelled ", 5.04),
+    ("O02", "2024-05-06 17:00", " C1 ", "R1", "T1", " davao ", " Thai ", 0, 500.01, 49, " Card ", " Cancelled ", 5.04),
     ("O03", "2024-05-07 21:00", "C2", "R1", "T2", "XYZ", "Korean", None, -80, -29, "Card", "Failed Delivery", "0.96"),
     ("O04", "2024-05-08 12:00", None, "R1", "T1", "Cebu", "Thai", 1, 100, 29, "Maya", "Delivered", 3),
     ("O05", "2024-05-08 12:00", "C1", None, "T1", "Cebu", "Thai", 1, 100, 29, "Maya", "Delivered", 3),
@@ -135,7 +135,12 @@ def test_means_are_rounded_only_once(spark, lower, higher, mean):
     [
         (
             labels.customer_segment,
-            {"Inactive": [(0, 0)], "New": [(1, 0), (9, 2999.99)], "Regular": [(1, 3000), (1, 9999.99)], "VIP": [(1, 1e4)]},
+            {
+                "VIP": [(1, 10000)],
+                "Regular": [(1, 3000), (1, 9999.99)],
+                "New": [(1, 0), (9, 2999.99)],
+                "Inactive": [(0, 0)],
+            },
         ),
         (
             labels.rider_tier,

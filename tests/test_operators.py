@@ -84,16 +84,14 @@ def test_previous_rows_are_found_across_periods(spark, dice):
     assert_same_rows(rows_of(linked), expected)
 
 
-def test_as_of_join(spark, dice):
+@pytest.mark.parametrize("few", [0, 12, 99])
+def test_as_of_join(spark, dice, few):
     grid = [datetime(2024, 3, 8) + timedelta(hours=6 * step) for step in range(40)]
     changes = [(key, time, dice.choice([None, 1, 2, 3])) for key in "ab" for time in sorted(dice.sample(grid[4:], 12))]
     changes = [("a", None, 9), (None, None, 8), *changes]
     events = [(key, time) for key in ("a", "b", "c", None) for time in grid]
-    joined = as_of_join(
-        frame(spark, "key string, at timestamp_ntz", events),
-        frame(spark, "key string, since timestamp_ntz, state int", changes),
-        *("key", "at", "since"),
-    )
+    timeline = frame(spark, "key string, since timestamp_ntz, state int", changes)
+    joined = as_of_join(frame(spark, "key string, at timestamp_ntz", events), timeline, "key", "at", "since", few)
 
     def state_at(key, at):
         return [None, *(state for owner, since, state in changes if key and owner == key and (since or at) <= at)][-1]

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from itertools import product
 
 import pytest
@@ -79,6 +79,8 @@ def test_orders(spark, data_dir):
     tenths = {None: 20, 10: 1, **dict.fromkeys(range(11, 50), 2), 50: 1}
     assert_distributed((row.customer_rating and row.customer_rating * 10 for row in rows), tenths)
     assert all(80 <= row.order_total <= 1500 for row in rows)
+    homes = set(rows_of(read_raw_tables(spark, data_dir)["raw_customers"], "customer_id", "city"))
+    assert {(row.customer_id, row.city) for row in rows} <= homes
 
 
 def test_orders_draw_master_rows_evenly_however_they_are_split(awkward, nothing_is_small):
@@ -103,7 +105,7 @@ def test_each_defect_changes_only_its_own_column(spark, data_dir):
         "negative_order_total": ("order_total", lambda new, old: -500 <= new <= -80),
         "zero_item_count": ("item_count", lambda new, old: new == 0),
         "invalid_city": ("city", lambda new, old: new == "XYZ"),
-        "future_datetime": ("order_datetime", lambda new, old: (new - datetime(2025, 1, 1)) / timedelta(1) in range(1, 61)),
+        "future_datetime": ("order_datetime", lambda new, old: (new - AS_OF) / timedelta(days=1) in range(1, 61)),
         "duplicate_order": ("order_id", lambda new, old: new == "ORD000001"),
         "negative_delivery_fee": ("delivery_fee", lambda new, old: new == -old),
     }
@@ -119,20 +121,24 @@ def test_each_defect_changes_only_its_own_column(spark, data_dir):
 def test_defects_do_not_depend_on_how_the_orders_are_split(awkward):
     cleaned = clean_orders(awkward["raw_orders"], HISTORY_RULES)
     damaged = rows_of(inject_defects(cleaned, 1, AS_OF))
-    assert rows_of(inject_defects(cleaned.repartition(7), 1, AS_OF)) == damaged != rows_of(inject_defects(cleaned, 2, AS_OF))
+    assert rows_of(inject_defects(cleaned.repartition(7), 1, AS_OF)) == damaged
+    assert rows_of(inject_defects(cleaned, 2, AS_OF)) != damaged
 
 
 def test_a_sample_keeps_its_customers_whole(spark, warehouse, data_dir):
     raw = read_raw_tables(spark, data_dir)
-    chosen = {row.customer_id: row for row in extract_sample(warehouse, read_clean_orders(spark, data_dir), raw, 42).collect()}
+    sample = extract_sample(warehouse, read_clean_orders(spark, data_dir), raw, seed=42)
+    chosen = {row.customer_id: row for row in sample.collect()}
     everyone = {row["customer_id"]: row for row in expected_rows("dim_customer", data_dir) if row["customer_id"]}
     for segment, weight in (("VIP", 5), ("Regular", 20), ("New", 20), ("Inactive", 20)):
-        drawn = (key in chosen and chosen[key].weight for key, row in everyone.items() if row["customer_segment"] == segment)
+        members = (key for key, row in everyone.items() if row["customer_segment"] == segment)
+        drawn = (key in chosen and chosen[key].weight for key in members)
         assert_distributed(drawn, {weight: 1, False: weight - 1})
     assert all(row.lifetime_value == everyone[key]["lifetime_value"] for key, row in chosen.items())
 
     sampled = warehouse.published("silver", "silver_orders").collect()
-    assert Counter(row.customer_id for row in sampled) == Counter({key: everyone[key]["total_orders"] for key in chosen})
+    order_counts = Counter({key: everyone[key]["total_orders"] for key in chosen})
+    assert Counter(row.customer_id for row in sampled) == order_counts
     wanted = {"raw_customers": set(chosen), "raw_riders": {row.rider_id for row in sampled} - {None}}
     for name, ids in wanted.items():
         assert rows_of(warehouse.published("raw", name)) == [row for row in rows_of(raw[name]) if row[0] in ids]

@@ -18,9 +18,8 @@ def cuisine_rules(orders: DataFrame, min_support: float = 0.02, min_confidence:
     before baskets are gathered, which bounds a basket however much junk one account has. FP-growth then finds the
     frequent sets; the thresholds are applied in whole numbers, so a rule exactly on one is listed.
     """
-    tastes = materialize(
-        orders.select("customer_id", F.upper("cuisine_type").alias("cuisine")).dropna().where("cuisine != ''").distinct()
-    )
+    ordered = orders.select("customer_id", F.upper("cuisine_type").alias("cuisine"))
+    tastes = materialize(ordered.dropna().where("cuisine != ''").distinct())
     basket_count = tastes.select("customer_id").distinct().count()
     all_baskets = F.lit(basket_count).cast("bigint")
     cuisines = tastes.groupBy("cuisine").agg(F.count("*").alias("cuisine_customers"))

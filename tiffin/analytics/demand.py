@@ -10,6 +10,7 @@ from tiffin.functions.dates import month_start
 from tiffin.functions.measures import exact_mean, mean_rating, money_sum, percentage, ratio
 from tiffin.operators.calendar import days_spanned, fill_days
 from tiffin.operators.ranking import percentile, value_distribution
+from tiffin.operators.rows import stack
 from tiffin.schemas import MONEY, MONEY_TOTAL
 from tiffin.settings import DELIVERED
 from tiffin.sources.scratch import materialize
@@ -65,21 +66,37 @@ def revenue_subtotals(orders: DataFrame) -> DataFrame:
 
     ``rollup_level`` adds 4 where the month is totalled over, 2 for the city and 1 for the cuisine. It tells a subtotal
     from the group of orders without a cuisine.
+
+    A plain ``cube`` with a distinct count would shuffle every order eight times. Here the sums are rolled up from the
+    finest groups, and each customer's groups are brought together first, so that copies for the eight levels are made
+    and merged inside a task. A customer has at most one row per finest group, however often they order.
     """
     axes = ["order_month", "city", "cuisine_type"]
-    cube = (
+    amounts = ["revenue", "fees", "delivered_revenue"]
+    per_customer = materialize(
         orders.withColumns({"city": F.upper("city"), "cuisine_type": F.upper("cuisine_type")})
-        .cube(*axes)
+        .groupBy("customer_id", *axes)
         .agg(
             F.count("*").alias("orders"),
-            money_sum("grand_total").alias("revenue"),
-            money_sum("delivery_fee").alias("fees"),
-            money_sum(F.when(labels.has_status(DELIVERED), F.col("grand_total"))).alias("delivered_revenue"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.grouping_id().cast("int").alias("rollup_level"),
+            F.sum("grand_total").alias("revenue"),
+            F.sum("delivery_fee").alias("fees"),
+            F.sum(F.when(labels.has_status(DELIVERED), F.col("grand_total"))).alias("delivered_revenue"),
         )
     )
-    return cube.select("rollup_level", *cube.columns[:-1])
+    sums = [F.sum("orders").alias("orders"), *(money_sum(name).alias(name) for name in amounts)]
+    totals = _at_every_level(per_customer.groupBy(*axes).agg(*sums), axes)
+    customers = _at_every_level(per_customer.select("customer_id", *axes).repartition("customer_id"), axes).distinct()
+    return (
+        stack([totals, customers.groupBy("rollup_level", *axes).agg(F.count("customer_id").alias("customers"))])
+        .groupBy("rollup_level", *axes)
+        .agg(*sums, F.sum("customers").alias("unique_customers"))
+    )
+
+
+def _at_every_level(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    levels = rows.withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(axes))))))
+    kept = {axis: F.expr(f"IF(bit_get(rollup_level, {bit}) = 0, {axis}, NULL)") for bit, axis in enumerate(axes[::-1])}
+    return levels.withColumns(kept)
 
 
 def total_percentiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:

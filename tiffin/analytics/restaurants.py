@@ -37,7 +37,8 @@ def top_restaurants(orders: DataFrame, restaurants: DataFrame, count: int = 10)
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """All restaurants ranked by revenue, with the running total and an A/B/C class."""
-    sales = orders.dropna(subset="restaurant_id").groupBy("restaurant_id").agg(money_sum("grand_total").alias("revenue"))
+    per_restaurant = orders.dropna(subset="restaurant_id").groupBy("restaurant_id")
+    sales = per_restaurant.agg(money_sum("grand_total").alias("revenue"))
     ranked, totals = global_running_totals(
         sales,
         [F.desc("revenue"), F.asc("restaurant_id")],

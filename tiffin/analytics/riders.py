@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import labels
 from tiffin.functions.cleaning import trimmed_or_null
 from tiffin.functions.dates import hour_start, week_start
-from tiffin.functions.measures import exact_mean, mean_rating, money_sum, or_zero, percentage, ratio, status_count
+from tiffin.functions.measures import exact_mean, money_sum, or_zero, percentage, ratio, status_count
 from tiffin.schemas import MEAN_RATING, MONEY_TOTAL
 from tiffin.settings import DELIVERED, FAILED
 

@@ -32,8 +32,9 @@ def daily_customer_sketches(orders: DataFrame) -> DataFrame:
 
 
 def roll_up_reach(daily_sketches: DataFrame) -> DataFrame:
-    """Orders and estimated customers per day, week, month and year, for each city and for ``ALL``, from the sketches."""
-    starts = {"day": F.col("order_date"), **{grain: F.trunc("order_date", grain) for grain in ("week", "month", "year")}}
+    """From the sketches alone: orders and estimated customers per day, week, month and year, by city and ``ALL``."""
+    day = F.col("order_date")
+    starts = {"day": day, **{grain: F.trunc(day, grain) for grain in ("week", "month", "year")}}
     periods = one_row_each({"grain": grain, "period_start": start} for grain, start in starts.items())
     return (
         daily_sketches.select("*", periods)

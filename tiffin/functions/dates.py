@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_NAME_WIDTH = 9
+MONTH_NAMES = "January February March April May June July August September October November December".split()
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -45,7 +45,8 @@ def day_name(day: Column | str) -> Column:
 
 def month_name(day: Column | str) -> Column:
     """The English name of the month, padded with spaces to the width of the longest."""
-    return F.rpad(F.date_format(day, "MMMM"), MONTH_NAME_WIDTH, " ")
+    width = max(map(len, MONTH_NAMES))
+    return F.element_at(F.lit([name.ljust(width) for name in MONTH_NAMES]), F.month(day))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

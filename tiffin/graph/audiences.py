@@ -14,7 +14,7 @@ from tiffin.sources.scratch import materialize
 
 
 def co_ordered(orders: DataFrame, count: int = 5, min_shared: int = 3) -> DataFrame:
-    """For each restaurant, the ``count`` others that most of its customers also order from, with confidence and lift."""
+    """Per restaurant, the ``count`` others that most of its customers also order from, with confidence and lift."""
     patrons = _patrons(orders)
     sizes = _audience_sizes(patrons)
     both_ways = shared_members(patrons, min_shared).selectExpr(

@@ -39,9 +39,8 @@ def find_zones(orders: DataFrame, iterations: int = 4) -> DataFrame:
 
 
 def _best_zones(labelled_edges: DataFrame, key: str, all_orders: int) -> DataFrame:
-    ties = materialize(
-        labelled_edges.groupBy(key, "zone_id").agg(F.sum("shared").alias("shared"), F.max(f"{key}_orders").alias("orders"))
-    )
+    measures = [F.sum("shared").alias("shared"), F.max(f"{key}_orders").alias("orders")]
+    ties = materialize(labelled_edges.groupBy(key, "zone_id").agg(*measures))
     zone_shares = ties.groupBy("zone_id").agg((F.sum("shared") / all_orders).alias("zone_share"))
     best_first = [F.expr("shared - orders * zone_share").desc(), F.asc("zone_id")]
     return first_per_key(salted_join(ties, zone_shares, "zone_id"), [key], best_first)

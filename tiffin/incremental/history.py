@@ -19,15 +19,15 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     Of several updates at one instant the highest ``update_id`` counts. An update that changes nothing starts no
     version, and a gap between two versions means that the account was closed.
     """
-    day = F.col("valid_from").cast("date")
-    ended = with_previous(_turning_points(customers, updates), _KEY, [F.desc("valid_from")], day, "valid_from", "valid_to")
+    points, day = _turning_points(customers, updates), F.col("valid_from").cast("date")
+    ended = with_previous(points, _KEY, [F.desc("valid_from")], day, "valid_from", "valid_to")
     return ended.where("state IS NOT NULL").selectExpr(
         _KEY, "version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )
 
 
 def with_customer_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each order with the number and city of its customer's version at that instant, and the city of the current one."""
+    """Each order with the number and city of its customer's version at that instant, and the current version's city."""
     versions = materialize(versions.select(_KEY, "version_no", "city", "valid_from", "valid_to", "is_current"))
     # A version's end, and the time before the first, have no version unless one starts at that very instant.
     moments = stack(
@@ -40,7 +40,7 @@ def with_customer_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
     current = versions.where("is_current").selectExpr(_KEY, "city AS current_home_city")
     timeline = salted_join(first_per_key(moments, [_KEY, "since"], lowest_first(["version_no"])), current, _KEY)
     placed = orders.select("order_id", "order_datetime", _KEY, "grand_total")
-    return as_of_join(placed, timeline, _KEY, "order_datetime", "since")
+    return as_of_join(placed, materialize(timeline), _KEY, "order_datetime", "since")
 
 
 def _turning_points(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -48,9 +48,10 @@ def _turning_points(customers: DataFrame, updates: DataFrame) -> DataFrame:
     state, day = F.struct(*_ATTRIBUTES), F.col("valid_from").cast("date")
     exported = first_per_key(customers.dropna(subset=_KEY), [_KEY], lowest_first(_ATTRIBUTES))
     updated = first_per_key(updates, [_KEY, "changed_at"], [F.desc("update_id")])
+    unless_closed = F.when(~F.col("is_deleted"), state)
     events = stack(
         [
-            updated.select(_KEY, F.col("changed_at").alias("valid_from"), F.when(~F.col("is_deleted"), state).alias("state")),
+            updated.select(_KEY, F.col("changed_at").alias("valid_from"), unless_closed.alias("state")),
             exported.select(_KEY, state.alias("state")),
         ]
     )

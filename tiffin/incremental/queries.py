@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.incremental import fact_months, history
 from tiffin.incremental.customers import CustomerMaster
 from tiffin.incremental.dimensions import DimensionStore
-from tiffin.incremental.orders import OrderStore, describe_changes, early_records, order_changes
+from tiffin.incremental.orders import OrderStore, best_records, describe_changes, early_records, order_changes
 from tiffin.incremental.star_schema import StarSchema
 from tiffin.incremental.tables import split_evenly
 from tiffin.operators.rows import stack
@@ -19,7 +19,7 @@ from tiffin.plans.refresh import BUILT_TABLES, inventory
 from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input
-from tiffin.sources.scratch import scratch_scope
+from tiffin.sources.scratch import materialize, scratch_scope
 from tiffin.sources.warehouse import Warehouse
 
 
@@ -35,7 +35,7 @@ def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the feed would add or restate, and in which columns. Nothing is published."""
     held_back = early_records(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES.as_of)
     records = stack([held_back, read_input(spark, data_dir, "order_feed")])
-    return describe_changes(order_changes(read_clean_orders(spark, data_dir), records, FEED_RULES))
+    return describe_changes(order_changes(read_clean_orders(spark, data_dir), best_records(records, FEED_RULES)))
 
 
 def replace_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer's home city as it was then, and as it is now."""
-    return history.with_customer_version(read_clean_orders(spark, data_dir), _customer_versions(spark, data_dir))
+    orders = read_clean_orders(spark, data_dir).select("order_id", "order_datetime", "customer_id", "grand_total")
+    return history.with_customer_version(materialize(orders), _customer_versions(spark, data_dir))
 
 
 def _store_history(warehouse: Warehouse, data_dir: str) -> OrderStore:

@@ -81,7 +81,7 @@ class Journal:
         return reader.parquet(attempt), reader.parquet(load)
 
 
-def time_span(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> tuple[datetime | None, datetime | None]:
+def time_span(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> tuple[datetime | None, ...]:
     """The first and last time in a column, widened by ``margin`` on both sides; two Nones if there are no rows."""
     return tuple(rows.agg(F.min(column) - F.lit(margin), F.max(column) + F.lit(margin)).first())
 

@@ -27,7 +27,8 @@ def forecast_demand(orders: DataFrame, last_known_day: date, days_ahead: int = 2
     known, of_city = F.when(day <= last_known_day, F.col("orders")), Window.partitionBy("city")
 
     def recent_sum(value: Column, span: int) -> Column:
-        return F.sum(F.when(day.between(last_known_day - timedelta(days=span - 1), last_known_day), value)).over(of_city)
+        is_recent = day.between(last_known_day - timedelta(days=span - 1), last_known_day)
+        return F.sum(F.when(is_recent, value)).over(of_city)
 
     season = F.col("weekday_factor") * F.col("monthday_factor")
     level = ratio(recent_sum(known, LEVEL_DAYS), recent_sum(season, LEVEL_DAYS))

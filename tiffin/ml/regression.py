@@ -8,8 +8,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.measures import or_zero
 from tiffin.ml.store import ModelStore
 from tiffin.operators.joins import look_up
+from tiffin.operators.rows import single_row
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize, scratch_scope
 from tiffin.sources.warehouse import Warehouse
@@ -45,7 +47,8 @@ class Regression:
         spark, store = warehouse.spark, ModelStore(warehouse, self.name)
         path = store.new_path()
         with scratch_scope():
-            rows = materialize(examples.select(label.cast("double").alias("label"), self._numbers(), *self.track_records))
+            columns = [label.cast("double").alias("label"), self._numbers(), *self.track_records]
+            rows = materialize(examples.select(*columns))
             mean = rows.agg(F.avg("label")).first()[0] or 0.0
             excess = F.col("label") - mean
 
@@ -56,10 +59,8 @@ class Regression:
             side_by_side(spark, store_records, self.track_records)
             # A row's own label is taken out of its records, or the fit would trust them far more than it should.
             training = self._with_records(rows, path).select("label", self._features(excess, 1).alias("features"))
-            prior = spark.range(0, 1, 1, 1).select(
-                F.explode(F.lit(list(self.prior_labels))).alias("label"),
-                F.array_repeat(F.lit(0.0), len(self.numbers) + len(self.track_records)).alias("features"),
-            )
+            featureless = F.array_repeat(F.lit(0.0), len(self.numbers) + len(self.track_records))
+            prior = single_row(spark, label=F.explode(F.lit(list(self.prior_labels))), features=featureless)
             vectors = materialize(training.unionByName(prior)).withColumn("features", array_to_vector("features"))
             GeneralizedLinearRegression(family=self.family, regParam=_RIDGE).fit(vectors).save(f"{path}/regression")
         store.publish(path=path)
@@ -85,7 +86,7 @@ class Regression:
 
     def _features(self, own_excess: Column, own_rows: int) -> Column:
         records = [
-            F.coalesce((F.col(f"{key}_excess") - own_excess) / (F.col(f"{key}_rows") + (damping - own_rows)), F.lit(0.0))
+            or_zero((F.col(f"{key}_excess") - own_excess) / (F.col(f"{key}_rows") + (damping - own_rows)))
             for key, damping in self.track_records.items()
         ]
         return F.concat("numbers", F.array(*records))

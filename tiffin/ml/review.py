@@ -16,7 +16,7 @@ from tiffin.ml.store import ModelStore
 from tiffin.operators.joins import look_up
 from tiffin.operators.rows import stack
 from tiffin.settings import CANCELLED, FAILED, RETURNED
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 from tiffin.sources.warehouse import Warehouse
 
 # A score this high comes about by chance in roughly one order of a thousand.
@@ -31,7 +31,7 @@ _SIGNALS = {
     "order_burst": "log2(orders_that_hour) * 3",
     "same_rider": "(orders_with_rider - 1) / (customer_orders + 5) * 30",
     "unpaid_cash_orders": "IF(is_cash, unpaid_cash_orders / (cash_orders + 3), 0) * 20",
-    "large_order_on_new_account": "IF(is_established, 0, log2(greatest(order_total, 1) / 250)) * 3",
+    "large_order_on_new_account": "IF(order_date > signup_date + 7, 0, log2(greatest(order_total, 1) / 250)) * 3",
 }
 
 
@@ -45,8 +45,8 @@ def order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
             is_cash.alias("is_cash"),
             (is_cash & F.col("delivery_status").isin(CANCELLED, FAILED, RETURNED)).alias("is_unpaid"),
             F.expr("ln(double(nullif(order_total, 0)) / item_count) AS log_price"),
-            F.when(has_customer, F.struct("customer_id", hour_start(F.col("order_datetime")))).alias("sitting"),
-            F.when(has_customer & F.isnotnull("rider_id"), F.struct("customer_id", "rider_id")).alias("pairing"),
+            F.when(has_customer, F.xxhash64("customer_id", hour_start(F.col("order_datetime")))).alias("sitting"),
+            F.when(has_customer & F.isnotnull("rider_id"), F.xxhash64("customer_id", "rider_id")).alias("pairing"),
         )
     )
     count = F.count("order_date")
@@ -63,8 +63,7 @@ def order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "pairing": rows.groupBy("pairing").agg(count.alias("orders_with_rider")).where("orders_with_rider > 1"),
     }
     levels = [f"int(least(greatest({signal}, 0), {_TOP_LEVEL})) AS {name}" for name, signal in _SIGNALS.items()]
-    described = look_up(rows, context).withColumn("is_established", F.expr("order_date > signup_date + 7"))
-    return described.selectExpr("order_id", "customer_id", "rider_id", *levels)
+    return look_up(rows, materialize_all(context)).selectExpr("order_id", "customer_id", "rider_id", *levels)
 
 
 def fit_normal_behaviour(warehouse: Warehouse, signals: DataFrame) -> None:

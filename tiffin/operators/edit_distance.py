@@ -39,9 +39,7 @@ def within_two_edits(rows: DataFrame, scope: str, text: str, crowd: int = CROWD)
     An edit inserts, deletes or replaces one code point. Equal texts are merged first, so copies cost nothing.
     """
     distinct = rows.select(scope, F.col(text).alias("text")).dropna().distinct()
-    # Each text becomes about eighty hashes, so the texts are spread more thinly than their bytes alone would suggest.
-    spread = distinct.repartition(task_count(rows.sparkSession), scope, "text")
-    texts = materialize(spread.withColumn("id", F.monotonically_increasing_id()))
+    texts = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     candidates = materialize(_candidates(texts.select("id", F.xxhash64(scope).alias("within"), "text"), crowd))
     sides = {
         "a": texts.selectExpr("id AS a", scope, "text AS text_a"),
@@ -82,8 +80,10 @@ def _meet(shifted: DataFrame, plain: DataFrame) -> DataFrame:
 
 def _hashes(texts: DataFrame, cuts: Sequence[tuple[int, int, int, int]]) -> DataFrame:
     """Segment borders are those of the partner's length, ``size``, moved by the growth of the segments before."""
+    # A text becomes up to eighty rows here, so texts are spread more thinly than their bytes alone would suggest.
     return (
-        texts.withColumn("size", F.length("text"))
+        texts.repartition(task_count(texts.sparkSession), "id")
+        .withColumn("size", F.length("text"))
         .selectExpr("*", f"inline(array({', '.join(map(str, cuts))})) AS (i, j, i_growth, j_growth)")
         .withColumn("size", F.expr("size - i_growth - j_growth"))
         .where("size >= 0")

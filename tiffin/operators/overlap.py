@@ -38,7 +38,7 @@ def shared_members(memberships: DataFrame, at_least: int, broad: int = BROAD) ->
     remaining = (
         look_up(rows, {"member": broad_members, "group": set_aside})
         .where("array_contains(aside, member) IS NOT TRUE")
-        .selectExpr("*", "coalesce(array_size(aside), 0) AS spare", f"int(ceil(coalesce(count, 1) / {broad})) AS blocks")
+        .selectExpr("*", "ifnull(array_size(aside), 0) AS spare", f"int(ceil(ifnull(count, 1) / {broad})) AS blocks")
     )
     counted = materialize(_count_pairs(remaining, at_least))
     return (

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,11 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """One row of constant expressions. Unlike ``createDataFrame`` it needs no Python worker when it is computed."""
+    return spark.range(0, 1, numPartitions=1).select(*(column.alias(name) for name, column in columns.items()))
+
+
 def one_row_each(records: Iterable[Mapping[str, Column | str]]) -> Column:
     """A generator that turns one row into one row per record. Plain strings in a record are literals."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)

@@ -55,5 +55,5 @@ def build_from_folder(warehouse: Warehouse, folder: str, rules: CleaningRules) -
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write each table as CSV files in ``<folder>/<name>``, and return all rows read back, with ``source_table``."""
     spark = next(iter(tables.values())).sparkSession
-    read_back = side_by_side(spark, lambda name: export_csv(tables[name], f"{folder}/{name}"), tables)
+    read_back = side_by_side(spark, lambda name: export_csv(tables[name], folder, name), tables)
     return stack_labelled(dict(zip(tables, read_back)), "source_table")

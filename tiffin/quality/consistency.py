@@ -19,7 +19,9 @@ def master_mismatches(orders: DataFrame, customers: DataFrame, restaurants: Data
     homes = customers.select("customer_id", _comparable("city").alias("home"), "signup_date")
     menus = restaurants.select("restaurant_id", _comparable("cuisine_type").alias("menu"))
     lowest_values = {
-        "customer_id": homes.groupBy("customer_id").agg(F.min("home").alias("home"), F.min("signup_date").alias("signup")),
+        "customer_id": homes.groupBy("customer_id").agg(
+            F.min("home").alias("home"), F.min("signup_date").alias("signup")
+        ),
         "restaurant_id": menus.groupBy("restaurant_id").agg(F.min("menu").alias("menu")),
     }
     compared = look_up(orders.select("order_id", "order_date", "city", "cuisine_type", *lowest_values), lowest_values)
@@ -45,4 +47,4 @@ def _comparable(column: str) -> Column:
 
 
 def _check(name: str, key: str, order_value: Column, master_value: Column, fails: Column) -> dict[str, Column | str]:
-    return {"check_name": name, "id": F.col(key), "order_value": order_value, "master_value": master_value, "fails": fails}
+    return dict(check_name=name, id=F.col(key), order_value=order_value, master_value=master_value, fails=fails)

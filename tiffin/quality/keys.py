@@ -16,12 +16,13 @@ from tiffin.sources.scratch import materialize
 def repeated_ids(table: DataFrame) -> DataFrame:
     """The ids (first column; null is one) that stand in several rows, and the columns in which those rows disagree.
 
-    The ids are counted first, so that whole rows are shuffled only for the few that repeat.
+    The ids are counted first, so that whole rows are shuffled only for the few that repeat. Values are wrapped in
+    structs for comparing, which makes null a value like any other.
     """
     key, *attributes = table.columns
     repeated = materialize(table.groupBy(key).count().where("count > 1").drop("count"))
     versions = salted_join(table, repeated, key, "left_semi", null_safe=True).groupBy(*table.columns).count()
-    disagrees = {name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in attributes}
+    disagrees = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in attributes}
     return versions.groupBy(F.col(key).alias("id")).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType
 
-from tiffin.operators.rows import stack
+from tiffin.operators.rows import single_row, stack
 
 # The measures that apply to some columns only: the types they apply to, their SQL, and their own type.
 _TYPED_MEASURES = {
@@ -35,9 +35,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def _profile(table: DataFrame, columns: list[str], kind: DataType) -> DataFrame:
     values = table.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
     # A row of no weight per column keeps the columns of an empty table in the profile.
-    listed = table.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(columns)).alias("column_name"), F.col("id").alias("count")
-    )
+    listed = single_row(table.sparkSession, column_name=F.explode(F.lit(columns)), count=F.lit(0))
     measures = ["sum(count) AS row_count", "sum(IF(value IS NULL, count, 0)) AS null_count"]
     measures.append("count(value) AS distinct_count")
     for name, (applies_to, sql, result) in _TYPED_MEASURES.items():

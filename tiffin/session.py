@@ -1,7 +1,8 @@
 """Session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 
@@ -13,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch or an iteration uses more generated classes than the default cache of 100 can keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every streaming query gets a class loader of its own and compiles all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,6 +28,19 @@ def start_session(app_name: str = "tiffin", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost can't be told from the bytes that are shuffled."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

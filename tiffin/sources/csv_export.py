@@ -1,8 +1,12 @@
 """Writing tables as CSV that reads back without loss. The one exception is empty text, which becomes null."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tiffin.sources.files import Folder
+
 # RFC 4180 in Spark's terms. Its defaults would trim values, escape with backslashes and drop microseconds.
 _DIALECT = {
     "header": True,
@@ -16,11 +20,24 @@ _DIALECT = {
 # A CSV file with quoted line breaks can't be split by most readers, so files are kept small.
 RECORDS_PER_FILE = 100_000
 
+_MARKER = "_EXPORTED"
+_OWN_FILE = re.compile(rf"{_MARKER}|_SUCCESS|part-.*\.csv")
+
+
+def export_csv(table: DataFrame, parent: str, name: str) -> DataFrame:
+    """Write the table as headered CSV files in ``<parent>/<name>``, and return it as read back from them.
 
-def export_csv(table: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with headered CSV files of the table, and return the table as read back from them."""
-    table.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder, mode="overwrite")
-    return read_exported(table.sparkSession, folder, table.schema)
+    The files of an earlier export are replaced. A folder that holds anything else is refused and left as it is.
+    """
+    spark = table.sparkSession
+    folder = Folder(spark, f"{parent}/{name}")
+    found = folder.names()
+    if found and not (_MARKER in found and all(map(_OWN_FILE.fullmatch, found))):
+        raise FileExistsError(f"{folder.path} holds files that no export wrote")
+    writer = table.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(folder.path, mode="overwrite" if found else "append")
+    folder.create(_MARKER, "")
+    return read_exported(spark, folder.path, table.schema)
 
 
 def read_exported(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -6,12 +6,13 @@ the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.session import side_by_side
 from tiffin.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,6 +39,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all[Name](frames: Mapping[Name, DataFrame]) -> dict[Name, DataFrame]:
+    """:func:`materialize` several independent frames at once."""
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, side_by_side(spark, materialize, frames.values())))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the folders that :func:`materialize` made inside, so long-running jobs don't pile them up."""

@@ -25,6 +25,9 @@ GRAINS = {
     "hour": "replace(left(string({}), 13), ' ', '-')",
 }
 
+# Up to this many partitions are rewritten by the tasks that hold the rows, without shuffling them first.
+_FILES_PER_TASK = 6
+
 # The table property that marks a catalog entry as made here, and records the shape it was made with.
 _DEFINITION = "tiffin.definition"
 
@@ -69,6 +72,9 @@ class Warehouse:
         self.grain = grain
         self.buckets = buckets
         self.prefix = prefix
+        if location is None and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            # A throwaway warehouse must not take over the names that others read in a shared metastore.
+            self.prefix = f"scratch_{prefix}"
 
     def table(self, layer: str, name: str) -> "Table":
         """A handle on a table, whether or not it has been stored yet."""
@@ -169,7 +175,8 @@ class Table:
         partitioning, path = self._partitioning(), self.path
         folders = [Folder(self.spark, f"{path}/{partitioning.column}={value}") for value in partitions]
         files_before = [folder.names() for folder in folders]
-        _write(rows, partitioning.limited_to(partitions), path, "overwrite", partitionOverwriteMode="dynamic")
+        gather = len(partitions) > _FILES_PER_TASK
+        _write(rows, partitioning.limited_to(partitions), path, "overwrite", gather, partitionOverwriteMode="dynamic")
         # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones alive.
         for folder, before in zip(folders, files_before):
             if before and folder.names() == before:
@@ -230,12 +237,14 @@ class Table:
         return Partitioning(**stored)
 
 
-def _write(rows: DataFrame, partitioning: Partitioning | None, path: str, mode: str, **options: str) -> StructType:
-    """Rebalancing gives each partition a few well-sized files, and splits a large one over many tasks."""
-    folders = []
+def _write(
+    rows: DataFrame, partitioning: Partitioning | None, path: str, mode: str, gather: bool = True, **options: str
+) -> StructType:
+    """Gathering costs a shuffle, but gives each partition well-sized files. A large one is still split over tasks."""
+    folders = [partitioning.column] if partitioning else []
     if partitioning:
-        folders = [partitioning.column]
-        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression)).hint("rebalance", *folders)
+        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+        rows = rows.hint("rebalance", *folders) if gather else rows
     rows.write.options(**options).parquet(path, mode, folders)
     return rows.schema
 

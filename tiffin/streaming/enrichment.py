@@ -11,7 +11,8 @@ from tiffin.schemas import FOREIGN_KEYS
 from tiffin.session import side_by_side
 from tiffin.streaming.job import StreamJob
 
-_KEPT = ("record_id", "arrived_at", "order_id", "order_datetime", *FOREIGN_KEYS, "city", "delivery_status", "grand_total")
+_RECORD = ("record_id", "arrived_at")
+_KEPT = (*_RECORD, "order_id", "order_datetime", *FOREIGN_KEYS, "city", "delivery_status", "grand_total")
 
 
 class EnrichOrders(StreamJob):

@@ -26,7 +26,8 @@ def inject_defects(orders: DataFrame, seed: int, as_of: datetime, rate: float =
     return (
         orders.withColumn("source_order_id", F.col("order_id"))
         .withColumn("defect", F.when(draws.fraction("is damaged") < rate, draws.one_of("defect", list(defects))))
-        .select("source_order_id", "defect", *(values[field.name].cast(field.dataType).alias(field.name) for field in ORDERS))
+        .withColumns({field.name: values[field.name].cast(field.dataType) for field in ORDERS})
+        .select("source_order_id", "defect", *ORDERS.names)
     )
 
 

@@ -50,9 +50,10 @@ def riders(spark: SparkSession, count: int, seed: int) -> DataFrame:
 def restaurants(spark: SparkSession, count: int, seed: int) -> DataFrame:
     """Restaurants with a cuisine and a base city."""
     draws = Draws(seed, F.col("id"))
+    name = F.concat_ws(" ", _name(draws, "restaurant"), draws.one_of("ending", RESTAURANT_ENDINGS))
     return spark.range(1, count + 1).select(
         serial_id("REST", "id", 4).alias("restaurant_id"),
-        F.concat_ws(" ", _name(draws, "restaurant"), draws.one_of("ending", RESTAURANT_ENDINGS)).alias("restaurant_name"),
+        name.alias("restaurant_name"),
         draws.one_of("cuisine", CUISINES).alias("cuisine_type"),
         draws.one_of("restaurant city", SERVICE_CITIES).alias("city"),
     )

@@ -6,7 +6,7 @@ from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import HISTORY_RULES
 from tiffin.sources.csv_export import export_csv
 from tiffin.sources.inputs import read_input, read_raw_tables
-from tiffin.sources.scratch import new_folder, scratch_scope
+from tiffin.sources.scratch import new_folder
 from tiffin.sources.warehouse import Warehouse
 from tiffin.synthetic import masters
 from tiffin.synthetic.defects import inject_defects
@@ -36,8 +36,7 @@ def generate_restaurants(spark: SparkSession, data_dir: str, seed: int = SEED) -
 def generate_orders(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Write as many invented orders to CSV as there are real ones, for the real customers, riders and restaurants."""
     real_orders, *real_masters = read_raw_tables(spark, data_dir).values()
-    with scratch_scope():
-        return _export(orders(real_orders.count(), *real_masters, seed, HISTORY_RULES.as_of), "raw_orders")
+    return _export(orders(real_orders.count(), *real_masters, seed, HISTORY_RULES.as_of), "raw_orders")
 
 
 def inject_errors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -52,4 +51,6 @@ def customer_sample_extract(spark: SparkSession, data_dir: str, seed: int = SEED
 
 
 def _export(table: DataFrame, name: str) -> DataFrame:
-    return export_csv(table, f"{new_folder(table.sparkSession, 'generated')}/{name}")
+    """Returns the rows as they were made, since CSV can't tell a master's empty city from a missing one."""
+    export_csv(table, new_folder(table.sparkSession, "generated"), name)
+    return table
