@@ -12,7 +12,7 @@ from tiffin.schemas import RAW_TABLES
 def split_records(content: str) -> list[list[str]] | None:
     """The fields of each record, or None if the quoting is unsound."""
     records, fields, field, state = [], [], "", "start"
-    for token in re.findall(r"\r\n|.", content + "\n", re.DOTALL):
+    for token in re.findall(r"\r\n|.", content.removeprefix("\ufeff") + "\n", re.DOTALL):
         if state == "quoted":
             field, state = (field, "closed") if token == '"' else (field + token, state)
         elif token == '"':

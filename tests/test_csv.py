@@ -56,6 +56,7 @@ def made_up_files() -> list[dict]:
         ("raw_customers", "customer_id,customer_name,city,phone,signup_date\nC1,A,B,007,2024-02-29\n,,,,0001-01-01\n"),
         *(("raw_riders", text) for text in ("", "\n\r\n", RIDER_HEADER, f"\n{RIDER_HEADER}\r\n\r\n")),
         ("raw_riders", RIDER_HEADER.upper()),
+        ("raw_riders", f"\ufeff{RIDER_HEADER}\nR1,,,"),
         ("raw_riders", f'{RIDER_HEADER}\nR1,"{'very ""long"" note, ' * 20_000}",,'),
         ("raw_riders", 'wrong header\n"and unclosed'),
         *((table, RIDER_HEADER) for table in ("", "RAW_RIDERS", "../raw_riders", "_a b+c%41=[*]")),
