@@ -1,7 +1,8 @@
 """Key, relationship and value tests of the gold tables.
 
 A test counts its failing rows instead of raising, so all of them always run. Tests that look at one row at a time
-share a single scan of their table. The others count rows per value first, so a hot key costs no more than a cold one.
+share one scan of their table, without a shuffle. Tests of ids share one count of the rows per id, taken over the fact
+and the dimensions together, so they need no join and a hot id costs no more than a cold one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,27 +12,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.cleaning import HIGHEST_RATING, LOWEST_RATING
-from tiffin.functions.measures import or_zero
-from tiffin.operators.rows import one_row_each, stack, stack_labelled
+from tiffin.operators.rows import stack, stack_labelled
 from tiffin.plans.dimensions import DIMENSIONS
 from tiffin.plans.refresh import FACT_TABLE, GOLD_TABLES, model_table
-from tiffin.schemas import FOREIGN_KEYS
 from tiffin.settings import STATUSES
 from tiffin.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class RowTest:
-    """A test that each row passes or fails by itself."""
+    """A test of a column that each row passes or fails by itself. A null passes."""
 
     column: str
     name: str
     fails: Column
 
 
-def not_null(column: str) -> RowTest:
-    """The only test that a null fails."""
-    return RowTest(column, "not_null", F.isnull(column))
+@dataclass(frozen=True)
+class IdTest:
+    """A test of a table's id column that all rows with one id pass or fail together.
+
+    ``fails`` is an SQL condition on the ``id`` and on the number of its rows in each table, given under that table's
+    name.
+    """
+
+    table: str
+    column: str
+    name: str
+    fails: str
 
 
 def accepted_values(column: str, values: Sequence[str]) -> RowTest:
@@ -45,46 +53,60 @@ def in_range(column: str, low: int, high: int | None = None) -> RowTest:
     return RowTest(column, "range", value < low if high is None else ~value.between(low, high))
 
 
-def check_rows(table: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
-    """One result row per test, from one pass over the table."""
-    failures = [F.count_if(test.fails).alias(f"test_{number}") for number, test in enumerate(tests)]
-    results = one_row_each(
-        {"column_name": test.column, "test": test.name, "failures": F.col(f"test_{number}")}
-        for number, test in enumerate(tests)
-    )
-    return table.agg(F.count("*").alias("tested_rows"), *failures).select("tested_rows", results)
+def not_null(table: str, column: str) -> IdTest:
+    """The only test that a null fails."""
+    return IdTest(table, column, "not_null", "id IS NULL")
 
 
-def check_unique(table: DataFrame, column: str) -> DataFrame:
-    """One result row that counts the rows whose value also stands in another row."""
-    return _failing_values(table.groupBy(column).count(), column, "unique", F.col("count") > 1)
+def unique(table: str, column: str) -> IdTest:
+    """The id must stand in no other row of the table."""
+    return IdTest(table, column, "unique", f"id IS NOT NULL AND {table} > 1")
 
 
-def check_relationship(table: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """One result row that counts the rows whose value is missing from the same column of ``parent``."""
-    known = parent.select(column, F.lit(True).alias("known")).distinct()
-    values = table.groupBy(column).count().join(known, column, "left")
-    return _failing_values(values, column, "relationship", F.isnull("known"))
+def relationship(table: str, column: str, parent: str) -> IdTest:
+    """The id must stand in the same column of the table ``parent``, which needs a test of its own on that column."""
+    return IdTest(table, column, "relationship", f"id IS NOT NULL AND {parent} = 0")
+
+
+def check_rows(name: str, table: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
+    """One result row per test, from one pass over the table."""
+    failures = (F.count_if(test.fails).alias(f"failures_{number}") for number, test in enumerate(tests))
+    results = (_result(name, test, "tested_rows", f"failures_{number}") for number, test in enumerate(tests))
+    return table.agg(F.count("*").alias("tested_rows"), *failures).selectExpr(f"inline(array({', '.join(results)}))")
+
+
+def check_ids(tables: Mapping[str, DataFrame], tests: Sequence[IdTest]) -> DataFrame:
+    """One result row per test, from one shuffle of the tested columns of the tables, which are given by name."""
+    columns = {name: sorted({test.column for test in tests if test.table == name}) for name in tables}
+    cells = {name: tables[name].unpivot([], tested, "column_name", "id") for name, tested in columns.items() if tested}
+    rows_per_id = (
+        stack_labelled(cells, "table_name")
+        .groupBy("column_name", "id")
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in cells))
+    )
+
+    def rows_where(test: IdTest, condition: str) -> str:
+        return f"coalesce(sum({test.table}) FILTER (WHERE column_name = '{test.column}' AND {condition}), 0)"
+
+    results = (_result(test.table, test, rows_where(test, "true"), rows_where(test, test.fails)) for test in tests)
+    return rows_per_id.selectExpr(f"array({', '.join(results)}) AS results").select(F.inline("results"))
 
 
 def check_star_schema(gold: Mapping[str, DataFrame]) -> DataFrame:
     """The results of all standard tests on the four gold tables, given by name. Passing tests are listed too."""
-    fact = gold[FACT_TABLE]
-    fact_tests = [
-        *(not_null(column) for column in ("order_id", *FOREIGN_KEYS)),
+    value_tests = [
         accepted_values("delivery_status", STATUSES),
         in_range("item_count", 1),
         in_range("order_total", 0),
         in_range("delivery_fee", 0),
         in_range("customer_rating", LOWEST_RATING, HIGHEST_RATING),
     ]
-    results = {FACT_TABLE: [check_rows(fact, fact_tests), check_unique(fact, "order_id")]}
+    id_tests = [not_null(FACT_TABLE, "order_id"), unique(FACT_TABLE, "order_id")]
     for name, dimension in DIMENSIONS.items():
-        results[FACT_TABLE].append(check_relationship(fact, dimension.key, gold[name]))
-        results[name] = [check_rows(gold[name], [not_null(dimension.key)]), check_unique(gold[name], dimension.key)]
-    return stack_labelled({name: stack(parts) for name, parts in results.items()}, "table_name").selectExpr(
-        "table_name", "column_name", "test", "tested_rows", "failures", "failures = 0 AS passed"
-    )
+        id_tests += [not_null(FACT_TABLE, dimension.key), relationship(FACT_TABLE, dimension.key, parent=name)]
+        id_tests += [not_null(name, dimension.key), unique(name, dimension.key)]
+    results = stack([check_rows(FACT_TABLE, gold[FACT_TABLE], value_tests), check_ids(gold, id_tests)])
+    return results.withColumn("passed", F.col("failures") == 0)
 
 
 def run_warehouse_tests(warehouse: Warehouse) -> DataFrame:
@@ -93,10 +115,6 @@ def run_warehouse_tests(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("audit", "test_results").replace(results)
 
 
-def _failing_values(values: DataFrame, column: str, test: str, fails: Column) -> DataFrame:
-    return values.agg(
-        F.lit(column).alias("column_name"),
-        F.lit(test).alias("test"),
-        or_zero(F.sum("count")).alias("tested_rows"),
-        or_zero(F.sum(F.when(F.isnotnull(column) & fails, F.col("count")))).alias("failures"),
-    )
+def _result(table: str, test: RowTest | IdTest, tested_rows: str, failures: str) -> str:
+    names = f"'{table}' AS table_name, '{test.column}' AS column_name, '{test.name}' AS test"
+    return f"struct({names}, {tested_rows} AS tested_rows, {failures} AS failures)"

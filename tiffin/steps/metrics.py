@@ -1,13 +1,12 @@
 """The order metrics behind the dimensions, also for ids that have no master row."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans import summaries
 from tiffin.plans.silver import read_clean_orders
 
 _ALL_ROLES = ("customer", "rider", "restaurant")
+_PARTY = ("role", "id")
 
 
 def assigned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,42 +16,45 @@ def assigned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders of each customer, rider and restaurant."""
-    return _per_party(spark, data_dir, ["orders"])
+    return _totals(spark, data_dir, "orders")
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's delivered, cancelled and failed orders."""
-    return _per_party(spark, data_dir, ["delivered", "cancelled", "failed"])
+    return _totals(spark, data_dir, "delivered", "cancelled", "failed")
 
 
 def money_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's summed grand totals and fees."""
-    return _per_party(spark, data_dir, ["revenue", "fees"])
+    return _totals(spark, data_dir, "revenue", "fees")
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's exact mean grand total."""
-    return _per_party(spark, data_dir, ["mean_value"])
+    return _totals(spark, data_dir, "mean_value")
 
 
 def average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's exact mean rating."""
-    return _per_party(spark, data_dir, ["mean_rating"])
+    return _totals(spark, data_dir, "mean_rating")
 
 
 def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of each party's first and last order."""
-    return _per_party(spark, data_dir, ["first_date", "last_date"])
+    return _totals(spark, data_dir, "first_date", "last_date")
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different customers of each rider and restaurant."""
-    return _per_party(spark, data_dir, ["distinct_customer_id"], ["customer_id"], ["rider", "restaurant"])
+    parties = summaries.by_role(read_clean_orders(spark, data_dir), ["rider", "restaurant"], "customer_id")
+    return summaries.reach(parties, *_PARTY).withColumnRenamed("customers", "distinct_customer_id")
 
 
 def most_frequent_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's most frequent city and payment method."""
-    return _per_party(spark, data_dir, ["top_city", "top_payment_method"], ["city", "payment_method"])
+    parties = summaries.by_role(read_clean_orders(spark, data_dir), _ALL_ROLES, "city", "payment_method")
+    cities = summaries.most_frequent(parties, "city", *_PARTY)
+    return cities.join(summaries.most_frequent(parties, "payment_method", *_PARTY), list(_PARTY))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +72,6 @@ def restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.restaurant_summary(read_clean_orders(spark, data_dir))
 
 
-def _per_party(
-    spark: SparkSession,
-    data_dir: str,
-    metrics: Sequence[str],
-    facets: Sequence[str] = ("city",),
-    roles: Sequence[str] = _ALL_ROLES,
-) -> DataFrame:
-    parties = summaries.by_role(read_clean_orders(spark, data_dir), roles, *summaries.MEASURED_COLUMNS, *facets)
-    return summaries.order_summary(parties, ["role", "id"], facets).select("role", "id", *metrics)
+def _totals(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
+    parties = summaries.by_role(read_clean_orders(spark, data_dir), _ALL_ROLES, *summaries.MEASURED_COLUMNS)
+    return summaries.order_totals(parties, *_PARTY).select(*_PARTY, *metrics)
