@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import stack
-from tiffin.schemas import RAW_TABLES
-from tiffin.sources.csv_records import WHOLE_FILE_BYTES, read_records, typed_columns
+from tiffin.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from tiffin.sources.scratch import materialize
 
 # Faults that make a whole file unreadable, the gravest first.
@@ -74,5 +73,4 @@ class CsvDelivery:
 
     @staticmethod
     def _typed(table: str, records: DataFrame) -> DataFrame:
-        sound = records.where(F.col("target_table") == table).where("record_no > 0 AND reason IS NULL")
-        return sound.selectExpr(*LINEAGE, *typed_columns(RAW_TABLES[table]))
+        return records.where(F.isnotnull(table)).select(*LINEAGE, f"{table}.*")
