@@ -65,7 +65,7 @@ def test_a_report_reads_only_its_own_columns(stored_orders, plan_of):
     assert re.findall(r"(\w+):", read) == ["order_date", "rider_id", "delivery_fee", "delivery_status"]
 
 
-def test_reading_some_partitions_prunes_the_others(warehouse, stored_orders, plan_of):
+def test_reading_some_partitions_does_not_even_list_the_others(warehouse, stored_orders):
     table = warehouse.table("silver", "silver_orders")
     table.replace(stored_orders, warehouse.by_time("order_datetime"))
-    assert re.search(r"PartitionFilters: .*period#\d+ = 2024-03", plan_of(table.read(["2024-03"])))
+    assert {path.split("/")[-2] for path in table.read(["2024-03", "1999-01"]).inputFiles()} == {"period=2024-03"}

@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
-_EPOCH = datetime(1970, 1, 1)
+
+# Slots are counted from a midnight before any record, so that whole-number division always rounds down.
+_FIRST_SLOT = datetime.min
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -55,6 +57,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def time_slot(moment: Column, length: timedelta) -> Column:
-    """The number of the slot that holds the timestamp, when time is cut into slots of whole seconds."""
-    seconds = F.floor(seconds_between(wall_clock(_EPOCH), moment)).cast("bigint")
-    return F.floor(seconds / int(length.total_seconds()))
+    """The number of the slot that holds the timestamp, when time is cut into slots of this length."""
+    return F.call_function("div", moment - wall_clock(_FIRST_SLOT), F.lit(length))
+
+
+def slot_start(moment: Column, length: timedelta) -> Column:
+    """When the :func:`time_slot` of the timestamp begins."""
+    return wall_clock(_FIRST_SLOT) + time_slot(moment, length) * F.lit(length)

@@ -4,18 +4,18 @@ Each takes a session and a folder of input tables, stores the starting state in
 ``spark.checkpoint.dir``, applies the changes to it, and returns what is stored then.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.incremental import fact_months, history
 from tiffin.incremental.customers import CustomerMaster
-from tiffin.incremental.dimensions import DimensionStore
-from tiffin.incremental.orders import OrderStore, best_records, describe_changes, early_records, order_changes
+from tiffin.incremental.orders import OrderStore, describe_changes, preview_load
 from tiffin.incremental.star_schema import StarSchema
 from tiffin.incremental.tables import split_evenly
-from tiffin.operators.rows import stack
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.dimensions import CUSTOMER, RESTAURANT
-from tiffin.plans.refresh import BUILT_TABLES, inventory
+from tiffin.plans.refresh import BUILT_TABLES, GOLD_TABLES, inventory, model_table
 from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input
@@ -25,7 +25,8 @@ from tiffin.sources.warehouse import Warehouse
 
 def merge_order_feed(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The silver table after the feed has been upserted into it, in batches by time of arrival."""
-    orders = _store_history(Warehouse(spark), data_dir)
+    orders = OrderStore(Warehouse(spark))
+    orders.reset(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES)
     for number, batch in enumerate(split_evenly(read_input(spark, data_dir, "order_feed"), "arrived_at", batches)):
         orders.merge(batch, FEED_RULES, f"feed-{number}")
     return orders.table.read()
@@ -33,9 +34,8 @@ def merge_order_feed(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
 
 def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the feed would add or restate, and in which columns. Nothing is published."""
-    held_back = early_records(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES.as_of)
-    records = stack([held_back, read_input(spark, data_dir, "order_feed")])
-    return describe_changes(order_changes(read_clean_orders(spark, data_dir), best_records(records, FEED_RULES)))
+    exported, feed = (read_input(spark, data_dir, name) for name in ("raw_orders", "order_feed"))
+    return describe_changes(preview_load(exported, HISTORY_RULES, feed, FEED_RULES))
 
 
 def replace_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,7 @@ def replace_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant dimension after the restaurants that the feed touches have been refreshed."""
-    warehouse, master = Warehouse(spark), read_input(spark, data_dir, "raw_restaurants")
-    orders, restaurants = _store_history(warehouse, data_dir), DimensionStore(warehouse, RESTAURANT)
-    restaurants.reset(orders.table.read(), master)
-    changes = orders.merge(read_input(spark, data_dir, "order_feed"), FEED_RULES, "feed")
-    restaurants.refresh(orders.table.read(), master, changes)
-    return restaurants.table.read()
+    return model_table(_after_one_load(spark, data_dir, [RESTAURANT.name]), RESTAURANT.name).read()
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -66,26 +61,12 @@ def merge_customer_updates(spark: SparkSession, data_dir: str, batches: int = 2)
 
 def incremental_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after one load that changes both the orders and the master."""
-    warehouse, updates = Warehouse(spark), read_input(spark, data_dir, "customer_updates")
-    orders = _store_history(warehouse, data_dir)
-    master, customers = CustomerMaster(warehouse), DimensionStore(warehouse, CUSTOMER)
-    master.reset(read_input(spark, data_dir, "raw_customers"))
-    customers.reset(orders.table.read(), master.read())
-    changes = orders.merge(read_input(spark, data_dir, "order_feed"), FEED_RULES, "feed")
-    master.apply(updates)
-    customers.refresh(orders.table.read(), master.read(), changes, updates)
-    return customers.table.read()
+    return model_table(_after_one_load(spark, data_dir, [CUSTOMER.name]), CUSTOMER.name).read()
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed and the updates to the whole star schema in one load; one row per silver or gold table."""
-    warehouse = Warehouse(spark)
-    star = StarSchema(warehouse)
-    attach_raw_tables(warehouse, data_dir)
-    star.reset(HISTORY_RULES)
-    feed, updates = (read_input(spark, data_dir, name) for name in ("order_feed", "customer_updates"))
-    star.apply("feed", FEED_RULES, feed, updates)
-    return inventory(warehouse, BUILT_TABLES)
+    return inventory(_after_one_load(spark, data_dir, GOLD_TABLES), BUILT_TABLES)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +81,15 @@ def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFram
     return history.with_customer_version(materialize(orders), _customer_versions(spark, data_dir))
 
 
-def _store_history(warehouse: Warehouse, data_dir: str) -> OrderStore:
-    orders = OrderStore(warehouse)
-    orders.reset(read_input(warehouse.spark, data_dir, "raw_orders"), HISTORY_RULES)
-    return orders
+def _after_one_load(spark: SparkSession, data_dir: str, gold_tables: Sequence[str]) -> Warehouse:
+    """Store these gold tables for the history. Then apply the feed and, if customers are among them, the updates."""
+    warehouse = Warehouse(spark)
+    attach_raw_tables(warehouse, data_dir)
+    star = StarSchema(warehouse, gold_tables)
+    star.reset(HISTORY_RULES)
+    updates = read_input(spark, data_dir, "customer_updates") if CUSTOMER.name in gold_tables else None
+    star.apply("feed", FEED_RULES, read_input(spark, data_dir, "order_feed"), updates)
+    return warehouse
 
 
 def _customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import salted_join
+from tiffin.functions.dates import wall_clock
+from tiffin.operators.joins import is_small, salted_join
 from tiffin.sources.warehouse import Partitioning, Table, Warehouse
 
 
@@ -19,46 +21,94 @@ class IncrementalTable(Table):
         super().__init__(warehouse, layer, name)
         self._initial_partitioning = partitioning
 
+    @property
+    def partitioning(self) -> Partitioning:
+        """How the rows are divided, or will be once there are any."""
+        return super().partitioning if self.exists() else self._initial_partitioning
+
     def reset(self, rows: DataFrame) -> None:
         """Start over from these rows."""
         self.replace(rows, self._initial_partitioning)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True) -> None:
         """Make ``rows`` the whole content of the given partitions."""
         if not self.exists():
             self.reset(rows)
         elif partitions:
-            super().replace_partitions(rows, partitions)
+            super().replace_partitions(rows, partitions, gather)
 
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows for ``keys``, rewriting only the partitions that these lie in.
 
         ``keys`` has the table's key columns, including the one it is partitioned on, and lists the key of every new
-        row. A key without a new row is thereby deleted.
+        row. A key without a new row is thereby deleted. While the keys are few enough for Spark to broadcast, the rows
+        that stay go from scan to file without a shuffle.
         """
         if not self.exists():
             self.reset(rows)
         elif partitions := self.partitions_of(keys):
             kept = salted_join(self.read(partitions), keys, keys.columns, "left_anti", null_safe=True)
-            self.replace_partitions(kept.unionByName(rows), partitions)
+            if is_small(keys):
+                content = self.partitioning.labelled(kept).unionByName(self.partitioning.gathered(rows))
+                self.replace_partitions(content, partitions, gather=False)
+            else:
+                self.replace_partitions(kept.unionByName(rows), partitions)
+
+
+class Span(NamedTuple):
+    """A stretch of time, both ends included."""
+
+    first: datetime
+    last: datetime = datetime.max
+
+    def widened(self, margin: timedelta) -> "Span":
+        """Longer by ``margin`` at both ends, as far as the calendar goes."""
+        return Span(max(self.first, datetime.min + margin) - margin, min(self.last, datetime.max - margin) + margin)
+
+    def overlaps(self, period: str) -> bool:
+        """Whether any of it lies in the month, day or hour of this name."""
+        return self.first.isoformat("-")[: len(period)] <= period <= self.last.isoformat("-")
+
+
+class TimedTable(IncrementalTable):
+    """A table with one partition per month, day or hour of ``time_column``, which is never null."""
 
-    def insert_new(self, rows: DataFrame, key: str) -> None:
-        """Append each ``key`` that isn't stored yet, once. Rows with the same key must be copies of each other.
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, time_column: str):
+        super().__init__(warehouse, layer, name, warehouse.by_time(time_column))
+        self.time_column = time_column
 
-        A copy lies in the same partition as its original, so only those partitions are searched, however late it is.
+    def spans_of(self, rows: DataFrame) -> dict[str, Span]:
+        """The partitions that these rows belong in, each with the time that they cover there."""
+        per_partition = rows.groupBy(F.expr(self.partitioning.expression))
+        bounds = per_partition.agg(F.min(self.time_column), F.max(self.time_column)).collect()
+        return {name: Span(first, last) for name, first, last in sorted(bounds)}
+
+    def partitions_during(self, spans: Sequence[Span]) -> list[str]:
+        """The stored partitions that overlap one of the spans."""
+        return [name for name in self.partitions() if any(span.overlaps(name) for span in spans)]
+
+    def read_during(self, spans: Sequence[Span]) -> DataFrame:
+        """At least the rows that lie in one of the spans. Partitions between the spans aren't read."""
+        rows = self.read(self.partitions_during(spans))
+        if not spans:
+            return rows
+        first, last = min(span.first for span in spans), max(span.last for span in spans)
+        return rows.where(F.col(self.time_column).between(wall_clock(first), wall_clock(last)))
+
+    def insert_new(self, rows: DataFrame, key: str, times: DataFrame | None = None) -> list[Span]:
+        """Append each ``key`` that isn't stored yet, once, and return the spans that the rows cover.
+
+        Rows with the same key must be copies of each other. A copy has the time of its original, so only that time is
+        searched, however late the copy comes. If ``rows`` is dear to compute, pass a cheaper frame with all their times
+        as ``times``.
         """
-        once = rows.dropDuplicates([key])
+        per_partition = self.spans_of(rows if times is None else times)
+        spans, once = list(per_partition.values()), rows.dropDuplicates([key])
         if not self.exists():
             self.reset(once)
-        elif partitions := self.partitions_of(rows):
-            self.append(once.join(self.read(partitions).select(key), key, "left_anti"))
-
-    def read_period(self, start: datetime | None, end: datetime | None = datetime.max) -> DataFrame:
-        """The rows of the time partitions that overlap a period; none if a bound is missing."""
-        if start is None or end is None:
-            return self.read([])
-        first, last = (moment.isoformat("-") for moment in (start, end))
-        return self.read([name for name in self.partitions() if first[: len(name)] <= name <= last])
+        elif spans:
+            self.append(once.join(self.read_during(spans).select(key), key, "left_anti"), list(per_partition))
+        return spans
 
 
 class Journal:
@@ -81,17 +131,12 @@ class Journal:
         return reader.parquet(attempt), reader.parquet(load)
 
 
-def time_span(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> tuple[datetime | None, ...]:
-    """The first and last time in a column, widened by ``margin`` on both sides; two Nones if there are no rows."""
-    return tuple(rows.agg(F.min(column) - F.lit(margin), F.max(column) + F.lit(margin)).first())
-
-
 def split_evenly(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Cut the rows into batches that cover equal ranges of a number or time that is never null."""
     low, high = rows.agg(F.min(column), F.max(column)).first()
     if low is None:
         return [rows] * parts
     kind = rows.schema[column].dataType
-    borders = [F.lit(str(low + (high - low) * number // parts)).cast(kind) for number in range(1, parts)]
+    borders = [F.lit(str(low + (high - low) // parts * number)).cast(kind) for number in range(1, parts)]
     part = sum(((F.col(column) > border).cast("int") for border in borders), F.lit(0))
     return [rows.where(part == number) for number in range(parts)]

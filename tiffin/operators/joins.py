@@ -37,21 +37,30 @@ def is_small(rows: DataFrame) -> bool:
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns are the left side's."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return _join(left, right, list(keys), how, null_safe=True)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    also: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``, whose key columns have the same names and types.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come first, in their order.
+    Args:
+        rows: The side that is spread. Its columns come first in the result, in their order.
+        table: The side whose rows for a hot key are copied.
+        keys: The key column or columns.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        null_safe: Whether null matches null.
+        also: A further condition that partners must meet.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     salting = None if is_small(table) or is_small(rows) else _find_hot_keys(rows, [keys])[0]
-    return _join(rows, table, keys, how, salting, null_safe)
+    return _join(rows, table, keys, how, salting, null_safe, also)
 
 
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,8 +98,11 @@ class _Salting:
     ways: Column
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """The salt comes from the row's content, so a retried task sends each row where the lost one did."""
-        return rows.withColumn(_SALT, F.pmod(F.hash("*"), self.ways))
+        """Salts a row by its content and, so that exact copies part as well, by the task that holds it.
+
+        Neither depends on chance or on the order of rows, so a retried task sends each row where the lost one did.
+        """
+        return rows.withColumn(_SALT, F.pmod(F.hash("*", F.spark_partition_id()), self.ways))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
@@ -109,11 +121,18 @@ def _find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[_
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salting: _Salting | None, null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    salting: _Salting | None = None,
+    null_safe: bool = False,
+    also: Column | None = None,
 ) -> DataFrame:
-    added = [] if how in ("left_semi", "left_anti") else [column for column in table.columns if column not in keys]
-    columns = [*rows.columns, *added]
     if salting:
         rows, table, keys = salting.spread(rows), salting.replicate(table), [*keys, _SALT]
-    joined = null_safe_join(rows, table, keys, how) if null_safe else rows.join(table, keys, how)
-    return joined.selectExpr(*(f"`{column}`" for column in columns))
+    renamed = {key: f"_partner_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    joined = rows.join(table.withColumnsRenamed(renamed), matches if also is None else matches & also, how)
+    return joined.drop(_SALT, *renamed.values())

@@ -28,17 +28,23 @@ def store_raw_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> d
 
 def attach_raw_tables(warehouse: Warehouse, data_dir: str) -> None:
     """Make the Parquet tables in ``data_dir`` the raw layer where they lie, which saves a copy of all input."""
-    for name, schema in RAW_TABLES.items():
-        warehouse.table("raw", name).attach(input_path(data_dir, name), schema)
+
+    def attach(name: str) -> None:
+        warehouse.table("raw", name).attach(input_path(data_dir, name), RAW_TABLES[name])
+
+    side_by_side(warehouse.spark, attach, RAW_TABLES)
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Publish the four bronze views. Later models read these, so a source can move without breaking them."""
-    for view, source in BRONZE_VIEWS.items():
-        table = warehouse.table("raw", source)
+
+    def publish(view: str) -> None:
+        table = warehouse.table("raw", BRONZE_VIEWS[view])
         table.register()
         warehouse.publish_view("bronze", view, table)
 
+    side_by_side(warehouse.spark, publish, BRONZE_VIEWS)
+
 
 def describe_views(warehouse: Warehouse) -> DataFrame:
     """Rows, null values and column names of each bronze view, as it stands now."""

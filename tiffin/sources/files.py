@@ -23,11 +23,21 @@ class Folder:
         """Create the folder if it is missing."""
         self.file_system.mkdirs(self.hadoop_path)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name lies inside."""
+        return self.file_system.exists(self._path_of(self.hadoop_path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside; none if the folder doesn't exist."""
-        if not self.file_system.exists(self.hadoop_path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def any_name(self) -> str | None:
+        """The name of one file or folder directly inside, if there is any."""
+        return next((entry.getPath().getName() for entry in self._entries()), None)
+
+    def file_sizes(self) -> list[int]:
+        """The sizes in bytes of the files directly inside."""
+        return [entry.getLen() for entry in self._entries() if entry.isFile()]
 
     def read(self, name: str) -> str:
         """The text of a small file."""
@@ -40,30 +50,43 @@ class Folder:
     def create(self, name: str, text: str) -> None:
         """Write a new small file that becomes visible whole or not at all. Fails if the name is taken."""
         draft = self._path_of(self.hadoop_path, f".draft-{uuid.uuid4().hex}")
-        target = self._path_of(self.hadoop_path, name)
         stream = self.file_system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+        if self.has(name) or not self.file_system.rename(draft, self._path_of(self.hadoop_path, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def _entries(self):
+        return self.file_system.listStatus(self.hadoop_path) if self.file_system.exists(self.hadoop_path) else []
+
 
 class JsonLog:
-    """An append-only sequence of small JSON records, one numbered file each."""
+    """An append-only sequence of small JSON records, one numbered file each.
+
+    The folder is listed once. From then on a reader only asks whether the next number has appeared, which on an object
+    store is much cheaper than a listing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._known_length = 0
+        self._known_latest: dict | None = None
 
     def latest(self) -> dict | None:
-        """The record appended last, if any."""
-        entries = self._entries()
-        return json.loads(self._folder.read(entries[-1])) if entries else None
+        """The record appended last, by anyone, if there is one."""
+        if self._folder.has(self._next_name()):
+            names = [name for name in self._folder.names() if name.endswith(".json")]
+            self._known_latest, self._known_length = json.loads(self._folder.read(names[-1])), len(names)
+        return self._known_latest
 
     def append(self, record: dict) -> None:
         """Add a record, atomically."""
-        self._folder.create(f"{len(self._entries()) + 1:08d}.json", json.dumps(record, indent=1))
+        self.latest()
+        text = json.dumps(record, indent=1)
+        self._folder.create(self._next_name(), text)
+        self._known_latest, self._known_length = json.loads(text), self._known_length + 1
 
-    def _entries(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _next_name(self) -> str:
+        return f"{self._known_length + 1:08d}.json"

@@ -7,14 +7,14 @@ without a lasting metastore. Incremental loads use Spark's dynamic partition ove
 A table must have one writer at a time.
 """
 
-import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiffin.sources import catalog
 from tiffin.sources.files import Folder, JsonLog
 from tiffin.sources.scratch import new_folder
 
@@ -25,11 +25,9 @@ GRAINS = {
     "hour": "replace(left(string({}), 13), ' ', '-')",
 }
 
-# Up to this many partitions are rewritten by the tasks that hold the rows, without shuffling them first.
-_FILES_PER_TASK = 6
-
-# The table property that marks a catalog entry as made here, and records the shape it was made with.
-_DEFINITION = "tiffin.definition"
+# Compaction rewrites a partition that has at least this many files below this size.
+FEWEST_SMALL_FILES = 8
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,10 +42,47 @@ class Partitioning:
 
     def limited_to(self, partitions: Sequence) -> "Partitioning":
         """The same, but failing on a row of any other partition, which an overwrite would otherwise wipe out."""
-        listed = ", ".join(_sql_text(str(value)) for value in partitions) or "NULL"
         complaint = "raise_error('A row lies outside the partitions that are being replaced')"
+        listed = ", ".join(map(catalog.sql_text, partitions)) or "NULL"
         return Partitioning(self.column, f"IF(string({self.expression}) IN ({listed}), {self.expression}, {complaint})")
 
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The rows with the partition column."""
+        return rows.withColumn(self.column, F.expr(self.expression))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The :meth:`labelled` rows, shuffled so that partitions get well-sized files. A large one gets many tasks."""
+        return self.labelled(rows).hint("rebalance", self.column)
+
+
+@dataclass(frozen=True)
+class Release:
+    """One published state of a table.
+
+    Attributes:
+        path: Where the rows lie.
+        schema: Their columns as stored, including a partition column.
+        columns: The columns that readers get.
+        partitioning: How the rows are divided, if they are.
+        properties: Whatever the publishing job wants to remember, such as its ``as_of``.
+    """
+
+    path: str
+    schema: StructType
+    columns: list[str]
+    partitioning: Partitioning | None = None
+    properties: dict[str, str] = field(default_factory=dict)
+
+    def to_note(self) -> dict:
+        """The release in a form fit for JSON."""
+        return {**asdict(self), "schema": self.schema.toNullable().jsonValue()}
+
+    @classmethod
+    def from_note(cls, note: dict) -> "Release":
+        """The inverse of :meth:`to_note`."""
+        partitioning = Partitioning(**note["partitioning"]) if note["partitioning"] else None
+        return cls(**{**note, "schema": StructType.fromJson(note["schema"]), "partitioning": partitioning})
+
 
 class Warehouse:
     """The tables under one location.
@@ -80,6 +115,11 @@ class Warehouse:
         """A handle on a table, whether or not it has been stored yet."""
         return Table(self, layer, name)
 
+    def stored_tables(self, layer: str) -> list["Table"]:
+        """The tables of a layer that have been published."""
+        tables = (self.table(layer, name) for name in Folder(self.spark, f"{self.location}/{layer}").names())
+        return [table for table in tables if table.exists()]
+
     def by_time(self, time_column: str) -> Partitioning:
         """One folder per month, day or hour, as this warehouse's grain says."""
         return Partitioning("period", GRAINS[self.grain].format(time_column))
@@ -90,20 +130,16 @@ class Warehouse:
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a table or view."""
-        return f"{_identifier(self.prefix + layer)}.{_identifier(name)}"
+        return f"{catalog.identifier(self.prefix + layer)}.{catalog.identifier(name)}"
 
     def create_namespace(self, layer: str) -> None:
         """Create the layer's catalog schema if it is missing."""
-        folder = _sql_text(f"{self.location}/{layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.prefix + layer)} LOCATION {folder}")
+        catalog.create_namespace(self.spark, self.prefix + layer, f"{self.location}/{layer}")
 
     def publish_view(self, layer: str, name: str, source: "Table") -> None:
         """Publish a view that shows ``source`` unchanged, holds no data, and follows it through reloads."""
         self.create_namespace(layer)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} WITH SCHEMA EVOLUTION "
-            f"AS SELECT * FROM {source.catalog_name}"
-        )
+        catalog.register_view(self.spark, self.catalog_name(layer, name), source.catalog_name)
 
     def published(self, layer: str, name: str) -> DataFrame:
         """A table or view as a reader of the catalog sees it."""
@@ -125,135 +161,115 @@ class Table:
         """Whether the table has ever been published."""
         return self._releases.latest() is not None
 
+    def is_partitioned(self) -> bool:
+        """Whether the table has been published in partitions, which loads can change one by one."""
+        return self.exists() and self._live().partitioning is not None
+
     @property
     def path(self) -> str:
         """Where the live rows lie."""
-        return self._live()["path"]
+        return self._live().path
 
     @property
     def properties(self) -> dict[str, str]:
         """What the job that published the live rows noted about them; empty if there is no table yet."""
-        return (self._releases.latest() or {}).get("properties", {})
+        return self._live().properties if self.exists() else {}
+
+    @property
+    def partitioning(self) -> Partitioning:
+        """How the live rows are divided."""
+        partitioning = self._live().partitioning
+        if partitioning is None:
+            raise ValueError(f"{self.catalog_name} isn't partitioned, so it can only be replaced whole")
+        return partitioning
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The live rows, or only those in the given partitions."""
         release = self._live()
-        rows = self.spark.read.schema(StructType.fromJson(release["schema"])).parquet(release["path"])
-        if partitions is not None:
-            rows = rows.where(F.col(self._partitioning().column).isin(list(partitions)))
-        return rows.selectExpr(*release["columns"]) if release["partitioning"] else rows
+        reader = self.spark.read.schema(release.schema)
+        if partitions is None:
+            rows = reader.parquet(release.path)
+        elif folders := [folder.path for folder in self._folders(partitions) if folder.any_name()]:
+            # Naming the folders spares Spark a listing of all the others, which a filter wouldn't.
+            rows = reader.option("basePath", release.path).parquet(*folders)
+        else:
+            rows = self.spark.range(0).select().to(release.schema).limit(0)
+        return rows.selectExpr(*release.columns) if release.partitioning else rows
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None, **properties: str) -> DataFrame:
         """Replace the whole table atomically and return it as stored. ``rows`` may be computed from the old table."""
-        live = self._releases.latest()
-        idle = f"{self.folder}/green" if live and live["path"] == f"{self.folder}/blue" else f"{self.folder}/blue"
-        stored_schema = _write(rows, partitioning, idle, "overwrite", partitionOverwriteMode="static")
-        self._release(idle, stored_schema, rows.columns, partitioning, properties)
+        blue, green = f"{self.folder}/blue", f"{self.folder}/green"
+        idle = green if self.exists() and self.path == blue else blue
+        stored, folders = (partitioning.gathered(rows), [partitioning.column]) if partitioning else (rows, [])
+        stored.write.option("partitionOverwriteMode", "static").parquet(idle, "overwrite", folders)
+        self._publish(Release(idle, stored.schema, rows.columns, partitioning, properties))
         return self.read()
 
     def attach(self, path: str, schema: StructType) -> None:
         """Publish Parquet files that lie elsewhere as this table, without copying or ever changing them."""
-        self._release(Folder(self.spark, path).absolute_path(), schema, schema.names, None, {})
+        self._publish(Release(Folder(self.spark, path).absolute_path(), schema, schema.names))
 
     def partitions(self) -> list[str]:
         """The names of the stored partitions, in order."""
-        lead = f"{self._partitioning().column}="
+        lead = f"{self.partitioning.column}="
         return [name.removeprefix(lead) for name in Folder(self.spark, self.path).names() if name.startswith(lead)]
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that these rows belong in, in order."""
-        values = rows.selectExpr(self._partitioning().expression).distinct().collect()
+        """The partitions that these rows belong in, in order. One value per partition is collected."""
+        values = rows.selectExpr(self.partitioning.expression).distinct().collect()
         return sorted(value for (value,) in values)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to a partitioned table."""
-        _write(rows, self._partitioning(), self.path, "append")
-        self.register()
+    def append(self, rows: DataFrame, partitions: Sequence = ()) -> None:
+        """Add rows to a partitioned table. Name their ``partitions`` if they are known, to save looking for them."""
+        self.partitioning.gathered(rows).write.parquet(self.path, "append", self.partitioning.column)
+        self.register(partitions)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence) -> None:
-        """Make ``rows`` the whole content of the given partitions. The files of other partitions aren't touched."""
-        partitioning, path = self._partitioning(), self.path
-        folders = [Folder(self.spark, f"{path}/{partitioning.column}={value}") for value in partitions]
-        files_before = [folder.names() for folder in folders]
-        gather = len(partitions) > _FILES_PER_TASK
-        _write(rows, partitioning.limited_to(partitions), path, "overwrite", gather, partitionOverwriteMode="dynamic")
-        # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones alive.
-        for folder, before in zip(folders, files_before):
-            if before and folder.names() == before:
-                rows.limit(0).drop(partitioning.column).write.mode("overwrite").parquet(folder.path)
-        self.register()
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True) -> None:
+        """Make ``rows`` the whole content of the given partitions. The files of other partitions aren't touched.
 
-    def register(self) -> None:
-        """Point the session's catalog at the live rows. Only the catalog entry changes, never a file."""
-        release, name = self._live(), self.catalog_name
-        schema, location = StructType.fromJson(release["schema"]), _sql_text(release["path"])
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        definition = f"({columns}) USING parquet"
-        if release["partitioning"]:
-            definition += f" PARTITIONED BY ({release['partitioning']['column']}) LOCATION {location}"
+        Turn ``gather`` off to save the shuffle when each task holds rows of few partitions, as after a scan of them.
+        """
+        partitioning = self.partitioning.limited_to(partitions)
+        content = partitioning.gathered(rows) if gather else partitioning.labelled(rows)
+        old_files = [(folder, folder.any_name()) for folder in self._folders(partitions)]
+        content.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitioning.column)
+        # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones alive.
+        for folder, old_file in old_files:
+            if old_file and folder.has(old_file):
+                rows.limit(0).drop(partitioning.column).write.parquet(folder.path, "overwrite")
+        self.register(partitions)
+
+    def compact(self, fewest_files: int = FEWEST_SMALL_FILES) -> list[str]:
+        """Rewrite the partitions in which loads have left many small files, and return their names."""
+        if not self.is_partitioned():
+            return []
+        names = self.partitions()
+        small_files = (sum(size < SMALL_FILE_BYTES for size in folder.file_sizes()) for folder in self._folders(names))
+        scattered = [name for name, count in zip(names, small_files) if count >= fewest_files]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+        return scattered
+
+    def register(self, changed_partitions: Sequence = ()) -> None:
+        """Point the session's catalog at the live rows."""
+        release = self._live()
+        entry = (self.spark, self.catalog_name, release.schema, release.path)
         self._warehouse.create_namespace(self._layer)
-        if self._registered_definition() != definition:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            where = "" if release["partitioning"] else f"LOCATION {location}"
-            note = f"TBLPROPERTIES ('{_DEFINITION}' = {_sql_text(definition)})"
-            self.spark.sql(f"CREATE TABLE {name} {definition} {where} {note}")
-        elif not release["partitioning"]:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        if release["partitioning"]:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _registered_definition(self) -> str | None:
-        if not self.spark.catalog.tableExists(self.catalog_name):
-            return None
-        noted = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
-        if _DEFINITION not in noted:
-            raise ValueError(f"{self.catalog_name} belongs to someone else; give the warehouse another prefix")
-        return noted[_DEFINITION]
-
-    def _release(
-        self, path: str, schema: StructType, columns: list[str], partitioning: Partitioning | None, properties: dict
-    ) -> None:
-        self._releases.append(
-            {
-                "path": path,
-                "schema": schema.toNullable().jsonValue(),
-                "columns": columns,
-                "partitioning": partitioning and asdict(partitioning),
-                "properties": properties,
-            }
-        )
+        if release.partitioning:
+            catalog.register_partitioned_table(*entry, release.partitioning.column, changed_partitions)
+        else:
+            catalog.register_table(*entry)
+
+    def _publish(self, release: Release) -> None:
+        self._releases.append(release.to_note())
         self.register()
 
-    def _live(self) -> dict:
-        release = self._releases.latest()
-        if release is None:
+    def _live(self) -> Release:
+        note = self._releases.latest()
+        if note is None:
             raise LookupError(f"{self.catalog_name} has not been stored in {self._warehouse.location}")
-        return release
-
-    def _partitioning(self) -> Partitioning:
-        stored = self._live()["partitioning"]
-        if not stored:
-            raise ValueError(f"{self.catalog_name} isn't partitioned, so it can only be replaced whole")
-        return Partitioning(**stored)
-
-
-def _write(
-    rows: DataFrame, partitioning: Partitioning | None, path: str, mode: str, gather: bool = True, **options: str
-) -> StructType:
-    """Gathering costs a shuffle, but gives each partition well-sized files. A large one is still split over tasks."""
-    folders = [partitioning.column] if partitioning else []
-    if partitioning:
-        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-        rows = rows.hint("rebalance", *folders) if gather else rows
-    rows.write.options(**options).parquet(path, mode, folders)
-    return rows.schema
-
-
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-        raise ValueError(f"{name!r} can't be used as the name of a layer or table")
-    return name
-
+        return Release.from_note(note)
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _folders(self, partitions: Sequence) -> list[Folder]:
+        lead = f"{self.path}/{self.partitioning.column}="
+        return [Folder(self.spark, f"{lead}{value}") for value in partitions]

@@ -2,6 +2,6 @@
 
 Records arrive weeks late and corrections move orders between hours and riders, and none of that may be dropped. So no
 watermark can close a window, and a state store would grow without end. These jobs keep their state in partitioned
-tables instead. Each micro-batch makes repeatable changes to the partitions that it concerns, which together with the
-query's checkpoint gives exactly-once results across restarts.
+tables instead, in the layer ``state``. Each micro-batch makes repeatable changes to the partitions that it concerns,
+which together with the query's checkpoint gives exactly-once results across restarts.
 """

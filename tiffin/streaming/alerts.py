@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.dates import slot_start
 from tiffin.functions.measures import ratio
-from tiffin.incremental.tables import IncrementalTable, time_span
+from tiffin.incremental.tables import TimedTable
 from tiffin.plans.silver import has_all_keys, is_due
 from tiffin.streaming.job import StreamJob
 
@@ -18,36 +19,50 @@ ALERT_RECORDS = 10
 ALERT_PERCENT = 10
 
 
+def judge_windows(verdicts: DataFrame) -> DataFrame:
+    """One row per sliding window of ``arrived_at``, from records with the flags ``missing_key`` and ``bad_time``.
+
+    Records are counted per step of the window first, so only these counts are copied into the overlapping windows.
+    """
+    counts = {
+        "records": F.count("*"),
+        "missing_key": F.count_if("missing_key"),
+        "bad_time": F.count_if("bad_time"),
+        "rejected": F.count_if(F.col("missing_key") | F.col("bad_time")),
+    }
+    step = slot_start(F.col("arrived_at"), timedelta(hours=SLIDE_HOURS)).alias("arrived_at")
+    steps = verdicts.groupBy(step).agg(*(count.alias(name) for name, count in counts.items()))
+    records, rejected = F.col("records"), F.col("rejected")
+    return (
+        _in_each_window(steps)
+        .groupBy("window_start", "window_end")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("rejected_share", ratio(rejected, records))
+        .withColumn("is_alert", (records >= ALERT_RECORDS) & (rejected * 100 > records * ALERT_PERCENT))
+    )
+
+
 class QualityAlerts(StreamJob):
     """Keeps, per sliding window of arrival time, the count of records with a missing key or an impossible time."""
 
     name = "quality_alerts"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = self.timed_table("state", self.name, "arrived_at")
+        log = TimedTable(self.warehouse, "state", self.name, "arrived_at")
         faults = {"missing_key": ~has_all_keys(), "bad_time": ~is_due(self.rules().as_of)}
-        verdicts.insert_new(batch.withColumns(faults).select("record_id", "arrived_at", *faults), "record_id")
-
-        window = F.window("arrived_at", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
-        touched = batch.select(window).selectExpr("window.start AS window_start").distinct()
-        records, rejected = F.count("*"), F.count_if(F.expr("missing_key OR bad_time"))
-        counted = (
-            verdicts.read_period(*time_span(batch, "arrived_at", margin=timedelta(hours=WINDOW_HOURS)))
-            .groupBy(window)
-            .agg(
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                records.alias("records"),
-                *(F.count_if(fault).alias(fault) for fault in faults),
-                rejected.alias("rejected"),
-                ratio(rejected, records).alias("rejected_share"),
-                ((records >= ALERT_RECORDS) & (rejected * 100 > records * ALERT_PERCENT)).alias("is_alert"),
-            )
-        )
-        self._windows().upsert(touched, counted.drop("window").join(touched, "window_start", "left_semi"))
+        spans = log.insert_new(batch.withColumns(faults).select("record_id", "arrived_at", *faults), "record_id")
+
+        nearby = log.read_during([span.widened(timedelta(hours=WINDOW_HOURS)) for span in spans])
+        touched = _in_each_window(batch.select("arrived_at")).select("window_start").distinct()
+        self._windows().upsert(touched, judge_windows(nearby).join(touched, "window_start", "left_semi"))
 
     def result(self) -> DataFrame:
         return self._windows().read()
 
-    def _windows(self) -> IncrementalTable:
-        return self.timed_table("audit", self.name, "window_start")
+    def _windows(self) -> TimedTable:
+        return TimedTable(self.warehouse, "audit", self.name, "window_start")
+
+
+def _in_each_window(rows: DataFrame) -> DataFrame:
+    window = F.window("arrived_at", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+    return rows.select("*", window).selectExpr("*", "window.start AS window_start", "window.end AS window_end")

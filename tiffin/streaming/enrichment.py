@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tiffin.incremental.tables import IncrementalTable
+from tiffin.incremental.tables import TimedTable
 from tiffin.operators.joins import look_up
 from tiffin.plans import silver
 from tiffin.plans.dimensions import DIMENSIONS
 from tiffin.plans.refresh import model_table
 from tiffin.schemas import FOREIGN_KEYS
-from tiffin.session import side_by_side
+from tiffin.session import together
 from tiffin.streaming.job import StreamJob
 
 _RECORD = ("record_id", "arrived_at")
@@ -32,15 +32,18 @@ class EnrichOrders(StreamJob):
             for name, dimension in DIMENSIONS.items()
         }
         invalid = batch.withColumn("reason", silver.first_fault(rules.as_of)).dropna(subset="reason")
-        additions = {self._enriched(): look_up(cleaned, labels), self.quarantine(): invalid}
-        side_by_side(self.warehouse.spark, lambda table: table.insert_new(additions[table], "record_id"), additions)
+        together(
+            self.warehouse.spark,
+            lambda: self._enriched().insert_new(look_up(cleaned, labels), "record_id", times=cleaned),
+            lambda: self.quarantine().insert_new(invalid, "record_id"),
+        )
 
     def result(self) -> DataFrame:
         return self._enriched().read()
 
-    def quarantine(self) -> IncrementalTable:
+    def quarantine(self) -> TimedTable:
         """The invalid records, as they came, each with its ``reason``."""
-        return self.timed_table("quarantine", "order_feed", "arrived_at")
+        return TimedTable(self.warehouse, "quarantine", "order_feed", "arrived_at")
 
-    def _enriched(self) -> IncrementalTable:
-        return self.timed_table("silver", self.name, "arrived_at")
+    def _enriched(self) -> TimedTable:
+        return TimedTable(self.warehouse, "silver", self.name, "arrived_at")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.dates import hour_start
 from tiffin.functions.measures import money_sum, status_count
-from tiffin.incremental.dimensions import DimensionStore
 from tiffin.incremental.orders import OrderStore
 from tiffin.incremental.star_schema import StarSchema
-from tiffin.incremental.tables import IncrementalTable
+from tiffin.incremental.tables import TimedTable
 from tiffin.plans.dimensions import RIDER
+from tiffin.plans.refresh import GOLD_TABLES, model_table
+from tiffin.schemas import ORDERS
 from tiffin.settings import CANCELLED, DELIVERED, FAILED
 from tiffin.streaming.job import StreamJob
 
@@ -42,11 +43,11 @@ class HourlyCityOrders(StreamJob):
 
     @cached_property
     def _orders(self) -> OrderStore:
-        return OrderStore(self.warehouse, "state", self.name)
+        return OrderStore(self.warehouse, "state", self.name, lambda orders: orders.select(*ORDERS.names, "grand_total"))
 
     @cached_property
-    def _totals(self) -> IncrementalTable:
-        return self.timed_table("gold", self.name, "hour_start")
+    def _totals(self) -> TimedTable:
+        return TimedTable(self.warehouse, "gold", self.name, "hour_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = self._orders.merge(batch, self.rules(), str(batch_id))
@@ -69,42 +70,29 @@ class HourlyCityOrders(StreamJob):
         return self._totals.read()
 
 
-class RiderDimension(StreamJob):
-    """Keeps the silver orders and the rider dimension current. The riders are the warehouse's ``raw.raw_riders``."""
-
-    name = "rider_dimension"
+class WholeStarSchema(StreamJob):
+    """Keeps silver, the fact and all three dimensions current, starting from the warehouse's raw layer."""
 
-    @cached_property
-    def _orders(self) -> OrderStore:
-        return OrderStore(self.warehouse)
+    name = "star_schema"
+    gold_tables = GOLD_TABLES
 
     @cached_property
-    def _riders(self) -> DimensionStore:
-        return DimensionStore(self.warehouse, RIDER)
+    def _star(self) -> StarSchema:
+        return StarSchema(self.warehouse, self.gold_tables)
 
-    def reset(self, history: DataFrame) -> None:
-        """Store the orders and the dimension for the raw order records that precede the stream."""
-        self._orders.reset(history, self.rules())
-        self._riders.reset(self._orders.table.read(), self._master())
+    def reset(self) -> None:
+        """Store the tables for the raw order records that precede the stream. Needed once, before the first batch."""
+        self._star.reset(self.rules())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._orders.merge(batch, self.rules(), f"{self.name}-{batch_id}")
-        self._riders.refresh(self._orders.table.read(), self._master(), changes)
+        self._star.apply(f"{self.name}-{batch_id}", self.rules(), batch)
 
     def result(self) -> DataFrame:
-        return self._riders.table.read()
-
-    def _master(self) -> DataFrame:
-        return self.warehouse.table("raw", RIDER.master_table).read()
+        return model_table(self.warehouse, self.gold_tables[0]).read()
 
 
-class WholeStarSchema(StreamJob):
-    """Keeps silver, the fact and all three dimensions current, once :meth:`StarSchema.reset` has laid them out."""
-
-    name = "star_schema"
+class RiderDimension(WholeStarSchema):
+    """Keeps only the silver orders and the rider dimension current."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        StarSchema(self.warehouse).apply(f"{self.name}-{batch_id}", self.rules(), batch)
-
-    def result(self) -> DataFrame:
-        return StarSchema(self.warehouse).fact.read()
+    name = "rider_dimension"
+    gold_tables = (RIDER.name,)

@@ -59,7 +59,7 @@ def stream_dim_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rider dimension, started from the order history and kept current from the feed."""
     job = RiderDimension(Warehouse(spark), FEED_RULES)
     attach_raw_tables(job.warehouse, data_dir)
-    job.reset(read_input(spark, data_dir, "raw_orders"))
+    job.reset()
     return _replay(job, data_dir)
 
 

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import time_slot
-from tiffin.incremental.tables import IncrementalTable, time_span
+from tiffin.incremental.tables import TimedTable
+from tiffin.operators.joins import salted_join
 from tiffin.plans.silver import valid_records
 from tiffin.settings import CANCELLED, FAILED
 from tiffin.sources.scratch import materialize
@@ -15,28 +16,24 @@ from tiffin.streaming.job import StreamJob
 RETRY_WINDOW = timedelta(minutes=60)
 
 _SETBACK_COLUMNS = ("record_id", "order_id", "customer_id", "order_datetime")
+_RETRY_COLUMNS = {"record_id": "retry_record_id", "order_id": "retry_order_id", "order_datetime": "retry_datetime"}
+_MEETING_POINT = ["customer_id", "slot"]
 
 
 def match_retries(setbacks: DataFrame, records: DataFrame) -> DataFrame:
     """Each setback with every record of another order that its customer placed within the window after it.
 
     A setback without a retry keeps one row, with nulls. The join is on customer and time slot, so a record only meets
-    the setbacks of its own slot and the one before, and a busy customer is spread over all the slots.
+    the setbacks of its own slot and the one before. A busy customer is thereby spread over all the slots, and a burst
+    inside one slot is salted. Records that no setback can meet are dropped before that join.
     """
-    retries = records.select(
-        F.col("customer_id").alias("retry_customer_id"),
-        F.col("record_id").alias("retry_record_id"),
-        F.col("order_id").alias("retry_order_id"),
-        F.col("order_datetime").alias("retry_datetime"),
-        _slots_of_possible_setbacks().alias("retry_slot"),
-    )
-    is_retry = [
-        F.expr("customer_id = retry_customer_id AND slot = retry_slot"),
-        F.expr("order_id != retry_order_id AND retry_datetime > order_datetime"),
-        F.col("retry_datetime") <= F.col("order_datetime") + F.lit(RETRY_WINDOW),
-    ]
-    matched = setbacks.withColumn("slot", _slot()).join(retries, is_retry, "left")
-    return matched.select(*_SETBACK_COLUMNS, "retry_record_id", "retry_order_id", "retry_datetime")
+    asking = _in_own_slot(setbacks)
+    nearby = _in_reachable_slots(records).select(*_MEETING_POINT, *_RETRY_COLUMNS).withColumnsRenamed(_RETRY_COLUMNS)
+    candidates = salted_join(nearby, asking.select(*_MEETING_POINT).distinct(), _MEETING_POINT, "left_semi")
+    placed, retried = F.col("order_datetime"), F.col("retry_datetime")
+    is_retry = F.expr("order_id != retry_order_id") & (retried > placed) & (retried <= placed + F.lit(RETRY_WINDOW))
+    matched = salted_join(asking, candidates, _MEETING_POINT, also=is_retry)
+    return matched.select(*_SETBACK_COLUMNS, *_RETRY_COLUMNS.values())
 
 
 class RetryMatches(StreamJob):
@@ -45,28 +42,28 @@ class RetryMatches(StreamJob):
     name = "retry_matches"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = self.timed_table("state", self.name, "order_datetime")
+        log = TimedTable(self.warehouse, "state", self.name, "order_datetime")
         records = valid_records(batch, self.rules()).dropna(subset=["order_id", "customer_id"])
         is_setback = F.col("delivery_status").isin(CANCELLED, FAILED).alias("is_setback")
-        log.insert_new(records.select(*_SETBACK_COLUMNS, is_setback), "record_id")
+        spans = log.insert_new(records.select(*_SETBACK_COLUMNS, is_setback), "record_id")
 
-        nearby = log.read_period(*time_span(records, "order_datetime", margin=2 * RETRY_WINDOW))
-        touched = records.select("customer_id", _slots_of_possible_setbacks().alias("slot")).distinct()
-        setbacks = nearby.where("is_setback").withColumn("slot", _slot())
-        affected = materialize(setbacks.join(touched, touched.columns, "left_semi").select(*_SETBACK_COLUMNS))
+        nearby = log.read_during([span.widened(2 * RETRY_WINDOW) for span in spans])
+        touched = _in_reachable_slots(records).select(*_MEETING_POINT).distinct()
+        setbacks = salted_join(_in_own_slot(nearby.where("is_setback")), touched, _MEETING_POINT, "left_semi")
+        affected = materialize(setbacks.select(*_SETBACK_COLUMNS))
         self._matches().upsert(affected.select("record_id", "order_datetime"), match_retries(affected, nearby))
 
     def result(self) -> DataFrame:
         return self._matches().read()
 
-    def _matches(self) -> IncrementalTable:
-        return self.timed_table("gold", self.name, "order_datetime")
+    def _matches(self) -> TimedTable:
+        return TimedTable(self.warehouse, "gold", self.name, "order_datetime")
 
 
-def _slot() -> Column:
-    return time_slot(F.col("order_datetime"), RETRY_WINDOW)
+def _in_own_slot(records: DataFrame) -> DataFrame:
+    return records.withColumn("slot", time_slot(F.col("order_datetime"), RETRY_WINDOW))
 
 
-def _slots_of_possible_setbacks() -> Column:
-    slot = _slot()
-    return F.explode(F.array(slot - 1, slot))
+def _in_reachable_slots(records: DataFrame) -> DataFrame:
+    """Each record once per slot in which a setback that it retries can lie."""
+    return _in_own_slot(records).withColumn("slot", F.expr("explode(array(slot - 1, slot))"))

@@ -1,16 +1,15 @@
 """Riders' working shifts: runs of activity without a long break."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import time_slot
-from tiffin.incremental.tables import IncrementalTable, Journal, time_span
+from tiffin.incremental.tables import Journal, Span, TimedTable
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import stack
 from tiffin.plans.silver import valid_records
-from tiffin.sources.scratch import materialize
 from tiffin.streaming.job import StreamJob
 
 LONGEST_BREAK = timedelta(hours=2)
@@ -53,32 +52,35 @@ class RiderShifts(StreamJob):
     name = "rider_shifts"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log, shifts = self.timed_table("state", self.name, "order_datetime"), self._shifts()
+        log, shifts = TimedTable(self.warehouse, "state", self.name, "order_datetime"), self._shifts()
         records = valid_records(batch, self.rules()).dropna(subset="rider_id")
-        log.insert_new(records.select("record_id", "rider_id", "order_id", "order_datetime"), "record_id")
+        spans = log.insert_new(records.select("record_id", "rider_id", "order_id", "order_datetime"), "record_id")
         if not shifts.exists():
             shifts.reset(find_shifts(log.read()))
-            return
-
-        # The journal keeps these bounds, because a crashed attempt may have removed the shifts that they came from.
-        _, bounds = Journal(shifts).record(str(batch_id), self._open_since(records))
-        since = bounds.groupBy("rider_id").agg(F.min("since").alias("since"))
-        earliest, _ = time_span(bounds, "since")
-        activity = salted_join(log.read_period(earliest), since, "rider_id", "inner").where("order_datetime >= since")
-        fresh = materialize(find_shifts(activity))
-        stale = shifts.read_period(earliest).join(since, "rider_id").where("shift_end >= since")
-        shifts.upsert(stack([stale, fresh]).select("rider_id", "shift_end"), fresh)
+        elif spans:
+            # The journal keeps these bounds, because a crashed attempt may have removed the shifts that they came from.
+            _, bounds = Journal(shifts).record(str(batch_id), self._open_since(records, min(spans).first))
+            self._cut_afresh(log, bounds.groupBy("rider_id").agg(F.min("since").alias("since")))
 
     def result(self) -> DataFrame:
         return self._shifts().read()
 
-    def _open_since(self, records: DataFrame) -> DataFrame:
+    def _open_since(self, records: DataFrame, earliest: datetime) -> DataFrame:
+        """Per rider, ``since`` when the shifts may change: the first new record, or the start of a shift it reaches."""
         first_news = records.groupBy("rider_id").agg(F.min("order_datetime").alias("since"))
-        earliest, _ = time_span(records, "order_datetime", margin=LONGEST_BREAK)
-        stored = self._shifts().read_period(earliest)
-        reached_start = F.when(F.col("shift_end") >= F.col("since") - F.lit(LONGEST_BREAK), F.col("shift_start"))
-        joined = first_news.join(stored, "rider_id", "left")
-        return joined.groupBy("rider_id").agg(F.min(F.least("since", reached_start)).alias("since"))
-
-    def _shifts(self) -> IncrementalTable:
-        return self.timed_table("gold", self.name, "shift_end")
+        stored = self._shifts().read_during([Span(earliest).widened(LONGEST_BREAK)])
+        reached = stored.join(first_news, "rider_id").where(F.col("shift_end") + F.lit(LONGEST_BREAK) >= F.col("since"))
+        starts = stack([first_news, reached.selectExpr("rider_id", "shift_start AS since")])
+        return starts.groupBy("rider_id").agg(F.min("since").alias("since"))
+
+    def _cut_afresh(self, log: TimedTable, open_since: DataFrame) -> None:
+        """A shift ends with one of its records, so all that change lie in the periods that are read from the log."""
+        reopened = [Span(open_since.agg(F.min("since")).first()[0])]
+        periods, shifts = log.partitions_during(reopened), self._shifts()
+        is_recut, is_stale = F.expr("order_datetime >= since"), F.expr("shift_end >= since")
+        activity = salted_join(log.read_during(reopened), open_since, "rider_id", "left_semi", also=is_recut)
+        closed = salted_join(shifts.read(periods), open_since, "rider_id", "left_anti", also=is_stale)
+        shifts.replace_partitions(stack([closed, find_shifts(activity)]), periods)
+
+    def _shifts(self) -> TimedTable:
+        return TimedTable(self.warehouse, "gold", self.name, "shift_end")
