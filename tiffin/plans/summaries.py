@@ -1,22 +1,29 @@
-"""All-time order metrics per customer, rider or restaurant. Orders of every status count.
-
-Modes and distinct counts are aggregated in two steps: per key and value, and then per key. Both steps combine on the
-map side, and the first spreads a chain's customers over all tasks, where ``mode`` or ``collect_set`` would keep them in
-one task's memory. Each aggregation shuffles only its own columns. All end up partitioned by the key, so joining them
-takes no further shuffle, and the planner drops those that nobody reads.
-"""
+"""All-time order metrics per customer, rider or restaurant. Orders of every status count."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.measures import exact_mean, status_count
+from tiffin.functions.measures import exact_mean
 from tiffin.schemas import MEAN_RATING, MONEY, MONEY_TOTAL
 from tiffin.settings import CANCELLED, DELIVERED, FAILED
 
-# The columns that ``order_totals`` reads, apart from its keys.
-MEASURED_COLUMNS = ("city", "order_date", "delivery_status", "grand_total", "delivery_fee", "customer_rating")
+MEASURED_COLUMNS = ("order_date", "delivery_status", "grand_total", "delivery_fee", "customer_rating")
+
+# Each total of a summary: its name, its aggregate over orders, and the aggregate that combines partial totals.
+_TOTALS = (
+    ("orders", "count(*)", "sum"),
+    ("delivered", f"count_if(delivery_status = '{DELIVERED}')", "sum"),
+    ("cancelled", f"count_if(delivery_status = '{CANCELLED}')", "sum"),
+    ("failed", f"count_if(delivery_status = '{FAILED}')", "sum"),
+    ("revenue", "sum(grand_total)", "sum"),
+    ("fees", "sum(delivery_fee)", "sum"),
+    ("rating_sum", "sum(customer_rating)", "sum"),
+    ("ratings", "count(customer_rating)", "sum"),
+    ("first_date", "min(order_date)", "min"),
+    ("last_date", "max(order_date)", "max"),
+)
 
 
 def by_role(orders: DataFrame, roles: Sequence[str], *columns: str) -> DataFrame:
@@ -25,56 +32,44 @@ def by_role(orders: DataFrame, roles: Sequence[str], *columns: str) -> DataFrame
     return named.unpivot(list(columns), list(roles), "role", "id").dropna(subset="id")
 
 
-def order_totals(orders: DataFrame, *keys: str) -> DataFrame:
-    """One row per non-null key with its counts, sums, exact means, first and last date, and most frequent city."""
-    additive = {
-        "orders": F.count("*"),
-        "delivered": status_count(DELIVERED),
-        "cancelled": status_count(CANCELLED),
-        "failed": status_count(FAILED),
-        "revenue": F.sum("grand_total"),
-        "fees": F.sum("delivery_fee"),
-        "rating_sum": F.sum("customer_rating"),
-        "ratings": F.count("customer_rating"),
-    }
-    per_city = _grouped(orders, keys, "city").agg(
-        *(measure.alias(name) for name, measure in additive.items()),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-    )
-    per_key = per_city.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in additive),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        _with_most_orders("city"),
+def order_summary(orders: DataFrame, keys: Sequence[str], facets: Sequence[str]) -> DataFrame:
+    """One row per non-null key with its counts, totals, exact means and first and last date.
+
+    Each text column in ``facets`` adds ``top_<facet>``, its most frequent non-null value (ties go to the lowest), and
+    ``distinct_<facet>``. Select what you need: the planner drops the aggregates that nobody reads.
+
+    Orders are first counted per key and facet value, and then per key. That reads them once, combines on the map
+    side both times, and spreads a chain's customers over all tasks, where ``mode`` would keep a map per key in memory.
+    The totals travel with the first facet alone, so name the one with the fewest values first.
+    """
+    per_value = ["count(*) AS rows", *(f"{sql} FILTER (WHERE facet = 0) AS {name}" for name, sql, _ in _TOTALS)]
+    per_key = [f"{combine}({name}) AS {name}" for name, _, combine in _TOTALS]
+    for number, facet in enumerate(facets):
+        present = f"FILTER (WHERE facet = {number} AND value IS NOT NULL)"
+        per_key.append(f"min_by(value, struct(-rows, value)) {present} AS top_{facet}")
+        per_key.append(f"count(*) {present} AS distinct_{facet}")
+    return (
+        orders.dropna(subset=list(keys))
+        .selectExpr(*keys, *MEASURED_COLUMNS, f"posexplode(array({', '.join(facets)})) AS (facet, value)")
+        .groupBy(*keys, "facet", "value")
+        .agg(*map(F.expr, per_value))
+        .groupBy(*keys)
+        .agg(*map(F.expr, per_key))
+        .withColumns(
+            {
+                "mean_value": exact_mean(F.col("revenue"), F.col("orders"), MONEY),
+                "mean_rating": exact_mean(F.col("rating_sum"), F.col("ratings"), MEAN_RATING),
+                "revenue": F.col("revenue").cast(MONEY_TOTAL),
+                "fees": F.col("fees").cast(MONEY_TOTAL),
+            }
+        )
     )
-    return per_key.withColumns(
-        {
-            "mean_value": exact_mean(F.col("revenue"), F.col("orders"), MONEY),
-            "mean_rating": exact_mean(F.col("rating_sum"), F.col("ratings"), MEAN_RATING),
-            "revenue": F.col("revenue").cast(MONEY_TOTAL),
-            "fees": F.col("fees").cast(MONEY_TOTAL),
-        }
-    )
-
-
-def most_frequent(orders: DataFrame, column: str, *keys: str) -> DataFrame:
-    """One row per non-null key with ``top_<column>``, its most frequent non-null value. Ties go to the lowest."""
-    per_value = _grouped(orders, keys, column).agg(F.count("*").alias("orders"))
-    return per_value.groupBy(*keys).agg(_with_most_orders(column))
-
-
-def reach(orders: DataFrame, *keys: str) -> DataFrame:
-    """One row per non-null key with the exact number of its different ``customers``."""
-    return _grouped(orders, keys).agg(F.count_distinct("customer_id").alias("customers"))
 
 
 def customer_summary(orders: DataFrame) -> DataFrame:
     """What each customer has ordered and spent, and how and where they prefer to."""
-    key = "customer_id"
-    measured = order_totals(orders, key).join(most_frequent(orders, "payment_method", key), key, "left")
-    return measured.selectExpr(
-        key,
+    return order_summary(orders, ["customer_id"], ["city", "payment_method"]).selectExpr(
+        "customer_id",
         "orders AS total_orders",
         "revenue AS lifetime_value",
         "mean_value AS avg_order_value",
@@ -90,17 +85,15 @@ def customer_summary(orders: DataFrame) -> DataFrame:
 
 def rider_summary(orders: DataFrame) -> DataFrame:
     """Each rider's outcomes, rating, fees and reach."""
-    key = "rider_id"
-    measured = order_totals(orders, key).join(reach(orders, key), key, "left")
-    return measured.selectExpr(
-        key,
+    return order_summary(orders, ["rider_id"], ["city", "customer_id"]).selectExpr(
+        "rider_id",
         "orders AS total_deliveries",
         "delivered AS successful_deliveries",
         "failed AS failed_deliveries",
         "cancelled AS cancelled_deliveries",
         "mean_rating AS avg_customer_rating",
         "fees AS total_delivery_fees_earned",
-        "customers AS unique_customers_served",
+        "distinct_customer_id AS unique_customers_served",
         "top_city AS most_active_city",
         "first_date AS first_delivery_date",
         "last_date AS last_delivery_date",
@@ -109,26 +102,15 @@ def rider_summary(orders: DataFrame) -> DataFrame:
 
 def restaurant_summary(orders: DataFrame) -> DataFrame:
     """Each restaurant's volume, revenue, rating and reach."""
-    key = "restaurant_id"
-    measured = order_totals(orders, key).join(reach(orders, key), key, "left")
-    return measured.selectExpr(
-        key,
+    return order_summary(orders, ["restaurant_id"], ["city", "customer_id"]).selectExpr(
+        "restaurant_id",
         "orders AS total_orders",
         "delivered AS successful_orders",
         "revenue AS total_revenue",
         "mean_value AS avg_order_value",
         "mean_rating AS avg_rating_received",
-        "customers AS unique_customers",
+        "distinct_customer_id AS unique_customers",
         "top_city AS most_common_delivery_city",
         "first_date AS first_order_date",
         "last_date AS last_order_date",
     )
-
-
-def _grouped(orders: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
-    return orders.dropna(subset=list(keys)).groupBy(*keys, *columns)
-
-
-def _with_most_orders(column: str) -> Column:
-    """Aggregate over rows that count the ``orders`` of one value of ``column`` each."""
-    return F.expr(f"min_by({column}, struct(-orders, {column})) FILTER (WHERE {column} IS NOT NULL) AS top_{column}")
