@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import accumulate, combinations
 
 import pytest
@@ -12,7 +13,7 @@ from tests.support import assert_same_rows, frame, rows_of
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import within_two_edits
 from tiffin.operators.joins import look_up, repeated_join, salted_join
-from tiffin.operators.overlap import shared_members
+from tiffin.operators.overlap import Overlap, shared_members
 from tiffin.operators.ranking import global_running_totals, percentile, value_distribution
 from tiffin.operators.sequences import as_of_join, with_previous
 
@@ -52,6 +53,11 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark):
         assert join(table).count() == 20_000
 
 
+def test_exact_copies_are_spread_over_tasks(spark):
+    rows = spark.range(0, 32_000, numPartitions=64).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    assert largest_task_share(salted_join(rows, spark.range(9).toDF("key"), "key")) < 1 / 3
+
+
 def test_global_running_totals(spark, dice):
     amounts = sorted(((dice.choice([0, 0, dice.randint(1, 99)]), number) for number in range(2000)), reverse=True)
     rows = frame(spark, "amount long, id long", dice.sample(amounts, len(amounts)))
@@ -106,14 +112,31 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, dice):
     assert_same_rows(rows_of(connected_components(frame(spark, "a int, b int", edges * 2))), expected)
 
 
-@pytest.mark.parametrize(("at_least", "broad"), [(3, 200), (3, 6), (2, 3), (1, 6)])
-def test_shared_members_with_several_members_that_are_nearly_everywhere(spark, dice, at_least, broad):
+@pytest.mark.parametrize(
+    ("overlap", "broad"),
+    [
+        (Overlap(members=3), 200),
+        (Overlap(members=3), 6),
+        (Overlap(members=2), 3),
+        (Overlap(members=1), 6),
+        (Overlap(similarity=Fraction(1, 5), group_size=12), 200),
+        (Overlap(similarity=Fraction(1, 5), group_size=12), 6),
+        (Overlap(similarity=Fraction(1, 6)), 1),
+    ],
+)
+def test_shared_members_with_several_members_that_are_nearly_everywhere(spark, dice, overlap, broad):
     breadths = [40, 35, 35, 20, 12, *(dice.randint(1, 7) for _ in range(120))]
     groups_of = [sorted(dice.sample(range(40), breadth)) for breadth in breadths]
     rows = frame(spark, "member int, group int", [(n, group) for n, groups in enumerate(groups_of) for group in groups])
-    shared = Counter(pair for groups in groups_of for pair in combinations(groups, 2))
-    expected = [(*pair, count) for pair, count in shared.items() if count >= at_least]
-    assert_same_rows(rows_of(shared_members(rows, at_least, broad)), expected)
+    sizes = Counter(group for groups in groups_of for group in groups)
+    expected = [
+        (a, b, sizes[a], sizes[b], shared)
+        for (a, b), shared in Counter(pair for groups in groups_of for pair in combinations(groups, 2)).items()
+        if shared >= max(overlap.members, overlap.similarity * (sizes[a] + sizes[b] - shared))
+        and min(sizes[a], sizes[b]) >= overlap.group_size
+    ]
+    assert expected
+    assert_same_rows(rows_of(shared_members(rows, overlap, broad)), expected)
 
 
 def edits(one: str, other: str) -> int:

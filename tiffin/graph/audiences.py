@@ -1,14 +1,12 @@
 """Restaurants that share their customers."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import ratio
-from tiffin.operators.joins import look_up, salted_join
-from tiffin.operators.overlap import shared_members
+from tiffin.operators.overlap import Overlap, shared_members
 from tiffin.operators.rows import top_per_key
 from tiffin.sources.scratch import materialize
 
@@ -16,19 +14,19 @@ from tiffin.sources.scratch import materialize
 def co_ordered(orders: DataFrame, count: int = 5, min_shared: int = 3) -> DataFrame:
     """Per restaurant, the ``count`` others that most of its customers also order from, with confidence and lift."""
     patrons = _patrons(orders)
-    sizes = _audience_sizes(patrons)
-    both_ways = shared_members(patrons, min_shared).selectExpr(
-        "stack(2, a, b, b, a) AS (restaurant_id, other_restaurant_id)", "shared AS shared_customers"
+    both_ways = shared_members(patrons, Overlap(members=min_shared)).selectExpr(
+        "stack(2, a, b, size_a, size_b, b, a, size_b, size_a)"
+        " AS (restaurant_id, other_restaurant_id, audience, other_audience)",
+        "shared AS shared_customers",
     )
     closest_first = [F.desc("shared_customers"), F.asc("other_restaurant_id")]
-    neighbours = materialize(top_per_key(both_ways, ["restaurant_id"], closest_first, count, "neighbour_rank"))
-    sized = look_up(
-        neighbours, {"restaurant_id": sizes, "other_restaurant_id": sizes.toDF("other_restaurant_id", "other_audience")}
-    )
     confidence = ratio(F.col("shared_customers"), F.col("audience"))
     all_customers = patrons.agg(F.count_distinct("customer_id")).scalar()
-    return sized.select(
-        *("restaurant_id", "neighbour_rank", "other_restaurant_id", "shared_customers"),
+    return top_per_key(both_ways, ["restaurant_id"], closest_first, count, "neighbour_rank").select(
+        "restaurant_id",
+        "neighbour_rank",
+        "other_restaurant_id",
+        "shared_customers",
         confidence.alias("confidence"),
         ratio(confidence * all_customers, F.col("other_audience")).alias("lift"),
     )
@@ -36,27 +34,14 @@ def co_ordered(orders: DataFrame, count: int = 5, min_shared: int = 3) -> DataFr
 
 def competitors(orders: DataFrame, min_similarity: float = 0.3, min_customers: int = 5) -> DataFrame:
     """Every pair of restaurants whose shared customers are at least ``min_similarity`` of the customers of either."""
-    patrons, threshold = _patrons(orders), Fraction(str(min_similarity))
-    sizes = materialize(_audience_sizes(patrons).where(F.col("audience") >= min_customers))
-    # Even the two smallest audiences that qualify need this many customers in common.
-    min_shared = max(math.ceil(2 * min_customers * threshold / (1 + threshold)), 1)
-    pairs = materialize(shared_members(salted_join(patrons, sizes, "restaurant_id", "left_semi"), min_shared))
-    shared, either = F.col("shared"), F.expr("audience_a + audience_b - shared")
-    return (
-        look_up(pairs, {side: sizes.toDF(side, f"audience_{side}") for side in "ab"})
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select(
-            F.col("a").alias("restaurant_id_a"),
-            F.col("b").alias("restaurant_id_b"),
-            shared.alias("shared_customers"),
-            ratio(shared, either).alias("similarity"),
-        )
+    overlap = Overlap(similarity=Fraction(str(min_similarity)), group_size=min_customers)
+    return shared_members(_patrons(orders), overlap).select(
+        F.col("a").alias("restaurant_id_a"),
+        F.col("b").alias("restaurant_id_b"),
+        F.col("shared").alias("shared_customers"),
+        ratio(F.col("shared"), F.expr("size_a + size_b - shared")).alias("similarity"),
     )
 
 
 def _patrons(orders: DataFrame) -> DataFrame:
     return materialize(orders.select("customer_id", "restaurant_id").dropna().distinct())
-
-
-def _audience_sizes(patrons: DataFrame) -> DataFrame:
-    return patrons.groupBy("restaurant_id").agg(F.count("*").alias("audience"))

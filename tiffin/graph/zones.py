@@ -1,5 +1,7 @@
 """Operating zones: groups of riders and restaurants that mostly work together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def find_zones(orders: DataFrame, iterations: int = 4) -> DataFrame:
     This is label propagation that maximises modularity (Barber and Clark, Phys. Rev. E 80, 2009). Each rider starts as
     a zone. Restaurants and riders then take turns to join the zone with which they share the most orders beyond what
     its size would explain, so a chain that works everywhere pulls nobody in. Taking turns keeps labels from swinging,
-    and ties go to the lowest label, so the same input gives the same zones.
+    and ties go to the lowest label, so the same input gives the same zones. A turn stores only one row per id.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
@@ -24,26 +26,27 @@ def find_zones(orders: DataFrame, iterations: int = 4) -> DataFrame:
     workloads = {key: pairs.groupBy(key).agg(F.sum("shared").alias(f"{key}_orders")) for key in ends}
     edges = materialize(look_up(pairs, workloads))
 
-    riders = workloads["rider_id"].withColumn("zone_id", F.col("rider_id"))
+    riders = workloads["rider_id"].selectExpr("rider_id", "rider_id AS zone_id", "rider_id_orders AS orders")
     with repeated_join(edges, "rider_id") as by_rider, repeated_join(edges, "restaurant_id") as by_restaurant:
         for _ in range(iterations):
-            restaurants = _best_zones(by_rider(riders.select("rider_id", "zone_id")), "restaurant_id", all_orders)
-            riders = _best_zones(by_restaurant(restaurants.select("restaurant_id", "zone_id")), "rider_id", all_orders)
+            restaurants = _take_turn("restaurant_id", riders, by_rider, all_orders)
+            riders = _take_turn("rider_id", restaurants, by_restaurant, all_orders)
     by_role = {"rider": riders, "restaurant": restaurants}
-    zoned = materialize(
-        stack_labelled({role: ids.withColumnRenamed(f"{role}_id", "id") for role, ids in by_role.items()}, "role")
-    )
+    zoned = stack_labelled({role: ids.withColumnRenamed(f"{role}_id", "id") for role, ids in by_role.items()}, "role")
     # Where the orders have no zones to find, one zone for all is the honest answer.
     zone = F.col("zone_id") if _modularity(zoned, all_orders) > 0 else F.lit("everywhere")
     return zoned.select("role", "id", "orders", zone.alias("zone_id"))
 
 
-def _best_zones(labelled_edges: DataFrame, key: str, all_orders: int) -> DataFrame:
-    measures = [F.sum("shared").alias("shared"), F.max(f"{key}_orders").alias("orders")]
-    ties = materialize(labelled_edges.groupBy(key, "zone_id").agg(*measures))
-    zone_shares = ties.groupBy("zone_id").agg((F.sum("shared") / all_orders).alias("zone_share"))
+def _take_turn(key: str, others: DataFrame, with_edges: Callable[[DataFrame], DataFrame], all_orders: int) -> DataFrame:
+    """Each ``key`` with its ``orders``, its best ``zone_id`` among those of ``others``, and the orders ``shared``."""
+    zone_shares = others.groupBy("zone_id").agg((F.sum("orders") / all_orders).alias("zone_share"))
+    labels = salted_join(others.drop("orders", "shared"), zone_shares, "zone_id")
+    ties = with_edges(labels).groupBy(key, "zone_id").agg(
+        F.sum("shared").alias("shared"), F.max(f"{key}_orders").alias("orders"), F.max("zone_share").alias("zone_share")
+    )
     best_first = [F.expr("shared - orders * zone_share").desc(), F.asc("zone_id")]
-    return first_per_key(salted_join(ties, zone_shares, "zone_id"), [key], best_first)
+    return materialize(first_per_key(ties, [key], best_first).drop("zone_share"))
 
 
 def _modularity(zoned: DataFrame, all_orders: int) -> float:

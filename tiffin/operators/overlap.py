@@ -1,82 +1,150 @@
 """Exact counts of the members that two groups share, such as the customers of two restaurants.
 
-Only groups that share a member ever meet, so the work is the sum over the members of their breadth squared. That is
-linear in the data as long as members are narrow. A *broad* member, such as a guest account that has ordered from
-everywhere, would make it quadratic, and is handled in two exact ways:
+Groups are never compared all against all. Two meet only through a member that they share, and only if their sizes
+allow the overlap that is asked for. The work is therefore linear in the data as long as members are narrow. A *broad*
+member, such as a guest account that has ordered from everywhere, would make it quadratic, and is handled in two exact
+ways:
 
-* Groups that share ``n`` members still share one after each sets its ``n - 1`` broadest aside (the prefix filter of
-  Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007). So those members make no pairs at all; they are
-  looked up afterwards, for the pairs that others have made.
+* A group whose partners must share ``n`` members with it still shares one after it sets its ``n - 1`` broadest aside
+  (the prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007). So those members make no
+  pairs at all; they are looked up afterwards, for the pairs that others have made.
 * What remains of a broad member is cut into blocks, so that no task gets more than two blocks' worth of pairs at once.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import look_up, salted_join
 from tiffin.operators.rows import stack, top_per_key
 from tiffin.session import task_count
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 # A member of more groups than this is broad. It is also the expected size of a block.
 BROAD = 200
 
+# A group's list of members set aside holds at most this many. Its other broad members make pairs like any member.
+MOST_SET_ASIDE = 32
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """What two groups must have in common to be a pair.
+
+    Attributes:
+        members: The fewest members of both, at least 1.
+        similarity: The smallest fraction that the members of both make up of the members of either.
+        group_size: The fewest members of each group.
+    """
+
+    members: int = 1
+    similarity: Fraction = Fraction(0)
+    group_size: int = 1
+
+    def needed_by(self, size: str) -> Column:
+        """The fewest members that a group of this size shares with any partner."""
+        part, whole = self.similarity.as_integer_ratio()
+        return F.greatest(self.needed_between(size, str(self.group_size)), _rounded_up(f"{size} * {part}", whole))
 
-def shared_members(memberships: DataFrame, at_least: int, broad: int = BROAD) -> DataFrame:
-    """Each pair of groups ``a < b`` with at least ``at_least`` members in common, and that number, ``shared``.
+    def needed_between(self, size: str, other_size: str) -> Column:
+        """The fewest members that two groups of these sizes must share."""
+        part, whole = self.similarity.as_integer_ratio()
+        return F.greatest(F.lit(self.members), _rounded_up(f"({size} + {other_size}) * {part}", part + whole))
+
+
+def shared_members(memberships: DataFrame, overlap: Overlap, broad: int = BROAD) -> DataFrame:
+    """Each pair of groups ``a < b`` with that overlap: their ``size_a``, ``size_b`` and ``shared`` members.
 
     ``memberships`` has two non-null columns, member and group, and no repeated row. It is read several times.
     """
     rows = memberships.toDF("member", "group")
-    broad_members = materialize(rows.groupBy("member").count().where(F.col("count") > broad))
-    if broad_members.isEmpty():
-        return _count_pairs(rows.selectExpr("*", "0 AS spare", "1 AS blocks"), at_least).drop("spare")
-
-    sized = salted_join(rows, broad_members, "member")
-    broadest = top_per_key(sized.dropna(), ["group"], [F.desc("count"), F.asc("member")], at_least - 1, "place")
-    set_aside = materialize(broadest.groupBy("group").agg(F.collect_list("member").alias("aside")))
-    remaining = (
-        look_up(rows, {"member": broad_members, "group": set_aside})
+    sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
+    counted = materialize_all(
+        {
+            "groups": sizes.where(F.col("size") >= max(overlap.members, overlap.group_size)),
+            "broad": rows.groupBy("member").agg(F.count("*").alias("breadth")).where(F.col("breadth") > broad),
+        }
+    )
+    sized = salted_join(rows, counted["groups"], "group", "inner")
+    if counted["broad"].isEmpty():
+        whole_members = _blocks(sized.selectExpr("*", "0 AS spare", "1 AS blocks"))
+        return _count_pairs(_pairs_within(whole_members), overlap).drop("spare")
+
+    of_broad = materialize(salted_join(sized, counted["broad"], "member", "inner"))
+    set_aside = materialize(_set_aside(of_broad, overlap))
+    blocks = _blocks(
+        look_up(sized, {"member": counted["broad"], "group": set_aside})
         .where("array_contains(aside, member) IS NOT TRUE")
-        .selectExpr("*", "ifnull(array_size(aside), 0) AS spare", f"int(ceil(ifnull(count, 1) / {broad})) AS blocks")
+        .fillna({"spare": 0, "breadth": 1})
+        .withColumn("blocks", _rounded_up("breadth", broad).cast("int"))
     )
-    counted = materialize(_count_pairs(remaining, at_least))
+    hopeful = materialize(_count_pairs(stack([_pairs_within(blocks), _pairs_across(blocks)]), overlap))
     return (
-        stack([counted, _shared_but_set_aside(counted.where("spare > 0"), set_aside, sized.dropna())])
+        stack([hopeful, _shared_but_set_aside(hopeful.where("spare > 0"), set_aside, of_broad)])
         .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= at_least)
+        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= overlap.needed_between("size_a", "size_b"))
     )
 
 
-def _count_pairs(rows: DataFrame, at_least: int) -> DataFrame:
-    """The pairs that can still reach ``at_least``; ``spare`` is the most that members set aside can add."""
+def _set_aside(of_broad: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per group with broad members: those that it sets ``aside``, and ``spare``, the most that a pair of it can miss.
+
+    All groups set members aside in the same order. So all that a pair misses is on one of its two lists.
+    """
+    broadest = top_per_key(of_broad, ["group"], [F.desc("breadth"), F.asc("member")], MOST_SET_ASIDE, "place")
+    can_be_spared = F.col("place") < overlap.needed_by("size")
+    return broadest.groupBy("group").agg(
+        F.collect_list(F.when(can_be_spared, F.col("member"))).alias("aside"), F.max("place").alias("spare")
+    )
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("group"), F.col("blocks")).cast("int").alias("block")
-    blocks = rows.groupBy("member", "blocks", block).agg(F.collect_list(F.struct("group", "spare")).alias("these"))
-    within = blocks.selectExpr("these", "explode(these) AS x").selectExpr("x", "explode(these) AS y")
+    groups = F.collect_list(F.struct("group", "size", "spare"))
+    return rows.groupBy("member", "blocks", block).agg(groups.alias("these"))
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    firsts = blocks.selectExpr("these", "explode(these) AS x")
+    return firsts.selectExpr("x", "explode(these) AS y").where("x.group < y.group")
+
+
+def _pairs_across(blocks: DataFrame) -> DataFrame:
     split = blocks.where("blocks > 1")
-    across = (
+    return (
         split.where("block > 0")
         .withColumn("partner", F.expr("explode(sequence(0, block - 1))"))
-        .repartition(task_count(rows.sparkSession), "member", "partner")
+        .repartition(task_count(blocks.sparkSession), "member", "partner")
         .join(split.selectExpr("member", "block AS partner", "these AS those"), ["member", "partner"])
-        .selectExpr("those", "explode(these) AS x")
-        .selectExpr("x", "explode(those) AS y")
-    )
-    return (
-        stack([within.where("x.group < y.group"), across])
-        .groupBy(F.least("x.group", "y.group").alias("a"), F.greatest("x.group", "y.group").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max(F.least("x.spare", "y.spare")).alias("spare"))
-        .where(F.col("shared") + F.col("spare") >= at_least)
+        .selectExpr("those", "explode(these) AS one")
+        .selectExpr("one", "explode(those) AS other")
+        .selectExpr("least(one, other) AS x", "greatest(one, other) AS y")
     )
 
 
+def _count_pairs(meetings: DataFrame, overlap: Overlap) -> DataFrame:
+    """The pairs that can still reach the overlap, from one row per meeting of two groups ``x < y``."""
+    needed = overlap.needed_between("size_a", "size_b")
+    pair = ["x.group AS a", "y.group AS b", "x.size AS size_a", "y.size AS size_b", "least(x.spare, y.spare) AS spare"]
+    possible = meetings.selectExpr(*pair).where(F.least("size_a", "size_b") >= needed)
+    counted = possible.groupBy(*possible.columns).agg(F.count("*").alias("shared"))
+    return counted.where(F.col("shared") + F.col("spare") >= needed)
+
+
 def _shared_but_set_aside(pairs: DataFrame, set_aside: DataFrame, memberships: DataFrame) -> DataFrame:
     """Members that both groups set aside count at once; one that only one group did is looked for in the other."""
-    both = look_up(pairs.select("a", "b"), {side: set_aside.toDF(side, f"aside_{side}") for side in "ab"})
+    lists = {side: set_aside.selectExpr(f"group AS {side}", f"aside AS aside_{side}") for side in "ab"}
+    both = look_up(pairs.select("a", "b"), lists)
     sought = stack(
         both.selectExpr("a", "b", f"{other} AS group", f"explode(array_except(aside_{one}, aside_{other})) AS member")
         for one, other in ("ab", "ba")
     )
     found = salted_join(sought, memberships, ["member", "group"], "left_semi").selectExpr("a", "b", "1 AS shared")
     return stack([both.selectExpr("a", "b", "size(array_intersect(aside_a, aside_b)) AS shared"), found])
+
+
+def _rounded_up(dividend: str, divisor: int) -> Column:
+    return F.expr(f"({dividend} + {divisor - 1}) div {divisor}")
