@@ -62,6 +62,18 @@ def test_future_records_wait_until_their_time_has_come(spark, warehouse):
     assert orders.held_back.read().isEmpty()
 
 
+def test_a_future_record_that_is_sent_again_waits_once(spark, warehouse):
+    orders, early = OrderStore(warehouse), [order(None, "2025-03-01", city=None)] * 2
+    for load_id in "12":
+        orders.merge(frame(spark, ORDERS, early), FEED_RULES, load_id)
+    assert orders.held_back.read().count() == 1 and orders.table.read().isEmpty()
+
+
+def test_a_load_is_refused_until_the_tables_are_laid_out(spark, warehouse):
+    with pytest.raises(LookupError, match="must be reset"):
+        StarSchema(warehouse).apply("1", FEED_RULES, frame(spark, ORDERS, [order("O1")]))
+
+
 def test_an_older_update_neither_overwrites_nor_revives(spark, warehouse):
     master = CustomerMaster(warehouse)
     master.reset(frame(spark, CUSTOMERS, [("C1", "one"), ("C1", "copy"), ("C2", "two"), (None, "nobody")]))

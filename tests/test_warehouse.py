@@ -56,6 +56,27 @@ def test_replacing_partitions_empties_those_without_rows_and_refuses_strays(spar
     assert rows_of(table.read()) == rows_of(warehouse.published("gold", "numbers"), "id") == [(10,)]
 
 
+def test_compaction_rewrites_only_scattered_partitions_and_keeps_their_rows(spark, warehouse):
+    table = warehouse.table("gold", "numbers")
+    table.replace(spark.range(2), BY_PARITY)
+    for even in (2, 4, 6):
+        table.append(spark.range(even, even + 1), [0])
+    untouched = table.read([1]).inputFiles()
+    assert [stored.compact(fewest_files=4) for stored in warehouse.stored_tables("gold")] == [["0"]]
+    assert len(table.read([0]).inputFiles()) == 1 and table.read([1]).inputFiles() == untouched
+    assert rows_of(warehouse.published("gold", "numbers"), "id") == [(0,), (1,), (2,), (4,), (6,)]
+
+
+def test_the_catalog_and_other_handles_follow_a_table(spark, warehouse):
+    writer, reader = warehouse.table("gold", "numbers"), warehouse.table("gold", "numbers")
+    assert not reader.exists()
+    for first in (2, 4, 6):
+        writer.replace(spark.range(first, first + 1), BY_PARITY)
+        assert rows_of(reader.read()) == rows_of(warehouse.published("gold", "numbers"), "id") == [(first,)]
+    writer.append(spark.range(7, 9), [0, 1])
+    assert rows_of(reader.read()) == rows_of(warehouse.published("gold", "numbers"), "id") == [(6,), (7,), (8,)]
+
+
 def test_somebody_elses_table_is_left_alone(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), prefix="shared_")
     warehouse.create_namespace("gold")

@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.incremental.star_schema import StarSchema
+from tiffin.jobs import predictions
+from tiffin.jobs.reports import REPORTS, publish_reports
 from tiffin.named_queries import named_queries
 from tiffin.plans import loading, refresh
 from tiffin.plans.bronze import attach_raw_tables
@@ -123,6 +125,29 @@ def _stream(options: argparse.Namespace) -> None:
         job.catch_up(job.watch(options.source))
 
 
+def _report(options: argparse.Namespace) -> None:
+    """Publish reports on the stored silver and gold tables, in the layer 'reports'."""
+    publish_reports(_warehouse(options), _rules(options), options.only)
+
+
+def _train(options: argparse.Namespace) -> None:
+    """Fit a model on the stored orders and keep it in the warehouse."""
+    predictions.train(_warehouse(options), _rules(options), options.model)
+
+
+def _predict(options: argparse.Namespace) -> None:
+    """Publish a model's predictions, in the layer 'predictions'."""
+    predictions.predict(_warehouse(options), _rules(options), options.model, options.since)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that loads and streams leave behind. Stop those first."""
+    warehouse = _warehouse(options)
+    for table in (table for layer in options.layers for table in warehouse.stored_tables(layer)):
+        if partitions := table.compact():
+            print(f"{table.catalog_name}: rewrote {', '.join(partitions)}")
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     result = named_queries()[options.name](_session(), options.data)
@@ -190,6 +215,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="the folder to watch")
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute' (default: catch up and stop)")
 
+    report = command(_report, stored, cleaned)
+    report.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS), metavar="NAME", help="%(choices)s")
+
+    command(_train, stored, cleaned).add_argument("model", choices=predictions.TRAINING)
+    predict = command(_predict, stored, cleaned)
+    predict.add_argument("model", choices=predictions.PREDICTIONS)
+    predict.add_argument("--since", type=date.fromisoformat, help="first day of orders to predict for (default: all)")
+
+    compact = command(_compact, stored)
+    compact.add_argument("--layers", nargs="+", default=["silver", "gold", "state", "quarantine", "audit"])
+
     query = command(_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")

@@ -26,7 +26,9 @@ LAST_DAY_BEFORE_FORECAST = date(2024, 12, 3)
 
 def delivery_failure_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The risk, when each recent order was placed, that it wouldn't be delivered."""
-    warehouse, (history, recent) = Warehouse(spark), _split(spark, data_dir, cutoff)
+    warehouse = Warehouse(spark)
+    used = ["delivery_status", "delivery_fee", "order_total", *orders.FAILURE.track_records]
+    history, recent = _split(read_clean_orders(spark, data_dir), used, cutoff)
     orders.fit_failure_risk(warehouse, history)
     scored = orders.with_failure_risk(warehouse, recent.where(orders.has_known_outcome()))
     return scored.select("order_id", orders.was_not_delivered().alias("not_delivered"), "risk")
@@ -34,14 +36,18 @@ def delivery_failure_model(spark: SparkSession, data_dir: str, cutoff: date = TR
 
 def rating_prediction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The estimated rating of each recent order, rated or not."""
-    warehouse, (history, recent) = Warehouse(spark), _split(spark, data_dir, cutoff)
+    warehouse = Warehouse(spark)
+    used = ["customer_rating", *orders.RATING.track_records]
+    history, recent = _split(read_clean_orders(spark, data_dir), used, cutoff)
     orders.fit_ratings(warehouse, history)
     return orders.with_predicted_rating(warehouse, recent).select("order_id", "customer_rating", "predicted_rating")
 
 
 def order_total_imputation(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The estimated value of orders whose total was cleaned to 0 (``imputed``) and of recent ones (``holdout``)."""
-    warehouse, (history, recent) = Warehouse(spark), _split(spark, data_dir, cutoff)
+    warehouse = Warehouse(spark)
+    used = ["order_total", "item_count", *orders.ITEM_PRICE.track_records]
+    history, recent = _split(read_clean_orders(spark, data_dir), used, cutoff)
     orders.fit_totals(warehouse, history)
     return orders.with_estimated_total(warehouse, recent.unionByName(history.where("order_total = 0"))).selectExpr(
         "order_id", "IF(order_total = 0, 'imputed', 'holdout') AS row_kind", "order_total", "estimated_total"
@@ -88,6 +94,7 @@ def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.review_scores(warehouse, signals)
 
 
-def _split(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    cleaned, is_history = materialize(read_clean_orders(spark, data_dir)), F.col("order_date") < cutoff
-    return cleaned.where(is_history), cleaned.where(~is_history)
+def _split(cleaned: DataFrame, columns: list[str], cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The id and these columns of the orders before the cut-off, and of those from it on. They are cleaned once."""
+    stored = materialize(cleaned.select("order_id", *columns, (F.col("order_date") < cutoff).alias("is_history")))
+    return stored.where("is_history"), stored.where("NOT is_history")

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 6
+
 
 def start_session(app_name: str = "tiffin", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings. Results don't depend on any of them."""
@@ -47,8 +49,11 @@ def task_count(spark: SparkSession) -> int:
 
 
 def together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run a handful of independent actions at once, so that one job's tail doesn't leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
+    """Run independent actions, a few at once, so that one job's tail doesn't leave the cluster idle.
+
+    All of them run to their end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]
 
