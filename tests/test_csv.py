@@ -137,6 +137,16 @@ def test_large_files_read_in_blocks_give_the_same_as_whole_ones(spark, tmp_path)
     assert in_blocks.of_readable_files("raw_riders").where("file_id IS NULL").count() == 3000
 
 
+def test_a_large_file_of_one_line_records_is_numbered_across_its_blocks(spark, tmp_path):
+    lines = "".join("short\n" if n % 97 == 0 else f'R{n},"a, ""b""",,\r\n\r\n\n' for n in range(1, 3000))
+    (tmp_path / "many_riders.csv").write_bytes(f"\ufeff\n{RIDER_HEADER}\n{lines}".encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5001", "spark.sql.files.openCostInBytes": "1"}):
+        delivery = CsvDelivery(spark, [str(tmp_path)], whole_file_bytes=0)
+    assert rows_of(delivery.rejections(), "record_no") == [(n,) for n in range(97, 3000, 97)]
+    expected = [(f"R{n}", 'a, "b"') for n in range(1, 3000) if n % 97]
+    assert_same_rows(rows_of(delivery.of_readable_files("raw_riders"), "rider_id", "rider_name"), expected)
+
+
 def test_a_second_load_replaces_the_first_and_names_refused_files(warehouse, tmp_path, caplog):
     (tmp_path / "in/raw_riders").mkdir(parents=True)
     (tmp_path / "in/new_riders.csv").write_text(f"{RIDER_HEADER}\nR1,Ana,Cebu,Bicycle\n")

@@ -82,14 +82,21 @@ def test_percentiles_are_exact_at_any_magnitude_and_sign(spark, dice):
     assert_same_rows(rows_of(distribution.groupBy("key").agg(*(percentile("value", p) for p in percents))), expected)
 
 
-def test_previous_rows_are_found_across_periods(spark, dice):
+def test_previous_rows_are_found_across_slices(spark, dice):
     times = {key: sorted(dice.sample(range(3000), count)) for key, count in (("hot", 900), ("sparse", 9), ("one", 1))}
     rows = frame(spark, "key string, time long", [(key, time) for key in times for time in times[key]])
-    linked = with_previous(rows, "key", ["time"], F.expr("time div 50"), "time", "previous")
+    linked = with_previous(rows, ["key"], ["time"], "time", "previous")
     expected = [(key, *pair) for key in times for pair in zip(times[key], [None, *times[key]])]
     assert_same_rows(rows_of(linked), expected)
 
 
+def test_a_flood_of_one_key_at_one_instant_is_linked_by_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 24000, -1, id) AS key", "0 AS time")
+    linked = with_previous(rows, ["key"], ["time", "id"], "id", "previous")
+    assert linked.where("previous IS DISTINCT FROM IF(id BETWEEN 1 AND 23999, id - 1, NULL)").isEmpty()
+    assert largest_task_share(linked.where("previous IS DISTINCT FROM -1")) < 1 / 2
+
+
 @pytest.mark.parametrize("few", [0, 12, 99])
 def test_as_of_join(spark, dice, few):
     grid = [datetime(2024, 3, 8) + timedelta(hours=6 * step) for step in range(40)]

@@ -7,6 +7,8 @@ from tiffin.operators.joins import salted_join
 from tiffin.operators.ranking import running_total
 from tiffin.operators.rows import first_per_key, lowest_first, stack
 from tiffin.operators.sequences import as_of_join, with_previous
+from tiffin.operators.sizes import stored_if_large
+from tiffin.operators.slices import SLICE, slice_hot_keys
 from tiffin.schemas import CUSTOMERS
 from tiffin.sources.scratch import materialize
 
@@ -19,10 +21,11 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     Of several updates at one instant the highest ``update_id`` counts. An update that changes nothing starts no
     version, and a gap between two versions means that the account was closed.
     """
-    points, day = _turning_points(customers, updates), F.col("valid_from").cast("date")
-    ended = with_previous(points, _KEY, [F.desc("valid_from")], day, "valid_from", "valid_to")
-    return ended.where("state IS NOT NULL").selectExpr(
-        _KEY, "version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+    points = materialize(_turning_points(customers, updates))
+    ended = with_previous(points, [_KEY], [F.desc("valid_from")], "valid_from", "valid_to")
+    versions = slice_hot_keys(stored_if_large(ended.where("state IS NOT NULL")), [_KEY], ["valid_from"])
+    return running_total(versions, [_KEY], ["valid_from"], F.col(SLICE), F.lit(1), "number").selectExpr(
+        _KEY, "int(number) AS version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )
 
 
@@ -44,8 +47,8 @@ def with_customer_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _turning_points(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """The moments at which a customer's ``state`` changes, null being closed, with the number of the version."""
-    state, day = F.struct(*_ATTRIBUTES), F.col("valid_from").cast("date")
+    """The moments at which a customer's ``state`` changes, null being closed."""
+    state = F.struct(*_ATTRIBUTES)
     exported = first_per_key(customers.dropna(subset=_KEY), [_KEY], lowest_first(_ATTRIBUTES))
     updated = first_per_key(updates, [_KEY, "changed_at"], [F.desc("update_id")])
     unless_closed = F.when(~F.col("is_deleted"), state)
@@ -55,7 +58,5 @@ def _turning_points(customers: DataFrame, updates: DataFrame) -> DataFrame:
             exported.select(_KEY, state.alias("state")),
         ]
     )
-    compared = with_previous(events, _KEY, ["valid_from"], day, "state", "state_before")
-    changes = materialize(compared.where("state IS DISTINCT FROM state_before").drop("state_before"))
-    numbered = running_total(changes, [_KEY], ["valid_from"], day, F.isnotnull("state").cast("int"), "version_no")
-    return numbered.selectExpr(_KEY, "valid_from", "state", "int(version_no) AS version_no")
+    compared = with_previous(stored_if_large(events), [_KEY], ["valid_from"], "state", "state_before")
+    return compared.where("state IS DISTINCT FROM state_before").drop("state_before")

@@ -13,13 +13,14 @@ from tiffin.incremental.customers import CustomerMaster
 from tiffin.incremental.orders import OrderStore, describe_changes, preview_load
 from tiffin.incremental.star_schema import StarSchema
 from tiffin.incremental.tables import split_evenly
+from tiffin.operators.sizes import stored_if_large
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.dimensions import CUSTOMER, RESTAURANT
 from tiffin.plans.refresh import BUILT_TABLES, GOLD_TABLES, inventory, model_table
 from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input
-from tiffin.sources.scratch import materialize, scratch_scope
+from tiffin.sources.scratch import scratch_scope
 from tiffin.sources.warehouse import Warehouse
 
 
@@ -78,7 +79,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer's home city as it was then, and as it is now."""
     orders = read_clean_orders(spark, data_dir).select("order_id", "order_datetime", "customer_id", "grand_total")
-    return history.with_customer_version(materialize(orders), _customer_versions(spark, data_dir))
+    return history.with_customer_version(stored_if_large(orders), _customer_versions(spark, data_dir))
 
 
 def _after_one_load(spark: SparkSession, data_dir: str, gold_tables: Sequence[str]) -> Warehouse:

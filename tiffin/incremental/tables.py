@@ -1,7 +1,7 @@
 """Upserts into partitioned tables, and a journal that carries a load's changes across a crash."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from urllib.parse import quote
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import wall_clock
-from tiffin.operators.joins import is_small, salted_join
+from tiffin.operators.joins import salted_join
+from tiffin.operators.sizes import is_small
 from tiffin.sources.warehouse import Partitioning, Table, Warehouse
 
 
@@ -95,19 +96,21 @@ class TimedTable(IncrementalTable):
         first, last = min(span.first for span in spans), max(span.last for span in spans)
         return rows.where(F.col(self.time_column).between(wall_clock(first), wall_clock(last)))
 
-    def insert_new(self, rows: DataFrame, key: str, times: DataFrame | None = None) -> list[Span]:
+    def insert_new(
+        self, rows: DataFrame, key: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> list[Span]:
         """Append each ``key`` that isn't stored yet, once, and return the spans that the rows cover.
 
         Rows with the same key must be copies of each other. A copy has the time of its original, so only that time is
-        searched, however late the copy comes. If ``rows`` is dear to compute, pass a cheaper frame with all their times
-        as ``times``.
+        searched, however late the copy comes. ``complete`` may add columns to the rows that are really new.
         """
-        per_partition = self.spans_of(rows if times is None else times)
+        per_partition = self.spans_of(rows)
         spans, once = list(per_partition.values()), rows.dropDuplicates([key])
         if not self.exists():
-            self.reset(once)
+            self.reset(complete(once))
         elif spans:
-            self.append(once.join(self.read_during(spans).select(key), key, "left_anti"), list(per_partition))
+            unseen = once.join(self.read_during(spans).select(key), key, "left_anti")
+            self.append(complete(unseen), list(per_partition))
         return spans
 
 

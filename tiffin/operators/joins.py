@@ -1,40 +1,22 @@
 """Equi-joins that no hot key can overload.
 
 Nothing here forces a broadcast. If Spark's size estimate of a side is within ``spark.sql.autoBroadcastJoinThreshold``
-the join is left to the planner. Beyond it, one sketching pass over the key columns finds the frequent keys; their
-rows are spread over many tasks by a salt, and only their partners are copied to each of those tasks.
+the join is left to the planner. Beyond it, the rows of hot keys are spread over many tasks by a salt, and only their
+partners are copied to each of those tasks.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.frequent import frequent_values
-from tiffin.session import task_count
-
-# A key is cut into pieces of at most this part of a task's fair load, so that hashing them onto tasks evens out.
-_PIECES_PER_TASK = 8
-
-# Keys below this share of the rows aren't looked for, however many tasks there are. Adaptive execution splits those.
-SMALLEST_HOT_SHARE = 0.001
+from tiffin.operators.hot_keys import HotKeys, find_hot_keys
+from tiffin.operators.sizes import is_small
 
 _SALT = "_salt"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a frame's size."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner would broadcast the frame of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns are the left side's."""
     return _join(left, right, list(keys), how, null_safe=True)
@@ -59,16 +41,16 @@ def salted_join(
         also: A further condition that partners must meet.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    salting = None if is_small(table) or is_small(rows) else _find_hot_keys(rows, [keys])[0]
-    return _join(rows, table, keys, how, salting, null_safe, also)
+    hot = None if is_small(table) else find_hot_keys(rows, keys)[0]
+    return _join(rows, table, keys, how, hot, null_safe, also)
 
 
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join several tables, each on its own key column. One pass finds the hot keys of all of them."""
-    large = [] if is_small(rows) else [key for key, table in tables.items() if not is_small(table)]
-    saltings = dict(zip(large, _find_hot_keys(rows, [[key] for key in large]))) if large else {}
+    large = [key for key, table in tables.items() if not is_small(table)]
+    hot = dict(zip(large, find_hot_keys(rows, *([key] for key in large))))
     for key, table in tables.items():
-        rows = _join(rows, table, [key], "left", saltings.get(key))
+        rows = _join(rows, table, [key], "left", hot.get(key))
     return rows
 
 
@@ -82,42 +64,25 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     if is_small(rows):
         yield lambda table: rows.join(table, key)
         return
-    salting = _find_hot_keys(rows, [[key]])[0]
-    keys = [key, _SALT] if salting else [key]
-    placed = (salting.spread(rows) if salting else rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+    (hot,) = find_hot_keys(rows, [key])
+    keys = [key, _SALT] if hot else [key]
+    placed = (_spread(rows, hot) if hot else rows).repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda table: placed.join(salting.replicate(table) if salting else table, keys).drop(_SALT)
+        yield lambda table: placed.join(_replicate(table, hot) if hot else table, keys).drop(_SALT)
     finally:
         placed.unpersist()
 
 
-@dataclass(frozen=True)
-class _Salting:
-    """How many ways each key is split: ``ways`` is 1 for all but the hot keys."""
-
-    ways: Column
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Salts a row by its content and, so that exact copies part as well, by the task that holds it.
+def _spread(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Salts a row by its content and, so that exact copies part as well, by the task that holds it.
 
-        Neither depends on chance or on the order of rows, so a retried task sends each row where the lost one did.
-        """
-        return rows.withColumn(_SALT, F.pmod(F.hash("*", F.spark_partition_id()), self.ways))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
+    Neither depends on chance or on the order of rows, so a retried task sends each row where the lost one did.
+    """
+    return rows.withColumn(_SALT, F.pmod(F.hash("*", F.spark_partition_id()), hot.pieces()))
 
 
-def _find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[_Salting | None]:
-    """Keys are known by their hash, which covers null and compound keys; a collision only salts a cold key."""
-    hashes = [f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for keys in key_sets]
-    pieces = task_count(rows.sparkSession) * _PIECES_PER_TASK
-    saltings = []
-    for key_hash, shares in zip(hashes, frequent_values(rows, hashes, max(1 / pieces, SMALLEST_HOT_SHARE))):
-        hot = {f"{value}L": math.ceil(share * pieces) for value, share in shares.items() if share * pieces > 1}
-        lookup = f"map({', '.join(f'{value}, {ways}' for value, ways in hot.items())})[{key_hash}]"
-        saltings.append(_Salting(F.expr(f"IF({key_hash} IN ({', '.join(hot)}), {lookup}, 1)")) if hot else None)
-    return saltings
+def _replicate(table: DataFrame, hot: HotKeys) -> DataFrame:
+    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
 
 
 def _join(
@@ -125,12 +90,12 @@ def _join(
     table: DataFrame,
     keys: list[str],
     how: str,
-    salting: _Salting | None = None,
+    hot: HotKeys | None = None,
     null_safe: bool = False,
     also: Column | None = None,
 ) -> DataFrame:
-    if salting:
-        rows, table, keys = salting.spread(rows), salting.replicate(table), [*keys, _SALT]
+    if hot:
+        rows, table, keys = _spread(rows, hot), _replicate(table, hot), [*keys, _SALT]
     renamed = {key: f"_partner_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.measures import or_zero
 from tiffin.operators.joins import null_safe_join
-from tiffin.sources.scratch import materialize
+from tiffin.operators.slices import SLICE, range_slices
 
 # Slices per factor of e on the number line. All 64-bit values together need fewer than 3,000 of them.
 _SLICES_PER_MAGNITUDE = 32
@@ -24,24 +24,24 @@ def running_total(
 
     ``slice_of`` must never decrease along ``order``, as the day of a timestamp doesn't.
     """
-    sliced = rows.withColumns({"_slice": slice_of, "_amount": amount})
-    slices = Window.partitionBy(*keys).orderBy("_slice")
+    sliced = rows.withColumns({SLICE: slice_of, "_amount": amount})
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     summed = F.sum("_amount")
     offsets = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, SLICE)
         .agg(summed.alias("_amount"))
         .select(
             *keys,
-            "_slice",
-            or_zero(summed.over(slices.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+            SLICE,
+            or_zero(summed.over(earlier_slices)).alias("_before"),
             summed.over(Window.partitionBy(*keys)).alias(f"{name}_overall"),
         )
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        null_safe_join(sliced.withColumn(name, summed.over(so_far)), offsets, [*keys, "_slice"])
+        null_safe_join(sliced.withColumn(name, summed.over(so_far)), offsets, [*keys, SLICE])
         .withColumn(name, F.col(name) + F.col("_before"))
-        .drop("_slice", "_amount", "_before")
+        .drop(SLICE, "_amount", "_before")
     )
 
 
@@ -50,20 +50,20 @@ def global_running_totals(
 ) -> tuple[DataFrame, dict]:
     """Add the running sum of each amount over all rows in ``order``; also return each amount's grand total.
 
-    The slices are ranges that Spark samples, so they are even however many rows tie in the leading sort column. They
-    are stored before use, since a recomputed stage would sample other borders. One row per slice is collected.
+    The slices are even however many rows tie in the leading sort column. One row per slice is collected.
     """
-    ranged = rows.repartitionByRange(*order).withColumns({"_slice": F.spark_partition_id(), **amounts})
-    sliced = materialize(ranged)
-    per_slice = sliced.groupBy("_slice").agg(*(or_zero(F.sum(name)).alias(name) for name in amounts))
-    sums = {row["_slice"]: row for row in per_slice.collect()}
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = range_slices(rows, order).withColumns(amounts)
+    per_slice = sliced.groupBy(SLICE).agg(*(or_zero(F.sum(name)).alias(name) for name in amounts))
+    sums = {row[SLICE]: row for row in per_slice.collect()}
+    slice_count = max(sums, default=0) + 1
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running, totals = {}, {}
     for name in amounts:
-        steps = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0) + 1))
+        steps = (sums[number][name] if number in sums else 0 for number in range(slice_count))
         *before, totals[name] = accumulate(steps, initial=0)
-        running[name] = F.sum(name).over(so_far) + F.expr(f"array({', '.join(map(str, before))})[_slice]")
-    return sliced.withColumns(running).drop("_slice"), totals
+        running[name] = F.sum(name).over(so_far) + F.expr(f"array({', '.join(map(str, before))})[{SLICE}]")
+    # One slice per task: hashing as many slices as there are tasks would give some of them three or four.
+    return sliced.repartitionById(slice_count, SLICE).withColumns(running).drop(SLICE), totals
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:

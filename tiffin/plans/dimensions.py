@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import labels
 from tiffin.functions.measures import or_zero, percentage
 from tiffin.operators.joins import salted_join
-from tiffin.plans.summaries import customer_summary, restaurant_summary, rider_summary
+from tiffin.plans import summaries
 
 
 def customer_attributes(customers: DataFrame) -> DataFrame:
@@ -42,16 +42,16 @@ def with_metrics(attributes: DataFrame, summary: DataFrame, zero_if_missing: Seq
 def customer_dimension(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers with their lifetime metrics, preferences and value segment."""
     amounts = ["total_orders", "lifetime_value", "avg_order_value", "delivered_orders", "cancelled_orders"]
-    return with_metrics(customer_attributes(customers), customer_summary(orders), amounts).withColumn(
-        "customer_segment", labels.customer_segment(F.col("total_orders"), F.col("lifetime_value"))
-    )
+    measured = with_metrics(customer_attributes(customers), summaries.customer_summary(orders), amounts)
+    segment = labels.customer_segment(F.col("total_orders"), F.col("lifetime_value"))
+    return measured.withColumn("customer_segment", segment)
 
 
 def rider_dimension(orders: DataFrame, riders: DataFrame) -> DataFrame:
     """Riders with their delivery performance, fees earned and tier."""
     counts = ["total_deliveries", "successful_deliveries", "failed_deliveries", "cancelled_deliveries"]
     amounts = [*counts, "total_delivery_fees_earned", "unique_customers_served"]
-    measured = with_metrics(rider_attributes(riders), rider_summary(orders), amounts)
+    measured = with_metrics(rider_attributes(riders), summaries.rider_summary(orders), amounts)
     after_counts = measured.columns.index(counts[-1]) + 1
     return measured.select(
         *measured.columns[:after_counts],
@@ -64,17 +64,25 @@ def rider_dimension(orders: DataFrame, riders: DataFrame) -> DataFrame:
 def restaurant_dimension(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Restaurants with their revenue, rating, reach and tier."""
     amounts = ["total_orders", "successful_orders", "total_revenue", "avg_order_value", "unique_customers"]
-    return with_metrics(restaurant_attributes(restaurants), restaurant_summary(orders), amounts).withColumn(
-        "restaurant_tier", labels.restaurant_tier(F.col("total_orders"), F.col("avg_rating_received"))
-    )
+    measured = with_metrics(restaurant_attributes(restaurants), summaries.restaurant_summary(orders), amounts)
+    tier = labels.restaurant_tier(F.col("total_orders"), F.col("avg_rating_received"))
+    return measured.withColumn("restaurant_tier", tier)
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """What a job must know to publish or maintain a dimension."""
+    """What a job must know to publish or maintain a dimension.
+
+    Attributes:
+        role: The party to an order that it describes.
+        label: Its column with the segment or tier.
+        facets: The text columns of the orders whose modes or distinct values it shows.
+        build: Makes its rows from silver orders and master rows.
+    """
 
     role: str
     label: str
+    facets: tuple[str, ...]
     build: Callable[[DataFrame, DataFrame], DataFrame]
 
     @property
@@ -87,6 +95,11 @@ class Dimension:
         """The id column, in the dimension, its master and the orders alike."""
         return f"{self.role}_id"
 
+    @property
+    def order_columns(self) -> tuple[str, ...]:
+        """The columns of the silver orders that ``build`` reads."""
+        return (self.key, *self.facets, *summaries.MEASURED_COLUMNS)
+
     @property
     def master_table(self) -> str:
         """The raw table that supplies the rows."""
@@ -98,9 +111,9 @@ class Dimension:
         return f"bronze_{self.role}s"
 
 
-CUSTOMER = Dimension("customer", "customer_segment", customer_dimension)
-RIDER = Dimension("rider", "rider_tier", rider_dimension)
-RESTAURANT = Dimension("restaurant", "restaurant_tier", restaurant_dimension)
+CUSTOMER = Dimension("customer", "customer_segment", summaries.PREFERENCES, customer_dimension)
+RIDER = Dimension("rider", "rider_tier", summaries.REACH, rider_dimension)
+RESTAURANT = Dimension("restaurant", "restaurant_tier", summaries.REACH, restaurant_dimension)
 DIMENSIONS = {dimension.name: dimension for dimension in (CUSTOMER, RIDER, RESTAURANT)}
 
 

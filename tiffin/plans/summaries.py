@@ -11,6 +11,10 @@ from tiffin.settings import CANCELLED, DELIVERED, FAILED
 
 MEASURED_COLUMNS = ("order_date", "delivery_status", "grand_total", "delivery_fee", "customer_rating")
 
+# The facets of a customer, and those of a rider or restaurant.
+PREFERENCES = ("city", "payment_method")
+REACH = ("city", "customer_id")
+
 # Each total of a summary: its name, its aggregate over orders, and the aggregate that combines partial totals.
 _TOTALS = (
     ("orders", "count(*)", "sum"),
@@ -68,7 +72,7 @@ def order_summary(orders: DataFrame, keys: Sequence[str], facets: Sequence[str])
 
 def customer_summary(orders: DataFrame) -> DataFrame:
     """What each customer has ordered and spent, and how and where they prefer to."""
-    return order_summary(orders, ["customer_id"], ["city", "payment_method"]).selectExpr(
+    return order_summary(orders, ["customer_id"], PREFERENCES).selectExpr(
         "customer_id",
         "orders AS total_orders",
         "revenue AS lifetime_value",
@@ -85,7 +89,7 @@ def customer_summary(orders: DataFrame) -> DataFrame:
 
 def rider_summary(orders: DataFrame) -> DataFrame:
     """Each rider's outcomes, rating, fees and reach."""
-    return order_summary(orders, ["rider_id"], ["city", "customer_id"]).selectExpr(
+    return order_summary(orders, ["rider_id"], REACH).selectExpr(
         "rider_id",
         "orders AS total_deliveries",
         "delivered AS successful_deliveries",
@@ -102,7 +106,7 @@ def rider_summary(orders: DataFrame) -> DataFrame:
 
 def restaurant_summary(orders: DataFrame) -> DataFrame:
     """Each restaurant's volume, revenue, rating and reach."""
-    return order_summary(orders, ["restaurant_id"], ["city", "customer_id"]).selectExpr(
+    return order_summary(orders, ["restaurant_id"], REACH).selectExpr(
         "restaurant_id",
         "orders AS total_orders",
         "delivered AS successful_orders",

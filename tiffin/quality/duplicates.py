@@ -2,38 +2,37 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.cleaning import trimmed_or_null
-from tiffin.functions.dates import time_slot
 from tiffin.operators.edit_distance import within_two_edits
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import lowest_first, stack
+from tiffin.operators.sequences import with_previous
+from tiffin.operators.sizes import stored_if_large
 from tiffin.session import task_count
 
 
 def double_submissions(orders: DataFrame, within: timedelta = timedelta(seconds=120)) -> DataFrame:
     """Orders that follow one with the same customer, restaurant and positive total by at most ``within``.
 
-    Look-alike orders are compared per time slot, so even one endlessly repeated order is spread over many tasks. An
-    order near the end of its slot is also sent to the next one, where it may be the predecessor.
+    Each order is compared with its predecessor alone, so a flood of look-alike orders costs no more than other rows.
     """
-    alike = ["customer_id", "restaurant_id", "order_total"]
-    placed, reach, slot_length = F.col("order_datetime"), F.lit(within), max(within * 15, timedelta(seconds=1))
-    own_slot = time_slot(placed, slot_length)
-    in_slot = Window.partitionBy(*alike, "slot").orderBy(*lowest_first(["order_datetime", "order_id"]))
+    alike, in_turn = ["customer_id", "restaurant_id", "order_total"], ["order_datetime", "order_id"]
+    priced = orders.dropna(subset=alike).where("order_total > 0").select(*alike, *in_turn, "grand_total")
     return (
-        orders.dropna(subset=alike)
-        .where("order_total > 0")
-        .withColumn("slot", F.explode(F.sequence(own_slot, time_slot(placed + reach, slot_length))))
-        .select(
-            *("order_id", "order_datetime", "customer_id", "restaurant_id", "grand_total", "slot"),
-            F.lag("order_id").over(in_slot).alias("previous_order_id"),
-            F.lag(placed).over(in_slot).alias("previous_datetime"),
+        with_previous(stored_if_large(priced), alike, lowest_first(in_turn), F.struct(*in_turn), "previous")
+        .where(F.col("order_datetime") - F.col("previous.order_datetime") <= F.lit(within))
+        .selectExpr(
+            "order_id",
+            "order_datetime",
+            "customer_id",
+            "restaurant_id",
+            "grand_total",
+            "previous.order_id AS previous_order_id",
+            "previous.order_datetime AS previous_datetime",
         )
-        .where((placed <= F.col("previous_datetime") + reach) & (F.col("slot") == own_slot))
-        .drop("slot")
     )
 
 

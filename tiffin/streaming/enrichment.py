@@ -34,7 +34,7 @@ class EnrichOrders(StreamJob):
         invalid = batch.withColumn("reason", silver.first_fault(rules.as_of)).dropna(subset="reason")
         together(
             self.warehouse.spark,
-            lambda: self._enriched().insert_new(look_up(cleaned, labels), "record_id", times=cleaned),
+            lambda: self._enriched().insert_new(cleaned, "record_id", lambda unseen: look_up(unseen, labels)),
             lambda: self.quarantine().insert_new(invalid, "record_id"),
         )
 

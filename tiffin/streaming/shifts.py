@@ -9,6 +9,7 @@ from tiffin.functions.dates import time_slot
 from tiffin.incremental.tables import Journal, Span, TimedTable
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import stack
+from tiffin.operators.sizes import stored_if_large
 from tiffin.plans.silver import valid_records
 from tiffin.streaming.job import StreamJob
 
@@ -31,7 +32,7 @@ def find_shifts(activity: DataFrame, longest_break: timedelta = LONGEST_BREAK) -
         .select("rider_id", "slot", F.count_if("follows_break").over(slots).alias("shift"))
     )
     return (
-        slotted.join(shift_of_slot, ["rider_id", "slot"])
+        salted_join(slotted, shift_of_slot, ["rider_id", "slot"], "inner")
         .groupBy("rider_id", "shift")
         .agg(
             F.min("order_datetime").alias("shift_start"),
@@ -80,7 +81,7 @@ class RiderShifts(StreamJob):
         is_recut, is_stale = F.expr("order_datetime >= since"), F.expr("shift_end >= since")
         activity = salted_join(log.read_during(reopened), open_since, "rider_id", "left_semi", also=is_recut)
         closed = salted_join(shifts.read(periods), open_since, "rider_id", "left_anti", also=is_stale)
-        shifts.replace_partitions(stack([closed, find_shifts(activity)]), periods)
+        shifts.replace_partitions(stack([closed, find_shifts(stored_if_large(activity))]), periods)
 
     def _shifts(self) -> TimedTable:
         return TimedTable(self.warehouse, "gold", self.name, "shift_end")

@@ -61,7 +61,7 @@ def orders(
 
 
 def _numbered(master: DataFrame, number: str) -> tuple[DataFrame, int]:
-    """Rows are numbered in sorted order, whatever order they come in. ``copy`` only spreads equal rows over tasks."""
-    rows = master.dropna(subset=master.columns[0]).withColumn("copy", F.monotonically_increasing_id())
+    """The rows that have an id, numbered in sorted order whatever order they come in, and how many they are."""
+    rows = master.dropna(subset=master.columns[0])
     numbered, totals = global_running_totals(rows, rows.columns, {number: F.lit(1)})
-    return numbered.drop("copy"), totals[number]
+    return numbered, totals[number]
