@@ -14,7 +14,8 @@ from tiffin.sources.warehouse import Partitioning, Warehouse
 
 def monthly_fact(warehouse: Warehouse) -> OrderStore:
     """The fact table with one folder per ``order_month``."""
-    return OrderStore.of_fact(warehouse, Partitioning("order_month", "trunc(date(order_datetime), 'month')"))
+    by_month = Partitioning("order_month", "trunc(date(order_datetime), 'month')", is_coarse=True)
+    return OrderStore.of_fact(warehouse, by_month)
 
 
 def load_months(fact: OrderStore, records: DataFrame, rules: CleaningRules, load_id: str) -> DataFrame:

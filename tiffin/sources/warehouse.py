@@ -9,6 +9,7 @@ A table must have one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from dataclasses import replace as with_fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ GRAINS = {
     "hour": "replace(left(string({}), 13), ' ', '-')",
 }
 
+_FEW_BUCKETS = 16
+
 # Compaction rewrites a partition that has at least this many files below this size.
 FEWEST_SMALL_FILES = 8
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -32,27 +35,34 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided into folders: one per value of ``column``, which the SQL ``expression`` computes.
+    """How a table is divided into folders.
 
-    Values must never be null, and must be usable in a folder name as they are: numbers, dates, names of periods.
+    Attributes:
+        column: The partition column; there is one folder per value.
+        expression: SQL that computes it. Values must never be null, and must be usable in a folder name as they are:
+            numbers, dates, names of periods.
+        is_coarse: Whether there are so few partitions that every task may write a file to each. That saves shuffling
+            the rows to their partitions first.
     """
 
     column: str
     expression: str
+    is_coarse: bool = False
 
     def limited_to(self, partitions: Sequence) -> "Partitioning":
         """The same, but failing on a row of any other partition, which an overwrite would otherwise wipe out."""
-        complaint = "raise_error('A row lies outside the partitions that are being replaced')"
         listed = ", ".join(map(catalog.sql_text, partitions)) or "NULL"
-        return Partitioning(self.column, f"IF(string({self.expression}) IN ({listed}), {self.expression}, {complaint})")
+        complaint = "raise_error('A row lies outside the partitions that are being replaced')"
+        checked = f"IF(string({self.expression}) IN ({listed}), {self.expression}, {complaint})"
+        return with_fields(self, expression=checked)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The rows with the partition column."""
         return rows.withColumn(self.column, F.expr(self.expression))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """The :meth:`labelled` rows, shuffled so that partitions get well-sized files. A large one gets many tasks."""
-        return self.labelled(rows).hint("rebalance", self.column)
+        """The :meth:`labelled` rows, placed so that partitions get well-sized files. A large one gets many tasks."""
+        return self.labelled(rows) if self.is_coarse else self.labelled(rows).hint("rebalance", self.column)
 
 
 @dataclass(frozen=True)
@@ -122,11 +132,11 @@ class Warehouse:
 
     def by_time(self, time_column: str) -> Partitioning:
         """One folder per month, day or hour, as this warehouse's grain says."""
-        return Partitioning("period", GRAINS[self.grain].format(time_column))
+        return Partitioning("period", GRAINS[self.grain].format(time_column), is_coarse=self.grain == "month")
 
     def by_key(self, key: str) -> Partitioning:
         """This warehouse's number of folders, chosen by the key's hash."""
-        return Partitioning("bucket", f"int(pmod(xxhash64({key}), {self.buckets}))")
+        return Partitioning("bucket", f"int(pmod(xxhash64({key}), {self.buckets}))", self.buckets <= _FEW_BUCKETS)
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a table or view."""
@@ -247,7 +257,8 @@ class Table:
         small_files = (sum(size < SMALL_FILE_BYTES for size in folder.file_sizes()) for folder in self._folders(names))
         scattered = [name for name, count in zip(names, small_files) if count >= fewest_files]
         if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
+            rows = with_fields(self.partitioning, is_coarse=False).gathered(self.read(scattered))
+            self.replace_partitions(rows, scattered, gather=False)
         return scattered
 
     def register(self, changed_partitions: Sequence = ()) -> None:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tiffin.incremental.tables import TimedTable
-from tiffin.operators.joins import look_up
+from tiffin.operators.joins import look_up, salted_join
+from tiffin.operators.sizes import is_small
 from tiffin.plans import silver
-from tiffin.plans.dimensions import DIMENSIONS
+from tiffin.plans.dimensions import DIMENSIONS, Dimension
 from tiffin.plans.refresh import model_table
 from tiffin.schemas import FOREIGN_KEYS
 from tiffin.session import together
@@ -26,11 +27,7 @@ class EnrichOrders(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.rules()
         cleaned = silver.valid_records(batch, rules).withColumns(silver.derived_columns()).selectExpr(*_KEPT)
-        # A label depends on the id alone, so repeated dimension rows collapse into one.
-        labels = {
-            dimension.key: model_table(self.warehouse, name).read().select(dimension.key, dimension.label).distinct()
-            for name, dimension in DIMENSIONS.items()
-        }
+        labels = {dimension.key: self._labels(dimension, cleaned) for dimension in DIMENSIONS.values()}
         invalid = batch.withColumn("reason", silver.first_fault(rules.as_of)).dropna(subset="reason")
         together(
             self.warehouse.spark,
@@ -45,5 +42,13 @@ class EnrichOrders(StreamJob):
         """The invalid records, as they came, each with its ``reason``."""
         return TimedTable(self.warehouse, "quarantine", "order_feed", "arrived_at")
 
+    def _labels(self, dimension: Dimension, records: DataFrame) -> DataFrame:
+        """One label per id. A large dimension is first cut down to the ids of the records, rather than shuffled."""
+        labels = model_table(self.warehouse, dimension.name).read().select(dimension.key, dimension.label)
+        if not is_small(labels):
+            labels = salted_join(labels, records.select(dimension.key).distinct(), dimension.key, "left_semi")
+        # A label depends on the id alone, so repeated dimension rows collapse into one.
+        return labels.distinct()
+
     def _enriched(self) -> TimedTable:
         return TimedTable(self.warehouse, "silver", self.name, "arrived_at")
