@@ -11,103 +11,177 @@ from tiffin.sources.warehouse import Warehouse
 
 
 def peak_hour_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lunch rush, dinner rush and off-peak hours compared, on weekdays and weekends."""
+    """Lunch rush, dinner rush and off-peak hours compared, on weekdays and weekends.
+
+    One row per time of day and kind of day, with its share of orders, revenue, outcomes and rating. It shows whether
+    service suffers under load.
+    """
     return demand.peak_hours(delivery_fact(read_clean_orders(spark, data_dir)))
 
 
 def daily_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily series of orders and revenue per city."""
+    """A gapless daily series of orders and revenue per city.
+
+    One row per city and calendar day, with the trailing week, the month so far and the same day a week ago. A day
+    without orders is 0, so it shows on a chart.
+    """
     return demand.city_trends(read_clean_orders(spark, data_dir))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and customers by month, city and cuisine, with all subtotals."""
+    """Orders, revenue and customers by month, city and cuisine, with all subtotals.
+
+    Distinct customers can't be added up, so a dashboard needs them ready at every level. ``rollup_level`` tells the
+    levels apart, from 0 for the finest to 7 for the grand total.
+    """
     return demand.revenue_subtotals(read_clean_orders(spark, data_dir))
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact spread of order totals per city and cuisine."""
+    """The exact spread of order totals per city and cuisine.
+
+    One row per city and cuisine, with five percentiles and the share above the high-value threshold, by which to judge
+    that threshold.
+    """
     return demand.total_percentiles(read_clean_orders(spark, data_dir))
 
 
 def top_restaurants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten restaurants with the most revenue in each city and month."""
+    """The ten restaurants with the most revenue in each city and month.
+
+    One row per month, city and rank, with the restaurant's share of that market. Ties go to more orders, then to the
+    lower id.
+    """
     master = read_input(spark, data_dir, "raw_restaurants")
     return restaurants.top_restaurants(read_clean_orders(spark, data_dir), master)
 
 
 def restaurant_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All restaurants ranked by revenue, showing how few bring most of it."""
+    """All restaurants ranked by revenue, showing how few bring most of it.
+
+    One row per restaurant, with the running total. Class A makes up the first 80% of revenue and class B the next 15%,
+    which tells account managers where to spend their time.
+    """
     return restaurants.revenue_concentration(read_clean_orders(spark, data_dir))
 
 
 def vehicle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes, ratings and fees by vehicle type and time of day."""
+    """Outcomes, ratings and fees by vehicle type and time of day.
+
+    One row per vehicle and time of day, for deciding which vehicles to recruit. Every order counts exactly once.
+    """
     fact = delivery_fact(read_clean_orders(spark, data_dir))
     return riders.vehicle_outcomes(fact, read_input(spark, data_dir, "raw_riders"))
 
 
 def rider_weekly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rider's weekly statement of deliveries and fees."""
+    """Each rider's weekly statement of deliveries and fees.
+
+    One row per rider and week worked, from Monday. The running total ends at the fees in the rider dimension, so
+    payroll can be checked against it.
+    """
     return riders.weekly_earnings(read_clean_orders(spark, data_dir))
 
 
 def rider_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rider's tier at each month end, with promotions and demotions."""
+    """Each rider's tier at each month end, with promotions and demotions.
+
+    One row per rider and month worked, judged by all their orders up to then.
+    """
     return riders.tier_history(read_clean_orders(spark, data_dir))
 
 
 def hourly_rider_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders against riders at work per city and hour."""
+    """Orders against riders at work per city and hour.
+
+    One row per city and clock hour that has orders. The mean and the highest number of orders per rider show where
+    staff is short.
+    """
     return riders.hourly_load(read_clean_orders(spark, data_dir))
 
 
 def segment_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each customer segment pays, and how often each way of paying ends in a cancellation."""
+    """How each customer segment pays, and how often each way of paying ends in a cancellation.
+
+    One row per segment and payment method, with its share of the segment's orders.
+    """
     return segments.payment_mix(read_clean_orders(spark, data_dir), read_input(spark, data_dir, "raw_customers"))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, the customers who change their value segment or keep it."""
+    """Month by month, the customers who change their value segment or keep it.
+
+    One row per month and pair of segments, before and after, with the number of customers and what they spent. It shows
+    how fast new customers become valuable.
+    """
     return segments.migrations(read_clean_orders(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and spend scores of every ordering customer."""
+    """Recency, frequency and spend scores of every ordering customer.
+
+    One row per customer, with three scores from 1 to 5, higher being better. A high spender with a low recency score
+    belongs on a win-back list.
+    """
     return segments.rfm_scores(read_clean_orders(spark, data_dir), HISTORY_RULES.as_of.date())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention and spend of each monthly cohort of first-time customers."""
+    """Retention and spend of each monthly cohort of first-time customers.
+
+    One row per cohort and month since its first, idle months included, so cohorts can be compared at the same age.
+    """
     return retention.cohorts(read_clean_orders(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, 7-day and 30-day active customers per city."""
+    """Exact daily, 7-day and 30-day active customers per city.
+
+    One row per city and calendar day, with that day's first-time customers as well, which tells growth from habit.
+    """
     return retention.active_customers(read_clean_orders(spark, data_dir))
 
 
 def reorder_after_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How an order's outcome and rating bear on the customer's next order."""
+    """How an order's outcome and rating bear on the customer's next order.
+
+    One row per status and whole rating, with how many come back within 30 days, how soon, and whether to the same
+    restaurant. It puts a price on a failed delivery.
+    """
     return retention.reorders(read_clean_orders(spark, data_dir), HISTORY_RULES.as_of.date())
 
 
 def cuisine_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of cuisines whose customers also tend to order another one."""
+    """Combinations of cuisines whose customers also tend to order another one.
+
+    One row per rule that holds for at least 2% of all customers and half of those it applies to. A ``lift`` above 1
+    makes it worth a suggestion.
+    """
     return baskets.cuisine_rules(read_clean_orders(spark, data_dir))
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different customers of each rider and restaurant."""
+    """The estimated number of different customers of each rider and restaurant.
+
+    One row per ``role`` and id. The estimate is typically within 1%, and saves shuffling every pair of id and customer.
+    """
     return sketches.estimated_reach(read_clean_orders(spark, data_dir))
 
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per city and day, and estimate the reach of longer periods from those alone."""
+    """Store a customer sketch per city and day, and estimate the reach of longer periods from those alone.
+
+    One row per day, week, month or year and city, or ``ALL``. Sketches merge without counting a customer twice, which
+    daily counts can't.
+    """
     daily = sketches.daily_customer_sketches(read_clean_orders(spark, data_dir))
     return sketches.roll_up_reach(Warehouse(spark).table("gold", "daily_customer_sketches").replace(daily))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of order value per month and time of day."""
+    """The estimated median and tail of order value per month and time of day.
+
+    One row per month and time of day, with ``p50``, ``p90`` and ``p99``, from summaries of a fixed size instead of a
+    sort.
+    """
     return sketches.estimated_value_quantiles(delivery_fact(read_clean_orders(spark, data_dir)))

@@ -8,30 +8,53 @@ from tiffin.sources.inputs import read_input
 
 
 def restaurant_co_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each restaurant, the five others that most of its customers also order from."""
+    """For each restaurant, the five others that most of its customers also order from.
+
+    One row per restaurant and ``neighbour_rank``, for others with at least three customers in common. ``lift``
+    discounts neighbours that are merely popular.
+    """
     return audiences.co_ordered(read_clean_orders(spark, data_dir))
 
 
 def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of restaurants that compete for largely the same customers."""
+    """The pairs of restaurants that compete for largely the same customers.
+
+    One row per pair, of at least five customers each, that has 30% or more of its customers in common. The search is
+    exact, so no pair is missed.
+    """
     return audiences.competitors(read_clean_orders(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer accounts grouped into people, with each person's real lifetime value."""
+    """Customer accounts grouped into people, with each person's real lifetime value.
+
+    One row per account, with its ``person_id``. Somebody who opens a new account for every voucher looks like many
+    small customers until they are added up.
+    """
     return identity.people(read_input(spark, data_dir, "raw_customers"), read_clean_orders(spark, data_dir))
 
 
 def restaurant_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restaurants scored by how strongly customers drift towards them."""
+    """Restaurants scored by how strongly customers drift towards them.
+
+    One row per restaurant. A switch from one restaurant to another is a vote, and weighs more if it comes from a
+    restaurant that attracts customers itself.
+    """
     return influence.influence_ranks(read_clean_orders(spark, data_dir))
 
 
 def adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders' and restaurants' ratings, each without the other's effect."""
+    """Riders' and restaurants' ratings, each without the other's effect.
+
+    One row per ``role`` and id. A customer gives one rating for food and delivery, so a plain mean punishes the rider
+    who serves a bad kitchen.
+    """
     return ratings.split_ratings(read_clean_orders(spark, data_dir))
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operating zone of each rider and restaurant."""
+    """The operating zone of each rider and restaurant.
+
+    One row per ``role`` and id. The data has no coordinates, so zones are found from who delivers for whom.
+    """
     return zones.find_zones(read_clean_orders(spark, data_dir))

@@ -25,7 +25,11 @@ from tiffin.sources.warehouse import Warehouse
 
 
 def merge_order_feed(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """The silver table after the feed has been upserted into it, in batches by time of arrival."""
+    """The silver table after the feed has been upserted into it, in batches by time of arrival.
+
+    One row per order, the same as a rebuild from history and feed together would give. A record wins by the cleaning
+    rules, not by arriving later, and future-dated records of the history join in once they are due.
+    """
     orders = OrderStore(Warehouse(spark))
     orders.reset(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES)
     for number, batch in enumerate(split_evenly(read_input(spark, data_dir, "order_feed"), "arrived_at", batches)):
@@ -34,25 +38,41 @@ def merge_order_feed(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
 
 
 def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the feed would add or restate, and in which columns. Nothing is published."""
+    """The orders that the feed would add or restate, and in which columns. Nothing is published.
+
+    One row per order, ``inserted`` or ``updated``, with its month, grand total and status before and after. Run it
+    before a load that may change figures which have already been reported.
+    """
     exported, feed = (read_input(spark, data_dir, name) for name in ("raw_orders", "order_feed"))
     return describe_changes(preview_load(exported, HISTORY_RULES, feed, FEED_RULES))
 
 
 def replace_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed to a fact table stored by month; one row per month, before and after."""
+    """Apply the feed to a fact table stored by month; one row per month, before and after.
+
+    ``rewritten`` marks the months in which some order came, went or changed. The files of the others stay as they are,
+    so whatever was derived from them stays valid.
+    """
     fact = fact_months.monthly_fact(Warehouse(spark))
     fact.reset(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES)
     return fact_months.load_months(fact, read_input(spark, data_dir, "order_feed"), FEED_RULES, "feed")
 
 
 def incremental_dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restaurant dimension after the restaurants that the feed touches have been refreshed."""
+    """The restaurant dimension after the restaurants that the feed touches have been refreshed.
+
+    The rows are those of a full rebuild. A correction that moves an order refreshes the restaurant it leaves as well as
+    the one it joins.
+    """
     return model_table(_after_one_load(spark, data_dir, [RESTAURANT.name]), RESTAURANT.name).read()
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """The customer master after the updates have been applied to it, in batches by update number."""
+    """The customer master after the updates have been applied to it, in batches by update number.
+
+    An updated id has one row, that of its latest update with ``changed_at``, or none if that closed the account. All
+    other master rows stay as they were.
+    """
     master = CustomerMaster(Warehouse(spark))
     master.reset(read_input(spark, data_dir, "raw_customers"))
     for batch in split_evenly(read_input(spark, data_dir, "customer_updates"), "update_id", batches):
@@ -61,23 +81,38 @@ def merge_customer_updates(spark: SparkSession, data_dir: str, batches: int = 2)
 
 
 def incremental_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension after one load that changes both the orders and the master."""
+    """The customer dimension after one load that changes both the orders and the master.
+
+    The rows are those of a full rebuild: closed accounts vanish, and a new account also gets the orders that were
+    placed before it had a master row.
+    """
     return model_table(_after_one_load(spark, data_dir, [CUSTOMER.name]), CUSTOMER.name).read()
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed and the updates to the whole star schema in one load; one row per silver or gold table."""
+    """Apply the feed and the updates to the whole star schema in one load; one row per silver or gold table.
+
+    This is the daily job. Each row has the table's row count and control total afterwards.
+    """
     return inventory(_after_one_load(spark, data_dir, GOLD_TABLES), BUILT_TABLES)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every version of each customer with the period in which it was valid."""
+    """Publish every version of each customer with the period in which it was valid.
+
+    One row per customer and ``version_no``, from ``valid_from`` up to but not including ``valid_to``. It keeps what the
+    dimension, which knows only the present, forgets.
+    """
     with scratch_scope():
         return Warehouse(spark).table("gold", "customer_history").replace(_customer_versions(spark, data_dir))
 
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the customer's home city as it was then, and as it is now."""
+    """Each order with the customer's home city as it was then, and as it is now.
+
+    One row per order. Reports by ``home_city`` then stay put when a customer moves. It is null if the account wasn't
+    open at that instant.
+    """
     orders = read_clean_orders(spark, data_dir).select("order_id", "order_datetime", "customer_id", "grand_total")
     return history.with_customer_version(stored_if_large(orders), _customer_versions(spark, data_dir))
 

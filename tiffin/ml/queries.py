@@ -25,7 +25,11 @@ LAST_DAY_BEFORE_FORECAST = date(2024, 12, 3)
 
 
 def delivery_failure_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The risk, when each recent order was placed, that it wouldn't be delivered."""
+    """The risk, when each recent order was placed, that it wouldn't be delivered.
+
+    One row per order with a proper outcome. Dispatch can use ``risk`` to ask for a confirmation or to send a better
+    rider.
+    """
     warehouse = Warehouse(spark)
     used = ["delivery_status", "delivery_fee", "order_total", *orders.FAILURE.track_records]
     history, recent = _split(read_clean_orders(spark, data_dir), used, cutoff)
@@ -35,7 +39,11 @@ def delivery_failure_model(spark: SparkSession, data_dir: str, cutoff: date = TR
 
 
 def rating_prediction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The estimated rating of each recent order, rated or not."""
+    """The estimated rating of each recent order, rated or not.
+
+    One row per order. A low ``predicted_rating`` on an unrated order marks a customer who is probably unhappy but said
+    nothing.
+    """
     warehouse = Warehouse(spark)
     used = ["customer_rating", *orders.RATING.track_records]
     history, recent = _split(read_clean_orders(spark, data_dir), used, cutoff)
@@ -44,7 +52,11 @@ def rating_prediction(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
 
 
 def order_total_imputation(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The estimated value of orders whose total was cleaned to 0 (``imputed``) and of recent ones (``holdout``)."""
+    """The estimated value of orders whose total was cleaned to 0 (``imputed``) and of recent ones (``holdout``).
+
+    The first kind of row sizes the revenue that cleaning understates. The second shows, beside real totals, how far the
+    estimates can be trusted.
+    """
     warehouse = Warehouse(spark)
     used = ["order_total", "item_count", *orders.ITEM_PRICE.track_records]
     history, recent = _split(read_clean_orders(spark, data_dir), used, cutoff)
@@ -55,7 +67,11 @@ def order_total_imputation(spark: SparkSession, data_dir: str, cutoff: date = TR
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Each customer's risk, at the cut-off, of placing no order in the quarter that follows."""
+    """Each customer's risk, at the cut-off, of placing no order in the quarter that follows.
+
+    One row per customer who had ordered by then. ``churned`` is what really happened, and plays no part in
+    ``churn_risk``.
+    """
     warehouse = Warehouse(spark)
     order_days = materialize(read_clean_orders(spark, data_dir).select("customer_id", "order_date"))
     churn.fit_churn(warehouse, order_days, cutoff)
@@ -63,14 +79,22 @@ def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = TRAI
 
 
 def restaurant_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Publish five untried restaurants for each customer, from the orders before the cut-off."""
+    """Publish five untried restaurants for each customer, from the orders before the cut-off.
+
+    One row per customer and rank. Restaurants that others switch to from the customer's own come first, and popular
+    ones fill the list.
+    """
     history = read_clean_orders(spark, data_dir).where(F.col("order_date") < cutoff)
     with scratch_scope():
         return Warehouse(spark).table("gold", "restaurant_recommendations").replace(recommend(history))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's habits, and which of five behavioural groups they put the customer in."""
+    """Each customer's habits, and which of five behavioural groups they put the customer in.
+
+    One row per ordering customer. Unlike the value segments, the groups also reflect when and how recently people
+    order.
+    """
     warehouse, fact = Warehouse(spark), delivery_fact(read_clean_orders(spark, data_dir))
     habits = materialize(clusters.customer_habits(fact, HISTORY_RULES.as_of.date()))
     if habits.isEmpty():
@@ -82,12 +106,20 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_demand_forecast(
     spark: SparkSession, data_dir: str, last_known_day: date = LAST_DAY_BEFORE_FORECAST
 ) -> DataFrame:
-    """Each city's daily orders, forecast four weeks ahead."""
+    """Each city's daily orders, forecast four weeks ahead.
+
+    One row per city and day, for planning riders, with the true count and the flat four-week mean that a forecast has
+    to beat.
+    """
     return forecast_demand(read_clean_orders(spark, data_dir), last_known_day)
 
 
 def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each order is, and why, as a queue for fraud review."""
+    """How unusual each order is, and why, as a queue for fraud review.
+
+    One row per order. ``main_reason`` is an odd price, a burst of orders, one rider too often, unpaid cash orders, or a
+    large order on a new account.
+    """
     warehouse, customers = Warehouse(spark), read_input(spark, data_dir, "raw_customers")
     signals = materialize(review.order_signals(read_clean_orders(spark, data_dir), customers))
     review.fit_normal_behaviour(warehouse, signals)

@@ -28,24 +28,42 @@ PREVIOUS_MONTH_RULES = CleaningRules(datetime(2024, 12, 1))
 
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed CSV files, refusing malformed ones whole; one row per stored record."""
+    """Load the landed CSV files, refusing malformed ones whole; one row per stored record.
+
+    A file with any fault loads nothing, so the raw layer never holds half a delivery. Each row has the record's
+    ``target_table``, its ``file_id`` and its typed values; the columns of the other tables are null. The refused files
+    are listed in ``raw.csv_files``.
+    """
     stored = loading.load_csv(Warehouse(spark), _unpack_landed_files(spark, data_dir), keep_lineage=True)
     return stack_labelled(stored, "target_table").drop("file_path")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every sound record of the landed CSV files; one row per rejected file or record."""
+    """Load every sound record of the landed CSV files; one row per rejected file or record.
+
+    For when waiting for a corrected file costs more than loading part of it. ``record_no`` counts from 1 after the
+    header, and is 0 where the whole file is unreadable. ``column_name`` and ``bad_value`` point to the first value that
+    doesn't fit its type.
+    """
     rejections = loading.salvage_csv(Warehouse(spark), _unpack_landed_files(spark, data_dir))
     return rejections.select("file_id", "record_no", "target_table", "reason", "column_name", "bad_value")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the four raw tables as CSV; one row per record read back from the files."""
+    """Export the four raw tables as CSV; one row per record read back from the files.
+
+    Reading back is the proof that nothing was lost: every value returns as it was, except that empty text becomes null.
+    ``source_table`` names a row's table.
+    """
     return loading.export_tables(read_raw_tables(spark, data_dir), new_folder(spark, "export"))
 
 
 def publish_bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the bronze views, and measure them before and after the raw orders are reloaded with the feed."""
+    """Publish the bronze views, and measure them before and after the raw orders are reloaded with the feed.
+
+    One row per ``phase`` and view, with its row count, null values and column names. The views aren't published again
+    between the phases, which shows that models reading them pick up a reload by themselves.
+    """
     warehouse = Warehouse(spark)
     raw = bronze.store_raw_tables(warehouse, read_raw_tables(spark, data_dir))
     bronze.publish_views(warehouse)
@@ -56,7 +74,11 @@ def publish_bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str, rules: CleaningRules = HISTORY_RULES) -> DataFrame:
-    """Publish the validated, repaired and deduplicated orders."""
+    """Publish the validated, repaired and deduplicated orders.
+
+    One row per order id. Every gold table, report and model starts from these rows, so the cleaning rules exist once,
+    in :mod:`tiffin.plans.silver`.
+    """
     table = refresh.model_table(Warehouse(spark), refresh.SILVER_TABLE)
     return table.replace(read_clean_orders(spark, data_dir, rules))
 
@@ -64,34 +86,58 @@ def silver_orders(spark: SparkSession, data_dir: str, rules: CleaningRules = HIS
 def silver_orders_with_overrides(
     spark: SparkSession, data_dir: str, rules: CleaningRules = MID_YEAR_RULES
 ) -> DataFrame:
-    """Publish the orders cleaned for another cut-off and service area, beside the regular silver table."""
+    """Publish the orders cleaned for another cut-off and service area, beside the regular silver table.
+
+    Answers what the warehouse would have shown then. Versions after the cut-off don't compete, so an order appears as
+    it was known at that time.
+    """
     table = Warehouse(spark).table("silver", "silver_orders_with_overrides")
     return table.replace(read_clean_orders(spark, data_dir, rules))
 
 
 def fct_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the delivery fact table."""
+    """Publish the delivery fact table.
+
+    One row per cleaned order, with its outcome, rush, weekend and high-value flags worked out in advance so that all
+    reports agree on them.
+    """
     table = refresh.model_table(Warehouse(spark), refresh.FACT_TABLE)
     return table.replace(delivery_fact(read_clean_orders(spark, data_dir)))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension."""
+    """Publish the customer dimension.
+
+    One row per master row, with what the customer has ordered and spent, their usual city and way of paying, and their
+    segment: VIP, Regular, New or Inactive.
+    """
     return _publish_dimension(spark, data_dir, dimensions.CUSTOMER)
 
 
 def dim_rider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the rider dimension."""
+    """Publish the rider dimension.
+
+    One row per master row, with the rider's outcomes, success rate, rating, fees and reach, and their tier: Elite,
+    Experienced, Active or Inactive.
+    """
     return _publish_dimension(spark, data_dir, dimensions.RIDER)
 
 
 def dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the restaurant dimension."""
+    """Publish the restaurant dimension.
+
+    One row per master row, with the restaurant's orders, revenue, rating and reach, and its tier: Top Rated, Popular,
+    Active or New / Inactive.
+    """
     return _publish_dimension(spark, data_dir, dimensions.RESTAURANT)
 
 
 def delivery_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each order with its customer, rider and restaurant attributes in one flat table."""
+    """Publish each order with its customer, rider and restaurant attributes in one flat table.
+
+    For reporting tools that can't join. It has exactly the rows and the revenue of the fact, even where a master id is
+    repeated or missing.
+    """
     with scratch_scope():
         orders = materialize(read_clean_orders(spark, data_dir))
         built = dimensions.build_dimensions(orders, read_raw_tables(spark, data_dir))
@@ -100,14 +146,22 @@ def delivery_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole warehouse; one row per published view or table."""
+    """Rebuild the whole warehouse; one row per published view or table.
+
+    Each row has the object's layer, kind and row count, and in ``amount`` a control total of its money, by which two
+    runs can be compared.
+    """
     warehouse = Warehouse(spark)
     refresh.refresh(warehouse, HISTORY_RULES, data_dir)
     return refresh.inventory(warehouse)
 
 
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a refresh before the dimensions, restart it, and show the tables at both points."""
+    """A recovery drill: stop a refresh before the dimensions, restart it, and show the tables at both points.
+
+    One row per ``phase`` and table, with the ``as_of`` that it was built with. While the run is stopped, the dimensions
+    still show the previous month, whole. The restart knows only the warehouse's location.
+    """
     warehouse = Warehouse(spark)
     refresh.refresh(warehouse, PREVIOUS_MONTH_RULES, data_dir)
     refresh.RefreshRun.start(warehouse, HISTORY_RULES).build([refresh.SILVER_TABLE, refresh.FACT_TABLE])
@@ -118,7 +172,11 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the landed CSV files to a tested star schema; one row per published object, with its failed tests."""
+    """Go from the landed CSV files to a tested star schema; one row per published object, with its failed tests.
+
+    Neither a refused file nor a failed test stops the run. Both are recorded, in ``raw.csv_files`` and
+    ``audit.test_results``.
+    """
     warehouse = Warehouse(spark)
     tests = loading.build_from_folder(warehouse, _unpack_landed_files(spark, data_dir), HISTORY_RULES)
     failed = tests.where("NOT passed").groupBy(F.col("table_name").alias("object_name")).count()

@@ -16,19 +16,31 @@ from tiffin.sources.warehouse import Warehouse
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key, relationship and value tests of the gold tables, passing or not."""
+    """The key, relationship and value tests of the gold tables, passing or not.
+
+    One row per table, column and test, with the number of rows tested and of those that fail. The source enforces no
+    constraint, so this is where broken keys become visible.
+    """
     orders = read_clean_orders(spark, data_dir)
     dimensions = build_dimensions(orders, read_raw_tables(spark, data_dir))
     return assertions.check_star_schema({FACT_TABLE: delivery_fact(orders), **dimensions})
 
 
 def order_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw order rows break each cleaning rule."""
+    """How many raw order rows break each cleaning rule.
+
+    One row per rule, with its share of all rows. A jump from one export to the next points to a fault in the ordering
+    system.
+    """
     return cleaning_audit.rule_violations(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES)
 
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw rows that cleaning leaves out; list them with ids and total as cleaning would show them."""
+    """Quarantine the raw rows that cleaning leaves out; list them with ids and total as cleaning would show them.
+
+    ``reason`` is the first fault of an invalid row, or ``superseded`` for a version that lost. Together with the silver
+    table these rows account for every raw row. ``quarantine.orders`` keeps their raw values.
+    """
     with scratch_scope():
         rejected = cleaning_audit.rejected_records(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES)
         stored = Warehouse(spark).table("quarantine", "orders").replace(rejected)
@@ -37,7 +49,10 @@ def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every difference, in rows and money, between the raw orders, the fact and the dimension totals."""
+    """Every difference, in rows and money, between the raw orders, the fact and the dimension totals.
+
+    One row per ``line`` of a ledger that adds up exactly, for when two dashboards disagree about revenue.
+    """
     raw = read_raw_tables(spark, data_dir)
     return cleaning_audit.reconcile_layers(
         raw["raw_orders"], raw["raw_customers"], raw["raw_restaurants"], HISTORY_RULES
@@ -45,51 +60,84 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that occur more than once in a raw table, telling exact copies from conflicting versions."""
+    """The ids that occur more than once in a raw table, telling exact copies from conflicting versions.
+
+    One row per table and id. Copies are harmless resends; ``conflicting_columns`` names what somebody has to decide for
+    the others.
+    """
     raw = read_raw_tables(spark, data_dir)
     return stack_labelled({name: keys.repeated_ids(table) for name, table in raw.items()}, "table_name")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, riders and restaurants that orders refer to but the masters lack."""
+    """The customers, riders and restaurants that orders refer to but the masters lack.
+
+    One row per ``role`` and id, with its orders and revenue, which the fact counts but no dimension does.
+    """
     raw = read_raw_tables(spark, data_dir)
     masters = {dimension.role: raw[dimension.master_table] for dimension in DIMENSIONS.values()}
     return keys.orphan_ids(read_clean_orders(spark, data_dir), masters)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that hold at least half a percent of the raw orders."""
+    """The ids that hold at least half a percent of the raw orders.
+
+    One row per id column and value. These are the placeholders and chains that distort metrics and overload a naive
+    join.
+    """
     return keys.hot_ids(read_input(spark, data_dir, "raw_orders"), ["order_id", *FOREIGN_KEYS])
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, padding, lengths and ranges of every raw column."""
+    """Nulls, distinct values, padding, lengths and ranges of every raw column.
+
+    One exact row per table and column, as a first look at a new export. A measure that doesn't apply to a column's type
+    is null.
+    """
     raw = read_raw_tables(spark, data_dir)
     return stack_labelled({name: profile.profile_columns(table) for name, table in raw.items()}, "table_name")
 
 
 def order_master_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with another city or cuisine than their master data, or placed before the customer signed up."""
+    """Orders with another city or cuisine than their master data, or placed before the customer signed up.
+
+    One row per order and failed check, with both values. Case and padding are ignored.
+    """
     raw = read_raw_tables(spark, data_dir)
     orders = read_clean_orders(spark, data_dir)
     return consistency.master_mismatches(orders, raw["raw_customers"], raw["raw_restaurants"])
 
 
 def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders submitted again, under another id, within two minutes."""
+    """Orders submitted again, under another id, within two minutes.
+
+    One row per later order, with the one just before it. Cleaning keeps both, so these are candidates for a refund.
+    """
     return duplicates.double_submissions(read_clean_orders(spark, data_dir))
 
 
 def near_duplicate_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restaurants listed twice in one city under almost the same name."""
+    """Restaurants listed twice in one city under almost the same name.
+
+    One row per pair of ids whose names are at most two ``edits`` apart. Each listing holds only part of the
+    restaurant's orders, which can cost it its tier.
+    """
     return duplicates.lookalike_restaurants(read_input(spark, data_dir, "raw_restaurants"))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily order count, judged against the four weeks before."""
+    """Each city's daily order count, judged against the four weeks before.
+
+    One row per city and day that has such a baseline. The ``verdict`` is ``high`` or ``low`` beyond three standard
+    deviations, which suggests a double load or an outage.
+    """
     return monitoring.volume_anomalies(read_clean_orders(spark, data_dir))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the records of the order feed arrive, per day."""
+    """How late the records of the order feed arrive, per day.
+
+    One row per day of arrival, with counts of redelivered, early and late records and exact percentiles of the delay.
+    It shows how long a day's figures keep changing.
+    """
     return monitoring.arrival_delays(read_input(spark, data_dir, "order_feed"))

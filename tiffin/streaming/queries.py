@@ -23,17 +23,28 @@ from tiffin.streaming.shifts import RiderShifts
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each landed CSV file exactly once; one row per file, with what is stored of it."""
+    """Load each landed CSV file exactly once; one row per file, with what is stored of it.
+
+    The files land in three waves. ``status`` is ``loaded`` or ``refused``, by the rules of the batch load, and the
+    stored rows and totals are counted in the raw tables themselves.
+    """
     return replay_files(CsvIngest(Warehouse(spark)), read_input(spark, data_dir, "landed_files"))
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A delivery fact table kept current from the feed alone."""
+    """A delivery fact table kept current from the feed alone.
+
+    One row per order, in its winning version, however late or often its records arrive.
+    """
     return _replay(FactUpsert(Warehouse(spark), FEED_RULES), data_dir)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid feed record, once, with the segment and tiers that the order history gives its parties."""
+    """Each valid feed record, once, with the segment and tiers that the order history gives its parties.
+
+    For consumers that act on single events, so every version of an order is kept. Invalid records go to
+    ``quarantine.order_feed``.
+    """
     warehouse = Warehouse(spark)
     attach_raw_tables(warehouse, data_dir)
     RefreshRun.start(warehouse, HISTORY_RULES).build(list(DIMENSIONS))
@@ -41,22 +52,37 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_city_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders and revenue per city and hour, restated when orders are corrected."""
+    """Live orders and revenue per city and hour, restated when orders are corrected.
+
+    One row per city and clock hour that has orders, with their outcomes. An order counts only where its winning version
+    lies.
+    """
     return _replay(HourlyCityOrders(Warehouse(spark), FEED_RULES), data_dir)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of unusable records per sliding day of arrivals, with an alert where it is too high."""
+    """The share of unusable records per sliding day of arrivals, with an alert where it is too high.
+
+    One row per window of 24 hours; one starts every six. A record is unusable if it lacks an id or has no possible
+    time.
+    """
     return _replay(QualityAlerts(Warehouse(spark), FEED_RULES), data_dir)
 
 
 def stream_rider_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders' working shifts, derived from the feed."""
+    """Riders' working shifts, derived from the feed.
+
+    One row per rider and run of records with no break of more than two hours. Nobody clocks in, so this is the only
+    measure of hours worked.
+    """
     return _replay(RiderShifts(Warehouse(spark), FEED_RULES), data_dir)
 
 
 def stream_dim_rider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rider dimension, started from the order history and kept current from the feed."""
+    """The rider dimension, started from the order history and kept current from the feed.
+
+    One row per master row. Tiers follow each batch, downwards too when a correction takes an order away from a rider.
+    """
     job = RiderDimension(Warehouse(spark), FEED_RULES)
     attach_raw_tables(job.warehouse, data_dir)
     job.reset()
@@ -64,7 +90,10 @@ def stream_dim_rider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retry_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cancelled or failed order in the feed, with the customer's new orders in the next hour."""
+    """Each cancelled or failed order in the feed, with the customer's new orders in the next hour.
+
+    One row per setback and retry. A setback whose retry columns are null is a lost sale.
+    """
     return _replay(RetryMatches(Warehouse(spark), FEED_RULES), data_dir)
 
 

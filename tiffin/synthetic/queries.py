@@ -17,35 +17,56 @@ SEED = 42
 
 
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Write as many invented customers to CSV as there are real ones."""
+    """Write as many invented customers to CSV as there are real ones.
+
+    Stand-ins for load tests, with no personal data in them. Only the number of real rows is used.
+    """
     count = read_input(spark, data_dir, "raw_customers").count()
     return _export(masters.customers(spark, count, seed, HISTORY_RULES.as_of.date()), "raw_customers")
 
 
 def generate_riders(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Write as many invented riders to CSV as there are real ones."""
+    """Write as many invented riders to CSV as there are real ones.
+
+    Stand-ins for load tests, spread evenly over cities and vehicles. Only the number of real rows is used.
+    """
     return _export(masters.riders(spark, read_input(spark, data_dir, "raw_riders").count(), seed), "raw_riders")
 
 
 def generate_restaurants(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Write as many invented restaurants to CSV as there are real ones."""
+    """Write as many invented restaurants to CSV as there are real ones.
+
+    Stand-ins for load tests, spread evenly over cities and cuisines. Only the number of real rows is used.
+    """
     count = read_input(spark, data_dir, "raw_restaurants").count()
     return _export(masters.restaurants(spark, count, seed), "raw_restaurants")
 
 
 def generate_orders(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Write as many invented orders to CSV as there are real ones, for the real customers, riders and restaurants."""
+    """Write as many invented orders to CSV as there are real ones, for the real customers, riders and restaurants.
+
+    Every key has a master row and every value is valid, so any row that cleaning drops from them is a fault in the
+    cleaning.
+    """
     real_orders, *real_masters = read_raw_tables(spark, data_dir).values()
     return _export(orders(real_orders.count(), *real_masters, seed, HISTORY_RULES.as_of), "raw_orders")
 
 
 def inject_errors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The cleaned orders, some of them damaged again on purpose."""
+    """The cleaned orders, some of them damaged again on purpose.
+
+    One row per order; 8% get one of eight defects. ``defect`` and ``source_order_id`` are the answer key for testing
+    the cleaning rules.
+    """
     return inject_defects(read_clean_orders(spark, data_dir), seed, HISTORY_RULES.as_of)
 
 
 def customer_sample_extract(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Store a consistent sample warehouse, published under the prefix ``sample_``; one row per chosen customer."""
+    """Store a consistent sample warehouse, published under the prefix ``sample_``; one row per chosen customer.
+
+    Customers are drawn whole, with all their orders, so lifetime figures and joins behave as in the real warehouse.
+    Multiply by ``weight`` to estimate totals.
+    """
     target = Warehouse(spark, prefix="sample_")
     return extract_sample(target, read_clean_orders(spark, data_dir), read_raw_tables(spark, data_dir), seed)
 
