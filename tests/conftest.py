@@ -9,11 +9,14 @@ from tiffin.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone has daylight saving, so any wall-clock arithmetic that depends on it shows up as a failure."""
+    """A session in which a failed task is tried once more, as on a cluster.
+
+    The time zone has daylight saving, so any wall-clock arithmetic that depends on it shows up as a failure.
+    """
     session = start_session(
         "tiffin-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",

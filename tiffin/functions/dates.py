@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_NAMES = "Mon Tue Wed Thu Fri Sat Sun".split()
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 # Slots are counted from a midnight before any record, so that whole-number division always rounds down.
@@ -42,7 +43,7 @@ def hour_start(moment: Column) -> Column:
 
 def day_name(day: Column | str) -> Column:
     """``Mon`` to ``Sun``."""
-    return F.dayname(day)
+    return F.get(F.lit(DAY_NAMES), F.weekday(day))
 
 
 def month_name(day: Column | str) -> Column:

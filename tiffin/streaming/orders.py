@@ -43,7 +43,7 @@ class HourlyCityOrders(StreamJob):
 
     @cached_property
     def _orders(self) -> OrderStore:
-        return OrderStore(self.warehouse, "state", self.name, lambda orders: orders.select(*ORDERS.names, "grand_total"))
+        return OrderStore(self.warehouse, "state", self.name, lambda rows: rows.select(*ORDERS.names, "grand_total"))
 
     @cached_property
     def _totals(self) -> TimedTable:
