@@ -25,6 +25,9 @@ def test_generate_build_test_and_keep_current(spark, tmp_path, capsys):
     main(["apply", "--load-id", "first", "--orders", str(tmp_path / "load"), *stored, *then])
     main(["stream", "star_schema", "--source", str(tmp_path / "feed"), *stored, *then])
     assert spark.table("gold.fct_delivery").count() == built + 2
+    main(["compact", *stored])
+    main(["show", "gold.dim_rider", *stored])
+    assert "rider_tier" in capsys.readouterr().out and spark.table("gold.fct_delivery").count() == built + 2
     # The two new orders name parties that no master has.
     assert main(["test", *stored]) == 1
 

@@ -61,7 +61,7 @@ def _generate(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Replace the raw tables with the records of a folder of CSV files."""
     if options.salvage:
-        _show(loading.salvage_csv(_warehouse(options), options.csv).groupBy("target_table", "reason").count())
+        _print_rows(loading.salvage_csv(_warehouse(options), options.csv).groupBy("target_table", "reason").count())
     else:
         loading.load_csv(_warehouse(options), options.csv)
 
@@ -85,13 +85,13 @@ def _resume(options: argparse.Namespace) -> None:
 def _test(options: argparse.Namespace) -> int:
     """Test the gold tables; the exit status is 1 if a test fails."""
     results = run_warehouse_tests(_warehouse(options))
-    _show(results.orderBy("passed", "table_name", "column_name", "test"))
+    _print_rows(results.orderBy("passed", "table_name", "column_name", "test"))
     return 0 if results.where("NOT passed").isEmpty() else 1
 
 
 def _build(options: argparse.Namespace) -> None:
     """Load CSV files, refresh and test in one run. Failed tests are shown but don't fail it."""
-    _show(loading.build_from_folder(_warehouse(options), options.csv, _rules(options)).where("NOT passed"))
+    _print_rows(loading.build_from_folder(_warehouse(options), options.csv, _rules(options)).where("NOT passed"))
     _status(options)
 
 
@@ -99,7 +99,13 @@ def _status(options: argparse.Namespace) -> None:
     """Show the row count and control total of every published view and table."""
     warehouse = _warehouse(options)
     refresh.register(warehouse)
-    _show(refresh.inventory(warehouse))
+    _print_rows(refresh.inventory(warehouse))
+
+
+def _show(options: argparse.Namespace) -> None:
+    """Show the first rows of a stored table."""
+    layer, _, name = options.table.partition(".")
+    _print_rows(_warehouse(options).table(layer, name).read())
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -154,7 +160,7 @@ def _query(options: argparse.Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:
-        _show(result)
+        _print_rows(result)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -203,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_test, stored)
     command(_build, stored, cleaned).add_argument("--csv", required=True, help="the landing folder")
     command(_status, stored)
+    command(_show, stored).add_argument("table", metavar="LAYER.NAME")
     command(_export, stored).add_argument("--out", required=True, help="folder that gets one subfolder per table")
 
     apply = command(_apply, stored, cleaned)
@@ -246,5 +253,5 @@ def _rules(options: argparse.Namespace) -> CleaningRules:
     return CleaningRules(options.as_of or datetime.now(), tuple(options.cities))
 
 
-def _show(rows: DataFrame) -> None:
+def _print_rows(rows: DataFrame) -> None:
     rows.show(50, truncate=False)

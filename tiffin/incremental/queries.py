@@ -20,7 +20,7 @@ from tiffin.plans.refresh import BUILT_TABLES, GOLD_TABLES, inventory, model_tab
 from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input
-from tiffin.sources.scratch import scratch_scope
+from tiffin.sources.scratch import materialize, scratch_scope
 from tiffin.sources.warehouse import Warehouse
 
 
@@ -94,7 +94,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the daily job. Each row has the table's row count and control total afterwards.
     """
-    return inventory(_after_one_load(spark, data_dir, GOLD_TABLES), BUILT_TABLES)
+    return materialize(inventory(_after_one_load(spark, data_dir, GOLD_TABLES), BUILT_TABLES))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
