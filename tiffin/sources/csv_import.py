@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import stack
+from tiffin.schemas import RAW_TABLES
+from tiffin.session import session_settings
+from tiffin.sources.csv_fields import judge_records
 from tiffin.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from tiffin.sources.scratch import materialize
 
@@ -16,12 +19,16 @@ FILE_FAULTS = ("unknown_table", "bad_quoting", "bad_header")
 # The columns that tell which file a loaded record came from.
 LINEAGE = ("file_path", "file_id")
 
+# Generated as one method, the checks of a record are longer than the JVM will compile, and would run interpreted.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class CsvDelivery:
     """A set of CSV files, read and judged once, when this is made."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES):
-        self._records = materialize(read_records(spark, paths, whole_file_bytes))
+        with session_settings(spark, _SHORT_METHODS):
+            self._records = materialize(judge_records(read_records(spark, paths, whole_file_bytes)))
         reason = F.col("reason")
         gravity = F.nullif(F.array_position(F.lit(list(FILE_FAULTS)), reason), F.lit(0))
         self._files = materialize(
@@ -73,4 +80,5 @@ class CsvDelivery:
 
     @staticmethod
     def _typed(table: str, records: DataFrame) -> DataFrame:
-        return records.where(F.isnotnull(table)).select(*LINEAGE, f"{table}.*")
+        sound = records.where(F.col("target_table") == table).where("record_no > 0 AND reason IS NULL")
+        return sound.select(*LINEAGE, *RAW_TABLES[table].names)
