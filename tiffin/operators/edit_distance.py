@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import look_up, salted_join
 from tiffin.operators.rows import stack
+from tiffin.operators.sizes import is_small
 from tiffin.session import task_count
 from tiffin.sources.scratch import materialize
 
@@ -60,21 +61,30 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     edits in the segments left out, so the search starts again on those alone.
     """
     found = []
-    for _ in range(_REFINEMENTS):
-        sizes = _hashes(texts.where(F.length("text") > _SEGMENTS), _PLAIN_CUTS).groupBy("hash").count()
+    for refinements_left in range(_REFINEMENTS, -1, -1):
+        plain = materialize(_hashes(texts, _PLAIN_CUTS).drop("left_out"))
+        sizes = plain.where(F.col("size") > _SEGMENTS).groupBy("hash").count()
         crowded = materialize(sizes.where(F.col("count") > crowd).select("hash"))
-        if crowded.isEmpty():
-            break
         shifted = _hashes(texts, _SHIFTED_CUTS)
-        found.append(_meet(shifted, salted_join(_hashes(texts, _PLAIN_CUTS), crowded, "hash", "left_anti")))
+        if not refinements_left or crowded.isEmpty():
+            found.append(_meet(shifted, plain))
+            break
+        found.append(_meet(shifted, salted_join(plain, crowded, "hash", "left_anti")))
         in_crowds = salted_join(shifted, crowded, "hash", "left_semi")
         texts = materialize(in_crowds.selectExpr("id", "hash AS within", "left_out AS text"))
-    found.append(_meet(_hashes(texts, _SHIFTED_CUTS), _hashes(texts, _PLAIN_CUTS)))
     return stack(found).distinct()
 
 
 def _meet(shifted: DataFrame, plain: DataFrame) -> DataFrame:
-    met = salted_join(shifted.select("hash", "id"), plain.selectExpr("hash", "id AS other"), "hash", "inner")
+    """The planner doesn't see that a text has many hashes, and would take ``shifted`` for the smaller side.
+
+    So the stored ``plain`` is broadcast if its true size allows. Otherwise ``shifted`` is stored too, to show its own.
+    """
+    asking, partners = shifted.select("hash", "id"), plain.selectExpr("hash", "id AS other")
+    if is_small(partners):
+        met = asking.join(F.broadcast(partners), "hash")
+    else:
+        met = salted_join(materialize(asking), partners, "hash", "inner")
     return met.where("id != other").selectExpr("least(id, other) AS a", "greatest(id, other) AS b")
 
 
@@ -96,6 +106,7 @@ def _hashes(texts: DataFrame, cuts: Sequence[tuple[int, int, int, int]]) -> Data
         )
         .selectExpr(
             "id",
+            "size",
             "xxhash64(within, size, i, j, left(text, i_start), substr(text, i_end + 1, j_start - i_end),"
             " substr(text, j_end + 1)) AS hash",
             "substr(text, i_start + 1, i_end - i_start) || substr(text, j_start + 1, j_end - j_start) AS left_out",
