@@ -14,6 +14,7 @@ from tiffin.schemas import ORDERS, RAW_TABLES
 from tiffin.settings import HISTORY_RULES, SERVICE_CITIES
 from tiffin.sources.inputs import read_raw_tables
 from tiffin.synthetic import masters, orders, queries
+from tiffin.synthetic.dataset import DEFAULT_SIZES, raw_tables
 from tiffin.synthetic.defects import inject_defects
 from tiffin.synthetic.sampling import extract_sample
 
@@ -118,6 +119,25 @@ def test_each_defect_changes_only_its_own_column(spark, data_dir):
         assert spoilt is None or is_right(row[spoilt], original[spoilt])
 
 
+def test_cleaning_drops_or_repairs_every_defect_and_touches_nothing_else(spark):
+    sizes = {**DEFAULT_SIZES, "raw_orders": 3000}
+    sound = raw_tables(spark, sizes, 42, AS_OF, defect_rate=0)["raw_orders"]
+    damaged = inject_defects(sound, 42, AS_OF)
+    cleaned = {row.order_id: row for row in clean_orders(damaged, HISTORY_RULES).collect()}
+    repairs = {
+        None: {},
+        "negative_order_total": {"order_total": 0},
+        "negative_delivery_fee": {"delivery_fee": 0},
+        "zero_item_count": {"item_count": 1},
+        "invalid_city": {"city": "Unknown"},
+    }
+    cleaned.pop("ORD000001")
+    kept = [row for row in damaged.collect() if row.defect in repairs and row.order_id != "ORD000001"]
+    assert {row.defect for row in kept} == set(repairs) and len(cleaned) == len(kept)
+    for row in kept:
+        assert all(cleaned[row.order_id][name] == repairs[row.defect].get(name, row[name]) for name in ORDERS.names)
+
+
 def test_defects_do_not_depend_on_how_the_orders_are_split(awkward):
     cleaned = clean_orders(awkward["raw_orders"], HISTORY_RULES)
     damaged = rows_of(inject_defects(cleaned, 1, AS_OF))

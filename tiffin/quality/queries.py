@@ -6,10 +6,10 @@ from tiffin.operators.rows import stack_labelled
 from tiffin.plans.dimensions import DIMENSIONS, build_dimensions
 from tiffin.plans.fact import delivery_fact
 from tiffin.plans.refresh import FACT_TABLE
-from tiffin.plans.silver import read_clean_orders, repairs
-from tiffin.quality import assertions, cleaning_audit, consistency, duplicates, keys, monitoring, profile
+from tiffin.plans.silver import clean_orders, read_clean_orders, repairs
+from tiffin.quality import assertions, cleaning_audit, consistency, drift, duplicates, keys, monitoring, profile
 from tiffin.schemas import FOREIGN_KEYS
-from tiffin.settings import HISTORY_RULES
+from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input, read_raw_tables
 from tiffin.sources.scratch import scratch_scope
 from tiffin.sources.warehouse import Warehouse
@@ -141,3 +141,13 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how long a day's figures keep changing.
     """
     return monitoring.arrival_delays(read_input(spark, data_dir, "order_feed"))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's orders differ from the history in their mix of cities, payments, outcomes and the like.
+
+    One row per attribute, with the value whose share moved most. Run it before a load, to catch a change in the source
+    that no rule on single records can see.
+    """
+    arrived = clean_orders(read_input(spark, data_dir, "order_feed"), FEED_RULES)
+    return drift.distribution_drift(delivery_fact(read_clean_orders(spark, data_dir)), delivery_fact(arrived))
