@@ -7,7 +7,7 @@ brings nobody together. The number of hashes per text is the same at any length.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from tiffin.sources.scratch import materialize
 # More texts than this under one hash aren't paired directly, but told apart by the segments that the hash left out.
 CROWD = 500
 
+# Spark's levenshtein takes quadratic time even with a threshold, so it isn't given texts longer than this.
+LONG = 100
+
 _SEGMENTS = 6
 _REFINEMENTS = 3
 _LEFT_OUT = list(combinations(range(_SEGMENTS), 2))
@@ -34,7 +37,7 @@ _SHIFTED_CUTS = [
 ]
 
 
-def within_two_edits(rows: DataFrame, scope: str, text: str, crowd: int = CROWD) -> DataFrame:
+def within_two_edits(rows: DataFrame, scope: str, text: str, crowd: int = CROWD, long: int = LONG) -> DataFrame:
     """Each pair of different texts with the same ``scope``, once: ``scope``, ``text_a``, ``text_b`` and ``edits``.
 
     An edit inserts, deletes or replaces one code point. Equal texts are merged first, so copies cost nothing.
@@ -46,12 +49,38 @@ def within_two_edits(rows: DataFrame, scope: str, text: str, crowd: int = CROWD)
         "a": texts.selectExpr("id AS a", scope, "text AS text_a"),
         "b": texts.selectExpr("id AS b", f"{scope} AS scope_b", "text AS text_b"),
     }
-    return (
-        look_up(candidates, sides)
-        .where(f"{scope} = scope_b")
-        .select(scope, "text_a", "text_b", F.levenshtein("text_a", "text_b", 2).alias("edits"))
-        .where("edits > 0")
+    pairs = _with_edits(look_up(candidates, sides).where(f"{scope} = scope_b"), long)
+    return pairs.select(scope, "text_a", "text_b", "edits")
+
+
+def _with_edits(pairs: DataFrame, long: int) -> DataFrame:
+    """The pairs of different texts that are one or two ``edits`` apart.
+
+    Long texts first lose their common beginning and end, which leaves their distance as it is. If what remains is still
+    long, it differs at both ends. That takes two edits, so all between them must be equal.
+    """
+    is_long = f"length(rest_a) > {long}"
+    rests = pairs.withColumns({"rest_a": F.col("text_a"), "rest_b": F.col("text_b")})
+    trimmed_and_turned = {name: F.expr(f"reverse(substr({name}, common + 1))") for name in ("rest_a", "rest_b")}
+    for _ in range(2):
+        rests = rests.withColumn("common", F.expr(f"IF({is_long}, {_common_length('rest_a', 'rest_b')}, 0)"))
+        rests = rests.withColumns(trimmed_and_turned)
+    # An edit at one end takes a code point from both texts, or from one of them.
+    between_edits = (
+        f"substr(rest_a, {1 + start_a}, length(rest_a) - {start_a + end_a})"
+        f" = substr(rest_b, {1 + start_b}, length(rest_b) - {start_b + end_b})"
+        for (start_a, start_b), (end_a, end_b) in product([(1, 1), (1, 0), (0, 1)], repeat=2)
     )
+    edits = f"IF({is_long}, IF({' OR '.join(between_edits)}, 2, -1), levenshtein(rest_a, rest_b, 2))"
+    # As a generator, the distance is computed once. A plain filter would have all steps above copied into it.
+    return rests.withColumn("edits", F.expr(f"explode(array({edits}))")).where("edits > 0")
+
+
+def _common_length(one: str, other: str) -> str:
+    """SQL for the length of the common beginning of two different texts, found by bisection."""
+    halves = ", ".join(str(2**power) for power in range(29, -1, -1))
+    agree = f"left({one}, known + half) = left({other}, known + half)"
+    return f"aggregate(array({halves}), 0, (known, half) -> IF({agree}, known + half, known))"
 
 
 def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
