@@ -94,7 +94,7 @@ def test_a_flood_of_one_key_at_one_instant_is_linked_by_many_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id < 24000, -1, id) AS key", "0 AS time")
     linked = with_previous(rows, ["key"], ["time", "id"], "id", "previous")
     assert linked.where("previous IS DISTINCT FROM IF(id BETWEEN 1 AND 23999, id - 1, NULL)").isEmpty()
-    assert largest_task_share(linked.where("previous IS DISTINCT FROM -1")) < 1 / 2
+    assert largest_task_share(linked.where("previous IS DISTINCT FROM -1")) < 1 / 4
 
 
 @pytest.mark.parametrize("few", [0, 12, 99])
@@ -155,8 +155,8 @@ def edits(one: str, other: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("crowd", [500, 4])
-def test_no_pair_within_two_edits_is_missed(spark, dice, crowd):
+@pytest.mark.parametrize(("crowd", "long"), [(500, 100), (4, 100), (500, 3)])
+def test_no_pair_within_two_edits_is_missed(spark, dice, crowd, long):
     texts = defaultdict(set)
     for length in [*range(1, 15), 23, 31, 60]:
         original = "".join(dice.choices("abcdé🍜 ", k=length))
@@ -168,7 +168,7 @@ def test_no_pair_within_two_edits_is_missed(spark, dice, crowd):
             texts[dice.choice(["here", "here", "there"])].add(text)
     texts["chain"] = {f"Noodle Corner No. {dice.randint(0, 9999)}" for _ in range(60)}
     rows = frame(spark, "scope string, name string", [(scope, text) for scope in texts for text in texts[scope]] * 2)
-    found = within_two_edits(rows, "scope", "name", crowd)
+    found = within_two_edits(rows, "scope", "name", crowd, long)
     expected = [
         (scope, *pair, edits(*pair))
         for scope in texts
@@ -176,3 +176,11 @@ def test_no_pair_within_two_edits_is_missed(spark, dice, crowd):
         if abs(len(pair[0]) - len(pair[1])) <= 2 and edits(*pair) <= 2
     ]
     assert_same_rows([(scope, *sorted(pair), count) for scope, *pair, count in found.collect()], expected)
+
+
+def test_very_long_texts_are_compared_whole(spark, dice):
+    body = "".join(dice.choices("abcdé ", k=300_000))
+    names = {"original": f"<{body}>", "both ends": f"{body}>!", "three edits": f"x{body[:9]}y{body[9:]}z"}
+    found = within_two_edits(frame(spark, "scope int, name string", [(0, n) for n in names.values()]), "scope", "name")
+    ((_, *pair, count),) = found.collect()
+    assert count == 2 and set(pair) == {names["original"], names["both ends"]}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.measures import or_zero
 from tiffin.operators.joins import null_safe_join
-from tiffin.operators.slices import SLICE, range_slices
+from tiffin.operators.slices import SLICE, one_task_per_slice, range_slices
 
 # Slices per factor of e on the number line. All 64-bit values together need fewer than 3,000 of them.
 _SLICES_PER_MAGNITUDE = 32
@@ -62,8 +62,7 @@ def global_running_totals(
         steps = (sums[number][name] if number in sums else 0 for number in range(slice_count))
         *before, totals[name] = accumulate(steps, initial=0)
         running[name] = F.sum(name).over(so_far) + F.expr(f"array({', '.join(map(str, before))})[{SLICE}]")
-    # One slice per task: hashing as many slices as there are tasks would give some of them three or four.
-    return sliced.repartitionById(slice_count, SLICE).withColumns(running).drop(SLICE), totals
+    return one_task_per_slice(sliced).withColumns(running).drop(SLICE), totals
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.hot_keys import find_hot_keys
 from tiffin.operators.rows import stack
+from tiffin.session import task_count
 from tiffin.sources.scratch import materialize
 
 # The column that numbers a row's slice. It never decreases along the order that was cut.
@@ -23,6 +24,11 @@ def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Shuffle for a window per slice. Hashing as many slices as there are tasks would give some three or four."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+
+
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add :data:`SLICE`, cutting the rows of each hot key into ranges of ``order``. Any other key is one slice."""
     (hot,) = find_hot_keys(rows, keys)
