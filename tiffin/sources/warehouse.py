@@ -26,6 +26,7 @@ GRAINS = {
     "hour": "replace(left(string({}), 13), ' ', '-')",
 }
 
+# Up to this many buckets count as a coarse partitioning, as months do.
 _FEW_BUCKETS = 16
 
 # Compaction rewrites a partition that has at least this many files below this size.
