@@ -1,11 +1,9 @@
 """Jobs give the same result when every task dies half-way through its rows and is run again."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_meets_specification, frame, rows_of, write_inputs
+from tests.support import assert_meets_specification, failing_once, frame, rows_of, write_inputs
 from tiffin.incremental.orders import OrderStore
 from tiffin.plans.loading import load_csv
 from tiffin.plans.silver import read_clean_orders
@@ -21,19 +19,6 @@ def data_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("input"), **awkward_tables())
 
 
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, but a task's first attempt passes on only half of its first batch and then fails."""
-
-    def pass_on(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, batch.num_rows // 2)
-                raise RuntimeError("executor lost")
-            yield batch
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_loads(spark, warehouse, data_dir):
     orders = OrderStore(warehouse)
     orders.reset(failing_once(read_input(spark, data_dir, "raw_orders")), HISTORY_RULES)

@@ -19,6 +19,11 @@ class Folder:
         """The path with its scheme, so that it means the same in every session."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
+    def arrow_location(self) -> str:
+        """The folder as PyArrow's file systems name it, for tasks that read or write files themselves."""
+        scheme, _, location = self.absolute_path().partition(":")
+        return location if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{location}"
+
     def make(self) -> None:
         """Create the folder if it is missing."""
         self.file_system.mkdirs(self.hadoop_path)
