@@ -3,8 +3,8 @@
 A text's *margin* is the bytes that the good dictionary saves over the bad one, per byte of text. Texts are compressed
 in short passages, because further into a long one the compressor would lean on the text itself, not the dictionary.
 
-A logistic curve turns the margin into a probability. It is fitted on margins from dictionaries that haven't seen the
-text, so there is one pair of dictionaries for each fold of the sample.
+Isotonic regression turns the margin into a probability. It is fitted on margins from dictionaries that haven't seen
+the text, so there is one pair of dictionaries for each fold of the sample.
 """
 
 from collections.abc import Sequence
@@ -31,8 +31,7 @@ THRESHOLD = 0.3
 
 _LEVEL = 3
 _FOLDS = 3
-_RIDGE = 1e-4
-_NEWTON_STEPS = 50
+_ROUNDING = 1e-9
 
 
 class DictionaryPair:
@@ -55,8 +54,7 @@ class QualityModel:
     """The good and the bad dictionary of each fold, and the curve from their mean margin to a probability."""
 
     dictionaries: list[tuple[bytes, bytes]]
-    slope: float
-    intercept: float
+    curve: list[tuple[float, float]]
 
     def score(self, text: Column) -> Column:
         """The probability that the whole text is good. A null or empty text has the score of margin 0."""
@@ -65,7 +63,7 @@ class QualityModel:
         def quality_score(texts: pa.Array) -> pa.Array:
             pairs = [DictionaryPair(*pair) for pair in self.dictionaries]
             margins = [fmean(pair.margin(cut) for pair in pairs) for cut in map(_passages, each_value(texts))]
-            return pa.array(_sigmoid(self.slope * np.array(margins) + self.intercept))
+            return pa.array(np.interp(margins, *zip(*self.curve)))
 
         return quality_score(F.coalesce(text, F.lit("")).cast("binary"))
 
@@ -88,8 +86,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAM
 
     dictionaries = [(dictionary(1, fold), dictionary(0, fold)) for fold in range(_FOLDS)]
     pairs = [DictionaryPair(*pair) for pair in dictionaries]
-    margins = np.array([pairs[row["fold"]].margin(row["passages"]) for row in rows])
-    return QualityModel(dictionaries, *_logistic_curve(margins, np.array([row["quality"] == 1 for row in rows], bool)))
+    examples = [(pairs[row["fold"]].margin(row["passages"]), row["quality"] == 1) for row in rows]
+    return QualityModel(dictionaries, _rising_curve(examples))
 
 
 def _passages(text: bytes) -> list[bytes]:
@@ -134,24 +132,17 @@ def _dictionary(rows: list[dict]) -> bytes:
         return b"".join(passages)[:DICTIONARY_BYTES]
 
 
-def _logistic_curve(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, whose softened targets keep them finite if the classes don't overlap."""
-    good, bad = is_good.sum(), (~is_good).sum()
-    targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.stack([margins, np.ones(len(margins))], axis=1)
+def _rising_curve(examples: list[tuple[float, bool]]) -> list[tuple[float, float]]:
+    """Points of margin and probability, by pooling adjacent violators.
 
-    def loss(weights: np.ndarray) -> float:
-        odds = inputs @ weights
-        return (np.logaddexp(0, odds) - targets * odds).sum() + _RIDGE * (weights @ weights) / 2
-
-    weights = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        chances = _sigmoid(inputs @ weights)
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (chances - targets) + _RIDGE * weights)
-        weights = min((weights - step * length for length in (1, 0.5, 0.1, 0.01, 0)), key=loss)
-    return float(weights[0]), float(weights[1])
-
-
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
+    A logistic curve fits worse, since repetitive junk lies near 0 and other junk far below. Labels are softened, and
+    the curve goes on to 0 and 1 beyond the examples, so a higher margin always scores higher.
+    """
+    doubt, pools = 1 / (len(examples) + 2), []
+    for margin, is_good in sorted(examples, key=lambda example: (example[0], not example[1])):
+        margins, goods, count = margin, 1 - doubt if is_good else doubt, 1
+        while pools and pools[-1][1] * count >= goods * pools[-1][2] * (1 - _ROUNDING):
+            margins, goods, count = np.add((margins, goods, count), pools.pop()).tolist()
+        pools.append((margins, goods, count))
+    points = [(margins / count, goods / count) for margins, goods, count in pools] or [(0.0, 0.5)]
+    return [(points[0][0] - 1, 0.0), *points, (points[-1][0] + 1, 1.0)]
