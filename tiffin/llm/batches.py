@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PORTION_BYTES = 4 * 1024 * 1024
+PORTION_BYTES = 2 * 1024 * 1024
 
 
 def portions(values: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:

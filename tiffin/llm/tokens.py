@@ -12,6 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 512
 
+# The table is entered through 2^22 slots, chosen by multiplying a word's ends with two arbitrary odd numbers.
+_SLOT_BITS = 22
+_HEAD_FACTOR, _TAIL_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
 # A vocabulary is used word by word only if that gives this text the same ids as encoding it whole.
 _PROBE = "It's  a test,really!\n\nOf 1234 (odd) words.\tNo-one's x.\ny \n z \xa0 é ΟΔΟΣ. é ́ 漢字  "
 
@@ -97,7 +102,8 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
-        self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, id_type), np.zeros(1, np.int64)
+        self._words, self._ids, self._bounds = pa.array([b""]), np.empty(0, id_type), np.zeros(2, np.int64)
+        self._latest_in_slot = np.zeros(1 << _SLOT_BITS, np.int32)
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
         in_words, _ = self._encode_each(cut_into_bytes(probe, np.r_[0, _word_starts(probe), len(probe)]))
         self._by_word = in_words.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -110,24 +116,30 @@ class WordEncoder:
         if self._by_word:
             is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._number(cut_into_bytes(data, cuts))
+        numbers = self._number(cut_into_bytes(data, cuts), _slots(data, cuts))
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _number(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the table. A full table keeps its older half, since frequent words turn up early."""
+    def _number(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """Each word's place in the table. One that its slot doesn't lead to is encoded and added.
+
+        A full table keeps its older half, since frequent words turn up early.
+        """
         kept = len(self._words)
         while kept > self._remembered_words or self._words[:kept].nbytes > _REMEMBERED_BYTES:
             kept //= 2
-        numbered = pa.concat_arrays([self._words[:kept], words]).dictionary_encode()
-        ids, lengths = self._encode_each(numbered.dictionary[kept:])
+        numbers = np.minimum(self._latest_in_slot[slots], kept - 1)
+        unknown = np.flatnonzero(pc.not_equal(words, self._words.take(numbers)).to_numpy(zero_copy_only=False))
+        added = words.take(unknown).dictionary_encode()
+        ids, lengths = self._encode_each(added.dictionary)
         self._words, self._ids, self._bounds = (
-            numbered.dictionary,
+            pa.concat_arrays([self._words[:kept], added.dictionary]),
             np.concatenate([self._ids[: self._bounds[kept]], ids]),
             np.concatenate([self._bounds[:kept], self._bounds[kept] + offsets_of(lengths)]),
         )
-        return numbered.indices[kept:].to_numpy()
+        numbers[unknown] = self._latest_in_slot[slots[unknown]] = kept + added.indices.to_numpy()
+        return numbers
 
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [self._ids[:0]], [self._bounds[:0]]
@@ -145,3 +157,12 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     begins_gap = _BLANK[here] & _VISIBLE[before]
     ends_gap = (here == ord(" ")) & _BEGINS_VISIBLE[after]
     return at[begins_gap | ends_gap | (_PUNCTUATION[here] & _LETTER[before])]
+
+
+def _slots(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each word."""
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    taken = np.minimum(np.diff(cuts), 8)
+    mask = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)[taken]
+    mixed = (eight_from[cuts[:-1]] & mask) * _HEAD_FACTOR + (eight_from[cuts[1:] - taken] & mask) * _TAIL_FACTOR
+    return (mixed >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
