@@ -45,7 +45,7 @@ def test_odd_documents_all_get_an_answer(spark, profiles):
 
 
 def test_only_recognised_texts_are_kept_and_their_labels_are_corrected(spark, profiles):
-    rows = [(1, prose(5, 9, SOUTHERN), "north"), (2, "Schung.", None), (3, "совсем другое", "north"), (4, None, "south")]
+    rows = [(1, prose(5, 9, SOUTHERN), "north"), (2, "Schung.", None), (3, "другое", "north"), (4, None, "south")]
     docs = with_clashing_columns(frame(spark, LABELLED, rows))
     kept = profiles.keep_recognised(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "lang") == [(1, "south"), (2, "north")]

@@ -15,7 +15,7 @@ from tiffin.llm.token_store import TokenStore
 from tiffin.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [one for _, one in inspect.getmembers(queries, inspect.isfunction) if one.__module__ == queries.__name__]
 
 
 @pytest.fixture(scope="module")
