@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import salted_join
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(downward.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))).distinct())
+        spent = links, materialize(_large_star(links))
+        links = materialize(_small_star(spent[-1]).distinct())
+        release(*spent)
     return links.toDF("node", "root")
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, release
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int) -> DataFrame:
@@ -12,8 +12,11 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
 
     The state is also stored after every few steps. That keeps plans short, and is all that a lost executor can cost.
     """
+    stored = []
     for done in range(1, times + 1):
         state = step(state)
         if done % store_every == 0 or done == times:
             state = materialize(state)
+            release(*stored)
+            stored = [state]
     return state

@@ -78,7 +78,9 @@ def _spread(rows: DataFrame, hot: HotKeys) -> DataFrame:
 
     Neither depends on chance or on the order of rows, so a retried task sends each row where the lost one did.
     """
-    return rows.withColumn(_SALT, F.pmod(F.hash("*", F.spark_partition_id()), hot.pieces()))
+    unhashable = [name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind]
+    content = [f"`{name}`" for name in rows.columns if name not in unhashable] if unhashable else ["*"]
+    return rows.withColumn(_SALT, F.pmod(F.hash(*content, F.spark_partition_id()), hot.pieces()))
 
 
 def _replicate(table: DataFrame, hot: HotKeys) -> DataFrame:

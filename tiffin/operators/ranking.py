@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.measures import or_zero
 from tiffin.operators.joins import null_safe_join
+from tiffin.operators.sizes import stored_if_large
 from tiffin.operators.slices import SLICE, one_task_per_slice, range_slices
 
 # Slices per factor of e on the number line. All 64-bit values together need fewer than 3,000 of them.
@@ -72,7 +73,7 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], value: str, *measur
     else once; the result's ``weight`` is the sum. Rows whose value is null stay, but take no part in percentiles.
     """
     weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    counted = rows.groupBy(*keys, value).agg(weight.alias("weight"), *measures)
+    counted = stored_if_large(rows.groupBy(*keys, value).agg(weight.alias("weight"), *measures))
     number = F.col(value).cast("double")
     magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_MAGNITUDE)
     present = F.when(number.isNotNull(), F.col("weight"))

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiffin.session import task_count
+
+_NUMBERS_PER_BLOCK = 1024
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``. Null is a key like any other.
@@ -37,6 +41,13 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def count_out(rows: DataFrame, column: str) -> DataFrame:
+    """Each row once for every number from 1 to its ``column``, which becomes that number. Long runs are spread."""
+    blocks = rows.withColumn("_first", F.expr(f"explode(sequence(1L, {column}, {_NUMBERS_PER_BLOCK}))"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {_NUMBERS_PER_BLOCK - 1}, {column})))")
+    return blocks.repartition(task_count(rows.sparkSession), *blocks.columns).withColumn(column, numbers).drop("_first")
+
+
 def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """One row of constant expressions. Unlike ``createDataFrame`` it needs no Python worker when it is computed."""
     return spark.range(0, 1, numPartitions=1).select(*(column.alias(name) for name, column in columns.items()))

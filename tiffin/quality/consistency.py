@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.cleaning import trimmed_or_null
 from tiffin.operators.joins import look_up, salted_join
 from tiffin.operators.rows import one_row_each, stack_labelled
+from tiffin.operators.sizes import stored_if_large
 from tiffin.settings import UNKNOWN_CITY
 from tiffin.sources.scratch import materialize
 
@@ -24,7 +25,8 @@ def master_mismatches(orders: DataFrame, customers: DataFrame, restaurants: Data
         ),
         "restaurant_id": menus.groupBy("restaurant_id").agg(F.min("menu").alias("menu")),
     }
-    compared = look_up(orders.select("order_id", "order_date", "city", "cuisine_type", *lowest_values), lowest_values)
+    placed = stored_if_large(orders.select("order_id", "order_date", "city", "cuisine_type", *lowest_values))
+    compared = look_up(placed, lowest_values)
 
     city, cuisine = F.nullif(_comparable("city"), F.lit(UNKNOWN_CITY.upper())), _comparable("cuisine_type")
     home, menu, day, signup = map(F.col, ("home", "menu", "order_date", "signup"))

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,22 +22,33 @@ _on_written: ContextVar[Callable[[Folder], None]] = ContextVar(
     "on_written", default=lambda folder: folder.file_system.deleteOnExit(folder.hadoop_path)
 )
 
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{_shared_folder(spark).rstrip('/')}/tiffin/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, folders_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the result, in its own session or in ``spark``.
 
     The files are removed when the enclosing :func:`scratch_scope` ends or, without one, when the application does.
+    Name a column of few values in ``folders_by`` if each of its values is going to be read on its own.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    _on_written.get()(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = Folder(spark, path)
+    _on_written.get()(_folder_of[stored])
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove, now, the files of frames that :func:`materialize` returned and that nothing will read again."""
+    for folder in map(_folder_of.pop, stored):
+        folder.file_system.delete(folder.hadoop_path, True)
 
 
 def materialize_all[Name](frames: Mapping[Name, DataFrame]) -> dict[Name, DataFrame]:

@@ -6,7 +6,7 @@ from tiffin.plans.silver import read_clean_orders
 from tiffin.settings import HISTORY_RULES
 from tiffin.sources.csv_export import export_csv
 from tiffin.sources.inputs import read_input, read_raw_tables
-from tiffin.sources.scratch import new_folder
+from tiffin.sources.scratch import materialize, new_folder
 from tiffin.sources.warehouse import Warehouse
 from tiffin.synthetic import masters
 from tiffin.synthetic.defects import inject_defects
@@ -62,7 +62,7 @@ def inject_errors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 
 
 def customer_sample_extract(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Store a consistent sample warehouse, published under the prefix ``sample_``; one row per chosen customer.
+    """Store a consistent sample warehouse, with the prefix ``scratch_sample_``; one row per chosen customer.
 
     Customers are drawn whole, with all their orders, so lifetime figures and joins behave as in the real warehouse.
     Multiply by ``weight`` to estimate totals.
@@ -73,5 +73,6 @@ def customer_sample_extract(spark: SparkSession, data_dir: str, seed: int = SEED
 
 def _export(table: DataFrame, name: str) -> DataFrame:
     """Returns the rows as they were made, since CSV can't tell a master's empty city from a missing one."""
-    export_csv(table, new_folder(table.sparkSession, "generated"), name)
-    return table
+    made = materialize(table)
+    export_csv(made, new_folder(table.sparkSession, "generated"), name)
+    return made
