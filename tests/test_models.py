@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, order, rows_of
 from tiffin.functions import labels
 from tiffin.functions.measures import mean_rating
-from tiffin.plans.dimensions import customer_dimension, restaurant_dimension, rider_dimension
+from tiffin.plans.dimensions import CUSTOMER, RESTAURANT, RIDER
 from tiffin.plans.fact import delivery_fact
 from tiffin.plans.silver import clean_orders
 from tiffin.schemas import CUSTOMERS, ORDERS, RESTAURANTS, RIDERS
@@ -63,7 +63,7 @@ def test_fact_rows(orders):
 
 
 def test_customer_dimension(spark, orders):
-    built = customer_dimension(orders, master(spark, CUSTOMERS, "C"))
+    built = CUSTOMER.build(orders, master(spark, CUSTOMERS, "C"))
     assert as_text(built, " ".join(["customer_id", *built.columns[5:]])) == [
         "C1|2|1098.01|549.01|4.50|2024-05-04|2024-05-06|1|1|Card|Cebu|New",
         "C2|3|468.00|156.00|2.00|2024-05-07|2024-06-01|1|0|Maya|Manila|New",
@@ -72,7 +72,7 @@ def test_customer_dimension(spark, orders):
 
 
 def test_rider_dimension(spark, orders):
-    built = rider_dimension(orders, master(spark, RIDERS, "R"))
+    built = RIDER.build(orders, master(spark, RIDERS, "R"))
     assert as_text(built, " ".join(["rider_id", *built.columns[4:]])) == [
         "R1|3|1|1|1|33.33|4.50|98.00|2|Cebu|2024-05-04|2024-05-07|Active",
         "R2|3|1|0|0|33.33|2.00|68.00|1|Manila|2024-05-10|2024-06-01|Active",
@@ -81,7 +81,7 @@ def test_rider_dimension(spark, orders):
 
 
 def test_restaurant_dimension(spark, orders):
-    built = restaurant_dimension(orders, master(spark, RESTAURANTS, "T"))
+    built = RESTAURANT.build(orders, master(spark, RESTAURANTS, "T"))
     assert as_text(built, " ".join(["restaurant_id", *built.columns[4:]])) == [
         "T1|4|1|1227.01|306.75|4.75|2|Cebu|2024-05-04|2024-05-13|Active",
         "T2|3|1|468.00|156.00|2.00|1|Manila|2024-05-07|2024-06-01|Active",
@@ -172,3 +172,9 @@ def test_rush_hours(spark):
     hours = spark.range(24).groupBy(labels.time_of_day_segment(F.col("id"))).agg(F.sort_array(F.collect_list("id")))
     segments = dict(hours.collect())
     assert (segments["Lunch Rush"], segments["Dinner Rush"]) == ([11, 12, 13], [17, 18, 19, 20])
+
+
+def test_amounts_finer_than_a_cent_are_rounded_half_up(spark):
+    amounts = {"order_total": F.lit(Decimal("10.125")), "delivery_fee": F.lit(Decimal("0.0049"))}
+    fact = delivery_fact(clean_orders(frame(spark, ORDERS, [order("O1")]).withColumns(amounts), RULES))
+    assert rows_of(fact, *amounts, "grand_total") == [(Decimal("10.13"), 0, Decimal("10.13"))]

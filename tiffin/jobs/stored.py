@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tiffin.plans.dimensions import DIMENSIONS
+from tiffin.plans.dimensions import DIMENSIONS, Dimension
 from tiffin.plans.refresh import FACT_TABLE, SILVER_TABLE, model_table
 from tiffin.settings import CleaningRules
 from tiffin.sources.warehouse import Warehouse
@@ -45,5 +45,4 @@ class StoredTables:
 
     def master(self, role: str) -> DataFrame:
         """The master rows of a role. They are taken from its dimension, which unlike the raw table follows updates."""
-        dimension = model_table(self.warehouse, f"dim_{role}").read()
-        return dimension.withColumnsRenamed({"home_city": "city", "base_city": "city"})
+        return Dimension.master_rows(model_table(self.warehouse, f"dim_{role}").read())

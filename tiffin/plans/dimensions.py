@@ -39,19 +39,19 @@ def with_metrics(attributes: DataFrame, summary: DataFrame, zero_if_missing: Seq
     return joined.withColumns({name: or_zero(name) for name in zero_if_missing})
 
 
-def customer_dimension(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def describe_customers(summary: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers with their lifetime metrics, preferences and value segment."""
     amounts = ["total_orders", "lifetime_value", "avg_order_value", "delivered_orders", "cancelled_orders"]
-    measured = with_metrics(customer_attributes(customers), summaries.customer_summary(orders), amounts)
+    measured = with_metrics(customer_attributes(customers), summaries.customer_metrics(summary), amounts)
     segment = labels.customer_segment(F.col("total_orders"), F.col("lifetime_value"))
     return measured.withColumn("customer_segment", segment)
 
 
-def rider_dimension(orders: DataFrame, riders: DataFrame) -> DataFrame:
+def describe_riders(summary: DataFrame, riders: DataFrame) -> DataFrame:
     """Riders with their delivery performance, fees earned and tier."""
     counts = ["total_deliveries", "successful_deliveries", "failed_deliveries", "cancelled_deliveries"]
     amounts = [*counts, "total_delivery_fees_earned", "unique_customers_served"]
-    measured = with_metrics(rider_attributes(riders), summaries.rider_summary(orders), amounts)
+    measured = with_metrics(rider_attributes(riders), summaries.rider_metrics(summary), amounts)
     after_counts = measured.columns.index(counts[-1]) + 1
     return measured.select(
         *measured.columns[:after_counts],
@@ -61,10 +61,10 @@ def rider_dimension(orders: DataFrame, riders: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_dimension(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def describe_restaurants(summary: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Restaurants with their revenue, rating, reach and tier."""
     amounts = ["total_orders", "successful_orders", "total_revenue", "avg_order_value", "unique_customers"]
-    measured = with_metrics(restaurant_attributes(restaurants), summaries.restaurant_summary(orders), amounts)
+    measured = with_metrics(restaurant_attributes(restaurants), summaries.restaurant_metrics(summary), amounts)
     tier = labels.restaurant_tier(F.col("total_orders"), F.col("avg_rating_received"))
     return measured.withColumn("restaurant_tier", tier)
 
@@ -76,14 +76,21 @@ class Dimension:
     Attributes:
         role: The party to an order that it describes.
         label: Its column with the segment or tier.
-        facets: The text columns of the orders whose modes or distinct values it shows.
-        build: Makes its rows from silver orders and master rows.
+        describe: Makes its rows from the summary of the orders and from master rows.
     """
 
     role: str
     label: str
-    facets: tuple[str, ...]
-    build: Callable[[DataFrame, DataFrame], DataFrame]
+    describe: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def build(self, orders: DataFrame, master: DataFrame) -> DataFrame:
+        """Its rows for these silver orders and master rows."""
+        return self.describe(summaries.party_summary(orders, self.role), master)
+
+    @staticmethod
+    def master_rows(stored: DataFrame) -> DataFrame:
+        """Stored rows of a dimension under the column names of its master."""
+        return stored.withColumnsRenamed({"home_city": "city", "base_city": "city"})
 
     @property
     def name(self) -> str:
@@ -96,9 +103,14 @@ class Dimension:
         return f"{self.role}_id"
 
     @property
-    def order_columns(self) -> tuple[str, ...]:
-        """The columns of the silver orders that ``build`` reads."""
-        return (self.key, *self.facets, *summaries.MEASURED_COLUMNS)
+    def modes(self) -> tuple[str, ...]:
+        """The columns of the orders whose most frequent value it shows."""
+        return summaries.MODES[self.role]
+
+    @property
+    def counted(self) -> tuple[str, ...]:
+        """The columns of the orders whose different values it counts."""
+        return summaries.COUNTED[self.role]
 
     @property
     def master_table(self) -> str:
@@ -111,9 +123,9 @@ class Dimension:
         return f"bronze_{self.role}s"
 
 
-CUSTOMER = Dimension("customer", "customer_segment", summaries.PREFERENCES, customer_dimension)
-RIDER = Dimension("rider", "rider_tier", summaries.REACH, rider_dimension)
-RESTAURANT = Dimension("restaurant", "restaurant_tier", summaries.REACH, restaurant_dimension)
+CUSTOMER = Dimension("customer", "customer_segment", describe_customers)
+RIDER = Dimension("rider", "rider_tier", describe_riders)
+RESTAURANT = Dimension("restaurant", "restaurant_tier", describe_restaurants)
 DIMENSIONS = {dimension.name: dimension for dimension in (CUSTOMER, RIDER, RESTAURANT)}
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import exact_mean
@@ -11,23 +11,22 @@ from tiffin.settings import CANCELLED, DELIVERED, FAILED
 
 MEASURED_COLUMNS = ("order_date", "delivery_status", "grand_total", "delivery_fee", "customer_rating")
 
-# The facets of a customer, and those of a rider or restaurant.
-PREFERENCES = ("city", "payment_method")
-REACH = ("city", "customer_id")
-
-# Each total of a summary: its name, its aggregate over orders, and the aggregate that combines partial totals.
-_TOTALS = (
-    ("orders", "count(*)", "sum"),
-    ("delivered", f"count_if(delivery_status = '{DELIVERED}')", "sum"),
-    ("cancelled", f"count_if(delivery_status = '{CANCELLED}')", "sum"),
-    ("failed", f"count_if(delivery_status = '{FAILED}')", "sum"),
-    ("revenue", "sum(grand_total)", "sum"),
-    ("fees", "sum(delivery_fee)", "sum"),
-    ("rating_sum", "sum(customer_rating)", "sum"),
-    ("ratings", "count(customer_rating)", "sum"),
-    ("first_date", "min(order_date)", "min"),
-    ("last_date", "max(order_date)", "max"),
-)
+# For each role, the columns whose most frequent value its dimension shows, and those whose values it counts.
+MODES = {"customer": ("city", "payment_method"), "rider": ("city",), "restaurant": ("city",)}
+COUNTED = {"customer": (), "rider": ("customer_id",), "restaurant": ("customer_id",)}
+
+# Each sum of a summary, and what one order adds to it.
+_SUMS = {
+    "orders": "1",
+    "delivered": f"int(delivery_status <=> '{DELIVERED}')",
+    "cancelled": f"int(delivery_status <=> '{CANCELLED}')",
+    "failed": f"int(delivery_status <=> '{FAILED}')",
+    "revenue": "grand_total",
+    "fees": "delivery_fee",
+    "rating_sum": "customer_rating",
+    "ratings": "int(customer_rating IS NOT NULL)",
+}
+_DATES = {"first_date": "min", "last_date": "max"}
 
 
 def by_role(orders: DataFrame, roles: Sequence[str], *columns: str) -> DataFrame:
@@ -36,29 +35,58 @@ def by_role(orders: DataFrame, roles: Sequence[str], *columns: str) -> DataFrame
     return named.unpivot(list(columns), list(roles), "role", "id").dropna(subset="id")
 
 
-def order_summary(orders: DataFrame, keys: Sequence[str], facets: Sequence[str]) -> DataFrame:
+def order_summary(
+    orders: DataFrame, keys: Sequence[str], modes: Sequence[str] = (), counted: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-null key with its counts, totals, exact means and first and last date.
 
-    Each text column in ``facets`` adds ``top_<facet>``, its most frequent non-null value (ties go to the lowest), and
-    ``distinct_<facet>``. Select what you need: the planner drops the aggregates that nobody reads.
+    Each column in ``modes`` adds ``top_<column>``, its most frequent non-null value (ties go to the lowest), and each
+    in ``counted`` adds ``distinct_<column>``. Select what you need: the planner drops the aggregates that nobody reads.
 
-    Orders are first counted per key and facet value, and then per key. That reads them once, combines on the map
-    side both times, and spreads a chain's customers over all tasks, where ``mode`` would keep a map per key in memory.
-    The totals travel with the first facet alone, so name the one with the fewest values first.
+    The orders are read once and combined on the map side before every shuffle. A chain's customers are spread over all
+    tasks, where ``mode`` would keep a map per key in memory.
     """
-    per_value = ["count(*) AS rows", *(f"{sql} FILTER (WHERE facet = 0) AS {name}" for name, sql, _ in _TOTALS)]
-    per_key = [f"{combine}({name}) AS {name}" for name, _, combine in _TOTALS]
-    for number, facet in enumerate(facets):
-        present = f"FILTER (WHERE facet = {number} AND value IS NOT NULL)"
-        per_key.append(f"min_by(value, struct(-rows, value)) {present} AS top_{facet}")
-        per_key.append(f"count(*) {present} AS distinct_{facet}")
-    return (
-        orders.dropna(subset=list(keys))
-        .selectExpr(*keys, *MEASURED_COLUMNS, f"posexplode(array({', '.join(facets)})) AS (facet, value)")
+    return summarise(tally(orders, keys, modes, counted), keys, modes, counted)
+
+
+def tally(
+    orders: DataFrame, keys: Sequence[str], modes: Sequence[str], counted: Sequence[str], sign: str | None = None
+) -> DataFrame:
+    """The ``rows`` per key, ``facet`` and ``value``, where a facet is a column's place in ``modes`` and ``counted``.
+
+    A counted column has one row per key, whose ``rows`` are its different values. The sums and dates travel with the
+    first facet alone, so name the one with the fewest values first. ``sign`` is a column of 1 or -1 to count orders by.
+    """
+    known = orders.dropna(subset=list(keys))
+    values = ", ".join(f"string({facet})" for facet in (*modes, *counted))
+    times, only_once = f" * {sign}" if sign else "", "FILTER (WHERE facet = 0)" if values else ""
+    totals = [f"sum({term}{times}) {only_once} AS {name}" for name, term in _SUMS.items()]
+    totals += [f"{extreme}(order_date) {only_once} AS {name}" for name, extreme in _DATES.items()]
+    if not values:
+        return known.groupBy(*keys).agg(*map(F.expr, totals))
+    per_value = (
+        known.selectExpr("*", f"posexplode(array({values})) AS (facet, value)")
         .groupBy(*keys, "facet", "value")
-        .agg(*map(F.expr, per_value))
-        .groupBy(*keys)
-        .agg(*map(F.expr, per_key))
+        .agg((F.sum(sign) if sign else F.count("*")).alias("rows"), *map(F.expr, totals))
+    )
+    if not counted:
+        return per_value
+    # Finding a mode takes a sort. Counting the other values away first keeps them out of it.
+    is_mode = f"facet < {len(modes)}"
+    rows = F.expr(f"sum(IF({is_mode}, rows, int(value IS NOT NULL))) AS rows")
+    return per_value.groupBy(*keys, "facet", F.expr(f"IF({is_mode}, value, NULL) AS value")).agg(rows, *_combined())
+
+
+def summarise(tallies: DataFrame, keys: Sequence[str], modes: Sequence[str], counted: Sequence[str]) -> DataFrame:
+    """The :func:`order_summary` of the orders behind a :func:`tally`."""
+    tops = [
+        f"min_by(value, struct(-rows, value)) FILTER (WHERE facet = {facet} AND value IS NOT NULL) AS top_{name}"
+        for facet, name in enumerate(modes)
+    ]
+    counts = [f"sum(IF(facet = {facet}, rows, 0)) AS distinct_{name}" for facet, name in enumerate(counted, len(modes))]
+    return (
+        tallies.groupBy(*keys)
+        .agg(*_combined(), *map(F.expr, tops + counts))
         .withColumns(
             {
                 "mean_value": exact_mean(F.col("revenue"), F.col("orders"), MONEY),
@@ -70,9 +98,14 @@ def order_summary(orders: DataFrame, keys: Sequence[str], facets: Sequence[str])
     )
 
 
-def customer_summary(orders: DataFrame) -> DataFrame:
+def party_summary(orders: DataFrame, role: str) -> DataFrame:
+    """The :func:`order_summary` that the dimension of a role is made from."""
+    return order_summary(orders, [f"{role}_id"], MODES[role], COUNTED[role])
+
+
+def customer_metrics(summary: DataFrame) -> DataFrame:
     """What each customer has ordered and spent, and how and where they prefer to."""
-    return order_summary(orders, ["customer_id"], PREFERENCES).selectExpr(
+    return summary.selectExpr(
         "customer_id",
         "orders AS total_orders",
         "revenue AS lifetime_value",
@@ -87,9 +120,9 @@ def customer_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def rider_summary(orders: DataFrame) -> DataFrame:
+def rider_metrics(summary: DataFrame) -> DataFrame:
     """Each rider's outcomes, rating, fees and reach."""
-    return order_summary(orders, ["rider_id"], REACH).selectExpr(
+    return summary.selectExpr(
         "rider_id",
         "orders AS total_deliveries",
         "delivered AS successful_deliveries",
@@ -104,9 +137,9 @@ def rider_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_summary(orders: DataFrame) -> DataFrame:
+def restaurant_metrics(summary: DataFrame) -> DataFrame:
     """Each restaurant's volume, revenue, rating and reach."""
-    return order_summary(orders, ["restaurant_id"], REACH).selectExpr(
+    return summary.selectExpr(
         "restaurant_id",
         "orders AS total_orders",
         "delivered AS successful_orders",
@@ -118,3 +151,7 @@ def restaurant_summary(orders: DataFrame) -> DataFrame:
         "first_date AS first_order_date",
         "last_date AS last_order_date",
     )
+
+
+def _combined() -> list[Column]:
+    return [F.expr(f"{how}({name}) AS {name}") for name, how in (dict.fromkeys(_SUMS, "sum") | _DATES).items()]

@@ -47,35 +47,37 @@ def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different customers of each rider and restaurant."""
-    return _per_party(spark, data_dir, ["distinct_customer_id"], ["customer_id"], ["rider", "restaurant"])
+    return _per_party(spark, data_dir, ["distinct_customer_id"], counted=["customer_id"], roles=["rider", "restaurant"])
 
 
 def most_frequent_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's most frequent city and payment method."""
-    return _per_party(spark, data_dir, ["top_city", "top_payment_method"], ["city", "payment_method"])
+    return _per_party(spark, data_dir, ["top_city", "top_payment_method"], modes=["city", "payment_method"])
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics of the customer dimension, before they are joined to the master."""
-    return summaries.customer_summary(read_clean_orders(spark, data_dir))
+    return summaries.customer_metrics(summaries.party_summary(read_clean_orders(spark, data_dir), "customer"))
 
 
 def rider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics of the rider dimension, before they are joined to the master."""
-    return summaries.rider_summary(read_clean_orders(spark, data_dir))
+    return summaries.rider_metrics(summaries.party_summary(read_clean_orders(spark, data_dir), "rider"))
 
 
 def restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics of the restaurant dimension, before they are joined to the master."""
-    return summaries.restaurant_summary(read_clean_orders(spark, data_dir))
+    return summaries.restaurant_metrics(summaries.party_summary(read_clean_orders(spark, data_dir), "restaurant"))
 
 
 def _per_party(
     spark: SparkSession,
     data_dir: str,
     metrics: Sequence[str],
-    facets: Sequence[str] = ("city",),
+    modes: Sequence[str] = (),
+    counted: Sequence[str] = (),
     roles: Sequence[str] = _ALL_ROLES,
 ) -> DataFrame:
-    parties = summaries.by_role(read_clean_orders(spark, data_dir), roles, *summaries.MEASURED_COLUMNS, *facets)
-    return summaries.order_summary(parties, ["role", "id"], facets).select("role", "id", *metrics)
+    orders = read_clean_orders(spark, data_dir)
+    parties = summaries.by_role(orders, roles, *summaries.MEASURED_COLUMNS, *modes, *counted)
+    return summaries.order_summary(parties, ["role", "id"], modes, counted).select("role", "id", *metrics)
