@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from tests.support import order
+from tiffin.settings import STATUSES
 
 _HISTORY_DAYS = ["2023-12-31", "2024-02-29", "2024-03-10", "2024-03-11", "2024-04-09", "2024-06-30", "2024-07-01"]
 _HISTORY_DAYS += ["2024-09-30", "2024-10-01", "2024-11-03", "2024-12-01", "2024-12-02", "2024-12-31", "2025-01-01"]
@@ -47,7 +48,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             order_total=pick([100, 100, 100, "499.99", 500, "500.01", "2971.00", 0, -80, None]),
             delivery_fee=pick([29, "32.50", 0, -29, None]),
             payment_method=pick(["Cash", "Cash", "cash", " Card", "", None]),
-            delivery_status=pick(["Delivered", "Delivered ", "delivered", "Cancelled", "Failed Delivery", "", None]),
+            delivery_status=pick([*STATUSES, "Delivered ", "delivered", "", None]),
             customer_rating=pick([5, 5, 5, 5, "4.45", "4.949999", 1, "5.04", "0.96", None]),
         )
 

@@ -1,20 +1,26 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+import shutil
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.schemas import INPUT_TABLES
+from tiffin.sources.warehouse import Table
 from tiffin.specs import specification
 
 
@@ -79,6 +85,28 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+@contextmanager
+def killed_while_swapping(monkeypatch, table_name: str) -> Iterator[None]:
+    """The block must die at the worst moment: this table's old partitions are gone, and the new ones aren't there."""
+    overwrite = Table._overwrite
+
+    def delete_and_die(table, content, partitions):
+        if not table.folder.endswith(f"/{table_name}"):
+            return overwrite(table, content, partitions)
+        for name in partitions:
+            shutil.rmtree(Path(urlparse(table.path).path, f"{table.partitioning.column}={name}"), ignore_errors=True)
+        raise RuntimeError("killed")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="killed"):
+        broken.setattr(Table, "_overwrite", delete_and_die)
+        yield
+
+
+def area_under_roc(truth: pd.Series, score: pd.Series) -> float:
+    """The chance that a true case scores higher than a false one."""
+    return (score.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, in a fixed order."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

@@ -1,14 +1,15 @@
 """Loads give the result of a full rebuild, in any order, when repeated, and after a crash."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_meets_specification, frame, order, rows_of, write_inputs
+from tests.support import assert_meets_specification, frame, killed_while_swapping, order, rows_of, write_inputs
 from tiffin.incremental.customers import CustomerMaster
 from tiffin.incremental.dimensions import DimensionStore
 from tiffin.incremental.fact_months import load_months, monthly_fact
@@ -17,8 +18,10 @@ from tiffin.incremental.star_schema import StarSchema
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.dimensions import CUSTOMER, RESTAURANT, RIDER
 from tiffin.plans.fact import delivery_fact
+from tiffin.plans.refresh import FACT_TABLE, SILVER_TABLE
 from tiffin.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDERS
 from tiffin.settings import FEED_RULES, HISTORY_RULES, CleaningRules
+from tiffin.sources.warehouse import Table, Warehouse
 
 
 def files_of(table) -> set[str]:
@@ -110,3 +113,76 @@ def test_shuffled_repeated_and_crashed_loads_equal_a_full_rebuild(spark, warehou
 
     apply(0)
     assert_meets_specification(star.dimensions[CUSTOMER].table.read(), "incremental_dim_customer", data_dir)
+
+
+def test_loads_killed_during_swaps_are_repaired_by_whichever_load_comes_next(spark, tmp_path, monkeypatch):
+    tables = awkward_tables(seed=4)
+    data_dir = write_inputs(tmp_path / "input", **tables)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), partition_rows=500)
+    attach_raw_tables(warehouse, data_dir)
+    star = StarSchema(warehouse, [FACT_TABLE, RESTAURANT.name])
+    star.reset(HISTORY_RULES)
+    for third, table in enumerate([SILVER_TABLE, RESTAURANT.name, FACT_TABLE]):
+        with killed_while_swapping(monkeypatch, table):
+            star.apply(table, FEED_RULES, frame(spark, ORDERS, tables["order_feed"][third::3]))
+        if table == RESTAURANT.name:
+            star.fold()
+    star.apply("nothing new", FEED_RULES, frame(spark, ORDERS, []))
+
+    assert_meets_specification(star.orders.table.read(), "merge_order_feed", data_dir)
+    fact, restaurants = (warehouse.published("gold", name) for name in (FACT_TABLE, RESTAURANT.name))
+    assert_meets_specification(restaurants.drop("bucket"), "incremental_dim_restaurant", data_dir)
+    assert rows_of(fact.drop("period")) == rows_of(delivery_fact(star.orders.table.read()))
+
+
+def test_a_correction_takes_an_order_away_from_its_rider(spark, warehouse, tmp_path):
+    history = [order("O1", "2024-01-05", city="Bacolod", customer_rating=1), order("O2", "2024-02-05", customer_id="B")]
+    riders = [{"rider_id": "R1", "city": "Cebu"}, {"rider_id": "R2"}]
+    attach_raw_tables(warehouse, write_inputs(tmp_path / "input", raw_orders=history, raw_riders=riders))
+    star = StarSchema(warehouse, [RIDER.name])
+    star.reset(HISTORY_RULES)
+    shown = ("base_city", "avg_customer_rating", "unique_customers_served", "most_active_city", "first_delivery_date")
+    left = {"O1": ("Cebu", 4, 1, "Cebu", date(2024, 2, 5)), "O2": ("Cebu", None, 0, None, None)}
+    for order_id, expected in left.items():
+        star.apply(order_id, FEED_RULES, frame(spark, ORDERS, [order(order_id, "2024-03-01", rider_id="R2")]))
+        assert rows_of(star.dimensions[RIDER].table.read().where("rider_id = 'R1'"), *shown) == [expected]
+
+
+def rows_moved_by_a_small_load(spark, folder: Path, monkeypatch, days: int) -> tuple[int, int]:
+    """The stored rows that a load of ten records reads and writes, after 100 orders a day, a third at one chain."""
+
+    def placed(number: int, **changes) -> dict:
+        ids = {"customer_id": f"C{number // 2}", "rider_id": f"R{number // 2}", "restaurant_id": f"T{number // 2}"}
+        at_chain = {} if number % 3 else {"restaurant_id": "T0"}
+        return order(f"O{number:06d}", datetime(2023, 1, 1) + timedelta(days=number / 100), **ids | at_chain | changes)
+
+    count = 100 * days
+    masters = {
+        dimension.master_table: [{dimension.key: f"{letter}{number}"} for number in range(count // 2)]
+        for dimension, letter in ((CUSTOMER, "C"), (RESTAURANT, "T"))
+    }
+    warehouse = Warehouse(spark, str(folder / "warehouse"), partition_rows=150)
+    attach_raw_tables(warehouse, write_inputs(folder / "input", raw_orders=map(placed, range(count)), **masters))
+    star = StarSchema(warehouse, [FACT_TABLE, CUSTOMER.name, RESTAURANT.name])
+    star.reset(HISTORY_RULES)
+    load = [placed(count + n) for n in range(7)] + [placed(n, order_total=900) for n in (3, count // 2, count - 1)]
+
+    rows_read, read, files_before = {}, Table.read, set(folder.rglob("*.parquet"))
+
+    def watched_read(table, partitions=None):
+        rows = read(table, partitions)
+        rows_read.update({uri: pq.read_metadata(urlparse(uri).path).num_rows for uri in rows.inputFiles()})
+        return rows
+
+    with monkeypatch.context() as watching:
+        watching.setattr(Table, "read", watched_read)
+        update = frame(spark, CUSTOMER_UPDATES, [(1, "2024-06-01", False, "C9", "renamed")])
+        star.apply("small", FEED_RULES, frame(spark, ORDERS, load), update)
+    files_written = set(folder.rglob("*.parquet")) - files_before
+    assert star.fact.read().count() == count + 7
+    return sum(rows_read.values()), sum(pq.read_metadata(file).num_rows for file in files_written)
+
+
+def test_the_cost_of_a_small_load_stays_level_as_the_history_grows_tenfold(spark, tmp_path, monkeypatch):
+    short, long = (rows_moved_by_a_small_load(spark, tmp_path / str(days), monkeypatch, days) for days in (20, 200))
+    assert all(0 < more < 1.6 * fewer for fewer, more in zip(short, long)), (short, long)

@@ -67,5 +67,5 @@ def test_a_report_reads_only_its_own_columns(stored_orders, plan_of):
 
 def test_reading_some_partitions_does_not_even_list_the_others(warehouse, stored_orders):
     table = warehouse.table("silver", "silver_orders")
-    table.replace(stored_orders, warehouse.by_time("order_datetime"))
+    table.replace(stored_orders, warehouse.by_time("order_datetime", stored_orders))
     assert {path.split("/")[-2] for path in table.read(["2024-03", "1999-01"]).inputFiles()} == {"period=2024-03"}

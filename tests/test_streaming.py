@@ -1,6 +1,6 @@
 """Streams give their specified result whatever the batch borders, and across failures."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
 from tests.support import arrow_table, assert_meets_specification, feed_records, frame, order, rows_of, write_inputs
+from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.refresh import refresh
 from tiffin.schemas import ORDER_FEED
 from tiffin.settings import FEED_RULES, HISTORY_RULES
@@ -15,7 +16,7 @@ from tiffin.sources.warehouse import Warehouse
 from tiffin.streaming.alerts import QualityAlerts
 from tiffin.streaming.csv_ingest import CsvIngest
 from tiffin.streaming.enrichment import EnrichOrders
-from tiffin.streaming.orders import FactUpsert, HourlyCityOrders
+from tiffin.streaming.orders import FactUpsert, HourlyCityOrders, RiderDimension
 from tiffin.streaming.retries import RetryMatches
 from tiffin.streaming.shifts import RiderShifts
 
@@ -38,6 +39,7 @@ def fail_after_writing(job, folder, monkeypatch):
     [
         (FactUpsert, "stream_fact_upsert", "day"),
         (HourlyCityOrders, "stream_hourly_city_orders", "day"),
+        (RiderDimension, "stream_dim_rider", "day"),
         (EnrichOrders, "stream_enrich_orders", "day"),
         (QualityAlerts, "stream_quality_alerts", "hour"),
         (RiderShifts, "stream_rider_shifts", "hour"),
@@ -54,6 +56,9 @@ def test_unordered_overlapping_batches_with_a_failure(spark, tmp_path, monkeypat
 
     if kind is EnrichOrders:
         refresh(restarted().warehouse, HISTORY_RULES, data_dir)
+    if kind is RiderDimension:
+        attach_raw_tables(restarted().warehouse, data_dir)
+        restarted().reset()
     for number, wave in enumerate([feed[:300], feed[250:-12], feed[-12:]]):
         pq.write_table(arrow_table(ORDER_FEED, wave), folder / f"{number}.parquet")
         if number == 1:
@@ -94,3 +99,16 @@ def test_no_file_is_loaded_twice_after_a_failure(warehouse, tmp_path, monkeypatc
         fail_after_writing(job, folder, monkeypatch)
         job.catch_up(job.watch(str(folder)))
     assert rows_of(job.result(), "file_id", "status", "stored_rows") == [(1, "loaded", 1), (2, "loaded", 1)]
+
+
+def test_a_late_record_leaves_the_shifts_of_other_days_alone_but_finds_a_long_one(spark, tmp_path):
+    job = RiderShifts(Warehouse(spark, str(tmp_path), "day"), FEED_RULES)
+    marathon = [order("long", datetime(2024, 12, 1) + timedelta(hours=2 * n), rider_id="R2") for n in range(40)]
+    daily = [order("short", datetime(2024, 12, day, 12)) for day in range(1, 20)]
+    job.apply(frame(spark, ORDER_FEED, feed_records(marathon + daily)), 0)
+    between = {path for path in job.result().inputFiles() if "period=2024-12-1" in path}
+
+    late = [order("late", "2024-12-01 01:00", rider_id="R2"), order("new", "2024-12-20 12:00")]
+    job.apply(frame(spark, ORDER_FEED, feed_records(late, first_id=100)), 1)
+    assert len(between) == 10 and between <= set(job.result().inputFiles()) and job.result().count() == 21
+    assert rows_of(job.result().where("rider_id = 'R2'"), "records", "orders") == [(41, 2)]

@@ -7,11 +7,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import order, rows_of, write_inputs
+from tests.support import frame, killed_while_swapping, order, rows_of, write_inputs
+from tiffin.incremental.star_schema import StarSchema
 from tiffin.plans import refresh
+from tiffin.plans.queries import dim_customer
+from tiffin.schemas import ORDERS
 from tiffin.settings import HISTORY_RULES, CleaningRules
+from tiffin.sources.partitioning import Partitioning
 from tiffin.sources.scratch import materialize, new_folder, scratch_scope
-from tiffin.sources.warehouse import Partitioning, Warehouse
+from tiffin.sources.warehouse import Warehouse
 
 BY_PARITY = Partitioning("parity", "id % 2")
 
@@ -126,3 +130,45 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert written.parent.parent == Path(urlparse(new_folder(spark, "other")).path).parent
     assert not written.parent.exists()
     assert kept.count() == 3
+
+
+def test_a_swap_that_dies_between_delete_and_rename_loses_nothing(spark, warehouse, monkeypatch):
+    table = warehouse.table("gold", "numbers")
+    table.replace(spark.range(4), BY_PARITY)
+    with killed_while_swapping(monkeypatch, "numbers"):
+        table.replace_partitions(table.read([0]).union(spark.range(10, 11)), [0], load="second")
+    reopened = warehouse.table("gold", "numbers")
+    assert rows_of(reopened.read()) == [(0,), (1,), (2,), (3,), (10,)] and reopened.properties == {"load": "second"}
+    reopened.append(spark.range(12, 13), [0])
+    assert rows_of(warehouse.published("gold", "numbers"), "id") == [(0,), (1,), (2,), (3,), (10,), (12,)]
+
+
+def test_resuming_after_a_load_changes_nothing(spark, warehouse, data_dir):
+    refresh.refresh(warehouse, CleaningRules(datetime(2024, 6, 1)), data_dir)
+    star = StarSchema(warehouse, [refresh.FACT_TABLE])
+    star.reset(HISTORY_RULES)
+    star.apply("1", HISTORY_RULES, frame(spark, ORDERS, [order("O3")]))
+    assert refresh.resume(warehouse) == []
+    assert rows_of(warehouse.published("gold", refresh.FACT_TABLE), "order_id") == [("O1",), ("O2",), ("O3",)]
+
+    # While a rebuild is unfinished, no load is accepted that resuming it would wipe out.
+    refresh.RefreshRun.start(warehouse, HISTORY_RULES)
+    with pytest.raises(LookupError, match="must be reset"):
+        star.apply("2", HISTORY_RULES, frame(spark, ORDERS, [order("O4")]))
+    refresh.RefreshRun.start(warehouse, HISTORY_RULES, is_incremental=True)
+    with pytest.raises(ValueError, match="repeat it"):
+        refresh.resume(warehouse)
+
+
+def test_a_named_query_leaves_the_names_of_a_real_warehouse_alone(spark, warehouse, data_dir, data_root):
+    refresh.refresh(warehouse, HISTORY_RULES, data_dir)
+    assert dim_customer(spark, str(data_root / "sf0.001")).count() > 1
+    assert rows_of(spark.table("gold.dim_customer"), "customer_id") == [("C1",)]
+
+
+def test_new_tables_are_divided_according_to_their_rows(spark, tmp_path):
+    rows = spark.range(2400).selectExpr("id", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(id) * 6) AS at")
+    warehouses = [Warehouse(spark, str(tmp_path), partition_rows=size) for size in (100, 1000, 10_000)]
+    assert [warehouse.by_time("at", rows).grain for warehouse in warehouses] == ["hour", "day", "month"]
+    buckets = (warehouse.by_key(["id"], rows).labelled(rows).select("bucket") for warehouse in warehouses)
+    assert [labels.distinct().count() for labels in buckets] == [25, 3, 1]

@@ -8,8 +8,9 @@ from tiffin.functions.measures import money_sum, or_zero
 from tiffin.incremental.orders import OrderStore
 from tiffin.operators.rows import stack
 from tiffin.settings import CleaningRules
+from tiffin.sources.partitioning import Partitioning
 from tiffin.sources.scratch import materialize
-from tiffin.sources.warehouse import Partitioning, Warehouse
+from tiffin.sources.warehouse import Warehouse
 
 
 def monthly_fact(warehouse: Warehouse) -> OrderStore:

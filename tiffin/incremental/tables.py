@@ -1,42 +1,46 @@
 """Upserts into partitioned tables, and a journal that carries a load's changes across a crash."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffin.functions.dates import wall_clock
 from tiffin.operators.joins import salted_join
 from tiffin.operators.sizes import is_small
-from tiffin.sources.warehouse import Partitioning, Table, Warehouse
+from tiffin.sources.files import JsonLog
+from tiffin.sources.partitioning import Partitioning, by_period
+from tiffin.sources.warehouse import Table, Warehouse
+
+# Chooses the partitioning of a new table, given rows like those that it will hold.
+Layout = Callable[[DataFrame], Partitioning]
 
 
 class IncrementalTable(Table):
     """A partitioned table that loads change piece by piece. It is created by the first write."""
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, partitioning: Partitioning):
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, layout: Layout):
         super().__init__(warehouse, layer, name)
-        self._initial_partitioning = partitioning
+        self._layout = layout
 
-    @property
-    def partitioning(self) -> Partitioning:
-        """How the rows are divided, or will be once there are any."""
-        return super().partitioning if self.exists() else self._initial_partitioning
+    def reset(self, rows: DataFrame, sized_by: DataFrame | None = None, **properties) -> None:
+        """Start over from these rows. If they are dear to compute, name cheaper ones to size the partitions by."""
+        self.replace(rows, self._layout(rows if sized_by is None else sized_by), **properties)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Start over from these rows."""
-        self.replace(rows, self._initial_partitioning)
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions that these keys belong in."""
+        return self.read(self.partitions_of(keys)) if len(self.partitions()) > 1 else self.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True, **properties) -> None:
         """Make ``rows`` the whole content of the given partitions."""
         if not self.exists():
-            self.reset(rows)
-        elif partitions:
-            super().replace_partitions(rows, partitions, gather)
+            self.reset(rows, **properties)
+        else:
+            super().replace_partitions(rows, partitions, gather, **properties)
 
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows for ``keys``, rewriting only the partitions that these lie in.
@@ -72,10 +76,16 @@ class Span(NamedTuple):
 
 
 class TimedTable(IncrementalTable):
-    """A table with one partition per month, day or hour of ``time_column``, which is never null."""
+    """A table with one partition per month, day or hour of ``time_column``, which is never null.
+
+    One that is derived period by period from another table is made ``like`` that one, so their periods are the same.
+    """
+
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, time_column: str, like: Table | None = None):
+        def layout(rows: DataFrame) -> Partitioning:
+            return by_period(time_column, like.partitioning.grain) if like else warehouse.by_time(time_column, rows)
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, time_column: str):
-        super().__init__(warehouse, layer, name, warehouse.by_time(time_column))
+        super().__init__(warehouse, layer, name, layout)
         self.time_column = time_column
 
     def spans_of(self, rows: DataFrame) -> dict[str, Span]:
@@ -104,34 +114,52 @@ class TimedTable(IncrementalTable):
         Rows with the same key must be copies of each other. A copy has the time of its original, so only that time is
         searched, however late the copy comes. ``complete`` may add columns to the rows that are really new.
         """
+        once, is_first = rows.dropDuplicates([key]), not self.exists()
+        if is_first:
+            self.reset(complete(once), sized_by=rows)
         per_partition = self.spans_of(rows)
-        spans, once = list(per_partition.values()), rows.dropDuplicates([key])
-        if not self.exists():
-            self.reset(complete(once))
-        elif spans:
+        spans = list(per_partition.values())
+        if spans and not is_first:
             unseen = once.join(self.read_during(spans).select(key), key, "left_anti")
             self.append(complete(unseen), list(per_partition))
         return spans
 
 
 class Journal:
-    """What each load set out to change, written down before any table is touched.
+    """The numbered changes to a table, each written down before any table is touched.
 
-    A load that crashed half-way finds less to change when it is run again. The tables that depend on the changes still
-    need all of them, so they are given the entries of all its attempts.
+    The table, and every table that is derived from it, notes the ``journal_position`` that it has reached. Applying an
+    entry must be repeatable. Then a crash at any point is repaired by the next load, whichever load that is.
     """
 
     def __init__(self, table: Table):
         self._spark = table.spark
         self._folder = f"{table.folder}/journal"
+        self._log = JsonLog(table.spark, f"{table.folder}/loads")
+
+    def position(self) -> int:
+        """The number of the last entry; 0 if there is none."""
+        return self._log.length()
+
+    def record(self, load_id: str, changes: DataFrame) -> DataFrame:
+        """Add an entry, and return it as stored."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        changes.write.parquet(path)
+        self._log.append({"load_id": load_id, "path": path, "schema": changes.schema.jsonValue()})
+        return self._entry(self.position())
+
+    def unseen_by(self, table: Table) -> Iterator[tuple[int, DataFrame]]:
+        """Each entry that a table hasn't reached, with its number. It has once the loop's body has run without error.
+
+        A table that doesn't exist yet must be made by the first entry.
+        """
+        for number in range(table.properties.get("journal_position", 0) + 1, self.position() + 1):
+            yield number, self._entry(number)
+            table.note(journal_position=number)
 
-    def record(self, load_id: str, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store this attempt's entries. Returns them, and the entries of all attempts at this load."""
-        load = f"{self._folder}/load-{quote(load_id, safe='')}"
-        attempt = f"{load}/attempt-{uuid.uuid4().hex}"
-        entries.write.parquet(attempt)
-        reader = self._spark.read.schema(entries.schema).option("recursiveFileLookup", True)
-        return reader.parquet(attempt), reader.parquet(load)
+    def _entry(self, number: int) -> DataFrame:
+        entry = self._log.read(number)
+        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry["path"])
 
 
 def split_evenly(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:

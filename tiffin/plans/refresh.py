@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -48,9 +48,9 @@ def refresh(warehouse: Warehouse, rules: CleaningRules, data_dir: str | None = N
 def resume(warehouse: Warehouse) -> list[str]:
     """Finish the last refresh with its own settings, and return the names of the tables that were still to build."""
     built = RefreshRun.last(warehouse).build()
-    for name in BUILT_TABLES:
-        if name not in built:
-            model_table(warehouse, name).register()
+    for table in (model_table(warehouse, name) for name in BUILT_TABLES if name not in built):
+        if table.exists():
+            table.register()
     return built
 
 
@@ -71,17 +71,23 @@ class RefreshRun:
     """One rebuild. Its settings are stored when it starts, and each table notes the run that published it.
 
     Publishing a table and marking it finished are thereby one atomic step, so a restart neither repeats nor skips one.
+    A run also records its end, after which nothing is rebuilt in its name, whoever has changed the tables since.
+
+    Attributes:
+        is_incremental: Whether it lays the tables out for loads. Such a run is repeated rather than resumed.
     """
 
     warehouse: Warehouse
     run_id: str
     rules: CleaningRules
+    is_incremental: bool = False
+    is_finished: bool = False
 
     @classmethod
-    def start(cls, warehouse: Warehouse, rules: CleaningRules) -> "RefreshRun":
+    def start(cls, warehouse: Warehouse, rules: CleaningRules, is_incremental: bool = False) -> "RefreshRun":
         """Record a new run, for which every table is unfinished."""
-        run = cls(warehouse, uuid.uuid4().hex, rules)
-        _run_log(warehouse).append({"run_id": run.run_id, "as_of": rules.as_of.isoformat(), "cities": rules.cities})
+        run = cls(warehouse, uuid.uuid4().hex, rules, is_incremental)
+        run._record()
         return run
 
     @classmethod
@@ -91,10 +97,16 @@ class RefreshRun:
         if record is None:
             raise LookupError(f"No refresh has been started in {warehouse.location}")
         rules = CleaningRules(datetime.fromisoformat(record["as_of"]), tuple(record["cities"]))
-        return cls(warehouse, record["run_id"], rules)
+        return cls(warehouse, record["run_id"], rules, record.get("incremental", False), record.get("finished", False))
+
+    def finish(self) -> None:
+        """Record that the run has ended."""
+        replace(self, is_finished=True)._record()
 
     def unfinished(self) -> list[str]:
         """The tables that this run hasn't published yet."""
+        if self.is_finished:
+            return []
         runs = {name: model_table(self.warehouse, name).properties.get("run_id") for name in BUILT_TABLES}
         return [name for name, run_id in runs.items() if run_id != self.run_id]
 
@@ -103,13 +115,22 @@ class RefreshRun:
 
         Silver always comes first and is stored once; the gold tables then read it side by side.
         """
+        if self.is_incremental and not self.is_finished:
+            raise ValueError("The last refresh stopped while laying the tables out; repeat it (refresh --incremental)")
         due = [name for name in self.unfinished() if name in tables or name == SILVER_TABLE]
         publish_views(self.warehouse)
         if SILVER_TABLE in due:
             self._publish(SILVER_TABLE)
         side_by_side(self.warehouse.spark, self._publish, [name for name in due if name != SILVER_TABLE])
+        if not self.is_finished and not self.unfinished():
+            self.finish()
         return due
 
+    def _record(self) -> None:
+        settings = {"as_of": self.rules.as_of.isoformat(), "cities": self.rules.cities}
+        progress = {"incremental": self.is_incremental, "finished": self.is_finished}
+        _run_log(self.warehouse).append({"run_id": self.run_id, **settings, **progress})
+
     def _publish(self, name: str) -> None:
         table = model_table(self.warehouse, name)
         table.replace(self._model(name), run_id=self.run_id, as_of=self.rules.as_of.isoformat())

@@ -70,8 +70,8 @@ class Folder:
 class JsonLog:
     """An append-only sequence of small JSON records, one numbered file each.
 
-    The folder is listed once. From then on a reader only asks whether the next number has appeared, which on an object
-    store is much cheaper than a listing.
+    The folder is never listed. A reader finds the end by asking for numbers in doubling steps, which stays cheap
+    however long the log gets.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,11 +81,25 @@ class JsonLog:
 
     def latest(self) -> dict | None:
         """The record appended last, by anyone, if there is one."""
-        if self._folder.has(self._next_name()):
-            names = [name for name in self._folder.names() if name.endswith(".json")]
-            self._known_latest, self._known_length = json.loads(self._folder.read(names[-1])), len(names)
+        length, step = self._known_length, 1
+        while step:
+            if self._folder.has(_record_name(length + step)):
+                length, step = length + step, step * 2
+            else:
+                step //= 2
+        if length > self._known_length:
+            self._known_latest, self._known_length = self.read(length), length
         return self._known_latest
 
+    def length(self) -> int:
+        """How many records there are."""
+        self.latest()
+        return self._known_length
+
+    def read(self, number: int) -> dict:
+        """A record, counted from 1."""
+        return json.loads(self._folder.read(_record_name(number)))
+
     def append(self, record: dict) -> None:
         """Add a record, atomically."""
         self.latest()
@@ -94,4 +108,8 @@ class JsonLog:
         self._known_latest, self._known_length = json.loads(text), self._known_length + 1
 
     def _next_name(self) -> str:
-        return f"{self._known_length + 1:08d}.json"
+        return _record_name(self._known_length + 1)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:08d}.json"

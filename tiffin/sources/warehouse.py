@@ -2,68 +2,38 @@
 
 A table is rebuilt blue/green: the new rows are written beside the live ones, and a release note then makes them the
 live ones, so nobody sees a half-written table. The notes lie next to the data, which lets a new session carry on
-without a lasting metastore. Incremental loads use Spark's dynamic partition overwrite on the live folder.
+without a lasting metastore.
+
+A load replaces some partitions of the live folder, which Spark does by a delete and a rename. So their new content is
+staged and noted first. If the application dies in between, readers take those partitions from the staged copy, and the
+next writer repeats the swap.
 
 A table must have one writer at a time.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as with_fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.sources import catalog
 from tiffin.sources.files import Folder, JsonLog
+from tiffin.sources.partitioning import GRAINS, Partitioning, by_hash, by_id_range, by_period, fitting_grain
 from tiffin.sources.scratch import new_folder
 
-# The name of the period that holds a timestamp, for each grain of time partitioning. Names sort in time order.
-GRAINS = {
-    "month": "left(string({}), 7)",
-    "day": "left(string({}), 10)",
-    "hour": "replace(left(string({}), 13), ' ', '-')",
-}
-
-# Up to this many buckets count as a coarse partitioning, as months do.
-_FEW_BUCKETS = 16
+# A load rewrites whole partitions, so new tables are divided into partitions of about this many rows.
+PARTITION_ROWS = 1_000_000
 
 # Compaction rewrites a partition that has at least this many files below this size.
 FEWEST_SMALL_FILES = 8
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How a table is divided into folders.
-
-    Attributes:
-        column: The partition column; there is one folder per value.
-        expression: SQL that computes it. Values must never be null, and must be usable in a folder name as they are:
-            numbers, dates, names of periods.
-        is_coarse: Whether there are so few partitions that every task may write a file to each. That saves shuffling
-            the rows to their partitions first.
-    """
-
-    column: str
-    expression: str
-    is_coarse: bool = False
-
-    def limited_to(self, partitions: Sequence) -> "Partitioning":
-        """The same, but failing on a row of any other partition, which an overwrite would otherwise wipe out."""
-        listed = ", ".join(map(catalog.sql_text, partitions)) or "NULL"
-        complaint = "raise_error('A row lies outside the partitions that are being replaced')"
-        checked = f"IF(string({self.expression}) IN ({listed}), {self.expression}, {complaint})"
-        return with_fields(self, expression=checked)
-
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        """The rows with the partition column."""
-        return rows.withColumn(self.column, F.expr(self.expression))
-
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """The :meth:`labelled` rows, placed so that partitions get well-sized files. A large one gets many tasks."""
-        return self.labelled(rows) if self.is_coarse else self.labelled(rows).hint("rebalance", self.column)
+# The folders of a warehouse that hold no tables, and those of a table that hold rows.
+_NO_LAYERS = ("checkpoints", "models", "refresh_runs")
+_ROW_FOLDERS = ("blue", "green", "staging", "journal")
 
 
 @dataclass(frozen=True)
@@ -76,13 +46,17 @@ class Release:
         columns: The columns that readers get.
         partitioning: How the rows are divided, if they are.
         properties: Whatever the publishing job wants to remember, such as its ``as_of``.
+        staged_path: Where the new content of some partitions lies, for as long as it is being swapped in.
+        staged: The names of those partitions.
     """
 
     path: str
     schema: StructType
     columns: list[str]
     partitioning: Partitioning | None = None
-    properties: dict[str, str] = field(default_factory=dict)
+    properties: dict = field(default_factory=dict)
+    staged_path: str | None = None
+    staged: list[str] = field(default_factory=list)
 
     def to_note(self) -> dict:
         """The release in a form fit for JSON."""
@@ -101,43 +75,51 @@ class Warehouse:
     Args:
         spark: The session to read and write with.
         location: A folder that all executors share. Without one, a new folder under ``spark.checkpoint.dir`` is used.
-        grain: The size of time partitions in incrementally loaded tables. A load rewrites whole partitions, so choose
-            the grain at which one holds a few gigabytes.
-        buckets: The number of partitions of incrementally loaded masters and dimensions, chosen likewise. A stored
-            table keeps the grain and bucket count that it was made with.
-        prefix: Put before the layer names in the catalog, to keep several warehouses apart (``dev_gold``).
+        grain: The size of time partitions in incrementally loaded tables, if it isn't to follow from their rows.
+        buckets: Likewise, the number of partitions of tables that are divided by key.
+        prefix: Put before the layer names in the catalog, to keep several warehouses apart (``dev_gold``). That of a
+            warehouse without a location begins with ``scratch_``, so it never takes over names that others read.
+        partition_rows: The rows per partition to aim for. A table keeps the division that it was made with.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, grain: str = "month", buckets: int = 8, prefix: str = ""
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        grain: str | None = None,
+        buckets: int | None = None,
+        prefix: str = "",
+        partition_rows: int = PARTITION_ROWS,
     ):
-        if grain not in GRAINS:
+        if grain and grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
         self.spark = spark
         self.location = Folder(spark, str(location or new_folder(spark, "warehouse"))).absolute_path()
-        self.grain = grain
-        self.buckets = buckets
-        self.prefix = prefix
-        if location is None and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            # A throwaway warehouse must not take over the names that others read in a shared metastore.
-            self.prefix = f"scratch_{prefix}"
+        self.prefix = prefix if location else f"scratch_{prefix}"
+        self._grain, self._buckets, self._partition_rows = grain, buckets, partition_rows
 
     def table(self, layer: str, name: str) -> "Table":
         """A handle on a table, whether or not it has been stored yet."""
         return Table(self, layer, name)
 
-    def stored_tables(self, layer: str) -> list["Table"]:
-        """The tables of a layer that have been published."""
-        tables = (self.table(layer, name) for name in Folder(self.spark, f"{self.location}/{layer}").names())
+    def stored_tables(self, *layers: str) -> list["Table"]:
+        """The tables that have been published in these layers, or in any."""
+        every_layer = (name for name in Folder(self.spark, self.location).names() if name not in _NO_LAYERS)
+        folders = {layer: Folder(self.spark, f"{self.location}/{layer}") for layer in layers or every_layer}
+        tables = (self.table(layer, name) for layer, folder in folders.items() for name in folder.names())
         return [table for table in tables if table.exists()]
 
-    def by_time(self, time_column: str) -> Partitioning:
-        """One folder per month, day or hour, as this warehouse's grain says."""
-        return Partitioning("period", GRAINS[self.grain].format(time_column), is_coarse=self.grain == "month")
+    def by_time(self, time_column: str, rows: DataFrame) -> Partitioning:
+        """One folder per month, day or hour, for a table of such rows."""
+        return by_period(time_column, self._grain or fitting_grain(rows, time_column, self._partition_rows))
 
-    def by_key(self, key: str) -> Partitioning:
-        """This warehouse's number of folders, chosen by the key's hash."""
-        return Partitioning("bucket", f"int(pmod(xxhash64({key}), {self.buckets}))", self.buckets <= _FEW_BUCKETS)
+    def by_key(self, keys: Sequence[str], rows: DataFrame) -> Partitioning:
+        """Folders chosen by the hash of the keys, for a table of this many rows."""
+        return by_hash(keys, self._buckets_for(rows))
+
+    def by_id_range(self, key: str, rows: DataFrame) -> Partitioning:
+        """Folders of adjacent ids, for a table of such rows."""
+        return by_id_range(rows, key, self._buckets_for(rows))
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a table or view."""
@@ -156,6 +138,9 @@ class Warehouse:
         """A table or view as a reader of the catalog sees it."""
         return self.spark.table(self.catalog_name(layer, name))
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return self._buckets or rows.count() // self._partition_rows + 1
+
 
 class Table:
     """One stored table."""
@@ -165,7 +150,7 @@ class Table:
         self.catalog_name = warehouse.catalog_name(layer, name)
         self.folder = f"{warehouse.location}/{layer}/{name}"
         self._warehouse = warehouse
-        self._layer = layer
+        self.layer = layer
         self._releases = JsonLog(self.spark, f"{self.folder}/releases")
 
     def exists(self) -> bool:
@@ -182,7 +167,7 @@ class Table:
         return self._live().path
 
     @property
-    def properties(self) -> dict[str, str]:
+    def properties(self) -> dict:
         """What the job that published the live rows noted about them; empty if there is no table yet."""
         return self._live().properties if self.exists() else {}
 
@@ -197,17 +182,16 @@ class Table:
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The live rows, or only those in the given partitions."""
         release = self._live()
-        reader = self.spark.read.schema(release.schema)
-        if partitions is None:
-            rows = reader.parquet(release.path)
-        elif folders := [folder.path for folder in self._folders(partitions) if folder.any_name()]:
-            # Naming the folders spares Spark a listing of all the others, which a filter wouldn't.
-            rows = reader.option("basePath", release.path).parquet(*folders)
+        if partitions is None and not release.staged:
+            rows = self.spark.read.schema(release.schema).parquet(release.path)
         else:
-            rows = self.spark.range(0).select().to(release.schema).limit(0)
+            names = set(map(str, self.partitions() if partitions is None else partitions))
+            rows = self._scan(release.path, names.difference(release.staged))
+            if release.staged:
+                rows = rows.unionByName(self._scan(release.staged_path, names.intersection(release.staged)))
         return rows.selectExpr(*release.columns) if release.partitioning else rows
 
-    def replace(self, rows: DataFrame, partitioning: Partitioning | None = None, **properties: str) -> DataFrame:
+    def replace(self, rows: DataFrame, partitioning: Partitioning | None = None, **properties) -> DataFrame:
         """Replace the whole table atomically and return it as stored. ``rows`` may be computed from the old table."""
         blue, green = f"{self.folder}/blue", f"{self.folder}/green"
         idle = green if self.exists() and self.path == blue else blue
@@ -220,10 +204,15 @@ class Table:
         """Publish Parquet files that lie elsewhere as this table, without copying or ever changing them."""
         self._publish(Release(Folder(self.spark, path).absolute_path(), schema, schema.names))
 
+    def note(self, **properties) -> None:
+        """Change some of the table's properties."""
+        self._releases.append(with_fields(self._live(), properties=self.properties | properties).to_note())
+
     def partitions(self) -> list[str]:
         """The names of the stored partitions, in order."""
         lead = f"{self.partitioning.column}="
-        return [name.removeprefix(lead) for name in Folder(self.spark, self.path).names() if name.startswith(lead)]
+        live = (name.removeprefix(lead) for name in Folder(self.spark, self.path).names() if name.startswith(lead))
+        return sorted({*live, *self._live().staged})
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that these rows belong in, in order. One value per partition is collected."""
@@ -232,30 +221,42 @@ class Table:
 
     def append(self, rows: DataFrame, partitions: Sequence = ()) -> None:
         """Add rows to a partitioned table. Name their ``partitions`` if they are known, to save looking for them."""
+        self._swap_in_staged()
         self.partitioning.gathered(rows).write.parquet(self.path, "append", self.partitioning.column)
         self.register(partitions)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True) -> None:
-        """Make ``rows`` the whole content of the given partitions. The files of other partitions aren't touched.
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True, **properties) -> None:
+        """Make ``rows`` the whole content of the given partitions, and change ``properties`` with them, all or nothing.
 
-        Turn ``gather`` off to save the shuffle when each task holds rows of few partitions, as after a scan of them.
+        The files of other partitions aren't touched. Turn ``gather`` off to save the shuffle when each task holds rows
+        of few partitions, as after a scan of them.
         """
+        self._swap_in_staged()
+        if not partitions:
+            return
         partitioning = self.partitioning.limited_to(partitions)
         content = partitioning.gathered(rows) if gather else partitioning.labelled(rows)
-        old_files = [(folder, folder.any_name()) for folder in self._folders(partitions)]
-        content.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitioning.column)
-        # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones alive.
-        for folder, old_file in old_files:
-            if old_file and folder.has(old_file):
-                rows.limit(0).drop(partitioning.column).write.parquet(folder.path, "overwrite")
-        self.register(partitions)
+        staging = Folder(self.spark, f"{self.folder}/staging/{uuid.uuid4().hex}")
+        content.write.parquet(staging.path, partitionBy=partitioning.column)
+        staged = with_fields(self._live(), staged_path=staging.path, staged=list(map(str, partitions)))
+        self._releases.append(with_fields(staged, properties=self.properties | properties).to_note())
+        self._swap_in_staged()
+        staging.file_system.delete(staging.hadoop_path, True)
+
+    def purge(self) -> None:
+        """Overwrite with no rows whatever the table holds beside its live rows: its last copy, and those of loads."""
+        self._swap_in_staged()
+        for folder in (Folder(self.spark, f"{self.folder}/{name}") for name in _ROW_FOLDERS):
+            if folder.path != self.path and folder.any_name():
+                self.read().limit(0).write.parquet(folder.path, "overwrite")
 
     def compact(self, fewest_files: int = FEWEST_SMALL_FILES) -> list[str]:
         """Rewrite the partitions in which loads have left many small files, and return their names."""
         if not self.is_partitioned():
             return []
         names = self.partitions()
-        small_files = (sum(size < SMALL_FILE_BYTES for size in folder.file_sizes()) for folder in self._folders(names))
+        folders = self._folders(self.path, names)
+        small_files = (sum(size < SMALL_FILE_BYTES for size in folder.file_sizes()) for folder in folders)
         scattered = [name for name, count in zip(names, small_files) if count >= fewest_files]
         if scattered:
             rows = with_fields(self.partitioning, is_coarse=False).gathered(self.read(scattered))
@@ -266,7 +267,7 @@ class Table:
         """Point the session's catalog at the live rows."""
         release = self._live()
         entry = (self.spark, self.catalog_name, release.schema, release.path)
-        self._warehouse.create_namespace(self._layer)
+        self._warehouse.create_namespace(self.layer)
         if release.partitioning:
             catalog.register_partitioned_table(*entry, release.partitioning.column, changed_partitions)
         else:
@@ -282,6 +283,29 @@ class Table:
             raise LookupError(f"{self.catalog_name} has not been stored in {self._warehouse.location}")
         return Release.from_note(note)
 
-    def _folders(self, partitions: Sequence) -> list[Folder]:
-        lead = f"{self.path}/{self.partitioning.column}="
-        return [Folder(self.spark, f"{lead}{value}") for value in partitions]
+    def _swap_in_staged(self) -> None:
+        release = self._live()
+        if release.staged:
+            self._overwrite(self._scan(release.staged_path, release.staged), release.staged)
+            self.register(release.staged)
+            self._releases.append(with_fields(release, staged_path=None, staged=[]).to_note())
+
+    def _overwrite(self, content: DataFrame, partitions: Sequence[str]) -> None:
+        column = self.partitioning.column
+        old_files = [(folder, folder.any_name()) for folder in self._folders(self.path, partitions)]
+        content.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", column)
+        # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones alive.
+        for folder, old_file in old_files:
+            if old_file and folder.has(old_file):
+                content.limit(0).drop(column).write.parquet(folder.path, "overwrite")
+
+    def _scan(self, path: str, partitions: Iterable[str]) -> DataFrame:
+        """Naming the folders spares Spark a listing of all the others, which a filter wouldn't."""
+        schema = self._live().schema
+        if folders := [folder.path for folder in self._folders(path, sorted(partitions)) if folder.any_name()]:
+            return self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        return self.spark.range(0).select().to(schema).limit(0)
+
+    def _folders(self, path: str, partitions: Iterable[str]) -> list[Folder]:
+        lead = f"{path}/{self.partitioning.column}="
+        return [Folder(self.spark, f"{lead}{name}") for name in partitions]

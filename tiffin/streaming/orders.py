@@ -47,11 +47,17 @@ class HourlyCityOrders(StreamJob):
 
     @cached_property
     def _totals(self) -> TimedTable:
-        return TimedTable(self.warehouse, "gold", self.name, "hour_start")
+        return TimedTable(self.warehouse, "gold", self.name, "hour_start", like=self._orders.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._orders.merge(batch, self.rules(), str(batch_id))
-        periods = self._orders.table.partitions_of(changes)
+        self._orders.merge(batch, self.rules(), str(batch_id))
+        for _, changes in self._orders.journal.unseen_by(self._totals):
+            self._total_afresh(self._orders.table.partitions_of(changes))
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
+    def _total_afresh(self, periods: list[str]) -> None:
         hour = [F.upper("city").alias("city"), hour_start(F.col("order_datetime")).alias("hour_start")]
         totals = (
             self._orders.table.read(periods)
@@ -66,9 +72,6 @@ class HourlyCityOrders(StreamJob):
         )
         self._totals.replace_partitions(totals, periods)
 
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
 
 class WholeStarSchema(StreamJob):
     """Keeps silver, the fact and all three dimensions current, starting from the warehouse's raw layer."""

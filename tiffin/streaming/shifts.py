@@ -1,16 +1,17 @@
 """Riders' working shifts: runs of activity without a long break."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.dates import time_slot
-from tiffin.incremental.tables import Journal, Span, TimedTable
+from tiffin.functions.dates import seconds_between, time_slot
+from tiffin.incremental.tables import Span, TimedTable
 from tiffin.operators.joins import salted_join
 from tiffin.operators.rows import stack
 from tiffin.operators.sizes import stored_if_large
 from tiffin.plans.silver import valid_records
+from tiffin.sources.scratch import materialize
 from tiffin.streaming.job import StreamJob
 
 LONGEST_BREAK = timedelta(hours=2)
@@ -47,41 +48,59 @@ def find_shifts(activity: DataFrame, longest_break: timedelta = LONGEST_BREAK) -
 class RiderShifts(StreamJob):
     """Keeps the table of shifts. Every version of an order counts as activity, and a late one can join two shifts.
 
-    For each rider in a batch, shifts are cut afresh from the start of the first one that the new records can reach.
+    Only the shifts that a batch's records can reach are cut afresh. Shifts are stored by their end, and the table notes
+    how long the longest has been, so that these are found without reading on to the present.
     """
 
     name = "rider_shifts"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log, shifts = TimedTable(self.warehouse, "state", self.name, "order_datetime"), self._shifts()
+        log, shifts = self._log(), self._shifts()
         records = valid_records(batch, self.rules()).dropna(subset="rider_id")
         spans = log.insert_new(records.select("record_id", "rider_id", "order_id", "order_datetime"), "record_id")
         if not shifts.exists():
-            shifts.reset(find_shifts(log.read()))
+            first = materialize(find_shifts(log.read()))
+            shifts.reset(first, longest_seconds=_longest_seconds(first))
         elif spans:
-            # The journal keeps these bounds, because a crashed attempt may have removed the shifts that they came from.
-            _, bounds = Journal(shifts).record(str(batch_id), self._open_since(records, min(spans).first))
-            self._cut_afresh(log, bounds.groupBy("rider_id").agg(F.min("since").alias("since")))
+            self._cut_afresh(materialize(self._reopened(records, spans)))
 
     def result(self) -> DataFrame:
         return self._shifts().read()
 
-    def _open_since(self, records: DataFrame, earliest: datetime) -> DataFrame:
-        """Per rider, ``since`` when the shifts may change: the first new record, or the start of a shift it reaches."""
-        first_news = records.groupBy("rider_id").agg(F.min("order_datetime").alias("since"))
-        stored = self._shifts().read_during([Span(earliest).widened(LONGEST_BREAK)])
-        reached = stored.join(first_news, "rider_id").where(F.col("shift_end") + F.lit(LONGEST_BREAK) >= F.col("since"))
-        starts = stack([first_news, reached.selectExpr("rider_id", "shift_start AS since")])
-        return starts.groupBy("rider_id").agg(F.min("since").alias("since"))
+    def _reopened(self, records: DataFrame, spans: list[Span]) -> DataFrame:
+        """Per rider and period, ``since`` and ``until`` when shifts may change: the new records and what they reach."""
+        shifts, key, pause = self._shifts(), ["rider_id", "period"], F.lit(LONGEST_BREAK)
+        news = self._log().partitioning.labelled(records).groupBy(*key).agg(*_hull("order_datetime", "order_datetime"))
+        reach = LONGEST_BREAK + timedelta(seconds=shifts.properties["longest_seconds"])
+        nearby = shifts.read_during([span.widened(reach) for span in spans]).join(news, "rider_id")
+        reached = nearby.where(F.col("shift_end") + pause >= F.col("since")).where(
+            F.col("shift_start") <= F.col("until") + pause
+        )
+        both = stack([news, reached.selectExpr(*key, "shift_start AS since", "shift_end AS until")])
+        return both.groupBy(*key).agg(*_hull("since", "until"))
 
-    def _cut_afresh(self, log: TimedTable, open_since: DataFrame) -> None:
+    def _cut_afresh(self, reopened: DataFrame) -> None:
         """A shift ends with one of its records, so all that change lie in the periods that are read from the log."""
-        reopened = [Span(open_since.agg(F.min("since")).first()[0])]
-        periods, shifts = log.partitions_during(reopened), self._shifts()
-        is_recut, is_stale = F.expr("order_datetime >= since"), F.expr("shift_end >= since")
-        activity = salted_join(log.read_during(reopened), open_since, "rider_id", "left_semi", also=is_recut)
-        closed = salted_join(shifts.read(periods), open_since, "rider_id", "left_anti", also=is_stale)
-        shifts.replace_partitions(stack([closed, find_shifts(stored_if_large(activity))]), periods)
+        log, shifts, bounds = self._log(), self._shifts(), reopened.drop("period")
+        spans = [Span(*ends) for _, *ends in reopened.groupBy("period").agg(*_hull("since", "until")).collect()]
+        periods = log.partitions_during(spans)
+        is_recut, is_stale = (F.expr(f"{time} BETWEEN since AND until") for time in ("order_datetime", "shift_end"))
+        activity = salted_join(log.read_during(spans), bounds, "rider_id", "left_semi", also=is_recut)
+        fresh = materialize(find_shifts(stored_if_large(activity)))
+        closed = salted_join(shifts.read(periods), bounds, "rider_id", "left_anti", also=is_stale)
+        longest = max(shifts.properties["longest_seconds"], _longest_seconds(fresh))
+        shifts.replace_partitions(stack([closed, fresh]), periods, longest_seconds=longest)
+
+    def _log(self) -> TimedTable:
+        return TimedTable(self.warehouse, "state", self.name, "order_datetime")
 
     def _shifts(self) -> TimedTable:
-        return TimedTable(self.warehouse, "gold", self.name, "shift_end")
+        return TimedTable(self.warehouse, "gold", self.name, "shift_end", like=self._log())
+
+
+def _hull(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("since"), F.max(last).alias("until")]
+
+
+def _longest_seconds(shifts: DataFrame) -> int:
+    return int(shifts.agg(F.max(F.ceil(seconds_between(F.col("shift_start"), F.col("shift_end"))))).first()[0] or 0)
