@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +13,16 @@ from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
 from tiffin.plans import loading, queries
 from tiffin.schemas import ANY_RAW_TABLE, LANDED_FILES, ORDERS, RAW_TABLES, RIDERS
 from tiffin.session import session_settings
+from tiffin.sources import csv_records
 from tiffin.sources.csv_export import export_csv
 from tiffin.sources.csv_import import LINEAGE, CsvDelivery
 from tiffin.sources.landing import unpack_files
 from tiffin.specs import specification
+from tiffin.streaming.csv_ingest import LEDGER, CsvIngest
 from tiffin.streaming.queries import stream_csv_ingest
 
 RIDER_HEADER = ",".join(RIDERS.names)
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "5001", "spark.sql.files.openCostInBytes": "1"}
 BORDERLINE_VALUES = {
     "order_datetime": [
         "2024-03-10 02:30:00",
@@ -130,9 +134,10 @@ def test_large_files_read_in_blocks_give_the_same_as_whole_ones(spark, tmp_path)
     many_lines = "".join(f'R{n},"a\n\n""b""\n",,\r\n\r\n' + "short\n" * (n % 97 == 0) for n in range(3000))
     (tmp_path / "many_riders.csv").write_bytes(f"\n{RIDER_HEADER}\n{many_lines}".encode())
     whole = CsvDelivery(spark, [str(tmp_path)])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5001", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, SMALL_BLOCKS):
         in_blocks = CsvDelivery(spark, [str(tmp_path)], whole_file_bytes=0)
-    assert rows_of(in_blocks.rejections().drop("text")) == rows_of(whole.rejections().drop("text"))
+    assert rows_of(in_blocks.ledger()) == rows_of(whole.ledger())
+    assert rows_of(in_blocks.rejections()) == rows_of(whole.rejections())
     assert rows_of(in_blocks.of_readable_files("raw_riders")) == rows_of(whole.of_readable_files("raw_riders"))
     assert in_blocks.of_readable_files("raw_riders").where("file_id IS NULL").count() == 3000
 
@@ -140,7 +145,7 @@ def test_large_files_read_in_blocks_give_the_same_as_whole_ones(spark, tmp_path)
 def test_a_large_file_of_one_line_records_is_numbered_across_its_blocks(spark, tmp_path):
     lines = "".join("short\n" if n % 97 == 0 else f'R{n},"a, ""b""",,\r\n\r\n\n' for n in range(1, 3000))
     (tmp_path / "many_riders.csv").write_bytes(f"\ufeff\n{RIDER_HEADER}\n{lines}".encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5001", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, SMALL_BLOCKS):
         delivery = CsvDelivery(spark, [str(tmp_path)], whole_file_bytes=0)
     assert rows_of(delivery.rejections(), "record_no") == [(n,) for n in range(97, 3000, 97)]
     expected = [(f"R{n}", 'a, "b"') for n in range(1, 3000) if n % 97]
@@ -188,3 +193,49 @@ def test_a_new_export_replaces_the_old_files_but_nobody_elses(spark, tmp_path):
     with pytest.raises(FileExistsError):
         export_csv(frame(spark, RIDERS, []), str(tmp_path), "riders")
     assert (tmp_path / "riders/notes.txt").exists()
+
+
+@pytest.mark.parametrize("name", ["plain", '"two\nlines"'])
+def test_a_large_file_loses_nothing_when_the_parallelism_changes_in_mid_load(spark, tmp_path, monkeypatch, name):
+    lines = "".join(f"R{n},{name},,\n" if n % 97 else "short\n" for n in range(1, 3000))
+    (tmp_path / "many_riders.csv").write_text(f"{RIDER_HEADER}\n{lines}\n")
+    parallelism, store = count(3), csv_records.materialize
+
+    def store_and_gain_an_executor(rows):
+        stored = store(rows)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", len(lines) // next(parallelism))
+        return stored
+
+    monkeypatch.setattr(csv_records, "materialize", store_and_gain_an_executor)
+    with session_settings(spark, SMALL_BLOCKS):
+        delivery = CsvDelivery(spark, [str(tmp_path)], whole_file_bytes=0)
+    assert rows_of(delivery.rejections(), "record_no") == [(n,) for n in range(97, 3000, 97)]
+    expected = [(f"R{n}", name.strip('"')) for n in range(1, 3000) if n % 97]
+    assert_same_rows(rows_of(delivery.of_readable_files("raw_riders"), "rider_id", "rider_name"), expected)
+
+
+def test_two_stray_quotes_refuse_a_file_without_gathering_what_lies_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 1000)
+    (tmp_path / "many_riders.csv").write_text(f'{RIDER_HEADER}\nR0,"a\nb",,\nR1,"x,y,z\n{"R2,,,\n" * 3000}R3,x",,\n')
+    records = csv_records.read_records(spark, [str(tmp_path)], whole_file_bytes=0)
+    assert rows_of(records, "record_no", "text") == [(0, RIDER_HEADER), (1, 'R0,"a\nb",,'), (2, 'R1,"x,y,z')]
+    rejections = CsvDelivery(spark, [str(tmp_path)], whole_file_bytes=0).rejections()
+    assert rows_of(rejections, "reason", "text") == [("bad_quoting", 'R1,"x,y,z')]
+
+
+def test_every_landed_file_gets_a_ledger_row_in_batch_and_in_the_stream(spark, warehouse, tmp_path):
+    folder, job = tmp_path / "in box" / "raw_riders", CsvIngest(warehouse)
+    folder.mkdir(parents=True)
+    sound = f"{RIDER_HEADER}\nR1,Aña,,\n"
+    for wave in ({"0.csv": b""}, {"1.CSV": sound.encode(), "2.csv": sound.encode("latin-1"), "3.csv": b""}):
+        for name, content in wave.items():
+            (folder / name).write_bytes(content)
+        job.catch_up(job.watch(str(folder.parent)))
+    batches = (CsvDelivery(spark, [str(folder.parent)], limit).ledger() for limit in (0, 1000))
+    for ledger in (*batches, job.table(LEDGER).read()):
+        assert rows_of(ledger, "file_id", "status", "reason", "records") == [
+            (0, "refused", "bad_header", 0),
+            (1, "loaded", None, 1),
+            (2, "refused", "bad_encoding", 1),
+            (3, "refused", "bad_header", 0),
+        ]

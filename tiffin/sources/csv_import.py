@@ -14,7 +14,7 @@ from tiffin.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from tiffin.sources.scratch import materialize
 
 # Faults that make a whole file unreadable, the gravest first.
-FILE_FAULTS = ("unknown_table", "bad_quoting", "bad_header")
+FILE_FAULTS = ("unknown_table", "bad_encoding", "bad_quoting", "bad_header")
 
 # The columns that tell which file a loaded record came from.
 LINEAGE = ("file_path", "file_id")
@@ -28,7 +28,8 @@ class CsvDelivery:
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES):
         with session_settings(spark, _SHORT_METHODS):
-            self._records = materialize(judge_records(read_records(spark, paths, whole_file_bytes)))
+            judged = judge_records(read_records(spark, paths, whole_file_bytes))
+            self._records = materialize(judged, folders_by="table_no")
         reason = F.col("reason")
         gravity = F.nullif(F.array_position(F.lit(list(FILE_FAULTS)), reason), F.lit(0))
         self._files = materialize(
@@ -80,5 +81,5 @@ class CsvDelivery:
 
     @staticmethod
     def _typed(table: str, records: DataFrame) -> DataFrame:
-        sound = records.where(F.col("target_table") == table).where("record_no > 0 AND reason IS NULL")
+        sound = records.where(f"table_no = {list(RAW_TABLES).index(table)} AND record_no > 0 AND reason IS NULL")
         return sound.select(*LINEAGE, *RAW_TABLES[table].names)
