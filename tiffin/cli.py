@@ -12,13 +12,14 @@ from tiffin.incremental.star_schema import StarSchema
 from tiffin.jobs import predictions
 from tiffin.jobs.reports import REPORTS, publish_reports
 from tiffin.named_queries import named_queries
-from tiffin.plans import loading, refresh
+from tiffin.plans import erasure, loading, refresh
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.quality.assertions import run_warehouse_tests
 from tiffin.schemas import CUSTOMER_UPDATES, ORDERS, RAW_TABLES
 from tiffin.session import start_session
 from tiffin.settings import SERVICE_CITIES, CleaningRules
-from tiffin.sources.warehouse import GRAINS, Warehouse
+from tiffin.sources.partitioning import GRAINS
+from tiffin.sources.warehouse import Warehouse
 from tiffin.streaming.alerts import QualityAlerts
 from tiffin.streaming.csv_ingest import CsvIngest
 from tiffin.streaming.enrichment import EnrichOrders
@@ -146,10 +147,19 @@ def _predict(options: argparse.Namespace) -> None:
     predictions.predict(_warehouse(options), _rules(options), options.model, options.since)
 
 
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the personal data of the accounts that customer updates have closed."""
+    warehouse = _warehouse(options)
+    updates = warehouse.spark.read.schema(CUSTOMER_UPDATES).parquet(options.updates)
+    _print_rows(erasure.erase_accounts(warehouse, erasure.closed_accounts(updates)))
+
+
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small files that loads and streams leave behind. Stop those first."""
+    """Merge the small files and the differences that loads and streams leave behind. Stop those first."""
     warehouse = _warehouse(options)
-    for table in (table for layer in options.layers for table in warehouse.stored_tables(layer)):
+    if (star := StarSchema(warehouse)).is_laid_out():
+        star.fold()
+    for table in warehouse.stored_tables(*options.layers):
         if partitions := table.compact():
             print(f"{table.catalog_name}: rewrote {', '.join(partitions)}")
 
@@ -176,8 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder, shared by all executors")
     stored.add_argument("--prefix", default="", help="put before the layer names in the catalog")
-    stored.add_argument("--grain", choices=GRAINS, default="month", help="size of new tables' time partitions")
-    stored.add_argument("--buckets", type=int, default=8, help="number of partitions of new masters and dimensions")
+    stored.add_argument("--grain", choices=GRAINS, help="size of new tables' time partitions (default: by their rows)")
+    stored.add_argument("--buckets", type=int, help="partitions of new tables that are divided by key (likewise)")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="wall-clock time of the run (default: now)")
     cleaned = argparse.ArgumentParser(add_help=False, parents=[timed])
@@ -213,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, stored).add_argument("--out", required=True, help="folder that gets one subfolder per table")
 
     apply = command(_apply, stored, cleaned)
-    apply.add_argument("--load-id", required=True, help="names the load; repeat a failed load under the same name")
+    apply.add_argument("--load-id", required=True, help="names the load in the journal")
     apply.add_argument("--orders", required=True, help="Parquet files of raw order records")
     apply.add_argument("--updates", help="Parquet files of customer updates")
 
@@ -230,6 +240,8 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("model", choices=predictions.PREDICTIONS)
     predict.add_argument("--since", type=date.fromisoformat, help="first day of orders to predict for (default: all)")
 
+    command(_erase, stored).add_argument("--updates", required=True, help="Parquet files of all customer updates")
+
     compact = command(_compact, stored)
     compact.add_argument("--layers", nargs="+", default=["silver", "gold", "state", "quarantine", "audit"])
 

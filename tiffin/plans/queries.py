@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.measures import or_zero
 from tiffin.operators.rows import stack_labelled
-from tiffin.plans import bronze, dimensions, loading, refresh
+from tiffin.plans import bronze, dimensions, erasure, loading, refresh
 from tiffin.plans.fact import delivery_fact
 from tiffin.plans.silver import read_clean_orders
 from tiffin.plans.wide_table import wide_deliveries
@@ -166,7 +166,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh(warehouse, PREVIOUS_MONTH_RULES, data_dir)
     refresh.RefreshRun.start(warehouse, HISTORY_RULES).build([refresh.SILVER_TABLE, refresh.FACT_TABLE])
     stopped = materialize(refresh.freshness(warehouse))
-    reopened = Warehouse(spark, warehouse.location)
+    reopened = Warehouse(spark, warehouse.location, prefix=warehouse.prefix)
     refresh.resume(reopened)
     return stack_labelled({"stopped": stopped, "resumed": refresh.freshness(reopened)}, "phase")
 
@@ -184,6 +184,18 @@ def build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.withColumn("failed_tests", or_zero("count").cast("int")).drop("count")
 
 
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse on its own copy of the raw tables, and erase the accounts that the updates have closed.
+
+    One row per published view or table, with ``rows_affected``, its old rows that are gone or changed, and its row
+    count and control total afterwards. Orders stay, without their customer, so revenue doesn't change.
+    """
+    warehouse = Warehouse(spark)
+    bronze.store_raw_tables(warehouse, read_raw_tables(spark, data_dir))
+    refresh.refresh(warehouse, HISTORY_RULES)
+    return erasure.erase_accounts(warehouse, erasure.closed_accounts(read_input(spark, data_dir, "customer_updates")))
+
+
 def _publish_dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:
     rows = dimension.build(read_clean_orders(spark, data_dir), read_input(spark, data_dir, dimension.master_table))
     return refresh.model_table(Warehouse(spark), dimension.name).replace(rows)
