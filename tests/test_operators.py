@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from tests.support import assert_same_rows, frame, rows_of
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import within_two_edits
 from tiffin.operators.joins import look_up, repeated_join, salted_join
+from tiffin.operators.neighbours import closest_groups, contenders
 from tiffin.operators.overlap import Overlap, shared_members
 from tiffin.operators.ranking import global_running_totals, percentile, value_distribution
+from tiffin.operators.rows import count_out
 from tiffin.operators.sequences import as_of_join, with_previous
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
@@ -146,6 +148,35 @@ def test_shared_members_with_several_members_that_are_nearly_everywhere(spark, d
     assert_same_rows(rows_of(shared_members(rows, overlap, broad)), expected)
 
 
+@pytest.mark.parametrize("broad", [200, 10, 4])
+def test_closest_groups_with_five_members_that_are_nearly_everywhere(spark, dice, broad):
+    breadths = [60, 60, 55, 50, 30, *(dice.randint(1, 7) for _ in range(50))]
+    groups_of = [dice.sample(range(60), breadth) for breadth in breadths] + [[0, 70, 71]] * 3
+    rows = frame(spark, "member int, group int", [(n, group) for n, groups in enumerate(groups_of) for group in groups])
+    partners = defaultdict(list)
+    for (group, other), shared in Counter(pair for groups in groups_of for pair in permutations(groups, 2)).items():
+        partners[group] += [(-shared, other)] * (shared >= 3)
+    expected = [
+        (group, other, -shared, rank)
+        for group, found in partners.items()
+        for rank, (shared, other) in enumerate(sorted(found)[:5], 1)
+    ]
+    assert_same_rows(rows_of(closest_groups(rows, 5, 3, broad)), expected)
+
+
+def test_members_that_are_everywhere_keep_the_pairs_in_step_with_the_groups(spark):
+    def pairs_among(groups: int) -> int:
+        rows = spark.range(groups).selectExpr("explode(array(-1, -2, -3, -4, -5, id DIV 2)) AS member", "id")
+        return contenders(rows, 5, 3).count()
+
+    assert pairs_among(2000) < 2.1 * pairs_among(1000) < 16_000
+
+
+def test_counting_out_crosses_blocks(spark):
+    found = rows_of(count_out(frame(spark, "key string, last long", [("a", 1), ("b", 2049)]), "last"))
+    assert found == [("a", 1), *(("b", number) for number in range(1, 2050))]
+
+
 def edits(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for number, letter in enumerate(one, 1):

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import ratio
+from tiffin.operators.joins import look_up
+from tiffin.operators.neighbours import closest_groups
 from tiffin.operators.overlap import Overlap, shared_members
-from tiffin.operators.rows import top_per_key
 from tiffin.sources.scratch import materialize
 
 
 def co_ordered(orders: DataFrame, count: int = 5, min_shared: int = 3) -> DataFrame:
     """Per restaurant, the ``count`` others that most of its customers also order from, with confidence and lift."""
     patrons = _patrons(orders)
-    both_ways = shared_members(patrons, Overlap(members=min_shared)).selectExpr(
-        "stack(2, a, b, size_a, size_b, b, a, size_b, size_a)"
-        " AS (restaurant_id, other_restaurant_id, audience, other_audience)",
-        "shared AS shared_customers",
-    )
-    closest_first = [F.desc("shared_customers"), F.asc("other_restaurant_id")]
+    closest = materialize(closest_groups(patrons, count, min_shared))
+    audiences = materialize(patrons.groupBy("restaurant_id").count())
+    sizes = {"group": audiences.toDF("group", "audience"), "other": audiences.toDF("other", "other_audience")}
     confidence = ratio(F.col("shared_customers"), F.col("audience"))
     all_customers = patrons.agg(F.count_distinct("customer_id")).scalar()
-    return top_per_key(both_ways, ["restaurant_id"], closest_first, count, "neighbour_rank").select(
-        "restaurant_id",
-        "neighbour_rank",
-        "other_restaurant_id",
-        "shared_customers",
+    return look_up(closest, sizes).select(
+        F.col("group").alias("restaurant_id"),
+        F.col("rank").alias("neighbour_rank"),
+        F.col("other").alias("other_restaurant_id"),
+        F.col("shared").alias("shared_customers"),
         confidence.alias("confidence"),
         ratio(confidence * all_customers, F.col("other_audience")).alias("lift"),
     )
