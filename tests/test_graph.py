@@ -81,11 +81,24 @@ def test_zones_are_modular(spark, data_root, scale, least):
 
 def test_zones_do_not_depend_on_how_the_orders_are_split(spark, awkward_dir):
     orders = read_clean_orders(spark, awkward_dir)
-    zones = find_zones(orders, iterations=2)
-    assert rows_of(zones) == rows_of(find_zones(orders.repartition(7), iterations=2))
+    zones = find_zones(orders)
+    assert rows_of(zones) == rows_of(find_zones(orders.repartition(7)))
     assert modularity(zones.collect(), orders.dropna(subset=["rider_id", "restaurant_id"]).collect()) >= 0
 
 
 def test_where_everyone_works_with_everyone_there_is_one_zone(spark):
     orders = [order(who + where, rider_id=who, restaurant_id=where) for who in "abc" for where in "xy"]
-    assert find_zones(frame(spark, ORDERS, orders), iterations=1).select("zone_id").distinct().count() == 1
+    assert find_zones(frame(spark, ORDERS, orders)).select("zone_id").distinct().count() == 1
+
+
+def test_nobody_would_be_better_off_in_another_zone(spark, data_root):
+    orders = read_clean_orders(spark, str(data_root / "sf0.01")).dropna(subset=["rider_id", "restaurant_id"])
+    zone_of = {(row.role, row.id): row.zone_id for row in find_zones(orders).collect()}
+    ends = [(("rider", row.rider_id), ("restaurant", row.restaurant_id)) for row in orders.collect()]
+    for links in (ends, [pair[::-1] for pair in ends]):
+        volumes, shared = Counter(zone_of[other] for _, other in links), defaultdict(Counter)
+        for party, other in links:
+            shared[party][zone_of[other]] += 1
+        for party, ties in shared.items():
+            best = min(ties, key=lambda zone: (ties.total() * volumes[zone] - ties[zone] * len(links), zone))
+            assert zone_of[party] == best

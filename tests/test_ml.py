@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, expected_rows, frame, order, rows_of, write_inputs
+from tests.support import area_under_roc, assert_same_rows, expected_rows, frame, order, rows_of, write_inputs
 from tiffin.ml import queries, review
-from tiffin.ml.recommendations import recommend
+from tiffin.ml.recommendations import recommend, related_restaurants
 from tiffin.plans.silver import clean_orders
 from tiffin.schemas import ORDERS
 from tiffin.settings import HISTORY_RULES
@@ -28,10 +28,6 @@ def orders(data_dir):
     return pd.DataFrame(expected_rows("silver_orders", data_dir))
 
 
-def area_under_roc(truth: pd.Series, score: pd.Series) -> float:
-    return (score.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
-
-
 def test_failure_risk_ranks_and_is_calibrated(spark, data_dir):
     scored = queries.delivery_failure_model(spark, data_dir).toPandas()
     assert area_under_roc(scored.not_delivered, scored.risk) >= 0.62
@@ -83,6 +79,36 @@ def test_recommendations_run_out_only_with_the_candidates(spark, nothing_is_smal
     assert rows_of(recommend(frame(spark, ORDERS, rows)).groupBy("customer_id").count()) == [("most", 2), ("one", 5)]
 
 
+def switches(spark, trails: dict[str, list[str]]):
+    """Orders in which each customer goes through these restaurants, one a day."""
+    rows = [
+        order(f"{who}-{day}", datetime(2024, 1, day), customer_id=who, restaurant_id=where)
+        for who, trail in trails.items()
+        for day, where in enumerate(trail, 1)
+    ]
+    return frame(spark, ORDERS, rows)
+
+
+def test_a_restaurant_with_many_equal_neighbours_still_counts(spark):
+    trails = {f"C{n}": ["hub", f"T{n:03d}"] for n in range(150)} | {"regular": ["hub"]}
+    listed = recommend(switches(spark, trails)).where("customer_id = 'regular'")
+    assert_same_rows(rows_of(listed, "restaurant_id", "score"), [(f"T{n:03d}", 1 / 150) for n in range(5)])
+
+
+def test_treating_a_chain_as_a_hub_changes_no_recommendation(spark, nothing_is_small):
+    dice = np.random.default_rng(1)
+    trails = {f"C{n}": ["chain", *(f"T{n % 12}-{k}" for k in dice.integers(0, 5, 2))] for n in range(300)}
+    history = switches(spark, trails)
+    assert rows_of(recommend(history, many_links=10)) == rows_of(recommend(history, many_links=1000))
+
+
+def test_a_chains_customers_are_not_joined_to_all_its_links(spark):
+    visits = [(f"C{n}", "chain", f"T{n}") for n in range(1000)]
+    moves = frame(spark, "customer_id string, previous string, restaurant_id string", visits)
+    tried = moves.selectExpr("customer_id", "explode(array(previous, restaurant_id)) AS restaurant_id")
+    assert related_restaurants(moves, tried, count=5, many_links=100).count() <= 10 * 1000
+
+
 def test_clusters_explain_the_spread(spark, data_dir):
     rows = queries.customer_clusters(spark, data_dir).toPandas()
     points = pd.concat([np.log(rows.total_orders), np.log1p(rows.mean_value), rows.iloc[:, 3:6]], axis=1)

@@ -7,30 +7,34 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import look_up, repeated_join, salted_join
 from tiffin.operators.rows import first_per_key, stack_labelled
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, release
 
 
-def find_zones(orders: DataFrame, iterations: int = 4) -> DataFrame:
+def find_zones(orders: DataFrame) -> DataFrame:
     """Put each rider and restaurant in one zone, named after one of its riders.
 
     This is label propagation that maximises modularity (Barber and Clark, Phys. Rev. E 80, 2009). Each rider starts as
     a zone. Restaurants and riders then take turns to join the zone with which they share the most orders beyond what
     its size would explain, so a chain that works everywhere pulls nobody in. Taking turns keeps labels from swinging,
     and ties go to the lowest label, so the same input gives the same zones. A turn stores only one row per id.
+
+    It runs until no label moves. That comes, because each move raises the modularity, or keeps it and lowers a label.
     """
-    if iterations < 1:
-        raise ValueError("At least one iteration is needed")
     ends = ["rider_id", "restaurant_id"]
     pairs = materialize(orders.dropna(subset=ends).groupBy(*ends).agg(F.count("*").alias("shared")))
     all_orders = pairs.agg(F.sum("shared")).first()[0] or 1
     workloads = {key: pairs.groupBy(key).agg(F.sum("shared").alias(f"{key}_orders")) for key in ends}
     edges = materialize(look_up(pairs, workloads))
 
-    riders = workloads["rider_id"].selectExpr("rider_id", "rider_id AS zone_id", "rider_id_orders AS orders")
+    before = materialize(workloads["rider_id"].toDF("rider_id", "orders").withColumn("zone_id", F.col("rider_id")))
     with repeated_join(edges, "rider_id") as by_rider, repeated_join(edges, "restaurant_id") as by_restaurant:
-        for _ in range(iterations):
-            restaurants = _take_turn("restaurant_id", riders, by_rider, all_orders)
+        while True:
+            restaurants = _take_turn("restaurant_id", before, by_rider, all_orders)
             riders = _take_turn("rider_id", restaurants, by_restaurant, all_orders)
+            if riders.join(before, ["rider_id", "zone_id"], "left_anti").isEmpty():
+                break
+            release(before, restaurants)
+            before = riders
     by_role = {"rider": riders, "restaurant": restaurants}
     zoned = stack_labelled({role: ids.withColumnRenamed(f"{role}_id", "id") for role, ids in by_role.items()}, "role")
     # Where the orders have no zones to find, one zone for all is the honest answer.
@@ -40,13 +44,14 @@ def find_zones(orders: DataFrame, iterations: int = 4) -> DataFrame:
 
 def _take_turn(key: str, others: DataFrame, with_edges: Callable[[DataFrame], DataFrame], all_orders: int) -> DataFrame:
     """Each ``key`` with its ``orders``, its best ``zone_id`` among those of ``others``, and the orders ``shared``."""
-    zone_shares = others.groupBy("zone_id").agg((F.sum("orders") / all_orders).alias("zone_share"))
-    labels = salted_join(others.drop("orders", "shared"), zone_shares, "zone_id")
+    volumes = others.groupBy("zone_id").agg(F.sum("orders").alias("volume"))
+    labels = salted_join(others.drop("orders", "shared"), volumes, "zone_id")
     ties = with_edges(labels).groupBy(key, "zone_id").agg(
-        F.sum("shared").alias("shared"), F.max(f"{key}_orders").alias("orders"), F.max("zone_share").alias("zone_share")
+        F.sum("shared").alias("shared"), F.max(f"{key}_orders").alias("orders"), F.max("volume").alias("volume")
     )
-    best_first = [F.expr("shared - orders * zone_share").desc(), F.asc("zone_id")]
-    return materialize(first_per_key(ties, [key], best_first).drop("zone_share"))
+    # In whole numbers, since a tie that rounding breaks now this way and now that could keep labels moving for ever.
+    gain = F.expr(f"CAST(shared AS decimal(18, 0)) * {all_orders} - CAST(orders AS decimal(18, 0)) * volume")
+    return materialize(first_per_key(ties, [key], [gain.desc(), F.asc("zone_id")]).drop("volume"))
 
 
 def _modularity(zoned: DataFrame, all_orders: int) -> float:
