@@ -6,6 +6,7 @@ Using Empirical Cumulative Distribution Functions" (TKDE 2022). The largest term
 """
 
 import math
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,10 @@ from tiffin.sources.warehouse import Warehouse
 # A score this high comes about by chance in roughly one order of a thousand.
 REVIEW_BITS = 18
 
+# An account is new on the day of its signup and for this many days after.
+NEW_ACCOUNT_DAYS = 7
+
 _MODEL = "order_review"
-_TOP_LEVEL = 30
 
 # Each signal as SQL, scaled so that ordinary orders are near 0 and one level is a noticeable step.
 _SIGNALS = {
@@ -31,12 +34,14 @@ _SIGNALS = {
     "order_burst": "log2(orders_that_hour) * 3",
     "same_rider": "(orders_with_rider - 1) / (customer_orders + 5) * 30",
     "unpaid_cash_orders": "IF(is_cash, unpaid_cash_orders / (cash_orders + 3), 0) * 20",
-    "large_order_on_new_account": "IF(order_date > signup_date + 7, 0, log2(greatest(order_total, 1) / 250)) * 3",
+    "large_order_on_new_account": (
+        f"IF(datediff(order_date, signup_date) BETWEEN 0 AND {NEW_ACCOUNT_DAYS}, log2(order_total / 250), 0) * 3"
+    ),
 }
 
 
 def order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order's ids with its level, 0 to 30, on each signal. A signal that can't be told is 0."""
+    """Each order's ids with its level, from 0 up, on each signal. A signal that can't be told is 0."""
     is_cash = F.upper("payment_method").isin("CASH", "CASH ON DELIVERY").eqNullSafe(True)
     has_customer = F.isnotnull("customer_id")
     rows = materialize(
@@ -62,13 +67,16 @@ def order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "sitting": rows.groupBy("sitting").agg(count.alias("orders_that_hour")).where("orders_that_hour > 1"),
         "pairing": rows.groupBy("pairing").agg(count.alias("orders_with_rider")).where("orders_with_rider > 1"),
     }
-    levels = [f"int(least(greatest({signal}, 0), {_TOP_LEVEL})) AS {name}" for name, signal in _SIGNALS.items()]
+    levels = [f"int(greatest({signal}, 0)) AS {name}" for name, signal in _SIGNALS.items()]
     return look_up(rows, materialize_all(context)).selectExpr("order_id", "customer_id", "rider_id", *levels)
 
 
 def fit_normal_behaviour(warehouse: Warehouse, signals: DataFrame) -> None:
-    """Store the surprise of reaching each level of each signal. Only the histogram of levels is collected."""
-    counts = {name: [0] * (_TOP_LEVEL + 1) for name in _SIGNALS}
+    """Store the surprise of reaching each level of each signal. Only the histogram of levels is collected.
+
+    Levels are logarithms or ratios, so there are a few hundred at most.
+    """
+    counts = {name: Counter() for name in _SIGNALS}
     levels = signals.unpivot([], list(_SIGNALS), "signal", "level")
     for name, level, count in levels.groupBy("signal", "level").count().collect():
         counts[name][level] = count
@@ -78,7 +86,7 @@ def fit_normal_behaviour(warehouse: Warehouse, signals: DataFrame) -> None:
 def review_scores(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
     """Each order's ``score``, the signal that adds most to it (null if none does), and whether it needs a look."""
     surprise = ModelStore(warehouse, _MODEL).current()
-    bits = {name: f"double(array{tuple(surprise[name])}[{name}])" for name in _SIGNALS}
+    bits = {name: _bits(name, surprise[name]) for name in _SIGNALS}
     strongest = F.greatest(*(F.expr(f"struct({term} AS bits, '{name}' AS signal)") for name, term in bits.items()))
     score = F.expr(" + ".join(bits.values()))
     return signals.select(
@@ -89,6 +97,13 @@ def review_scores(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
     )
 
 
-def _surprise(histogram: list[int]) -> list[float]:
-    at_or_above = list(accumulate(reversed(histogram)))[::-1]
+def _surprise(histogram: Counter) -> list[float]:
+    """For each level up to the first that no order has reached."""
+    at_or_above = list(accumulate(histogram[level] for level in range(max(histogram, default=0) + 1, -1, -1)))[::-1]
     return [round(math.log2((at_or_above[0] + 1) / (count + 1)), 6) for count in at_or_above]
+
+
+def _bits(level: str, surprise: list[float]) -> str:
+    """Each level beyond those that were learnt adds one bit, so the most extreme orders don't tie."""
+    last = len(surprise) - 1
+    return f"double(array{tuple(surprise)}[least({level}, {last})] + greatest({level} - {last}, 0))"
