@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import plain_tokenizer, prose
+from tiffin.llm import tokens
 from tiffin.llm.settings import STORE_VOCABULARY, TRAINING_VOCABULARY
 from tiffin.llm.tokens import WordEncoder
 
@@ -34,6 +35,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(file, texts):
     assert_same_ids(forgetful_encoder(file), plain_tokenizer(file), texts)
 
 
+def test_a_text_of_many_blocks_gets_the_ids_of_the_whole(monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_AT_ONCE", 10)
+    for words in (9, 10, 11, 500):
+        assert_same_ids(forgetful_encoder(TRAINING_VOCABULARY), plain_tokenizer(), [prose(1, words), ""])
+
+
 def test_a_vocabulary_that_treats_the_start_of_a_text_specially_gets_whole_texts():
     tokenizer = Tokenizer.from_str(plain_tokenizer().to_str())
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

@@ -26,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
+_WORDS_AT_ONCE = 500_000
 _WORDS_PER_CALL = 512
 
 # The table is entered through 2^22 slots, chosen by multiplying a word's ends with two arbitrary odd numbers.
@@ -116,10 +117,16 @@ class WordEncoder:
         if self._by_word:
             is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
+        blocks = (cuts[first : first + _WORDS_AT_ONCE + 1] for first in range(0, len(cuts), _WORDS_AT_ONCE))
+        ids, lengths = zip(*(self._look_up(data[block[0] : block[-1]], block - block[0]) for block in blocks))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))[np.searchsorted(cuts, text_bounds)]
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the cuts, and how many each has."""
         numbers = self._number(cut_into_bytes(data, cuts), _slots(data, cuts))
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        return self._ids[ranges(starts, lengths)], lengths
 
     def _number(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
         """Each word's place in the table. One that its slot doesn't lead to is encoded and added.
