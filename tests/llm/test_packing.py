@@ -45,13 +45,14 @@ def test_every_id_of_odd_documents_lies_in_exactly_one_piece(spark, vocabulary):
 
 
 def test_long_pieces_go_first_and_short_ones_fill_the_gaps(spark, vocabulary):
-    rows = [(tokens, " a" * (tokens - 1)) for tokens in (2, 3, 4, 6, 7)]
+    rows = [(tokens, " a" * (tokens - 1)) for tokens in (2, 3, 4, 6, 7, 9)]
     packed = sequences(pack(documents(spark, rows), vocabulary, capacity=10), pad_id=9, capacity=10)
     word = plain_ids(" a")[0]
     assert [(row.doc_ids, ids_in(row.token_ids)) for row in packed.orderBy("sequence_id").collect()] == [
+        ([9], [word] * 8 + [1, 9]),
         ([7, 3], [word] * 6 + [1] + [word] * 2 + [1]),
         ([6, 4], [word] * 5 + [1] + [word] * 3 + [1]),
-        ([2], [word, 1] + [9] * 8),
+        ([2], [word, 1]),
     ]
 
 

@@ -95,15 +95,19 @@ def pack(
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Put pieces together: ``sequence_id``, the padded ``token_ids``, and the pieces' ``doc_ids`` and ``lengths``."""
+    """Put pieces together: ``sequence_id``, the padded ``token_ids``, and the pieces' ``doc_ids`` and ``lengths``.
+
+    A sequence whose length is a power of two isn't padded, since it can be batched with others of that length.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    width = F.when(F.bit_count("filled") == 1, F.col("filled")).otherwise(capacity).cast("int")
+    padded = F.rpad(joined, width * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
+        .agg(in_order.alias("pieces"), F.sum("length").alias("filled"))
         .withColumns({"token_ids": padded, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")})
-        .drop("pieces")
+        .drop("pieces", "filled")
     )
 
 
