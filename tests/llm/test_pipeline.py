@@ -1,8 +1,11 @@
 import inspect
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -17,6 +20,14 @@ from tiffin.sources.scratch import materialize
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUERIES = [one for _, one in inspect.getmembers(queries, inspect.isfunction) if one.__module__ == queries.__name__]
 
+LOAD_WITHOUT_THE_LIBRARY = """
+import pickle, sys
+from pyspark.core import broadcast
+sys.modules["tiffin"], broadcast._from_id = None, int
+while sys.stdin.buffer.peek():
+    pickle.load(sys.stdin.buffer)
+"""
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, corpus_dir):
@@ -49,8 +60,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 
 @pytest.mark.parametrize("query", [corpus_pipeline.run, *QUERIES], ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results(spark, empty_dir, query):
+def test_empty_tables_give_empty_results_and_tasks_carry_their_code(spark, empty_dir, monkeypatch, query):
+    tasks, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *arguments: tasks.append(dumps(*arguments)) or tasks[-1])
     assert query(spark, empty_dir).collect() == []
+    assert bool(tasks) != (query is queries.secret_findings)
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_LIBRARY], input=b"".join(tasks), check=True)
 
 
 def test_tasks_that_fail_half_way_change_no_result(spark, vocabulary, data_root, tmp_path):

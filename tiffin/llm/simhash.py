@@ -35,6 +35,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     Words are parted by ASCII white space, and only A to Z are lower-cased. A text of fewer words is one shingle.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
