@@ -4,6 +4,8 @@ Each stage takes a session, what the stage before it kept, and the data folder.
 that they were given. Null, empty, very long and repeated rows are treated as the stage's operator documents it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from tiffin.llm.packing import pack
 from tiffin.llm.secret_scan import redact_secrets
 from tiffin.llm.settings import house_mixture, training_vocabulary
 from tiffin.llm.simhash import drop_near_duplicates
-from tiffin.sources.scratch import materialize
+from tiffin.session import start_session
+from tiffin.sources.scratch import materialize, release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, read again, and kept until the next one is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(given)
     return docs
+
+
+def main() -> None:
+    """Prepare the documents of a data folder for training, and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the result")
+    options = parser.parse_args()
+    run(start_session("corpus-pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
