@@ -148,6 +148,17 @@ def test_a_correction_takes_an_order_away_from_its_rider(spark, warehouse, tmp_p
         assert rows_of(star.dimensions[RIDER].table.read().where("rider_id = 'R1'"), *shown) == [expected]
 
 
+def test_a_table_that_starts_empty_divides_its_list_of_ids_as_it_grows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "month", partition_rows=200)
+    orders, listed = OrderStore(warehouse), warehouse.table("state", "silver_orders_times")
+    orders.merge(frame(spark, ORDERS, [order("O0000")]), FEED_RULES, "first")
+    assert len(listed.partitions()) == 1
+    orders.merge(frame(spark, ORDERS, [order(f"O{n:04d}") for n in range(3000)]), FEED_RULES, "many")
+    assert len(listed.partitions()) >= 15
+    orders.merge(frame(spark, ORDERS, [order("O0000", "2024-07-01"), order("O2999", "2024-01-01")]), FEED_RULES, "late")
+    assert rows_of(orders.table.read().groupBy("order_month").count(), "count") == [(1,), (2999,)]
+
+
 def rows_moved_by_a_small_load(spark, folder: Path, monkeypatch, days: int) -> tuple[int, int]:
     """The stored rows that a load of ten records reads and writes, after 100 orders a day, a third at one chain."""
 

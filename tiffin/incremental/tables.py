@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tiffin.functions.dates import wall_clock
 from tiffin.operators.joins import salted_join
 from tiffin.operators.sizes import is_small
-from tiffin.sources.files import JsonLog
+from tiffin.sources.files import Folder, JsonLog
 from tiffin.sources.partitioning import Partitioning, by_period
 from tiffin.sources.warehouse import Table, Warehouse
 
@@ -60,6 +60,26 @@ class IncrementalTable(Table):
                 self.replace_partitions(kept.unionByName(rows), partitions)
 
 
+class LookupTable(IncrementalTable):
+    """A table in the layer ``state`` that loads append to and look keys up in.
+
+    Its owner sums it up and divides it anew whenever it has grown fourfold, which in the long run costs a constant
+    amount per row. So it may start empty.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, layout: Layout):
+        super().__init__(warehouse, "state", name, layout)
+
+    def reset(self, rows: DataFrame, sized_by: DataFrame | None = None, **properties) -> None:
+        super().reset(rows, sized_by, **properties)
+        self.note(sized_at_bytes=Folder(self.spark, self.path).total_bytes())
+
+    def is_outgrown(self) -> bool:
+        """Whether it is time to reset the table from its own rows. A partition's rows take a byte each at least."""
+        limit = 4 * max(self.properties.get("sized_at_bytes", 0), self._warehouse.partition_rows)
+        return Folder(self.spark, self.path).total_bytes() > limit
+
+
 class Span(NamedTuple):
     """A stretch of time, both ends included."""
 

@@ -44,6 +44,10 @@ class Folder:
         """The sizes in bytes of the files directly inside."""
         return [entry.getLen() for entry in self._entries() if entry.isFile()]
 
+    def total_bytes(self) -> int:
+        """The size of all files at any depth."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self.file_system.open(self._path_of(self.hadoop_path, name))

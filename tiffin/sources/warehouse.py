@@ -96,7 +96,7 @@ class Warehouse:
         self.spark = spark
         self.location = Folder(spark, str(location or new_folder(spark, "warehouse"))).absolute_path()
         self.prefix = prefix if location else f"scratch_{prefix}"
-        self._grain, self._buckets, self._partition_rows = grain, buckets, partition_rows
+        self._grain, self._buckets, self.partition_rows = grain, buckets, partition_rows
 
     def table(self, layer: str, name: str) -> "Table":
         """A handle on a table, whether or not it has been stored yet."""
@@ -111,7 +111,7 @@ class Warehouse:
 
     def by_time(self, time_column: str, rows: DataFrame) -> Partitioning:
         """One folder per month, day or hour, for a table of such rows."""
-        return by_period(time_column, self._grain or fitting_grain(rows, time_column, self._partition_rows))
+        return by_period(time_column, self._grain or fitting_grain(rows, time_column, self.partition_rows))
 
     def by_key(self, keys: Sequence[str], rows: DataFrame) -> Partitioning:
         """Folders chosen by the hash of the keys, for a table of this many rows."""
@@ -139,7 +139,7 @@ class Warehouse:
         return self.spark.table(self.catalog_name(layer, name))
 
     def _buckets_for(self, rows: DataFrame) -> int:
-        return self._buckets or rows.count() // self._partition_rows + 1
+        return self._buckets or rows.count() // self.partition_rows + 1
 
 
 class Table:
