@@ -101,6 +101,8 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, budget: Windo
     The system turn is the first turn, if that is its role. A turn that doesn't fit beside it is never cut or dropped:
     it gets a window of its own, marked ``over_budget``. A null text or role is empty. Rows are ordered by ``turn`` with
     nulls last, then by role and text, and a repeated row is a repeated turn. Rows without an id are one conversation.
+
+    The windows of a segment come out next to each other and in order.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
@@ -113,6 +115,15 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, budget: Windo
     )
 
 
+def split_by_length(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the conversations that are one segment, and those of the longer ones, if there are any."""
+    long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > budget.segment_turns).drop("count"))
+    if long_ids.isEmpty():
+        return turns, None
+    short, long = (salted_join(turns, long_ids, "conv_id", how, null_safe=True) for how in ("left_anti", "left_semi"))
+    return short, long
+
+
 def _turn_order() -> list[Column]:
     return lowest_first(["turn", "role", "text"])
 
@@ -121,10 +132,9 @@ def _in_segments(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     """Add ``segment`` and ``purpose``, and copies of the turns that a later segment repeats."""
     size = budget.segment_turns
     whole = rows.withColumns({"segment": F.lit(0).cast("long"), "purpose": F.lit(_OWN)})
-    long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > size).select("conv_id"))
-    if long_ids.isEmpty():
-        return whole
-    short, long = (salted_join(whole, long_ids, "conv_id", how, null_safe=True) for how in ("left_anti", "left_semi"))
+    short, long = split_by_length(whole, budget)
+    if long is None:
+        return short
     sliced = range_slices(long, ["conv_id", *_turn_order()])
     numbered = running_total(sliced, ["conv_id"], _turn_order(), F.col(SLICE), F.lit(1), "position")
     own = materialize(numbered.withColumn("segment", F.expr(f"(position - 1) DIV {size}")))
