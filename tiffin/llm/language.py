@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.batches import each_value, portions
 from tiffin.llm.corpus import whole_text, wrapped
 from tiffin.operators.rows import top_per_key
+from tiffin.session import task_count
 from tiffin.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -32,6 +33,7 @@ LEAST_SCORE = 0.2
 
 _GAP = ord(" ")
 _CODE_POINTS_AT_ONCE = 500_000
+_PIECES = 1024
 
 # An n-gram's key is its code points as the digits of a number in this odd base beyond Unicode, modulo 2^63.
 _BASE = np.uint64(1_114_117)
@@ -104,7 +106,11 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE) -> LanguagePro
         .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("count"))
     )
-    ranked = materialize(top_per_key(counts, ["lang"], [F.desc("count"), F.asc("ngram")], size, "rank"))
+    # A language's n-grams are ranked in many pieces first, so that no task has to sort them all.
+    pieces = counts.withColumn("piece", F.pmod(F.xxhash64("ngram"), F.lit(min(task_count(docs.sparkSession), _PIECES))))
+    commonest_first = [F.desc("count"), F.asc("ngram")]
+    leading = top_per_key(pieces, ["lang", "piece"], commonest_first, size, "rank")
+    ranked = materialize(top_per_key(leading, ["lang"], commonest_first, size, "rank"))
     if ranked.select("lang").distinct().count() > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     table = ranked.toArrow()
