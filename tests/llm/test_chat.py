@@ -92,3 +92,7 @@ def test_odd_turns(spark, vocabulary):
     ]
     assert targets(windows) == ["", long_text, "last"]
     assert [window.over_budget for window in windows] == [False, True, False]
+
+
+def test_an_empty_table_gives_no_windows(spark, vocabulary):
+    assert windows_by_conversation(spark, vocabulary, [], WindowBudget()) == {}

@@ -63,3 +63,7 @@ def test_odd_documents_get_one_fingerprint_per_different_text_without_python(spa
     assert signed.count() == len(rows) and not runs_python(signed)
     assert len(found) == len({text or "" for _, text in rows}) == len({digits for _, digits in found})
     assert {len(digits) for _, digits in found} == {64 * 8}
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert OrderMinHash().with_signatures(documents(spark, [])).collect() == []

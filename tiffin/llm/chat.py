@@ -102,7 +102,8 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, budget: Windo
     it gets a window of its own, marked ``over_budget``. A null text or role is empty. Rows are ordered by ``turn`` with
     nulls last, then by role and text, and a repeated row is a repeated turn. Rows without an id are one conversation.
 
-    The windows of a segment come out next to each other and in order.
+    Other columns are ignored, and an empty table gives no windows. The windows of a segment come out next to each
+    other and in order.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text().alias("text")

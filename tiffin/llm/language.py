@@ -59,7 +59,8 @@ class LanguageProfiles:
         """Every row with ``lang_pred`` and ``score``, in place of any columns of those names. Only the text is used.
 
         The score is 1 less the distance as a share of the greatest possible. If languages tie, the first by name wins.
-        A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learnt.
+        A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learnt. A long
+        text is counted whole, stretch by stretch. Repeated rows repeat, and an empty table stays empty.
         """
         judged = docs.withColumn("lang_pred", self._verdict())
         return judged.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})

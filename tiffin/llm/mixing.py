@@ -80,7 +80,9 @@ class Mixture:
     """A recipe worked out for a corpus. The result doesn't depend on the order or the partitioning of the rows.
 
     Rows with the same id and text share a draw, so an epoch takes all of them or none. A null or negative number of
-    tokens is 0. A leaf without tokens gets nothing. If the corpus can't supply the budget, it supplies all it can.
+    tokens is 0. A leaf without tokens gets nothing. If the corpus can't supply the budget, it supplies all it can,
+    which for an empty table is nothing. Documents are never cut, so a leaf falls short of its budget by less than the
+    one at which its prefix ends. A null text is empty, and other columns may have any name.
 
     Attributes:
         leaves: For each leaf its ``path`` of names, the ``tokens`` that it has, and its ``budget``.

@@ -53,7 +53,11 @@ class OrderMinHash:
         return let(F.transform(kmers, lambda kmer: F.xxhash64(kmer)), self._select_tuples)
 
     def with_signatures(self, docs: DataFrame) -> DataFrame:
-        """Every row, repeated or not, with the ``signature`` of its whole text in place of any column of that name."""
+        """Every row, repeated or not, with the ``signature`` of its whole text in place of any column of that name.
+
+        Only the text is used, and equal texts have equal signatures. Time grows as ``n log n`` in a text's length.
+        Equal k-mers are numbered from the left. An empty table stays empty.
+        """
         return docs.withColumn("signature", self.signature(whole_text()))
 
     def _select_tuples(self, kmers: Column) -> Column:

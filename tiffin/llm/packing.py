@@ -77,6 +77,7 @@ def pack(
 
     Every row is a document, also if it repeats or has no id. A null or empty text is just the end id. Equally long
     pieces are placed in order of id. Unless rows repeat, the result doesn't depend on how the input is partitioned.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

@@ -68,7 +68,10 @@ class QualityModel:
         return quality_score(F.coalesce(text, F.lit("")).cast("binary"))
 
     def classify(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Every row with ``score`` and ``predicted`` (1 from ``threshold`` on), in place of columns of those names."""
+        """Every row with ``score`` and ``predicted`` (1 from ``threshold`` on), in place of columns of those names.
+
+        Only the text is used, all of it, so equal texts tie. Repeated rows repeat, and an empty table stays empty.
+        """
         scored = docs.withColumn("score", self.score(whole_text()))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

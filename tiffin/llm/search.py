@@ -47,7 +47,8 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and an integer ``vector``, such as :func:`quantize` gives. Ties go to the smaller id,
     and a query never finds its own id. Rows with a null id, vector or component take no part. An id that repeats
-    counts once, with its lowest vector. A vector that is shorter than others goes on with zeros.
+    counts once, with its lowest vector. A vector that is shorter than others goes on with zeros. Other columns are
+    ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

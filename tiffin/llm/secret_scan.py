@@ -69,7 +69,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     """For every row, repeated or not: ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 
     Places are code points from 0, and the end is exclusive. Spans are ordered by start, then as the rules are; those of
-    different rules may overlap. A null or empty text has none.
+    different rules may overlap. A null or empty text has none, and a long one is searched whole. Other columns are
+    ignored, and an empty table gives an empty result.
 
     ``index`` is a stored result of ``build_index`` for these documents. Without it, one is built for these rules.
     """

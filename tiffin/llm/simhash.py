@@ -4,6 +4,7 @@ Documents are linked if their fingerprints differ in few bits, and a group is al
 others. Copies share one fingerprint, and only different fingerprints are compared.
 
 A null, empty or blank text has fingerprint 0 and is linked like any other. Texts are read whole, however long.
+Columns other than ``doc_id`` and ``text`` may have any name, and an empty table gives an empty result.
 """
 
 import re

@@ -43,7 +43,8 @@ class TokenStore:
         """Encode every row, each followed by the end id, in ascending order of ``doc_id``. The folder must be empty.
 
         A null or empty text is just the end id. Rows without an id come last. Rows of one id are all stored, in order
-        of their text's hash, as copies 0, 1, and so on. An empty table gives a store without keys.
+        of their text's hash, as copies 0, 1, and so on. A text lies in one shard, however long it is. Other columns are
+        ignored, and an empty table gives a store without keys.
         """
         if self._folder.any_name() is not None:
             raise FileExistsError(f"{self._folder.path} is not empty")
