@@ -143,6 +143,14 @@ def test_a_swap_that_dies_between_delete_and_rename_loses_nothing(spark, warehou
     assert rows_of(warehouse.published("gold", "numbers"), "id") == [(0,), (1,), (2,), (3,), (10,), (12,)]
 
 
+def test_what_a_killed_append_left_behind_never_joins_a_later_one(spark, warehouse):
+    table = warehouse.table("gold", "numbers")
+    table.replace(spark.range(2), BY_PARITY)
+    spark.range(98, 99).write.parquet(f"{table.path}/_temporary/0/task_20250101_0001_m_000000/parity=0")
+    table.append(spark.range(2, 3), [0])
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_resuming_after_a_load_changes_nothing(spark, warehouse, data_dir):
     refresh.refresh(warehouse, CleaningRules(datetime(2024, 6, 1)), data_dir)
     star = StarSchema(warehouse, [refresh.FACT_TABLE])

@@ -74,6 +74,9 @@ class LookupTable(IncrementalTable):
         super().reset(rows, sized_by, **properties)
         self.note(sized_at_bytes=Folder(self.spark, self.path).total_bytes())
 
+    def register(self, changed_partitions: Sequence = ()) -> None:
+        """Only its owner reads it, so it stays out of the catalog, which would have to list its partitions."""
+
     def is_outgrown(self) -> bool:
         """Whether it is time to reset the table from its own rows. A partition's rows take a byte each at least."""
         limit = 4 * max(self.properties.get("sized_at_bytes", 0), self._warehouse.partition_rows)

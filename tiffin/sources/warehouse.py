@@ -35,6 +35,8 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 _NO_LAYERS = ("checkpoints", "models", "refresh_runs")
 _ROW_FOLDERS = ("blue", "green", "staging", "journal")
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -222,7 +224,9 @@ class Table:
     def append(self, rows: DataFrame, partitions: Sequence = ()) -> None:
         """Add rows to a partitioned table. Name their ``partitions`` if they are known, to save looking for them."""
         self._swap_in_staged()
-        self.partitioning.gathered(rows).write.parquet(self.path, "append", self.partitioning.column)
+        # Jobs under one attempt number share a work folder, so this one would also commit what a killed one left there.
+        writer = self.partitioning.gathered(rows).write.option(_ATTEMPT_SETTING, uuid.uuid4().int % 2**31)
+        writer.parquet(self.path, "append", self.partitioning.column)
         self.register(partitions)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence, gather: bool = True, **properties) -> None:
