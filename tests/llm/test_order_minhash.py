@@ -6,20 +6,26 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_documents, prose, runs_python
-from tests.support import frame, rows_of
+from tests.support import rows_of
 from tiffin.llm.order_minhash import OrderMinHash, as_hex, likeness
 
 POSITION_BITS = 28
 
 
+def high_bits(content: bytes, seed: int) -> int:
+    return (xxhash.xxh64_intdigest(content, seed) << POSITION_BITS) % 2**64
+
+
 def plain_tuples(text: str, k: int, tuple_size: int, entries: int) -> list[tuple[str, ...]]:
     """For each entry, the k-mers that are smallest in its ordering, in the order of the text."""
     seen, numbered, padded = Counter(), [], f" {text}"
     seed = xxhash.xxh64_intdigest(bytes(4), 42)
     for position in range(len(padded)):
         kmer = padded[position : position + k]
-        key = xxhash.xxh64_intdigest(kmer.encode(), 42) >> POSITION_BITS << POSITION_BITS | seen[kmer]
-        numbered.append((position, kmer, xxhash.xxh64_intdigest(key.to_bytes(8, "little"), seed)))
+        key = high_bits(kmer.encode("utf-32-be"), seed)
+        if seen[kmer]:
+            key = high_bits((key | seen[kmer]).to_bytes(8, "little"), 42)
+        numbered.append((position, kmer, key))
         seen[kmer] += 1
     points = [2**63 + entry * 2**64 // entries for entry in range(entries)]
     smallest = (sorted(numbered, key=lambda item: (item[2] - point) % 2**64)[:tuple_size] for point in points)
@@ -27,14 +33,14 @@ def plain_tuples(text: str, k: int, tuple_size: int, entries: int) -> list[tuple
 
 
 def likenesses(spark, minhash: OrderMinHash, text: str, others: list[str]) -> list[float]:
-    pairs = frame(spark, "n int, one string, other string", [(n, text, other) for n, other in enumerate(others)])
-    alike = likeness(minhash.signature(F.col("one")), minhash.signature(F.col("other")))
-    return [value for _, value in rows_of(pairs.select("n", alike))]
+    signed = minhash.with_signatures(documents(spark, enumerate([text, *others])))
+    alike = likeness(F.lit(signed.where("doc_id = 0").first().signature), F.col("signature"))
+    return [value for _, value in rows_of(signed.where("doc_id > 0").select("doc_id", alike))]
 
 
 def test_entries_are_equal_exactly_where_the_plainly_selected_tuples_are(spark):
     texts = ["", "a", "abababababab", "aaaaaaaabbbbbbbb", "bbbbbbbbaaaaaaaa", "漢字😀\n漢字", prose(1, 200), prose(1, 150)]
-    minhash = OrderMinHash(k=3, stride=1, tuple_size=3, entries=32)
+    minhash = OrderMinHash(k=3, tuple_size=3, entries=32)
     signatures = minhash.with_signatures(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     entries = [entry for row in signatures for entry in row.signature]
     tuples = [chosen for text in texts for chosen in plain_tuples(text, 3, 3, 32)]
@@ -65,5 +71,20 @@ def test_odd_documents_get_one_fingerprint_per_different_text_without_python(spa
     assert {len(digits) for _, digits in found} == {64 * 8}
 
 
+def test_a_filter_on_the_signature_does_not_sort_the_kmers_again(spark):
+    signed = OrderMinHash().with_signatures(spark.range(3).selectExpr("string(id) AS text"))
+    for rows in (signed, signed.where("signature[0] > 0")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("sort_array(transform(array(codes") == plan.count("sort_array(concat(") == 1
+
+
+def test_columns_named_like_the_working_ones_are_kept(spark):
+    names = ["row", "codes", "by_kmer", "repeats", "circle"]
+    plain = documents(spark, [(1, prose(1, 50))])
+    clashing = plain.withColumns({name: F.lit(name) for name in [*names, "signature"]})
+    found, expected = (OrderMinHash().with_signatures(docs).first() for docs in (clashing, plain))
+    assert [found[name] for name in names] == names and found.signature == expected.signature
+
+
 def test_an_empty_table_stays_empty(spark):
     assert OrderMinHash().with_signatures(documents(spark, [])).collect() == []

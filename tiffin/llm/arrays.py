@@ -13,6 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, for a column that later lambdas read. The optimizer can't copy it into them, even to push a filter."""
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than ``value``, by binary search."""
 

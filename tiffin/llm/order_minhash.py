@@ -13,14 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import count_below, let
-from tiffin.llm.corpus import whole_text
+from tiffin.functions.measures import or_zero
+from tiffin.llm.arrays import computed_once, count_below, let
+from tiffin.llm.corpus import whole_text, wrapped
 
 # A k-mer is sorted as one long, with a hash in the high bits and its position in the text in these low ones.
-_POSITION_MASK = (1 << 28) - 1
+_POSITION_BITS = 28
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 
-# Characters of scripts that put spaces between words: all visible ones below the East Asian blocks.
-_WORD_CHARACTER = r"[\x21-\x{2E7F}]"
+# K-mers are cut from the text in UTF-32, where finding a code point doesn't mean counting from the start.
+_CODE_POINT_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -28,63 +30,60 @@ class OrderMinHash:
     """The settings of a signature. Only signatures made with the same ones can be compared.
 
     Attributes:
-        k: The code points in a k-mer.
-        stride: A k-mer begins at every white space and East Asian character, and after this many code points at the
-            latest. So k-mers cover the whole text, and are back in step one word after an insertion. 1 takes them all.
+        k: The code points in a k-mer. One begins at every code point, and the last few are shorter.
         tuple_size: The k-mers whose order makes one entry. 1 gives MinHash over a multiset.
         entries: The length of a signature.
         seed: Chooses the hash.
     """
 
     k: int = 10
-    stride: int = 10
     tuple_size: int = 2
     entries: int = 64
     seed: int = 0
 
     def __post_init__(self):
-        if not 1 <= self.stride <= self.k or min(self.tuple_size, self.entries) < 1:
-            raise ValueError("sizes must be at least 1, and stride at most k")
-
-    def signature(self, text: Column) -> Column:
-        """An array of ``entries`` integers. A null text is empty, and an empty text has a signature like any other."""
-        pattern = f"(?s)(?=(.{{1,{self.k}}})).{_WORD_CHARACTER}{{0,{self.stride - 1}}}"
-        kmers = F.regexp_extract_all(F.concat_ws("", F.lit(" "), text), F.lit(pattern), 1)
-        return let(F.transform(kmers, lambda kmer: F.xxhash64(kmer)), self._select_tuples)
+        if min(self.k, self.tuple_size, self.entries) < 1:
+            raise ValueError("k, tuple_size and entries must be at least 1")
 
     def with_signatures(self, docs: DataFrame) -> DataFrame:
         """Every row, repeated or not, with the ``signature`` of its whole text in place of any column of that name.
 
-        Only the text is used, and equal texts have equal signatures. Time grows as ``n log n`` in a text's length.
-        Equal k-mers are numbered from the left. An empty table stays empty.
+        A signature is an array of ``entries`` integers. Only the text is used, and equal texts have equal signatures.
+        A null text is empty, and an empty text has a signature like any other. Time grows as ``n log n`` in a text's
+        length. Equal k-mers are numbered from the left. An empty table stays empty.
         """
-        return docs.withColumn("signature", self.signature(whole_text()))
-
-    def _select_tuples(self, kmers: Column) -> Column:
+        codes, by_kmer, repeats = F.col("codes"), F.col("by_kmer"), F.col("repeats")
+        circle = F.concat(F.array_except(by_kmer, repeats), _numbered(repeats))
+        signature = let(codes, lambda bound: self._entries(F.col("circle"), bound))
+        # Outside a lambda, an array of longs is sorted by generated code, without boxing. So each sort is its own step.
+        return (
+            wrapped(docs, codes=computed_once(_code_points(whole_text())))
+            .withColumn("by_kmer", computed_once(F.sort_array(let(codes, self._placed_kmers))))
+            .withColumn("repeats", computed_once(_repeats(by_kmer)))
+            .withColumn("circle", computed_once(F.sort_array(circle)))
+            .select(F.col("row").withField("signature", signature).alias("row"))
+            .select("row.*")
+        )
+
+    def _kmer(self, codes: Column, first_byte: Column) -> Column:
+        return F.substring(codes, first_byte, self.k * _CODE_POINT_BYTES)
+
+    def _placed_kmers(self, codes: Column) -> Column:
+        def placed(first_byte: Column, position: Column) -> Column:
+            return _item(F.xxhash64(F.lit(self.seed), self._kmer(codes, first_byte)), position)
+
+        return F.transform(F.sequence(F.lit(1), F.length(codes), F.lit(_CODE_POINT_BYTES)), placed)
+
+    def _entries(self, circle: Column, codes: Column) -> Column:
         points = F.lit([(entry << 64) // self.entries - (1 << 63) for entry in range(self.entries)]).cast("array<long>")
-        count = F.size(kmers)
+        count = F.size(circle)
 
-        def entry(circle: Column, first: Column) -> Column:
+        def entry(first: Column) -> Column:
             smallest = F.sequence(first, first + F.least(count, F.lit(self.tuple_size)) - 1)
             positions = F.sort_array(F.transform(smallest, lambda at: _position(circle[at % count]).cast("int")))
-            return F.hash(F.transform(positions, lambda position: kmers[position]))
-
-        def signature(circle: Column) -> Column:
-            firsts = F.transform(points, lambda point: count_below(circle, point))
-            return F.transform(firsts, lambda first: entry(circle, first))
-
-        by_kmer = F.sort_array(F.transform(kmers, lambda kmer, position: _hash_part(kmer).bitwiseOR(position)))
-        return let(let(by_kmer, self._circle), signature)
-
-    def _circle(self, by_kmer: Column) -> Column:
-        """The k-mers in order of the hash of each with its occurrence number, which is its place among its equals."""
+            return F.hash(F.transform(positions, lambda at: self._kmer(codes, at * _CODE_POINT_BYTES + 1)))
 
-        def numbered(item: Column, at: Column) -> Column:
-            kmer = _hash_part(item)
-            occurrence = F.when(F.get(by_kmer, at - 1) >= kmer, at - count_below(by_kmer, kmer)).otherwise(0)
-            return _hash_part(F.xxhash64(F.lit(self.seed), kmer.bitwiseOR(occurrence))).bitwiseOR(_position(item))
-
-        return F.sort_array(F.transform(by_kmer, numbered))
+        return F.transform(F.transform(points, lambda point: count_below(circle, point)), entry)
 
 
 def likeness(signature: Column, other: Column) -> Column:
@@ -99,6 +98,36 @@ def as_hex(signature: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _code_points(text: Column) -> Column:
+    """The text gets a space in front, so that even an empty one has a k-mer."""
+    return F.encode(F.concat(F.lit(" "), text), "UTF-32")
+
+
+def _repeats(by_kmer: Column) -> Column:
+    """Every occurrence of a k-mer but its first, which keeps the k-mer's own hash."""
+    return F.filter(F.slice(by_kmer, 2, F.size(by_kmer)), lambda item, before: by_kmer[before] >= _hash_part(item))
+
+
+def _numbered(repeats: Column) -> Column:
+    """Each repeat hashed anew with its number, which is its place in the run of its equals."""
+
+    def end_of_run(item: Column, at: Column) -> Column:
+        return F.when(~_hash_part(item).eqNullSafe(_hash_part(F.get(repeats, at + 1))), at + 1)
+
+    def numbers(ends: Column) -> Column:
+        return F.flatten(F.transform(ends, lambda end, run: F.sequence(F.lit(1), end - or_zero(F.get(ends, run - 1)))))
+
+    # Only an array that is known to hold no null is sorted without boxing.
+    def hashed(item: Column, number: Column) -> Column:
+        return _item(F.xxhash64(_hash_part(item).bitwiseOR(number)), or_zero(_position(item)))
+
+    return F.zip_with(repeats, let(F.array_compact(F.transform(repeats, end_of_run)), numbers), hashed)
+
+
+def _item(hash_value: Column, position: Column) -> Column:
+    return F.shiftleft(hash_value, _POSITION_BITS).bitwiseOR(position)
+
+
 def _hash_part(item: Column) -> Column:
     return item.bitwiseAND(F.lit(~_POSITION_MASK).cast("long"))
 
