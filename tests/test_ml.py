@@ -102,6 +102,22 @@ def test_treating_a_chain_as_a_hub_changes_no_recommendation(spark, nothing_is_s
     assert rows_of(recommend(history, many_links=10)) == rows_of(recommend(history, many_links=1000))
 
 
+def test_a_restaurant_that_is_low_with_each_of_two_hubs_wins_by_their_sum(spark, nothing_is_small):
+    switch_counts = {(hub, f"{hub}{n:02d}"): 3 for hub in "AB" for n in range(20)} | {("A", "Z"): 2, ("B", "Z"): 2}
+    trails = {f"{pair}-{n}": list(pair) for pair, count in switch_counts.items() for n in range(count)}
+    history = switches(spark, trails | {"both": ["A", "B"]})
+    listed = recommend(history, many_links=10)
+    assert rows_of(listed.where("customer_id = 'both' AND recommendation_rank = 1"), "restaurant_id") == [("Z",)]
+    assert rows_of(listed) == rows_of(recommend(history, many_links=1000))
+
+
+def test_the_customers_of_two_chains_are_not_joined_to_all_their_links(spark):
+    visits = [(f"C{n}", chain, f"T{n}") for n in range(1000) for chain in ("one chain", "another")]
+    moves = frame(spark, "customer_id string, previous string, restaurant_id string", visits)
+    tried = moves.selectExpr("customer_id", "explode(array(previous, restaurant_id)) AS restaurant_id").distinct()
+    assert related_restaurants(moves, tried, count=5, many_links=100).count() <= 20 * 1000
+
+
 def test_a_chains_customers_are_not_joined_to_all_its_links(spark):
     visits = [(f"C{n}", "chain", f"T{n}") for n in range(1000)]
     moves = frame(spark, "customer_id string, previous string, restaurant_id string", visits)
