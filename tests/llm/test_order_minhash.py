@@ -9,22 +9,21 @@ from tests.llm.support import documents, odd_documents, prose, runs_python
 from tests.support import rows_of
 from tiffin.llm.order_minhash import OrderMinHash, as_hex, likeness
 
-POSITION_BITS = 28
+POSITION_BITS = 30
 
 
-def high_bits(content: bytes, seed: int) -> int:
-    return (xxhash.xxh64_intdigest(content, seed) << POSITION_BITS) % 2**64
+def high_bits(content: bytes) -> int:
+    return (xxhash.xxh64_intdigest(content, 42) << POSITION_BITS) % 2**64
 
 
 def plain_tuples(text: str, k: int, tuple_size: int, entries: int) -> list[tuple[str, ...]]:
     """For each entry, the k-mers that are smallest in its ordering, in the order of the text."""
     seen, numbered, padded = Counter(), [], f" {text}"
-    seed = xxhash.xxh64_intdigest(bytes(4), 42)
     for position in range(len(padded)):
         kmer = padded[position : position + k]
-        key = high_bits(kmer.encode("utf-32-be"), seed)
+        key = high_bits(kmer.encode("utf-32-be"))
         if seen[kmer]:
-            key = high_bits((key | seen[kmer]).to_bytes(8, "little"), 42)
+            key = high_bits((key | seen[kmer]).to_bytes(8, "little"))
         numbered.append((position, kmer, key))
         seen[kmer] += 1
     points = [2**63 + entry * 2**64 // entries for entry in range(entries)]
@@ -86,5 +85,11 @@ def test_columns_named_like_the_working_ones_are_kept(spark):
     assert [found[name] for name in names] == names and found.signature == expected.signature
 
 
+def test_each_seed_selects_other_kmers(spark):
+    docs = documents(spark, [(1, prose(1, 1000))])
+    one, other = (OrderMinHash(seed=seed).with_signatures(docs).first().signature for seed in (0, 1))
+    assert not set(one) & set(other)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert OrderMinHash().with_signatures(documents(spark, [])).collect() == []

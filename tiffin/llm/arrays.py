@@ -22,7 +22,8 @@ def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than ``value``, by binary search."""
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
+        further = count.bitwiseOR(stride)
+        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(count)
 
     return F.aggregate(_strides(ascending), F.lit(0), advance)
 

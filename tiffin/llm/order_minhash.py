@@ -17,8 +17,8 @@ from tiffin.functions.measures import or_zero
 from tiffin.llm.arrays import computed_once, count_below, let
 from tiffin.llm.corpus import whole_text, wrapped
 
-# A k-mer is sorted as one long, with a hash in the high bits and its position in the text in these low ones.
-_POSITION_BITS = 28
+# A k-mer is sorted as one long, with a hash in the high bits and the position of its first byte in these low ones.
+_POSITION_BITS = 30
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 # K-mers are cut from the text in UTF-32, where finding a code point doesn't mean counting from the start.
@@ -54,25 +54,24 @@ class OrderMinHash:
         """
         codes, by_kmer, repeats = F.col("codes"), F.col("by_kmer"), F.col("repeats")
         circle = F.concat(F.array_except(by_kmer, repeats), _numbered(repeats))
-        signature = let(codes, lambda bound: self._entries(F.col("circle"), bound))
+        signature = let(codes, lambda text: let(F.col("circle"), lambda items: self._entries(items, text)))
         # Outside a lambda, an array of longs is sorted by generated code, without boxing. So each sort is its own step.
         return (
             wrapped(docs, codes=computed_once(_code_points(whole_text())))
             .withColumn("by_kmer", computed_once(F.sort_array(let(codes, self._placed_kmers))))
-            .withColumn("repeats", computed_once(_repeats(by_kmer)))
+            .withColumn("repeats", computed_once(let(by_kmer, _repeats)))
             .withColumn("circle", computed_once(F.sort_array(circle)))
             .select(F.col("row").withField("signature", signature).alias("row"))
             .select("row.*")
         )
 
-    def _kmer(self, codes: Column, first_byte: Column) -> Column:
-        return F.substring(codes, first_byte, self.k * _CODE_POINT_BYTES)
+    def _kmer(self, codes: Column, position: Column) -> Column:
+        return F.substring(codes, position, self.k * _CODE_POINT_BYTES)
 
     def _placed_kmers(self, codes: Column) -> Column:
-        def placed(first_byte: Column, position: Column) -> Column:
-            return _item(F.xxhash64(F.lit(self.seed), self._kmer(codes, first_byte)), position)
-
-        return F.transform(F.sequence(F.lit(1), F.length(codes), F.lit(_CODE_POINT_BYTES)), placed)
+        seed = [F.lit(self.seed)] if self.seed else []
+        positions = F.sequence(F.lit(1), F.length(codes), F.lit(_CODE_POINT_BYTES))
+        return F.transform(positions, lambda at: _item(F.xxhash64(*seed, self._kmer(codes, at)), at))
 
     def _entries(self, circle: Column, codes: Column) -> Column:
         points = F.lit([(entry << 64) // self.entries - (1 << 63) for entry in range(self.entries)]).cast("array<long>")
@@ -81,7 +80,7 @@ class OrderMinHash:
         def entry(first: Column) -> Column:
             smallest = F.sequence(first, first + F.least(count, F.lit(self.tuple_size)) - 1)
             positions = F.sort_array(F.transform(smallest, lambda at: _position(circle[at % count]).cast("int")))
-            return F.hash(F.transform(positions, lambda at: self._kmer(codes, at * _CODE_POINT_BYTES + 1)))
+            return F.hash(F.transform(positions, lambda position: self._kmer(codes, position)))
 
         return F.transform(F.transform(points, lambda point: count_below(circle, point)), entry)
 
