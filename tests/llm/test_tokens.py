@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tests.llm.support import plain_tokenizer, prose
 from tiffin.llm import tokens
 from tiffin.llm.settings import STORE_VOCABULARY, TRAINING_VOCABULARY
-from tiffin.llm.tokens import WordEncoder
+from tiffin.llm.tokens import Vocabulary, WordEncoder
 
 AWKWARD_PIECES = [*" \n\t\r\x0b\x1c\x85\xa0   　'.,!-|<>19aZsΣİé̸́漢😀", "  ", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=2), max_size=30).map("".join)
@@ -45,3 +45,17 @@ def test_a_vocabulary_that_treats_the_start_of_a_text_specially_gets_whole_texts
     tokenizer = Tokenizer.from_str(plain_tokenizer().to_str())
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     assert_same_ids(WordEncoder(tokenizer.to_str(), np.dtype("<u4")), tokenizer, ["One, two.\nThree", "", prose(1, 50)])
+
+
+def test_a_text_cannot_forge_the_end_of_a_document_if_specials_are_text(spark):
+    end_id = plain_tokenizer().token_to_id("<|endoftext|>")
+    text = "Before <|endoftext|> and after"
+
+    def ids_of(specials_as_text: bool) -> list[int]:
+        vocabulary = Vocabulary(spark, TRAINING_VOCABULARY, end_id, specials_as_text)
+        ((_, ids, _),) = vocabulary.encode_documents(pa.array([text]))
+        return ids.tolist()
+
+    assert ids_of(False).count(end_id) == 2
+    *own, last = ids_of(True)
+    assert end_id not in own and last == end_id and plain_tokenizer().decode(own) == text

@@ -54,14 +54,17 @@ class Vocabulary:
 
     A relative ``file`` is looked for in the folder that the environment variable ``TOKENIZER_DIR`` names.
 
+    By default a special token's string in a text, such as ``<|endoftext|>``, gets that token's id. With
+    ``specials_as_text`` it is ordinary text. Choose that if ``end_id`` is a special token, so no text can forge an end.
+
     Attributes:
         compact_type: The narrowest type that holds every id, for files and shuffles.
     """
 
-    def __init__(self, spark: SparkSession, file: str, end_id: int):
+    def __init__(self, spark: SparkSession, file: str, end_id: int, specials_as_text: bool = False):
         definition = Path(os.environ.get(FOLDER_VARIABLE, ""), file).read_text(encoding="utf-8")
         largest_id = max(end_id, *tokenizers.Tokenizer.from_str(definition).get_vocab().values())
-        self.end_id = end_id
+        self.end_id, self._specials_as_text = end_id, specials_as_text
         self.compact_type = np.dtype("<u2") if largest_id < 2**16 else ID_TYPE
         # A worker keeps a broadcast value from task to task, and with it the encoder that is put there.
         self._shared = spark.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
@@ -91,15 +94,22 @@ class Vocabulary:
     def _encoder(self) -> "WordEncoder":
         shared = self._shared.value
         if shared.encoder is None:
-            shared.encoder = WordEncoder(shared.definition, self.compact_type)
+            shared.encoder = WordEncoder(shared.definition, self.compact_type, self._specials_as_text)
         return shared.encoder
 
 
 class WordEncoder:
     """Encodes texts, remembering the ids of the words that it has seen."""
 
-    def __init__(self, definition: str, id_type: np.dtype, remembered_words: int = _REMEMBERED_WORDS):
+    def __init__(
+        self,
+        definition: str,
+        id_type: np.dtype,
+        specials_as_text: bool = False,
+        remembered_words: int = _REMEMBERED_WORDS,
+    ):
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
