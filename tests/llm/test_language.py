@@ -1,5 +1,7 @@
 import zlib
+from base64 import b64encode
 from collections import Counter
+from random import Random
 from statistics import fmean
 
 import pytest
@@ -8,6 +10,7 @@ import regex
 from tests.llm.support import documents, odd_documents, prose, table_rows, with_clashing_columns
 from tests.support import frame, rows_of
 from tiffin.llm import language
+from tiffin.llm.corpus import read_table
 from tiffin.llm.language import count_ngrams, learn_profiles
 from tiffin.llm.queries import document_languages
 
@@ -51,6 +54,21 @@ def test_only_recognised_texts_are_kept_and_their_labels_are_corrected(spark, pr
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "lang") == [(1, "south"), (2, "north")]
 
 
+def test_sharing_the_alphabet_is_not_enough_to_be_recognised(spark, corpus_dir):
+    corpus = read_table(spark, corpus_dir, "documents")
+    learnt = learn_profiles(corpus)
+    # A Finnish text and an attachment, both made up for this test.
+    finnish = (
+        "Kesällä aurinko paistaa pitkään ja järvien rannoilla vietetään juhannusta. Talvella lunta sataa runsaasti ja "
+        "lapset hiihtävät kouluun metsän läpi. Kahvia juodaan enemmän kuin missään muualla maailmassa, ja saunassa "
+        "käydään joka viikko."
+    )
+    foreign = documents(spark, enumerate([finnish, b64encode(Random(1).randbytes(3000)).decode()]))
+    assert all(row.score > language.LEAST_SCORE for row in learnt.identify(foreign).collect())
+    assert learnt.keep_recognised(foreign).count() == 0
+    assert learnt.keep_recognised(corpus).count() == corpus.count()
+
+
 def test_without_labels_everything_is_undetermined(spark):
     docs = frame(spark, LABELLED, [(1, "some text", None)])
     assert rows_of(learn_profiles(docs).identify(docs), "lang_pred", "score") == [("und", 0.0)]

@@ -31,9 +31,13 @@ MOST_LANGUAGES = 200
 # A text in a learnt language scores far above this, even a single word. One in another script scores about 0.
 LEAST_SCORE = 0.2
 
+# Sharing only the alphabet earns up to about 0.4. So may a few words of a learnt language, but hardly a full profile.
+LEAST_FULL_SCORE = 0.45
+
 _GAP = ord(" ")
 _CODE_POINTS_AT_ONCE = 500_000
 _PIECES = 1024
+_VERDICT = pa.struct({"language": pa.string(), "score": pa.float64(), "is_full": pa.bool_()})
 
 # An n-gram's key is its code points as the digits of a number in this odd base beyond Unicode, modulo 2^63.
 _BASE = np.uint64(1_114_117)
@@ -65,22 +69,29 @@ class LanguageProfiles:
         judged = docs.withColumn("lang_pred", self._verdict())
         return judged.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})
 
-    def keep_recognised(self, docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-        """The rows whose text is in a learnt language, with their own columns and the prediction as ``lang``."""
+    def keep_recognised(
+        self, docs: DataFrame, least_score: float = LEAST_SCORE, least_full_score: float = LEAST_FULL_SCORE
+    ) -> DataFrame:
+        """The rows whose text is in a learnt language, with their own columns and the prediction as ``lang``.
+
+        A text that fills a profile, which takes some twenty different words, must reach ``least_full_score``. That
+        rejects encoded data and other languages of the same alphabet. A shorter one must only reach ``least_score``.
+        """
+        needed = F.when(F.col("verdict.is_full"), least_full_score).otherwise(least_score)
         return (
             wrapped(docs, verdict=self._verdict())
-            .where((F.col("verdict.language") != UNDETERMINED) & (F.col("verdict.score") >= least_score))
+            .where((F.col("verdict.language") != UNDETERMINED) & (F.col("verdict.score") >= needed))
             .select(F.col("row").withField("lang", F.col("verdict.language")).alias("row"))
             .select("row.*")
         )
 
     def nearest(self, text: str) -> tuple[str, float]:
         """The language of one text, and its score."""
-        ngrams, counts = count_ngrams(text)
-        if not len(ngrams) or not self.languages:
+        return self._nearest_to(_document_profile(text))
+
+    def _nearest_to(self, profile: np.ndarray) -> tuple[str, float]:
+        if not len(profile) or not self.languages:
             return UNDETERMINED, 0.0
-        by_count_then_key = np.arange(len(counts)) - counts * len(counts)
-        profile = ngrams[np.sort(by_count_then_key)[:DOCUMENT_PROFILE] % len(counts)]
         row = np.minimum(np.searchsorted(self.ngrams, profile), len(self.ngrams) - 1)
         ranks = self.ranks[row]
         listed = (ranks >= 0) & (self.ngrams[row] == profile)[:, None]
@@ -89,10 +100,11 @@ class LanguageProfiles:
         return self.languages[distances.argmin()], 1 - float(distances.min()) / (self.size * len(profile))
 
     def _verdict(self) -> Column:
-        @F.arrow_udf("language string, score double")
+        @F.arrow_udf("language string, score double, is_full boolean")
         def nearest_language(texts: pa.Array) -> pa.Array:
-            verdicts = [self.nearest(text) for text in each_value(texts)]
-            return pa.array(verdicts, pa.struct({"language": pa.string(), "score": pa.float64()}))
+            profiles = map(_document_profile, each_value(texts))
+            verdicts = [(*self._nearest_to(profile), len(profile) == DOCUMENT_PROFILE) for profile in profiles]
+            return pa.array(verdicts, _VERDICT)
 
         # Marked so that the optimizer doesn't run it once for a filter and once more for the result.
         return nearest_language.asNondeterministic()(whole_text())
@@ -138,6 +150,12 @@ def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return ngrams, counts
 
 
+def _document_profile(text: str) -> np.ndarray:
+    ngrams, counts = count_ngrams(text)
+    by_count_then_key = np.arange(len(counts)) - counts * len(counts)
+    return ngrams[np.sort(by_count_then_key)[:DOCUMENT_PROFILE] % len(counts)]
+
+
 def _ngrams_from(codes: np.ndarray, start: int) -> np.ndarray:
     """The keys of the n-grams that begin in one stretch of the text. The short ones have the smallest keys."""
     stretch = codes[start : start + _CODE_POINTS_AT_ONCE + LONGEST_NGRAM - 1].astype(np.uint64)
