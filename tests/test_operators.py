@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
+from tiffin.operators import overlap as overlap_module
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import within_two_edits
 from tiffin.operators.joins import look_up, repeated_join, salted_join
@@ -148,6 +149,22 @@ def test_shared_members_with_several_members_that_are_nearly_everywhere(spark, d
     assert_same_rows(rows_of(shared_members(rows, overlap, broad)), expected)
 
 
+def test_groups_that_need_broad_members_only_for_smaller_partners_do_not_meet_each_other(spark, monkeypatch):
+    count_pairs, meetings = overlap_module._count_pairs, []
+
+    def counting(met, overlap):
+        meetings.append(met.count())
+        return count_pairs(met, overlap)
+
+    monkeypatch.setattr(overlap_module, "_count_pairs", counting)
+    # Three members are everywhere. That is 3/9 of a group of five and one of seven, but only 3/11 of two of seven.
+    own = {group: range(4 * group, 4 * group + (4 if group else 2)) for group in range(300)}
+    rows = frame(spark, "member int, group int", [(n, group) for group in own for n in (-1, -2, -3, *own[group])])
+    found = shared_members(rows, Overlap(similarity=Fraction(3, 10), group_size=5), broad=20)
+    assert_same_rows(rows_of(found), [(0, group, 5, 7, 3) for group in range(1, 300)])
+    assert meetings == [299]
+
+
 @pytest.mark.parametrize("broad", [200, 10, 4])
 def test_closest_groups_with_five_members_that_are_nearly_everywhere(spark, dice, broad):
     breadths = [60, 60, 55, 50, 30, *(dice.randint(1, 7) for _ in range(50))]

@@ -2,12 +2,14 @@
 
 Groups are never compared all against all. Two meet only through a member that they share, and only if their sizes
 allow the overlap that is asked for. The work is therefore linear in the data as long as members are narrow. A *broad*
-member, such as a guest account that has ordered from everywhere, would make it quadratic, and is handled in two exact
+member, such as a guest account that has ordered from everywhere, would make it quadratic, and is handled in three exact
 ways:
 
 * A group whose partners must share ``n`` members with it still shares one after it sets its ``n - 1`` broadest aside
   (the prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007). So those members make no
   pairs at all; they are looked up afterwards, for the pairs that others have made.
+* As the smaller of a pair, a group must share more, and so can do without a few more members. In those it is *passive*:
+  it meets only groups that aren't (the indexing prefix of Xiao et al., "Efficient Similarity Joins", WWW 2008).
 * What remains of a broad member is cut into blocks, so that no task gets more than two blocks' worth of pairs at once.
 """
 
@@ -69,18 +71,15 @@ def shared_members(memberships: DataFrame, overlap: Overlap, broad: int = BROAD)
     )
     sized = salted_join(rows, counted["groups"], "group", "inner")
     if counted["broad"].isEmpty():
-        whole_members = _blocks(sized.selectExpr("*", "0 AS spare", "1 AS blocks"))
+        whole_members = sized.withColumn("spare", F.lit(0)).groupBy("member").agg(_listed_groups())
         return _count_pairs(_pairs_within(whole_members), overlap).drop("spare")
 
     of_broad = materialize(salted_join(sized, counted["broad"], "member", "inner"))
     set_aside = materialize(_set_aside(of_broad, overlap))
-    blocks = _blocks(
-        look_up(sized, {"member": counted["broad"], "group": set_aside})
-        .where("array_contains(aside, member) IS NOT TRUE")
-        .fillna({"spare": 0, "breadth": 1})
-        .withColumn("blocks", _rounded_up("breadth", broad).cast("int"))
-    )
-    hopeful = materialize(_count_pairs(stack([_pairs_within(blocks), _pairs_across(blocks)]), overlap))
+    block_counts = materialize(_block_counts(_remaining(salted_join(of_broad, set_aside, "group")), broad))
+    blocks = _blocks(_remaining(look_up(sized, {"member": block_counts, "group": set_aside})))
+    meetings = stack([_pairs_within(blocks.where("block < active_blocks")), _pairs_across(blocks)])
+    hopeful = materialize(_count_pairs(meetings, overlap))
     return (
         stack([hopeful, _shared_but_set_aside(hopeful.where("spare > 0"), set_aside, of_broad)])
         .groupBy("a", "b")
@@ -90,21 +89,46 @@ def shared_members(memberships: DataFrame, overlap: Overlap, broad: int = BROAD)
 
 
 def _set_aside(of_broad: DataFrame, overlap: Overlap) -> DataFrame:
-    """Per group with broad members: those that it sets ``aside``, and ``spare``, the most that a pair of it can miss.
+    """Per group with broad members: those that it sets ``aside``, those in which it is ``passive``, and ``spare``.
 
-    All groups set members aside in the same order. So all that a pair misses is on one of its two lists.
+    That is the most that a pair of it can miss. All groups list members in the same order, so all that a pair misses
+    is listed by one of the two.
     """
     broadest = top_per_key(of_broad, ["group"], [F.desc("breadth"), F.asc("member")], MOST_SET_ASIDE, "place")
-    can_be_spared = F.col("place") < overlap.needed_by("size")
+    never_needed = F.col("place") < overlap.needed_by("size")
+    needed_only_if_larger = ~never_needed & (F.col("place") < overlap.needed_between("size", "size"))
     return broadest.groupBy("group").agg(
-        F.collect_list(F.when(can_be_spared, F.col("member"))).alias("aside"), F.max("place").alias("spare")
+        F.collect_list(F.when(never_needed, F.col("member"))).alias("aside"),
+        F.collect_list(F.when(needed_only_if_larger, F.col("member"))).alias("passive"),
+        F.max("place").alias("spare"),
+    )
+
+
+def _remaining(rows: DataFrame) -> DataFrame:
+    kept = rows.where("array_contains(aside, member) IS NOT TRUE")
+    return kept.withColumn("is_passive", F.expr("array_contains(passive, member) IS TRUE"))
+
+
+def _block_counts(remaining: DataFrame, block_size: int) -> DataFrame:
+    return remaining.groupBy("member").agg(
+        _rounded_up("count_if(NOT is_passive)", block_size).alias("active_blocks"),
+        _rounded_up("count_if(is_passive)", block_size).alias("passive_blocks"),
+    )
+
+
+def _blocks(remaining: DataFrame) -> DataFrame:
+    """A member's blocks of active groups are numbered first. A narrow member has just one."""
+    draw, active, passive = F.xxhash64("group"), F.col("active_blocks"), F.col("passive_blocks")
+    block = F.when(F.col("is_passive"), active + F.pmod(draw, passive)).otherwise(F.pmod(draw, active))
+    return (
+        remaining.fillna({"spare": 0, "active_blocks": 1, "passive_blocks": 0})
+        .groupBy("member", active, passive, block.alias("block"))
+        .agg(_listed_groups())
     )
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    block = F.pmod(F.xxhash64("group"), F.col("blocks")).cast("int").alias("block")
-    groups = F.collect_list(F.struct("group", "size", "spare"))
-    return rows.groupBy("member", "blocks", block).agg(groups.alias("these"))
+def _listed_groups() -> Column:
+    return F.collect_list(F.struct("group", "size", "spare")).alias("these")
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -113,10 +137,10 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
-    split = blocks.where("blocks > 1")
+    split = blocks.where("active_blocks > 0 AND active_blocks + passive_blocks > 1")
     return (
         split.where("block > 0")
-        .withColumn("partner", F.expr("explode(sequence(0, block - 1))"))
+        .withColumn("partner", F.expr("explode(sequence(0, least(block, active_blocks) - 1))"))
         .repartition(task_count(blocks.sparkSession), "member", "partner")
         .join(split.selectExpr("member", "block AS partner", "these AS those"), ["member", "partner"])
         .selectExpr("those", "explode(these) AS one")
@@ -135,15 +159,17 @@ def _count_pairs(meetings: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _shared_but_set_aside(pairs: DataFrame, set_aside: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Members that both groups set aside count at once; one that only one group did is looked for in the other."""
-    lists = {side: set_aside.selectExpr(f"group AS {side}", f"aside AS aside_{side}") for side in "ab"}
+    """Members that both groups list alike count at once; one that only one set aside is looked for in the other."""
+    listed = set_aside.select("group", "aside", "passive")
+    lists = {side: listed.toDF(side, f"aside_{side}", f"passive_{side}") for side in "ab"}
     both = look_up(pairs.select("a", "b"), lists)
     sought = stack(
         both.selectExpr("a", "b", f"{other} AS group", f"explode(array_except(aside_{one}, aside_{other})) AS member")
         for one, other in ("ab", "ba")
     )
     found = salted_join(sought, memberships, ["member", "group"], "left_semi").selectExpr("a", "b", "1 AS shared")
-    return stack([both.selectExpr("a", "b", "size(array_intersect(aside_a, aside_b)) AS shared"), found])
+    alike = "size(array_intersect(aside_a, aside_b)) + size(array_intersect(passive_a, passive_b))"
+    return stack([both.selectExpr("a", "b", f"{alike} AS shared"), found])
 
 
 def _rounded_up(dividend: str, divisor: int) -> Column:
