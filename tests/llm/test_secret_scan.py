@@ -26,10 +26,11 @@ PLANTED = [
 ]
 
 
-def plain_spans(text: str | None, rules=RULES) -> list[tuple]:
+def plain_spans(text: str | None, rules=RULES, whole_matches=False) -> list[tuple]:
     found = [
-        (match.start(rule.group), rank, (rule.kind, *match.span(rule.group)))
+        (match.start(group), rank, (rule.kind, *match.span(group)))
         for rank, rule in enumerate(rules)
+        for group in [0 if whole_matches else rule.group]
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.least_length
     ]
@@ -113,10 +114,17 @@ def test_the_named_query_equals_a_plain_scan(spark, corpus_dir):
         return ",".join(":".join(map(str, span)) for span in spans)
 
     def finding(row: dict) -> tuple:
-        spans = plain_spans(row["text"], base)
+        spans = plain_spans(row["text"], base, whole_matches=True)
         counts = (sum(span[0] == rule.kind for span in spans) for rule in base)
         digest = hashlib.sha256(listed(spans).encode()).hexdigest()
-        return row["doc_id"], *counts, digest, listed(plain_spans(row["text"]))
+        return row["doc_id"], *counts, digest, listed(plain_spans(row["text"], whole_matches=True))
 
     expected = sorted(map(finding, table_rows(corpus_dir, "documents")))
     assert rows_of(secret_findings(spark, corpus_dir)) == expected and any(row[-1] for row in expected)
+
+
+def test_the_named_query_reports_an_assignment_from_its_name_but_judges_the_length_of_its_value(spark, tmp_path):
+    documents(spark, [(1, f'😀 Token = "{HEX}" secret=short')]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(secret_findings(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]

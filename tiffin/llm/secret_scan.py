@@ -65,7 +65,9 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, whole_matches: bool = False
+) -> DataFrame:
     """For every row, repeated or not: ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 
     Places are code points from 0, and the end is exclusive. Spans are ordered by start, then as the rules are; those of
@@ -73,8 +75,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     ignored, and an empty table gives an empty result.
 
     ``index`` is a stored result of ``build_index`` for these documents. Without it, one is built for these rules.
+    With ``whole_matches``, a span starts where its match does, so it includes the name that a secret is assigned to.
     """
-    return _with_spans(docs, rules, index).select("row.doc_id", "spans")
+    return _with_spans(docs, rules, index, whole_matches).select("row.doc_id", "spans")
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -91,10 +94,10 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder:
 
     redacted = let(_redacted(whole_text("row.text"), F.col("spans"), placeholder), rewritten)
     row = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row"))
-    return _with_spans(docs, rules, None).select(F.inline(F.array(row)))
+    return _with_spans(docs, rules, None, whole_matches=False).select(F.inline(F.array(row)))
 
 
-def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, whole_matches: bool) -> DataFrame:
     if not rules:
         raise ValueError("there must be at least one rule")
     queries = {rule: query for rule in rules if (query := required_trigrams(rule.pattern)) != ANY_TEXT}
@@ -106,27 +109,31 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
     is_candidate = {rule: F.expr(f"(candidates[{number}] & bit) != 0") for number, rule in enumerate(queries)}
 
     def spans_in(text: Column) -> Column:
+        found = (_matches(text, rule, rank, whole_matches) for rank, rule in enumerate(rules))
         per_rule = (
-            F.when(is_candidate.get(rule, F.lit(True)), F.when(text.rlike(rule.pattern), _matches(text, rule, rank)))
-            for rank, rule in enumerate(rules)
+            F.when(is_candidate.get(rule, F.lit(True)), F.when(text.rlike(rule.pattern), spans))
+            for rule, spans in zip(rules, found)
         )
         return F.sort_array(F.flatten(F.array_compact(F.array(*per_rule))))["span"]
 
     return rows.select("row", let(whole_text("row.text"), spans_in).alias("spans"))
 
 
-def _matches(text: Column, rule: Rule, rank: int) -> Column:
+def _matches(text: Column, rule: Rule, rank: int, whole_matches: bool) -> Column:
     """Spark gives matches but not their places. Those follow from the lengths of the matches and the gaps between."""
     pattern = F.lit(rule.pattern)
     gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
     ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+    secrets = F.regexp_extract_all(text, pattern, rule.group).alias("secret")
+    found = F.arrays_zip(secrets, matches.alias("match")) if whole_matches else F.arrays_zip(secrets)
 
-    def sortable(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def sortable(texts: Column, end: Column) -> Column:
+        secret = texts["secret"]
+        start = (end - F.length(texts["match"] if whole_matches else secret)).alias("start")
         span = F.struct(F.lit(rule.kind).alias("kind"), start, end.alias("end")).alias("span")
         return F.when(F.length(secret) >= rule.least_length, F.struct(start, F.lit(rank).alias("rank"), span))
 
-    return F.array_compact(F.zip_with(F.regexp_extract_all(text, pattern, rule.group), ends, sortable))
+    return F.array_compact(F.zip_with(found, ends, sortable))
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
