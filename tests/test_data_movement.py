@@ -98,3 +98,7 @@ def test_only_a_scattered_partition_is_gathered(spark, most_gathered):
     scan = spark.range(0, 1000, 1, 10).selectExpr("id", "1 AS grand_total")
     assert rows_of(by_part.gathered_where_scattered(scan), "id") == rows_of(scan, "id")
     assert most_gathered("grand_total") == 100
+
+
+def test_recommendations_get_more_tasks_for_more_orders(run_in_more_tasks):
+    assert run_in_more_tasks("restaurant_recommendations", "recommendation_rank").count() == 302 * 5
