@@ -102,3 +102,10 @@ def test_only_a_scattered_partition_is_gathered(spark, most_gathered):
 
 def test_recommendations_get_more_tasks_for_more_orders(run_in_more_tasks):
     assert run_in_more_tasks("restaurant_recommendations", "recommendation_rank").count() == 302 * 5
+
+
+def test_only_the_tallies_of_hot_customers_move_a_second_time(spark, warehouse, data_dir, most_gathered):
+    attach_raw_tables(warehouse, data_dir)
+    StarSchema(warehouse, ["dim_customer"]).reset(HISTORY_RULES)
+    assert_meets_specification(warehouse.table("gold", "dim_customer").read(), "dim_customer", data_dir)
+    assert most_gathered("facet") == 6
