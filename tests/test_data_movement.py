@@ -10,6 +10,7 @@ from tiffin.incremental.star_schema import StarSchema
 from tiffin.named_queries import named_queries
 from tiffin.operators import sizes
 from tiffin.operators.key_filter import KeyFilter
+from tiffin.plans import erasure
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.refresh import FACT_TABLE
 from tiffin.settings import HISTORY_RULES
@@ -109,3 +110,12 @@ def test_only_the_tallies_of_hot_customers_move_a_second_time(spark, warehouse,
     StarSchema(warehouse, ["dim_customer"]).reset(HISTORY_RULES)
     assert_meets_specification(warehouse.table("gold", "dim_customer").read(), "dim_customer", data_dir)
     assert most_gathered("facet") == 6
+
+
+def test_erasure_matches_only_rows_that_may_differ_but_finds_every_change(spark, nothing_is_small):
+    schema, same = "order_id string, customer_id string", [(f"O{n}", f"C{n}") for n in range(10, 40)]
+    old = frame(spark, schema, [*same, ("O1", " C1"), ("O2", None), ("O3", "C3"), ("O3", "C3")])
+    new = frame(spark, schema, [*same, ("O1", None), ("O2", None), ("O3", "C3")])
+    closed = frame(spark, "account string, is_closed boolean", [("C1", True)])
+    assert erasure._digests_to_match(old, new, closed).count() == 7
+    assert rows_of(erasure._rows_lost(old, new, closed)) == [(2,)]
