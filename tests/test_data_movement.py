@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_meets_specification, feed_records, frame, order, rows_of, write_inputs
+from tiffin.incremental.dimensions import Tally
 from tiffin.incremental.star_schema import StarSchema
 from tiffin.named_queries import named_queries
 from tiffin.operators import sizes
@@ -119,3 +120,13 @@ def test_erasure_matches_only_rows_that_may_differ_but_finds_every_change(spark,
     closed = frame(spark, "account string, is_closed boolean", [("C1", True)])
     assert erasure._digests_to_match(old, new, closed).count() == 7
     assert rows_of(erasure._rows_lost(old, new, closed)) == [(2,)]
+
+
+def test_a_tally_looks_for_repeats_only_among_appended_rows(spark, warehouse, capsys):
+    tally, schema = Tally(warehouse, "counts", ["id"]), "id string, rows long"
+    tally.reset(frame(spark, schema, [("T1", 2)]), frame(spark, schema, []))
+    for entry in (1, 1, 2):
+        tally.add(entry, frame(spark, schema, [("T1", 2)]))
+    sums = tally.sums_for(frame(spark, "id string", [("T1",)]))
+    sums.explain("formatted")
+    assert "Not(EqualTo(entry,0))" in capsys.readouterr().out and rows_of(sums) == [("T1", 6)]
