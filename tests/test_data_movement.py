@@ -130,3 +130,8 @@ def test_a_tally_looks_for_repeats_only_among_appended_rows(spark, warehouse, ca
     sums = tally.sums_for(frame(spark, "id string", [("T1",)]))
     sums.explain("formatted")
     assert "Not(EqualTo(entry,0))" in capsys.readouterr().out and rows_of(sums) == [("T1", 6)]
+
+
+def test_the_flat_table_gets_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
+    result = run_in_more_tasks("delivery_wide_table", "rider_tier")
+    assert_meets_specification(result, "delivery_wide_table", data_dir)
