@@ -135,3 +135,8 @@ def test_a_tally_looks_for_repeats_only_among_appended_rows(spark, warehouse, ca
 def test_the_flat_table_gets_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
     result = run_in_more_tasks("delivery_wide_table", "rider_tier")
     assert_meets_specification(result, "delivery_wide_table", data_dir)
+
+
+def test_a_load_too_large_to_broadcast_leaves_the_other_orders_in_their_tasks(spark, data_dir, most_gathered):
+    assert_meets_specification(named_queries()["merge_order_feed"](spark, data_dir), "merge_order_feed", data_dir)
+    assert most_gathered("grand_total") == 4
