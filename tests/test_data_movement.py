@@ -5,16 +5,21 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.awkward_data import awkward_tables
 from tests.support import assert_meets_specification, feed_records, frame, order, rows_of, write_inputs
 from tiffin.incremental.dimensions import Tally
 from tiffin.incremental.star_schema import StarSchema
+from tiffin.ml.review import order_signals
 from tiffin.named_queries import named_queries
 from tiffin.operators import sizes
 from tiffin.operators.key_filter import KeyFilter
 from tiffin.plans import erasure
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.refresh import FACT_TABLE
+from tiffin.plans.silver import read_clean_orders
+from tiffin.session import session_settings
 from tiffin.settings import HISTORY_RULES
+from tiffin.sources.inputs import read_input
 from tiffin.sources.partitioning import Partitioning
 from tiffin.sources.warehouse import Warehouse
 
@@ -140,3 +145,13 @@ def test_the_flat_table_gets_more_tasks_for_more_orders(run_in_more_tasks, data_
 def test_a_load_too_large_to_broadcast_leaves_the_other_orders_in_their_tasks(spark, data_dir, most_gathered):
     assert_meets_specification(named_queries()["merge_order_feed"](spark, data_dir), "merge_order_feed", data_dir)
     assert most_gathered("grand_total") == 4
+
+
+def test_signals_by_window_equal_those_that_hot_customers_get_by_joins(spark, tmp_path, capsys):
+    folder = write_inputs(tmp_path, **awkward_tables())
+    inputs = read_clean_orders(spark, folder), read_input(spark, folder, "raw_customers")
+    by_window = order_signals(*inputs)
+    by_window.explain()
+    assert capsys.readouterr().out.count("Join") == 2
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(order_signals(*inputs)) == rows_of(by_window)

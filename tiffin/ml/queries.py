@@ -121,7 +121,8 @@ def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     large order on a new account.
     """
     warehouse, customers = Warehouse(spark), read_input(spark, data_dir, "raw_customers")
-    signals = materialize(review.order_signals(read_clean_orders(spark, data_dir), customers))
+    with clean_history(spark, data_dir) as cleaned:
+        signals = materialize(review.order_signals(cleaned, customers))
     review.fit_normal_behaviour(warehouse, signals)
     return review.review_scores(warehouse, signals)
 

@@ -9,12 +9,13 @@ import math
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import hour_start
 from tiffin.ml.store import ModelStore
-from tiffin.operators.joins import look_up
+from tiffin.operators.hot_keys import find_hot_keys
+from tiffin.operators.joins import look_up, salted_join
 from tiffin.operators.rows import stack
 from tiffin.settings import CANCELLED, FAILED, RETURNED
 from tiffin.sources.scratch import materialize, materialize_all
@@ -43,32 +44,62 @@ _SIGNALS = {
 def order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order's ids with its level, from 0 up, on each signal. A signal that can't be told is 0."""
     is_cash = F.upper("payment_method").isin("CASH", "CASH ON DELIVERY").eqNullSafe(True)
-    has_customer = F.isnotnull("customer_id")
     rows = materialize(
         orders.select(
             *("order_id", "customer_id", "rider_id", "restaurant_id", "order_date", "order_total"),
             is_cash.alias("is_cash"),
             (is_cash & F.col("delivery_status").isin(CANCELLED, FAILED, RETURNED)).alias("is_unpaid"),
             F.expr("ln(double(nullif(order_total, 0)) / item_count) AS log_price"),
-            F.when(has_customer, F.xxhash64("customer_id", hour_start(F.col("order_datetime")))).alias("sitting"),
-            F.when(has_customer & F.isnotnull("rider_id"), F.xxhash64("customer_id", "rider_id")).alias("pairing"),
+            hour_start(F.col("order_datetime")).alias("hour"),
         )
     )
+    prices = materialize(rows.groupBy("restaurant_id").agg(F.avg("log_price").alias("usual_log_price")))
+    signups = customers.groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
+    (hot,) = find_hot_keys(rows, ["customer_id"])
+    of_hot_keys, others = hot.split(rows) if hot else (None, rows)
+    parts = [_habits_by_window(salted_join(others, prices, "restaurant_id"), signups)]
+    if hot:
+        parts.append(_habits_by_join(of_hot_keys, hot.split(signups)[0], prices))
+    levels = [f"int(greatest({signal}, 0)) AS {name}" for name, signal in _SIGNALS.items()]
+    return stack(part.selectExpr("order_id", "customer_id", "rider_id", *levels) for part in parts)
+
+
+def _account_counts() -> dict[str, Column]:
+    return {
+        "customer_orders": F.count("order_date"),
+        "cash_orders": F.count_if("is_cash"),
+        "unpaid_cash_orders": F.count_if("is_unpaid"),
+    }
+
+
+def _habits_by_window(rows: DataFrame, signups: DataFrame) -> DataFrame:
+    """Add what each order's customer does otherwise. One shuffle by customer serves the join and all the counts."""
     count = F.count("order_date")
-    accounts = stack([rows, customers.select("customer_id", "signup_date")]).groupBy("customer_id")
+    habits = {
+        **{name: total.over(Window.partitionBy("customer_id")) for name, total in _account_counts().items()},
+        "orders_that_hour": count.over(Window.partitionBy("customer_id", "hour")),
+        "orders_with_rider": F.when(F.isnotnull("rider_id"), count.over(Window.partitionBy("customer_id", "rider_id"))),
+    }
+    known = {name: F.when(F.isnotnull("customer_id"), habit) for name, habit in habits.items()}
+    return rows.join(signups, "customer_id", "left").withColumns(known)
+
+
+def _habits_by_join(rows: DataFrame, signups: DataFrame, prices: DataFrame) -> DataFrame:
+    """The same, and the usual prices, for customers with too many orders for one task."""
+    count, has_customer = F.count("order_date"), F.isnotnull("customer_id")
+    keyed = rows.withColumns(
+        {
+            "sitting": F.when(has_customer, F.xxhash64("customer_id", "hour")),
+            "pairing": F.when(has_customer & F.isnotnull("rider_id"), F.xxhash64("customer_id", "rider_id")),
+        }
+    )
+    accounts = rows.groupBy("customer_id").agg(*(total.alias(name) for name, total in _account_counts().items()))
     context = {
-        "customer_id": accounts.agg(
-            count.alias("customer_orders"),
-            F.count_if("is_cash").alias("cash_orders"),
-            F.count_if("is_unpaid").alias("unpaid_cash_orders"),
-            F.min("signup_date").alias("signup_date"),
-        ),
-        "restaurant_id": rows.groupBy("restaurant_id").agg(F.avg("log_price").alias("usual_log_price")),
-        "sitting": rows.groupBy("sitting").agg(count.alias("orders_that_hour")).where("orders_that_hour > 1"),
-        "pairing": rows.groupBy("pairing").agg(count.alias("orders_with_rider")).where("orders_with_rider > 1"),
+        "customer_id": accounts.join(signups, "customer_id", "left"),
+        "sitting": keyed.groupBy("sitting").agg(count.alias("orders_that_hour")).where("orders_that_hour > 1"),
+        "pairing": keyed.groupBy("pairing").agg(count.alias("orders_with_rider")).where("orders_with_rider > 1"),
     }
-    levels = [f"int(greatest({signal}, 0)) AS {name}" for name, signal in _SIGNALS.items()]
-    return look_up(rows, materialize_all(context)).selectExpr("order_id", "customer_id", "rider_id", *levels)
+    return look_up(keyed, {**materialize_all(context), "restaurant_id": prices})
 
 
 def fit_normal_behaviour(warehouse: Warehouse, signals: DataFrame) -> None:
