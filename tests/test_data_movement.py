@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import awkward_tables
 from tests.support import assert_meets_specification, feed_records, frame, order, rows_of, write_inputs
+from tiffin.incremental import orders
 from tiffin.incremental.dimensions import Tally
 from tiffin.incremental.star_schema import StarSchema
 from tiffin.ml.review import order_signals
@@ -155,3 +156,17 @@ def test_signals_by_window_equal_those_that_hot_customers_get_by_joins(spark, tm
     assert capsys.readouterr().out.count("Join") == 2
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(order_signals(*inputs)) == rows_of(by_window)
+
+
+def test_a_batch_meets_only_the_stored_orders_that_it_may_name(spark, warehouse, data_dir, monkeypatch):
+    store, met, order_changes = orders.OrderStore(warehouse), [], orders.order_changes
+    store.reset(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES)
+
+    def watched(current, challengers):
+        met.extend(rows_of(current, "order_id"))
+        return order_changes(current, challengers)
+
+    monkeypatch.setattr(orders, "order_changes", watched)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store.merge(read_input(spark, data_dir, "order_feed"), HISTORY_RULES, "feed")
+    assert met == [(None,), ("O0007",)]
