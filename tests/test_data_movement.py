@@ -13,6 +13,7 @@ from tiffin.incremental.star_schema import StarSchema
 from tiffin.ml.review import order_signals
 from tiffin.named_queries import named_queries
 from tiffin.operators import sizes
+from tiffin.operators.joins import repeated_join
 from tiffin.operators.key_filter import KeyFilter
 from tiffin.plans import erasure
 from tiffin.plans.bronze import attach_raw_tables
@@ -170,3 +171,11 @@ def test_a_batch_meets_only_the_stored_orders_that_it_may_name(spark, warehouse,
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         store.merge(read_input(spark, data_dir, "order_feed"), HISTORY_RULES, "feed")
     assert met == [(None,), ("O0007",)]
+
+
+def test_a_loop_over_many_rows_does_not_send_its_state_through_the_driver(spark, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    with session_settings(spark, {setting: "500k"}):
+        with repeated_join(spark.range(100_000), "id") as join:
+            join(spark.range(20_000)).explain()
+        assert "Broadcast" not in capsys.readouterr().out and spark.conf.get(setting) == "500k"

@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.hot_keys import HotKeys, find_hot_keys
-from tiffin.operators.sizes import is_small
+from tiffin.operators.sizes import is_small, lowered_sizes
+from tiffin.session import session_settings
 
 _SALT = "_salt"
 
+# A broadcast passes through the driver, and a loop makes new ones in every step. So they must be smaller there.
+_BROADCASTS_IN_LOOPS = {"spark.sql.autoBroadcastJoinThreshold": 64 * 1024}
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns are the left side's."""
@@ -58,8 +62,8 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For loops: yields a function that inner-joins ``rows`` to a table that changes from step to step.
 
-    ``rows`` is salted, shuffled and sorted once and cached that way, so each step moves only the table. Compute the
-    results before leaving the block.
+    ``rows`` is salted, shuffled and sorted once and cached that way, so each step moves only the table, and not
+    through the driver unless it is tiny. Compute the results before leaving the block.
     """
     if is_small(rows):
         yield lambda table: rows.join(table, key)
@@ -68,7 +72,8 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     keys = [key, _SALT] if hot else [key]
     placed = (_spread(rows, hot) if hot else rows).repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda table: placed.join(_replicate(table, hot) if hot else table, keys).drop(_SALT)
+        with session_settings(rows.sparkSession, lowered_sizes(rows.sparkSession, _BROADCASTS_IN_LOOPS)):
+            yield lambda table: placed.join(_replicate(table, hot) if hot else table, keys).drop(_SALT)
     finally:
         placed.unpersist()
 
