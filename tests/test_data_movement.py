@@ -179,3 +179,8 @@ def test_a_loop_over_many_rows_does_not_send_its_state_through_the_driver(spark,
         with repeated_join(spark.range(100_000), "id") as join:
             join(spark.range(20_000)).explain()
         assert "Broadcast" not in capsys.readouterr().out and spark.conf.get(setting) == "500k"
+
+
+def test_the_subtotals_get_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
+    result = run_in_more_tasks("revenue_cube", "rollup_level")
+    assert_meets_specification(result, "revenue_cube", data_dir)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.analytics import baskets, demand, restaurants, retention, riders, segments, sketches
 from tiffin.plans.fact import delivery_fact
-from tiffin.plans.silver import read_clean_orders
+from tiffin.plans.silver import clean_history, read_clean_orders
 from tiffin.settings import HISTORY_RULES
 from tiffin.sources.inputs import read_input
+from tiffin.sources.scratch import materialize
 from tiffin.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct customers can't be added up, so a dashboard needs them ready at every level. ``rollup_level`` tells the
     levels apart, from 0 for the finest to 7 for the grand total.
     """
-    return demand.revenue_subtotals(read_clean_orders(spark, data_dir))
+    with clean_history(spark, data_dir) as orders:
+        return materialize(demand.revenue_subtotals(orders))
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
