@@ -184,3 +184,8 @@ def test_a_loop_over_many_rows_does_not_send_its_state_through_the_driver(spark,
 def test_the_subtotals_get_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
     result = run_in_more_tasks("revenue_cube", "rollup_level")
     assert_meets_specification(result, "revenue_cube", data_dir)
+
+
+def test_a_refresh_gets_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
+    result = run_in_more_tasks("resume_refresh", "customer_segment")
+    assert_meets_specification(result, "resume_refresh", data_dir)

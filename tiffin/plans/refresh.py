@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tiffin.functions.dates import wall_clock
 from tiffin.functions.measures import money_sum
 from tiffin.operators.rows import stack
+from tiffin.operators.sizes import bounded_tasks
 from tiffin.plans.bronze import BRONZE_VIEWS, attach_raw_tables, publish_views
 from tiffin.plans.dimensions import DIMENSIONS
 from tiffin.plans.fact import delivery_fact
-from tiffin.plans.silver import clean_orders
+from tiffin.plans.silver import clean_stored_orders
 from tiffin.schemas import MONEY_TOTAL
 from tiffin.session import side_by_side
 from tiffin.settings import CleaningRules
 from tiffin.sources.files import JsonLog
+from tiffin.sources.scratch import scratch_scope
 from tiffin.sources.warehouse import Table, Warehouse
 
 SILVER_TABLE = "silver_orders"
@@ -119,9 +121,10 @@ class RefreshRun:
             raise ValueError("The last refresh stopped while laying the tables out; repeat it (refresh --incremental)")
         due = [name for name in self.unfinished() if name in tables or name == SILVER_TABLE]
         publish_views(self.warehouse)
-        if SILVER_TABLE in due:
-            self._publish(SILVER_TABLE)
-        side_by_side(self.warehouse.spark, self._publish, [name for name in due if name != SILVER_TABLE])
+        with bounded_tasks(self.warehouse.published("bronze", "bronze_orders")), scratch_scope():
+            if SILVER_TABLE in due:
+                self._publish(SILVER_TABLE)
+            side_by_side(self.warehouse.spark, self._publish, [name for name in due if name != SILVER_TABLE])
         if not self.is_finished and not self.unfinished():
             self.finish()
         return due
@@ -137,7 +140,7 @@ class RefreshRun:
 
     def _model(self, name: str) -> DataFrame:
         if name == SILVER_TABLE:
-            return clean_orders(self.warehouse.published("bronze", "bronze_orders"), self.rules)
+            return clean_stored_orders(self.warehouse.published("bronze", "bronze_orders"), self.rules)
         orders = model_table(self.warehouse, SILVER_TABLE).read()
         if name == FACT_TABLE:
             return delivery_fact(orders)
