@@ -189,3 +189,8 @@ def test_the_subtotals_get_more_tasks_for_more_orders(run_in_more_tasks, data_di
 def test_a_refresh_gets_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
     result = run_in_more_tasks("resume_refresh", "customer_segment")
     assert_meets_specification(result, "resume_refresh", data_dir)
+
+
+def test_the_key_tests_get_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
+    result = run_in_more_tasks("warehouse_tests", "failures")
+    assert_meets_specification(result, "warehouse_tests", data_dir)

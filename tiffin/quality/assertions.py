@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.cleaning import HIGHEST_RATING, LOWEST_RATING
 from tiffin.operators.rows import stack, stack_labelled
+from tiffin.operators.sizes import bounded_tasks
 from tiffin.plans.dimensions import DIMENSIONS
 from tiffin.plans.refresh import FACT_TABLE, GOLD_TABLES, model_table
 from tiffin.settings import STATUSES
@@ -111,8 +112,9 @@ def check_star_schema(gold: Mapping[str, DataFrame]) -> DataFrame:
 
 def run_warehouse_tests(warehouse: Warehouse) -> DataFrame:
     """Test the stored gold tables, and store the results as ``audit.test_results``."""
-    results = check_star_schema({name: model_table(warehouse, name).read() for name in GOLD_TABLES})
-    return warehouse.table("audit", "test_results").replace(results)
+    gold = {name: model_table(warehouse, name).read() for name in GOLD_TABLES}
+    with bounded_tasks(gold[FACT_TABLE]):
+        return warehouse.table("audit", "test_results").replace(check_star_schema(gold))
 
 
 def _result(table: str, test: RowTest | IdTest, tested_rows: str, failures: str) -> str:

@@ -6,12 +6,12 @@ from tiffin.operators.rows import stack_labelled
 from tiffin.plans.dimensions import DIMENSIONS, build_dimensions
 from tiffin.plans.fact import delivery_fact
 from tiffin.plans.refresh import FACT_TABLE
-from tiffin.plans.silver import clean_orders, read_clean_orders, repairs
+from tiffin.plans.silver import clean_history, clean_orders, read_clean_orders, repairs
 from tiffin.quality import assertions, cleaning_audit, consistency, drift, duplicates, keys, monitoring, profile
 from tiffin.schemas import FOREIGN_KEYS
 from tiffin.settings import FEED_RULES, HISTORY_RULES
 from tiffin.sources.inputs import read_input, read_raw_tables
-from tiffin.sources.scratch import scratch_scope
+from tiffin.sources.scratch import materialize, scratch_scope
 from tiffin.sources.warehouse import Warehouse
 
 
@@ -21,9 +21,9 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table, column and test, with the number of rows tested and of those that fail. The source enforces no
     constraint, so this is where broken keys become visible.
     """
-    orders = read_clean_orders(spark, data_dir)
-    dimensions = build_dimensions(orders, read_raw_tables(spark, data_dir))
-    return assertions.check_star_schema({FACT_TABLE: delivery_fact(orders), **dimensions})
+    with clean_history(spark, data_dir) as orders:
+        dimensions = build_dimensions(orders, read_raw_tables(spark, data_dir))
+        return materialize(assertions.check_star_schema({FACT_TABLE: delivery_fact(orders), **dimensions}))
 
 
 def order_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
