@@ -21,9 +21,11 @@ from tiffin.plans.refresh import FACT_TABLE
 from tiffin.plans.silver import read_clean_orders
 from tiffin.session import session_settings
 from tiffin.settings import HISTORY_RULES
+from tiffin.sources import csv_records
 from tiffin.sources.inputs import read_input
 from tiffin.sources.partitioning import Partitioning
 from tiffin.sources.warehouse import Warehouse
+from tiffin.streaming.csv_ingest import CsvIngest
 
 
 def placed(number: int, **changes) -> dict:
@@ -194,3 +196,14 @@ def test_a_refresh_gets_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
 def test_the_key_tests_get_more_tasks_for_more_orders(run_in_more_tasks, data_dir):
     result = run_in_more_tasks("warehouse_tests", "failures")
     assert_meets_specification(result, "warehouse_tests", data_dir)
+
+
+def test_only_large_streamed_files_are_looked_up_by_name(warehouse, tmp_path, monkeypatch):
+    job, folder, named, list_files = CsvIngest(warehouse), tmp_path / "raw_riders", [], csv_records.list_files
+    folder.mkdir()
+    for rows in (1, 3000):
+        (folder / f"{rows}.csv").write_text("rider_id,rider_name,city,vehicle\n" + "R1,Ana,Cebu,Bicycle\n" * rows)
+    monkeypatch.setattr(csv_records, "list_files", lambda spark, paths: named.extend(paths) or list_files(spark, paths))
+    job.catch_up(job.watch(str(folder)))
+    assert rows_of(job.result(), "file_id", "stored_rows") == [(1, 1), (3000, 3000)]
+    assert [path.rpartition("/")[2] for path in named] == ["3000.csv"]
