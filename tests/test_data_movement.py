@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import awkward_tables
 from tests.support import assert_meets_specification, feed_records, frame, order, rows_of, write_inputs
+from tiffin.graph import influence
 from tiffin.incremental import orders
 from tiffin.incremental.dimensions import Tally
 from tiffin.incremental.star_schema import StarSchema
@@ -207,3 +208,11 @@ def test_only_large_streamed_files_are_looked_up_by_name(warehouse, tmp_path, mo
     job.catch_up(job.watch(str(folder)))
     assert rows_of(job.result(), "file_id", "stored_rows") == [(1, 1), (3000, 3000)]
     assert [path.rpartition("/")[2] for path in named] == ["3000.csv"]
+
+
+def test_influence_is_passed_between_numbers_rather_than_ids(spark, data_dir, monkeypatch, nothing_is_small):
+    types = []
+    monkeypatch.setattr(influence, "repeated_join", lambda *args: types.extend(args[0].dtypes) or repeated_join(*args))
+    ranks = influence.influence_ranks(read_clean_orders(spark, data_dir), iterations=2)
+    assert sum(row.score for row in ranks.collect()) == pytest.approx(1)
+    assert types == [("node", "bigint"), ("target", "bigint"), ("share", "double")]

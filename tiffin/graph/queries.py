@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.graph import audiences, identity, influence, ratings, zones
-from tiffin.plans.silver import read_clean_orders
+from tiffin.plans.silver import clean_stored_orders, read_clean_orders
+from tiffin.settings import HISTORY_RULES
 from tiffin.sources.inputs import read_input
 
 
@@ -40,7 +41,7 @@ def restaurant_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per restaurant. A switch from one restaurant to another is a vote, and weighs more if it comes from a
     restaurant that attracts customers itself.
     """
-    return influence.influence_ranks(read_clean_orders(spark, data_dir))
+    return influence.influence_ranks(clean_stored_orders(read_input(spark, data_dir, "raw_orders"), HISTORY_RULES))
 
 
 def adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
