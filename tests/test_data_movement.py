@@ -216,3 +216,8 @@ def test_influence_is_passed_between_numbers_rather_than_ids(spark, data_dir, mo
     ranks = influence.influence_ranks(read_clean_orders(spark, data_dir), iterations=2)
     assert sum(row.score for row in ranks.collect()) == pytest.approx(1)
     assert types == [("node", "bigint"), ("target", "bigint"), ("share", "double")]
+
+
+def test_a_rewritten_month_keeps_its_unchanged_orders_in_their_tasks(spark, data_dir, most_gathered):
+    assert_meets_specification(named_queries()["replace_fact_months"](spark, data_dir), "replace_fact_months", data_dir)
+    assert most_gathered("grand_total") == 4
