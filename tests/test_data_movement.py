@@ -10,6 +10,7 @@ from tests.support import assert_meets_specification, feed_records, frame, order
 from tiffin.graph import influence
 from tiffin.incremental import orders
 from tiffin.incremental.dimensions import Tally
+from tiffin.incremental.fact_months import monthly_fact
 from tiffin.incremental.star_schema import StarSchema
 from tiffin.ml.review import order_signals
 from tiffin.named_queries import named_queries
@@ -20,6 +21,7 @@ from tiffin.plans import erasure
 from tiffin.plans.bronze import attach_raw_tables
 from tiffin.plans.refresh import FACT_TABLE
 from tiffin.plans.silver import read_clean_orders
+from tiffin.schemas import ORDERS
 from tiffin.session import session_settings
 from tiffin.settings import HISTORY_RULES
 from tiffin.sources import csv_records
@@ -221,3 +223,35 @@ def test_influence_is_passed_between_numbers_rather_than_ids(spark, data_dir, mo
 def test_a_rewritten_month_keeps_its_unchanged_orders_in_their_tasks(spark, data_dir, most_gathered):
     assert_meets_specification(named_queries()["replace_fact_months"](spark, data_dir), "replace_fact_months", data_dir)
     assert most_gathered("grand_total") == 4
+
+
+def test_a_large_load_ranks_only_the_records_that_have_a_rival(spark, tmp_path, monkeypatch, nothing_is_small):
+    history = [order("stays", "2024-01-05"), order("moves", "2024-02-05"), order("stale"), order(None, "2024-03-05")]
+    rivals = [order("moves"), order("stale", "2024-01-05"), order(None), order("twice"), order("twice", order_total=7)]
+    new = [order(f"N{number}", "2025-01-05") for number in range(20)]
+    folder = write_inputs(tmp_path, raw_orders=history, order_feed=feed_records([*rivals, *new, new[0]]))
+    ranked, order_changes = [], orders.order_changes
+
+    def watched(current, challengers):
+        ranked.extend(order_id for (order_id,) in rows_of(challengers, "order_id"))
+        return order_changes(current, challengers)
+
+    monkeypatch.setattr(orders, "order_changes", watched)
+    assert_meets_specification(named_queries()["replace_fact_months"](spark, folder), "replace_fact_months", folder)
+    assert ranked == [None, "N0", "N0", "moves", "stale", "twice", "twice"]
+
+
+def test_ids_that_lie_together_are_listed_without_a_shuffle(spark, tmp_path, monkeypatch, nothing_is_small):
+    warehouse, moved, gathered = Warehouse(spark, str(tmp_path), buckets=2), set(), Partitioning.gathered
+
+    def watched(partitioning, rows):
+        if rows.columns == ["order_id", "order_datetime"]:
+            moved.update(rows_of(rows, "order_id"))
+        return gathered(partitioning, rows)
+
+    monkeypatch.setattr(Partitioning, "gathered", watched)
+    fact, history = monthly_fact(warehouse), [*map(placed, range(200)), order("O0001", "2024-06-01")]
+    fact.reset(frame(spark, ORDERS, history).coalesce(2), HISTORY_RULES)
+    listed = rows_of(warehouse.table("state", f"{FACT_TABLE}_times").read())
+    assert len(listed) == 200 and listed == rows_of(fact.table.read(), "order_id", "order_datetime")
+    assert moved == {("O0001",)}
